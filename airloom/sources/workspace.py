@@ -1,0 +1,38 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by spark.checkpoint.dir. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="airloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, for results that have side effects or several readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: the planner learns the true size, and another session can read it."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
