@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions import instants
+from airloom.functions.names import is_document_path
 from airloom.plans.cleaning import archive, readings, validation
-from airloom.plans.cleaning.rebuild import CleanZone
+from airloom.plans.inputs import new_clean_zone, new_raw_zone
 from airloom.schemas import CLEAN_COLUMNS
 from airloom.sources import clean_csv
-from airloom.sources.raw_zone import RawZone
 from airloom.sources.tables import read_table, spread
 from airloom.sources.workspace import materialize, new_folder
 
@@ -17,7 +17,7 @@ DELIVERY = ("source_name", "landed_at")
 
 def clean_rebuild_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild a clean zone from all raw files, and return its table as read back."""
-    zone = CleanZone(spark, new_folder(spark, "clean"))
+    zone = new_clean_zone(spark)
     zone.rebuild(read_table(spark, sf_dir, "raw_files"))
     return zone.readings()
 
@@ -31,7 +31,7 @@ def raw_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_zone_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all raw files into a verified archive, and return its inventory."""
-    zone = RawZone(spark, new_folder(spark, "archive"))
+    zone = new_raw_zone(spark)
     archive.archive_files(read_table(spark, sf_dir, "raw_files"), zone)
     return archive.fingerprints(zone.files())
 
@@ -87,6 +87,12 @@ def clean_csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_csv.parse_lines(clean_csv.read_lines(spark, folder)).select(*CLEAN_COLUMNS)
 
 
+def raw_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each raw document decoded with the declared schema: its label and its number of entries, if it is accepted."""
+    files = read_table(spark, sf_dir, "raw_files").where(is_document_path(F.col("path")))
+    return validation.inspect_files(spread(files)).select("path", "status", "_meta.*", F.array_size("list").alias("entries"))
+
+
 def union_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of all accepted polled and backfilled files together, before deduplication."""
     inspected = validation.inspect_files(spread(read_table(spark, sf_dir, "raw_files")))

@@ -1,5 +1,6 @@
 """The clean zone, rebuilt from the whole raw zone: the clean table, its CSV export and the quarantine."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from airloom.sources.snapshots import Snapshot, Table
 from airloom.sources.tables import spread
 from airloom.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CLEAN_TABLE = Table("readings", f"row_no BIGINT, {schemas.CLEAN}", by_period=False)
 QUARANTINE = Table("quarantine", validation.REJECTED_FILE, by_period=False)
 
@@ -73,4 +76,5 @@ class CleanZone:
                 lambda: write_clean_csv(clean, f"{self.root}/{snapshot.notes['csv']}"),
             )
         snapshot.publish()
+        log.info("rebuilt %s: %s", self.root, report)
         return report

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import day_bounds
 from airloom.functions.names import history_name
-from airloom.plans.ingest.answers import documents, label_history, settle
-from airloom.sources.raw_zone import RawZone
+from airloom.plans.ingest.answers import documents, failures, label_history, settle
+from airloom.schemas import CATALOG
+from airloom.session import together
+from airloom.sources.raw_zone import RawZone, stage_files
 from airloom.sources.service import HISTORY, RETRY_STEP_S, Fetch
+from airloom.sources.snapshots import PERIOD, Table
 from airloom.sources.workspace import materialize
 
 DAYS_PER_MONTH = 30
@@ -19,6 +22,11 @@ DEFAULT_MONTHS = 3
 DAYS_PER_STEP = 7
 
 REQUEST_COLUMNS = ("entry_no", "day", "ville", "pays", "lat", "lon", "start_epoch", "end_epoch", "source_name")
+FAILURE_LOG = Table(
+    "failed_requests",
+    f"{CATALOG}, day DATE, start_epoch BIGINT, end_epoch BIGINT, source_name STRING, "
+    "attempts INT, cause STRING, http_status INT, error_text STRING, version INT",
+)
 
 
 def resolve_range(start: date | None = None, end: date | None = None, months: int = DEFAULT_MONTHS) -> tuple[date, date]:
@@ -40,9 +48,16 @@ def plan_requests(catalog: DataFrame, start: date | Column, end: date | Column)
 
 
 def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame:
-    """Fetch history requests, land the successes and return the outcomes. A failure leaves the old document."""
+    """Fetch history requests and return their outcomes. Successes land; a failure is logged and changes no file."""
     outcomes = materialize(label_history(settle(fetch(requests.select(*REQUEST_COLUMNS)))))
-    zone.put(documents(outcomes))
+    snapshot = zone.snapshot()
+    failed = snapshot.with_period(failures(outcomes), F.col("day"))
+    together(
+        zone.spark,
+        lambda: stage_files(snapshot, documents(outcomes)),
+        lambda: snapshot.append(FAILURE_LOG, failed.withColumn("version", F.lit(snapshot.version + 1))),
+    )
+    snapshot.publish()
     return outcomes
 
 
@@ -61,6 +76,16 @@ def backfill(catalog: DataFrame, fetch: Fetch, zone: RawZone, start: date, end:
     return reduce(DataFrame.unionByName, backfill_steps(catalog, fetch, zone, start, end))
 
 
+def tally(outcomes: DataFrame) -> tuple[int, int]:
+    """The number of documents written and of requests failed."""
+    return tuple(outcomes.agg(F.count_distinct("path"), F.count_if(~F.col("ok"))).first())
+
+
+def failure_log(zone: RawZone) -> DataFrame:
+    """The requests that failed, with the `version` of the zone that logged them. `land_requests` takes them as they are."""
+    return zone.snapshot().read(FAILURE_LOG).drop(PERIOD)
+
+
 def summarize(outcomes: DataFrame) -> DataFrame:
     """What a backfill achieved and cost, for each `day` and in a total row whose day is null."""
     ok, attempts = F.col("ok"), F.col("attempts")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
-from airloom.plans.ingest.answers import documents, failures, label_current, settle
+from airloom.plans.ingest.answers import documents, label_current, settle
 from airloom.sources.raw_zone import RawZone, stage_new_files
 from airloom.sources.service import Fetch, recorded_polls
 from airloom.sources.snapshots import PERIOD, Table
@@ -42,16 +42,6 @@ def extract_current(catalog: DataFrame, fetch: Fetch, zone: RawZone) -> DataFram
     return outcomes
 
 
-def raise_for_failures(outcomes: DataFrame) -> None:
-    if failed := failures(outcomes).count():
-        raise ExtractionError(failed)
-
-
-def single_run(fetch: Fetch, run_at: datetime) -> Poll:
-    """Polling for one run, which asks the service anew at each attempt."""
-    return lambda catalog, runs, attempt: fetch(catalog).withColumn("run_at", F.lit(run_at))
-
-
 def recorded_runs(responses: DataFrame) -> Poll:
     """Polling for any number of runs, from recorded answers."""
 
@@ -99,5 +89,19 @@ def extract_with_retries(
     return reduce(DataFrame.unionByName, log)
 
 
+def run_extraction(
+    catalog: DataFrame, fetch: Fetch, zone: RawZone, run_at: datetime, attempts: int = 1, pause_s: float = RUN_RETRY_PAUSE_S
+) -> None:
+    """One hourly run. Raises ExtractionError if a city still fails in the last attempt, after the rest have landed."""
+
+    def poll(cities: DataFrame, runs: DataFrame, attempt: int) -> DataFrame:
+        return fetch(cities).withColumn("run_at", F.lit(run_at))
+
+    run = catalog.sparkSession.range(1, numPartitions=1).select(F.lit(run_at).alias("run_at"))
+    log = extract_with_retries(catalog, run, poll, zone, attempts, pause_s)
+    if gave_up := log.where(F.col("outcome") == "gave_up").first():
+        raise ExtractionError(gave_up["failed"])
+
+
 def attempt_log(zone: RawZone) -> DataFrame:
     return zone.snapshot().read(ATTEMPT_LOG).drop(PERIOD)

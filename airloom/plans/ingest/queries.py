@@ -8,34 +8,15 @@ from pyspark.sql import functions as F
 from airloom.functions import instants, names
 from airloom.functions.json_values import with_json
 from airloom.plans.ingest import answers, backfill, extract
-from airloom.sources.catalog import read_catalog
+from airloom.plans.inputs import BACKFILL_RANGE, catalog_of, current_service, history_service, new_raw_zone
 from airloom.sources.raw_zone import RawZone
-from airloom.sources.service import Fetch, recorded_current, recorded_history
 from airloom.sources.tables import read_table
-from airloom.sources.workspace import new_folder
 
 EXTRACT_RUN = datetime(2025, 1, 12, 1, tzinfo=UTC)
 LATEST_RUN = datetime(2025, 1, 12, 2, tzinfo=UTC)
-BACKFILL_RANGE = (date(2025, 1, 7), date(2025, 1, 10))
 PLANNING_DAY = date(2025, 1, 12)
 
 
-def catalog_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_catalog(spark, f"{sf_dir}/city_catalog.parquet")
-
-
-def current_service(spark: SparkSession, sf_dir: str, run_at: datetime) -> Fetch:
-    return recorded_current(read_table(spark, sf_dir, "current_responses"), run_at)
-
-
-def history_service(spark: SparkSession, sf_dir: str) -> Fetch:
-    return recorded_history(read_table(spark, sf_dir, "history_responses"))
-
-
-def new_raw_zone(spark: SparkSession) -> RawZone:
-    return RawZone(spark, new_folder(spark, "raw"))
-
-
 def _current_outcomes(spark: SparkSession, sf_dir: str, run_at: datetime) -> DataFrame:
     return answers.settle(current_service(spark, sf_dir, run_at)(catalog_of(spark, sf_dir)))
 
@@ -118,6 +99,11 @@ def fetch_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill.summarize(_history_outcomes(spark, sf_dir))
 
 
+def city_catalog_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalog as the jobs read it, with the folder that each city's documents land in."""
+    return catalog_of(spark, sf_dir).withColumn("slug", names.slug("ville"))
+
+
 def fetch_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the service answers to each catalog row in one poll, before anything is stored."""
     return _current_outcomes(spark, sf_dir, EXTRACT_RUN).select(

@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.plans.ingest.backfill import resolve_range
 from airloom.plans.quality import census, feeds, names, series
 from airloom.plans.warehouse.star import read_star
-from airloom.sources.tables import read_table, spread
+from airloom.sources.tables import read_table, read_tables, spread
 
 GAP_PLAN_END = date(2025, 1, 9)
 
 
 def catalog_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catalog rows that are unusable, repeated, in conflict, clashing in file name or new to the star."""
-    return names.audit_catalog(read_table(spark, sf_dir, "city_catalog"), read_table(spark, sf_dir, "dim_ville"))
+    return names.audit_catalog(*read_tables(spark, sf_dir, "city_catalog", "dim_ville"))
 
 
 def city_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spellings that split one city over several dimension rows, with one proposed name for each."""
-    tables = (read_table(spark, sf_dir, name) for name in ("city_catalog", "reading_rows", "dim_ville"))
-    return names.name_variants(*tables)
+    return names.name_variants(*read_tables(spark, sf_dir, "city_catalog", "reading_rows", "dim_ville"))
 
 
 def raw_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from airloom.functions.instants import utc_date
 from airloom.operators.constraints import ConstraintError, enforce
 from airloom.operators.merge import ACTION, INSERTED, SAME, UPDATED
 from airloom.plans.warehouse import changes
+from airloom.plans.warehouse.csv_input import loadable_records, read_records, rejected_records
 from airloom.plans.warehouse.star import Star
 from airloom.session import together
-from airloom.sources.clean_csv import parse_lines
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
 from airloom.sources.workspace import materialize
 
@@ -32,10 +32,6 @@ REJECTED_LINES = Table("rejected_lines", f"{schemas.CSV_LINE}, reason STRING", b
 UNNAMED_READINGS = Table("unnamed_readings", schemas.CLEAN, by_period=False)
 
 
-class UnreadableLinesError(Exception):
-    """A strict load met lines that it would have had to set aside."""
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """What became of the readings sent. It says nothing of the size of the fact table."""
@@ -118,6 +114,7 @@ class Load:
     def publish(self) -> "Load":
         self.check()
         self.snapshot.publish()
+        log.info("published version %d of %s: %s", self.snapshot.version, self.snapshot.root, self.report)
         return self
 
 
@@ -162,6 +159,12 @@ class Warehouse:
         snapshot.publish()
         return self
 
+    def compact(self) -> None:
+        snapshot = self.snapshot()
+        for table in (INSTANTS, FACTS):
+            snapshot.compact(table)
+        snapshot.publish()
+
     def begin(self, readings: DataFrame) -> Load:
         return Load(self.snapshot(), readings)
 
@@ -182,16 +185,10 @@ class Warehouse:
         Lines that can't be read or name no city go to a quarantine, or abort a `strict` load. Input without any
         records creates nothing and gives None.
         """
-        status = F.col("status")
-        reason = F.when(status != "ok", status).when(F.col("ville").isNull(), "no_name")
-        records = parse_lines(lines).withColumn("reason", reason)
-        records = materialize(records.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+        records = read_records(lines, strict)
         if records.isEmpty():
             return None
-        rejected = records.where(F.col("reason").isNotNull())
-        if strict and (count := rejected.count()):
-            raise UnreadableLinesError(f"{count} lines cannot be loaded")
-        load = self.begin(changes.winners(records.where(F.col("reason").isNull()), ["line_no"]))
+        load, rejected = self.begin(loadable_records(records)), rejected_records(records)
         together(self.spark, load.write, lambda: load.snapshot.replace(REJECTED_LINES, rejected))
         return load.publish()
 

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import calendar_columns, utc_midnight
 from airloom.operators.merge import ACTION, INSERTED, KEPT, SAME, UPDATED
+from airloom.plans import inputs
 from airloom.plans.cleaning.readings import flatten
-from airloom.plans.cleaning.rebuild import CleanZone
 from airloom.plans.ingest import backfill, extract
-from airloom.plans.ingest import queries as ingest
 from airloom.plans.warehouse import audits, changes, key_register, refresh, rollup
 from airloom.plans.warehouse.loading import Load, Warehouse
 from airloom.plans.warehouse.relational import RelationalWarehouse
 from airloom.plans.warehouse.star import read_star
-from airloom.schemas import CALENDAR, CITY, COORDINATES, FACT_KEY, MEASURES, STORED_CITY
+from airloom.schemas import CALENDAR, CITY, COORDINATES, FACT_KEY, MEASURES, STORED_CITY, STORED_READING
 from airloom.sources.database import Database, embedded_database
 from airloom.sources.tables import read_table, spread
 from airloom.sources.workspace import materialize, materialize_as_table, new_folder
@@ -33,20 +32,6 @@ KEY_LOADS = (date(2025, 1, 9), date(2025, 1, 11))
 DAILY_LOADS = (date(2025, 1, 8), date(2025, 1, 9), date(2025, 1, 10), date(2025, 1, 11))
 
 NATURAL_KEY = (*STORED_CITY, "timestamp_utc")
-STORED_READING = (*STORED_CITY, *COORDINATES, "timestamp_utc", *MEASURES)
-
-
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "warehouse"))
-
-
-def given_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    return new_warehouse(spark).adopt(read_star(spark, sf_dir))
-
-
-def stored_id(id_column: str, last_stored_id: int) -> Column:
-    """The id of a row that was stored before a load, and null for one that the load added."""
-    return F.when(F.col(id_column) <= last_stored_id, F.col(id_column)).alias("stored_id")
 
 
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +60,7 @@ def _facts_with_action(warehouse: Warehouse, load: Load | None) -> DataFrame:
 
 def warehouse_first_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the star from clean CSV lines, and return its facts with both dimensions."""
-    warehouse = new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark)
     warehouse.load_csv(spread(read_table(spark, sf_dir, "clean_lines")))
     columns = ["fact_id", *FACT_KEY, *STORED_CITY, *COORDINATES, "timestamp_utc", *CALENDAR, *MEASURES]
     return warehouse.star().wide().select(*columns)
@@ -83,7 +68,7 @@ def warehouse_first_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load clean CSV lines into the given star, and return every fact with what the load did to it."""
-    warehouse = given_warehouse(spark, sf_dir)
+    warehouse = inputs.given_warehouse(spark, sf_dir)
     load = warehouse.load_csv(spread(read_table(spark, sf_dir, "clean_lines")))
     facts = _facts_with_action(warehouse, load).replace([UPDATED, SAME], "matched", ACTION)
     return facts.select(*STORED_READING, ACTION, "stored_id")
@@ -91,28 +76,30 @@ def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hourly_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract into the given raw zone, clean it and load the given star; return the star as it then stands."""
-    raw, warehouse = ingest.new_raw_zone(spark), given_warehouse(spark, sf_dir)
+    raw, warehouse = inputs.new_raw_zone(spark), inputs.given_warehouse(spark, sf_dir)
     raw.add(read_table(spark, sf_dir, "raw_files"))
     last_stored_id = warehouse.last_id()
-    catalog, fetch = ingest.catalog_of(spark, sf_dir), ingest.current_service(spark, sf_dir, REFRESH_RUN)
+    catalog, fetch = inputs.catalog_of(spark, sf_dir), inputs.current_service(spark, sf_dir, REFRESH_RUN)
     try:
         refresh.refresh(
-            lambda zone: extract.raise_for_failures(extract.extract_current(catalog, fetch, zone)),
+            lambda zone: extract.run_extraction(catalog, fetch, zone, REFRESH_RUN),
             raw,
-            CleanZone(spark, new_folder(spark, "clean")),
+            inputs.new_clean_zone(spark),
             warehouse,
         )
     except extract.ExtractionError as failure:
         log.error("the refresh stopped: %s", failure)
-    return warehouse.star().wide().select(*STORED_READING, stored_id("fact_id", last_stored_id))
+    return warehouse.star().wide().select(*STORED_READING, changes.stored_id("fact_id", last_stored_id))
 
 
 def backfill_to_warehouse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry a backfill through cleaning into the given star, and count what it added and revised per city and day."""
-    raw, warehouse = ingest.new_raw_zone(spark), given_warehouse(spark, sf_dir)
-    catalog, fetch = ingest.catalog_of(spark, sf_dir), ingest.history_service(spark, sf_dir)
-    backfill.backfill(catalog, fetch, raw, *ingest.BACKFILL_RANGE)
-    load = refresh.rebuild_and_load(raw, CleanZone(spark, new_folder(spark, "clean")), warehouse)
+    raw, warehouse = inputs.new_raw_zone(spark), inputs.given_warehouse(spark, sf_dir)
+    catalog, fetch = inputs.catalog_of(spark, sf_dir), inputs.history_service(spark, sf_dir)
+    backfill.backfill(catalog, fetch, raw, *inputs.BACKFILL_RANGE)
+    clean = inputs.new_clean_zone(spark)
+    clean.rebuild(raw.files())
+    load = warehouse.load_clean_table(clean.readings())
     return (
         _facts_with_action(warehouse, load)
         .groupBy(*STORED_CITY, "date")
@@ -126,7 +113,7 @@ def backfill_to_warehouse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_restart_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Abandon a load after its dimensions, restart it and repeat it; report what readers saw at each point."""
-    warehouse, incoming = given_warehouse(spark, sf_dir), materialize(_incoming(spark, sf_dir))
+    warehouse, incoming = inputs.given_warehouse(spark, sf_dir), materialize(_incoming(spark, sf_dir))
     phases = {"before": warehouse.star()}
     warehouse.begin(incoming).write_dimensions()
     phases["stopped"] = warehouse.star()
@@ -156,7 +143,7 @@ def database_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def atomic_batch_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each day's arrivals all or nothing; return every fact with the first and last batch that held it."""
-    warehouse = new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark)
     batches = _by_landing_day(_readings(spark, sf_dir).where(F.col("timestamp_utc").isNotNull()), DAILY_LOADS)
     results = warehouse.load_each(map(changes.winners, batches))
     held = [
@@ -174,7 +161,7 @@ def atomic_batch_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the readings into the given star, and return every fact with what the merge did to it."""
-    warehouse = given_warehouse(spark, sf_dir)
+    warehouse = inputs.given_warehouse(spark, sf_dir)
     load = warehouse.load(_incoming(spark, sf_dir))
     return _facts_with_action(warehouse, load).select("fact_id", *NATURAL_KEY, *MEASURES, ACTION, "stored_id")
 
@@ -191,7 +178,7 @@ def dim_city_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     touched = changes.city_changes(changes.draw_serials(latest, last_id).rows, cities)
     dimension = materialize_as_table(changes.updated_cities(cities, touched))
     marked = _with_action(dimension, touched, "ville_id").replace(UPDATED, "moved", ACTION)
-    return marked.select(*cities.columns, ACTION, stored_id("ville_id", last_id))
+    return marked.select(*cities.columns, ACTION, changes.stored_id("ville_id", last_id))
 
 
 def dim_time_insert_new(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -199,7 +186,7 @@ def dim_time_insert_new(spark: SparkSession, sf_dir: str) -> DataFrame:
     instants = read_table(spark, sf_dir, "dim_temps")
     last_id = _last_id(instants, "temps_id")
     unseen = changes.new_instants(changes.draw_serials(distinct_instants(spark, sf_dir), last_id).rows, instants)
-    return materialize_as_table(instants.unionByName(unseen)).select("*", stored_id("temps_id", last_id))
+    return materialize_as_table(instants.unionByName(unseen)).select("*", changes.stored_id("temps_id", last_id))
 
 
 def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,7 +199,7 @@ def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a daily summary of the given star, keep it right through a load, and return it."""
-    warehouse = given_warehouse(spark, sf_dir)
+    warehouse = inputs.given_warehouse(spark, sf_dir)
     rollup.build_rollup(warehouse)
     rollup.load_with_rollup(warehouse, _incoming(spark, sf_dir))
     return rollup.read_rollup(warehouse)
@@ -236,7 +223,7 @@ def warehouse_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def star_tables_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Table sizes once a warehouse is created, once it is filled with the given star, and after creating it again."""
-    warehouse = new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark)
     warehouse.create_tables()
     phases = {"created": warehouse.star(), "filled": warehouse.adopt(read_star(spark, sf_dir)).star()}
     warehouse.create_tables()

@@ -3,17 +3,15 @@
 from collections.abc import Callable
 
 from airloom.plans.cleaning.rebuild import CleanZone
-from airloom.plans.warehouse.loading import Load, Warehouse
+from airloom.plans.warehouse.loading import Warehouse
+from airloom.plans.warehouse.relational import RelationalWarehouse
 from airloom.sources.raw_zone import RawZone
 
 
-def rebuild_and_load(raw: RawZone, clean: CleanZone, warehouse: Warehouse) -> Load:
-    """Bring the clean zone and the star up to date with everything in the raw zone."""
-    clean.rebuild(raw.files())
-    return warehouse.load_clean_table(clean.readings())
-
-
-def refresh(extract: Callable[[RawZone], object], raw: RawZone, clean: CleanZone, warehouse: Warehouse) -> Load:
+def refresh(
+    extract: Callable[[RawZone], object], raw: RawZone, clean: CleanZone, warehouse: Warehouse | RelationalWarehouse
+) -> None:
     """Extract, clean and load. A stage that raises stops the run, and what earlier stages published stays."""
     extract(raw)
-    return rebuild_and_load(raw, clean, warehouse)
+    clean.rebuild(raw.files())
+    warehouse.load_clean_table(clean.readings())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.operators.constraints import Constraints, count_violations
 from airloom.schemas import CALENDAR, FACT_KEY, STORED_CITY
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_tables
 
 CONSTRAINTS = {
     "dim_ville": Constraints("ville_id", not_null=("ville_id", "nom"), unique=STORED_CITY),
@@ -51,5 +51,4 @@ class Star(NamedTuple):
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """A star kept as three plain Parquet tables."""
-    return Star(*(read_table(spark, folder, name) for name in CONSTRAINTS))
+    return Star(*read_tables(spark, folder, *CONSTRAINTS))

@@ -37,6 +37,15 @@ def stage_new_files(snapshot: Snapshot, files: DataFrame) -> None:
     snapshot.append(FILES, files)
 
 
+def stage_files(snapshot: Snapshot, files: DataFrame) -> None:
+    """Write files, each in place of the one with its path. Only periods that hold such a file are rewritten."""
+    files = snapshot.with_period(files, named_day("path"))
+    outdated = []
+    if snapshot.has(FILES):
+        outdated = periods_of(snapshot.read(FILES, periods_of(files)).join(files, "path", "left_semi"))
+    snapshot.append(FILES, upsert(snapshot.read(FILES, outdated), files, ["path"]), replacing=outdated)
+
+
 class RawZone:
     """Files are rows of `path`, `modified_at` and `content`. A path occurs once in each call and in the zone."""
 
@@ -58,12 +67,7 @@ class RawZone:
         stage_new_files(snapshot, files)
         snapshot.publish()
 
-    def put(self, files: DataFrame) -> None:
-        """Land files, each in place of the one with its path. Only periods holding such a file are rewritten."""
+    def compact(self) -> None:
         snapshot = self.snapshot()
-        files = snapshot.with_period(files, named_day("path"))
-        outdated = []
-        if snapshot.has(FILES):
-            outdated = periods_of(snapshot.read(FILES, periods_of(files)).join(files, "path", "left_semi"))
-        snapshot.append(FILES, upsert(snapshot.read(FILES, outdated), files, ["path"]), replacing=outdated)
+        snapshot.compact(FILES)
         snapshot.publish()

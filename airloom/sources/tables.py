@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom import schemas
+from airloom.sources.snapshots import Snapshot, Table
 
 SCHEMAS = {
     "city_catalog": schemas.CATALOG,
@@ -18,8 +19,17 @@ SCHEMAS = {
 }
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The data sets `name`.parquet in a folder or, if it is the root of a warehouse, one published version of them."""
+    snapshot = Snapshot(spark, folder)
+    published = [Table(name, SCHEMAS[name], by_period=False) for name in names]
+    if all(map(snapshot.has, published)):
+        return [snapshot.read(table) for table in published]
+    return [spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in names]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return read_tables(spark, folder, name)[0]
 
 
 def spread(scan: DataFrame) -> DataFrame:

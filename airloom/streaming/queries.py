@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.plans.warehouse.queries import STORED_READING, given_warehouse, stored_id
+from airloom.plans.inputs import given_warehouse
+from airloom.plans.warehouse.changes import stored_id
+from airloom.schemas import STORED_READING
 from airloom.sources.snapshots import Snapshot
 from airloom.sources.tables import read_table
 from airloom.sources.workspace import new_folder
