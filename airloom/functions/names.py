@@ -31,10 +31,9 @@ def is_document_path(path: Column) -> Column:
 
 
 def named_day(name: Column | str) -> Column:
-    """The day in a document's name or path; 1970-01-01 for a name without one."""
+    """The day in a document's name or path; null for a name without one."""
     digits = F.replace(F.regexp_extract(name, r"_(?:current|history)_(\d{4}-?\d\d-?\d\d)", 1), F.lit("-"))
-    day = F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
-    return F.coalesce(day, F.date_from_unix_date(F.lit(0)))
+    return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
 
 
 def redact_api_key(text: Column | str) -> Column:

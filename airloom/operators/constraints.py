@@ -1,5 +1,6 @@
 """Relational constraints for tables that have no database to enforce them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -63,8 +64,6 @@ def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str,
     return totals.select(table_names.alias("table_name"), check_names.alias("check_name"), "violations")
 
 
-def enforce(violations: DataFrame) -> None:
-    """Raise ConstraintError if a result of `count_violations` has any count above zero."""
-    broken = {(table, check): rows for table, check, rows in violations.collect() if rows}
-    if broken:
-        raise ConstraintError(broken)
+def broken_checks(violations: DataFrame) -> Counter:
+    """The counts above zero in a result of `count_violations`, by (table, check)."""
+    return Counter({(table, check): rows for table, check, rows in violations.collect() if rows})

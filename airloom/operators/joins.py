@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+# At two ids a row, a broadcast of some tens of megabytes.
+BROADCAST_IDS = 1_000_000
+
+
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Broadcast rows of ids if their known `count` is small. Otherwise the join is left to shuffle."""
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
 
 
 def join_matching(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact percentiles of groups of any size, found by narrowing histograms instead of sorting each group."""
+"""Exact percentiles of groups of any size, without ever holding a large group in one task."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from airloom.sources.workspace import materialize_as_table
 
 BANDS_PER_E_FOLD = 4
 BINS_PER_NARROWING = 1024
-SORTABLE_VALUES = 1_000_000
+SORTABLE_VALUES = 20_000
 
 
 def _histogram(values: DataFrame, group: Sequence[str], bin_of: Column) -> DataFrame:
@@ -32,21 +32,32 @@ def _band(value: str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
 
 
-def exact_percentiles(
-    values: DataFrame, key: Sequence[str], percents: Sequence[int], sortable: int = SORTABLE_VALUES
-) -> DataFrame:
-    """For each key, of the finite numbers in `value`: their count `readings`, `p50` and the like, and `max_value`.
+def _place(percent: Column | int, readings: Column) -> Column:
+    return F.call_function("div", percent * readings + 99, F.lit(100))
+
+
+def _by_sorting(rows: DataFrame, key: Sequence[str], columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    in_order = F.array(*(F.sort_array(F.collect_list(name)) for name in columns))
+    # Lists don't shrink before the shuffle, so they are built after it.
+    lists = rows.repartition(*key).groupBy(*key).agg(F.posexplode(in_order).alias("series", "values"))
+    readings = F.size("values").cast("bigint")
+    found = (F.element_at("values", _place(percent, readings).cast("int")).alias(f"p{percent}") for percent in percents)
+    return lists.where(readings > 0).select(
+        *key, "series", readings.alias("readings"), *found, F.element_at("values", -1).alias("max_value")
+    )
+
+
+def _by_narrowing(values: DataFrame, key: Sequence[str], percents: Sequence[int], sortable: int) -> DataFrame:
+    """A histogram over logarithmic bands tells which band holds a wanted place.
 
-    Percentile p is the value at place ceil(p * n / 100) in ascending order. A histogram over logarithmic bands
-    tells which band holds that place. A band with more than `sortable` different values is split again; once it is
-    small enough, its values alone are sorted.
+    A band with too many different values is split again. Once it is small enough, its values alone are sorted.
     """
     whole = Window.partitionBy(*key)
     bands = _with_count_before(_histogram(values, key, _band("value")), key).withColumns(
         {"readings": F.sum("size").over(whole), "max_value": F.max("high").over(whole)}
     )
     wanted = bands.withColumn("percent", F.explode(F.lit(list(percents))))
-    brackets = _holding_place(wanted.withColumn("place", F.expr("(percent * readings + 99) DIV 100")))
+    brackets = _holding_place(wanted.withColumn("place", _place(F.col("percent"), F.col("readings"))))
 
     target = [*key, "readings", "max_value", "percent", "place"]
     value, low, high = F.col("value"), F.col("low"), F.col("high")
@@ -62,3 +73,21 @@ def exact_percentiles(
 
     found = (F.max(F.when(F.col("percent") == percent, low)).alias(f"p{percent}") for percent in percents)
     return brackets.groupBy(*key, "readings").agg(*found, F.max("max_value").alias("max_value"))
+
+
+def exact_percentiles(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], percents: Sequence[int], sortable: int = SORTABLE_VALUES
+) -> DataFrame:
+    """For each key and column of finite numbers or nulls: `readings`, `p50` and the like, and `max_value`.
+
+    `series` is the column's place in `columns`. Percentile p is the value at place ceil(p * n / 100) in ascending
+    order. Groups are counted first: those of at most `sortable` rows are sorted, and the others are narrowed down.
+    """
+    rows = rows.select(*key, *columns)
+    large = materialize_as_table(rows.groupBy(*key).count().where(F.col("count") > sortable))
+    if large.isEmpty():
+        return _by_sorting(rows, key, columns, percents)
+    unfolded = F.posexplode(F.array(*columns)).alias("series", "value")
+    values = join_matching(rows, large, key, "left_semi").select(*key, unfolded).where(F.col("value").isNotNull())
+    small = _by_sorting(join_matching(rows, large, key, "left_anti"), key, columns, percents)
+    return small.unionByName(_by_narrowing(values, [*key, "series"], percents, sortable))

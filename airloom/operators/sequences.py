@@ -6,9 +6,11 @@ first and last piece meet in a second, much smaller window that handles what cro
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airloom.sources.workspace import materialize
+
 # Takes the last point so far and the next one; tells whether they belong to the same run.
 Continues = Callable[[Column, Column], Column]
 # Column to the aggregate, such as F.sum or F.max, that combines both its values and its partial results.
@@ -40,10 +42,11 @@ def fuse_runs(spans: DataFrame, key: Sequence[str], continues: Continues, totals
     return runs.agg(F.min("first").alias("first"), F.max("last").alias("last"), *combined).drop("_run")
 
 
-def stitch_runs(runs: DataFrame, key: Sequence[str], block: str, continues: Continues, totals: Totals) -> DataFrame:
-    """Join up runs that were found block by block. Only a block's first and last run can cross a border."""
-    in_block = Window.partitionBy(*key, block).orderBy("first")
-    marked = runs.withColumn("_outer", F.lag(block).over(in_block).isNull() | F.lead(block).over(in_block).isNull())
+def _is_outer(in_block: WindowSpec, block: str) -> Column:
+    return F.lag(block).over(in_block).isNull() | F.lead(block).over(in_block).isNull()
+
+
+def _fuse_outer(marked: DataFrame, key: Sequence[str], block: str, continues: Continues, totals: Totals) -> DataFrame:
     ends = ("first", "last")
     outer = marked.where("_outer").withColumns({end: F.struct(block, F.col(end).alias("point")) for end in ends})
     fused = fuse_runs(outer, key, lambda a, b: (a[block] != b[block]) & continues(a["point"], b["point"]), totals)
@@ -51,13 +54,42 @@ def stitch_runs(runs: DataFrame, key: Sequence[str], block: str, continues: Cont
     return fused.union(marked.where(~F.col("_outer")).select(*fused.columns))
 
 
+def stitch_runs(runs: DataFrame, key: Sequence[str], block: str, continues: Continues, totals: Totals) -> DataFrame:
+    """Join up runs that were found block by block. Only a block's first and last run can cross a border."""
+    outer = _is_outer(Window.partitionBy(*key, block).orderBy("first"), block)
+    return _fuse_outer(runs.withColumn("_outer", outer), key, block, continues, totals)
+
+
 def find_runs(
-    rows: DataFrame, key: Sequence[str], point: Sequence[str], block: Column, continues: Continues, totals: Totals
+    rows: DataFrame,
+    key: Sequence[str],
+    point: Sequence[str],
+    block: Column,
+    continues: Continues,
+    totals: Totals,
+    singles: bool = True,
 ) -> DataFrame:
     """One row for each maximal run of a key's consecutive rows: its `first` and `last` point, and the totals.
 
-    A point is the struct of the `point` columns, which order the rows.
+    A point is the struct of the `point` columns, which order the rows. A caller that has no use for runs of a single
+    row can say so with `singles`; those within a block are then left out early.
     """
+    blocked = rows.withColumn("_block", block)
+    in_block = Window.partitionBy(*key, "_block").orderBy(*point)
     here = F.struct(*point)
-    spans = rows.select(*key, block.alias("_block"), here.alias("first"), here.alias("last"), *totals)
-    return stitch_runs(fuse_runs(spans, [*key, "_block"], continues, totals), key, "_block", continues, totals)
+    before, after = (F.struct(*(F.lag(name, step).over(in_block).alias(name) for name in point)) for step in (1, -1))
+    opens, closes = (~F.coalesce(continues(a, b), F.lit(False)) for a, b in ((before, here), (here, after)))
+    marked = blocked.withColumns({"_opens": opens, "_closes": closes, "_outer": _is_outer(in_block, "_block")})
+    if not singles:
+        marked = marked.where(F.col("_outer") | ~(F.col("_opens") & F.col("_closes")))
+
+    def point_where(flag: str) -> Column:
+        return F.struct(*(F.max(F.when(F.col(flag), F.col(name))).alias(name) for name in point))
+
+    runs = marked.withColumn("_run", F.count_if("_opens").over(in_block)).groupBy(*key, "_block", "_run").agg(
+        point_where("_opens").alias("first"),
+        point_where("_closes").alias("last"),
+        F.bool_or("_outer").alias("_outer"),
+        *(combine(name).alias(name) for name, combine in totals.items()),
+    )
+    return _fuse_outer(materialize(runs), key, "_block", continues, totals)

@@ -1 +1,3 @@
-SELECT * EXCLUDE (seq, kind, versions) FROM ($dedup_keep_last)
+SELECT ville, pays, timestamp_utc, aqi,
+       nullif(COLUMNS(* EXCLUDE (ville, pays, timestamp_utc, aqi, seq, kind, versions)), 'NaN'::DOUBLE)
+FROM ($dedup_keep_last)

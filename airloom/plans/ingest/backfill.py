@@ -89,7 +89,7 @@ def failure_log(zone: RawZone) -> DataFrame:
 def summarize(outcomes: DataFrame) -> DataFrame:
     """What a backfill achieved and cost, for each `day` and in a total row whose day is null."""
     ok, attempts = F.col("ok"), F.col("attempts")
-    return outcomes.rollup("day").agg(
+    days = outcomes.groupBy("day").agg(
         F.count("*").alias("requests"),
         F.count_if(ok).alias("succeeded"),
         F.count_if(~ok).alias("failed"),
@@ -98,6 +98,9 @@ def summarize(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("http_status") == 429).alias("throttled"),
         F.sum(HISTORY.spacing_ms + 1000 * retry_wait_s(attempts)).alias("wait_ms"),
     )
+    days = materialize(days)
+    total = days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in days.columns[1:]))
+    return days.unionByName(total, allowMissingColumns=True)
 
 
 def retry_wait_s(attempts: Column) -> Column:

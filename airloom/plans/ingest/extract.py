@@ -3,17 +3,18 @@
 import time
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
 from airloom.plans.ingest.answers import documents, label_current, settle
+from airloom.session import together
 from airloom.sources.raw_zone import RawZone, stage_new_files
-from airloom.sources.service import Fetch, recorded_polls
+from airloom.sources.service import Fetch, join_answers, recorded_polls
 from airloom.sources.snapshots import PERIOD, Table
-from airloom.sources.workspace import materialize
+from airloom.sources.workspace import materialize, materialize_as_table
 
 RUN_ATTEMPTS = 3
 RUN_RETRY_PAUSE_S = 300
@@ -46,7 +47,8 @@ def recorded_runs(responses: DataFrame) -> Poll:
     """Polling for any number of runs, from recorded answers."""
 
     def poll(catalog: DataFrame, runs: DataFrame, attempt: int) -> DataFrame:
-        return catalog.join(recorded_polls(responses, attempt).join(runs, "run_at", "left_semi"), ["lat", "lon"])
+        answers = recorded_polls(responses.join(runs, "run_at", "left_semi"), attempt)
+        return join_answers(catalog, answers, ["lat", "lon"], "inner")
 
     return poll
 
@@ -76,13 +78,16 @@ def extract_with_retries(
     catalog_size = catalog.count()
     log = []
     for attempt in range(1, attempts + 1):
-        outcomes = materialize(label_current(settle(poll(catalog, runs, attempt))))
-        log.append(materialize(_log_rows(runs, outcomes, catalog_size, attempt, attempt == attempts)))
         snapshot = zone.snapshot()
-        stage_new_files(snapshot, documents(outcomes))
-        snapshot.append(ATTEMPT_LOG, snapshot.with_period(log[-1], utc_date("run_at")))
+        outcomes = materialize(label_current(settle(poll(catalog, runs, attempt))))
+        results = _log_rows(runs, outcomes, catalog_size, attempt, is_last=attempt == attempts)
+        results, _ = together(
+            zone.spark, partial(materialize_as_table, results), partial(stage_new_files, snapshot, documents(outcomes))
+        )
+        log.append(results)
+        snapshot.append(ATTEMPT_LOG, snapshot.with_period(results, utc_date("run_at")))
         snapshot.publish()
-        runs = log[-1].where(F.col("outcome") == "retry").select("run_at")
+        runs = results.where(F.col("outcome") == "retry").select("run_at")
         if runs.isEmpty():
             break
         time.sleep(pause_s)

@@ -42,4 +42,4 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def given_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse that starts as the folder's star."""
-    return new_warehouse(spark).adopt(read_star(spark, folder))
+    return new_warehouse(spark).adopt(read_star(spark, folder), as_is=True)

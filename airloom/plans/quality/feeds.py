@@ -50,7 +50,7 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     first_arrivals = loadable(readings).groupBy(*feed, "timestamp_utc").agg(F.min("landed_at").alias("landed_at"))
     delays = materialize(first_arrivals.select(*feed, seconds_between("timestamp_utc", "landed_at").alias("value")))
     late = delays.groupBy(*feed).agg(F.count_if(F.col("value") > DAY_S).alias("over_a_day"))
-    spread = exact_percentiles(delays, feed, [50, 95])
+    spread = exact_percentiles(delays, feed, ["value"], [50, 95]).drop("series")
     return join_matching(spread, late, feed).withColumnsRenamed({"p50": "p50_s", "p95": "p95_s", "max_value": "max_s"})
 
 

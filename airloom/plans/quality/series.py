@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import HOUR_US, epoch_day, epoch_hour, hour_block, hour_start, micros_between
-from airloom.functions.measures import row_per, valid
+from airloom.functions.measures import is_valid, row_per, valid
 from airloom.operators.dedup import keep_last
 from airloom.operators.sequences import find_runs, with_next
 from airloom.plans.warehouse.star import Star
@@ -73,23 +73,25 @@ def incomplete_ranges(catalog: DataFrame, star: Star, start: date, end: date) ->
 
 def measure_profile(facts: DataFrame) -> DataFrame:
     """For each city and measure: its nulls and impossible values, and the zeros, variety and range of the rest."""
-    values = row_per(
-        "measure", MEASURES, lambda name: {"is_null": F.col(name).isNull(), "value": valid(name).cast("double")}
-    )
-    tally = facts.select("ville_id", values).groupBy("ville_id", "measure", "is_null", "value").count()
+    # Valid values are never negative, so one narrow column can also mark the impossible ones.
+    marked = (F.when(is_valid(name), F.col(name)).when(~is_valid(name), -1.0) for name in MEASURES)
+    values = facts.select("ville_id", F.posexplode(F.array(*marked)).alias("measure", "value"))
+    value = F.col("value")
+    trusted = F.when(value >= 0, value)
 
-    def facts_where(condition):
+    def facts_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    return tally.groupBy("ville_id", "measure").agg(
+    profile = values.groupBy(*values.columns).count().groupBy("ville_id", "measure").agg(
         F.sum("count").alias("facts"),
-        facts_where(F.col("is_null")).alias("null_values"),
-        facts_where(~F.col("is_null") & F.col("value").isNull()).alias("invalid"),
-        facts_where(F.col("value") == 0).alias("zeros"),
-        F.count("value").alias("distinct_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        facts_where(value.isNull()).alias("null_values"),
+        facts_where(value < 0).alias("invalid"),
+        facts_where(value == 0).alias("zeros"),
+        F.count(trusted).alias("distinct_values"),
+        F.min(trusted).alias("min_value"),
+        F.max(trusted).alias("max_value"),
     )
+    return profile.withColumn("measure", F.get(F.lit(list(MEASURES)), "measure"))
 
 
 def stuck_runs(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
@@ -107,6 +109,7 @@ def stuck_runs(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
         epoch_day("timestamp_utc"),
         continues,
         {"readings": F.sum},
+        singles=False,
     )
     return runs.select(
         "ville_id",

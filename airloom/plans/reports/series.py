@@ -66,6 +66,7 @@ def episodes(timed_facts: DataFrame, shortest: int = SHORTEST_EPISODE_HOURS) ->
         hour_block(F.col("hour")),
         lambda last, this: this["hour"] == last["hour"] + 1,
         {"peak_aqi": F.max, "peak": F.max},
+        singles=False,
     )
     start, end = F.col("first.hour"), F.col("last.hour") + 1
     return runs.where(end - start >= shortest).select(

@@ -21,9 +21,9 @@ DAYS_COMPARED_AT_ONCE = 512
 
 def yearly_percentiles(timed_facts: DataFrame) -> DataFrame:
     """For each city, year and pollutant: the exact 50th, 90th and 98th percentile and the maximum."""
-    values = timed_facts.select("ville_id", "annee", F.posexplode(F.array(*map(valid, POLLUTANTS))).alias("pollutant", "value"))
-    found = exact_percentiles(values.dropna(subset="value"), ["ville_id", "annee", "pollutant"], REPORTED_PERCENTILES)
-    return found.withColumn("pollutant", F.get(F.lit(list(POLLUTANTS)), "pollutant"))
+    values = timed_facts.withColumns({name: valid(name) for name in POLLUTANTS})
+    found = exact_percentiles(values, ["ville_id", "annee"], POLLUTANTS, REPORTED_PERCENTILES)
+    return found.withColumn("series", F.get(F.lit(list(POLLUTANTS)), "series")).withColumnRenamed("series", "pollutant")
 
 
 def correlations(facts: DataFrame) -> DataFrame:
@@ -37,7 +37,9 @@ def correlations(facts: DataFrame) -> DataFrame:
         .dropna()
     )
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.when(varies, F.greatest(F.least(F.corr("a", "b"), F.lit(1.0)), F.lit(-1.0)))
+    # Spark's own corr raises on a constant column.
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    pearson = F.when(varies, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
     found = values.groupBy("ville_id", "pair").agg(F.count("*").alias("readings"), pearson.alias("correlation"))
     first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
     return found.where(F.col("readings") >= READINGS_TO_CORRELATE).select(

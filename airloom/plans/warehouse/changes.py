@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import calendar_columns
 from airloom.operators.dedup import keep_last
-from airloom.operators.joins import join_matching
-from airloom.operators.merge import classify, upsert
+from airloom.operators.joins import BROADCAST_IDS, join_matching
+from airloom.operators.merge import ACTION, INSERTED, classify, upsert
 from airloom.operators.numbering import Numbered, number_rows
 from airloom.schemas import CITY, CLEAN_COLUMNS, COORDINATES, FACT_KEY, MEASURES, READING_KEY, STORED_CITY
 
@@ -21,7 +21,7 @@ DELIVERY_ORDER = ("source_name", "landed_at", "pos")
 
 
 class LostRowsError(Exception):
-    """Looking up dimension keys changed the number of readings."""
+    """Looking up dimension keys lost readings."""
 
 
 def loadable(readings: DataFrame) -> DataFrame:
@@ -80,13 +80,26 @@ def with_keys(readings: DataFrame, cities: DataFrame, instants: DataFrame) -> Da
     return with_time_key(with_city_key(readings, cities), instants)
 
 
-def fact_changes(batch: DataFrame, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
+def fact_changes(batch: DataFrame, size: int, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
     """The batch as fact rows with their instant and an `action`. The dimensions must already hold the batch's keys."""
     keyed = with_keys(batch, cities, instants)
-    incoming = keyed.select(F.col("serial").alias("fact_id"), *FACT_KEY, *MEASURES, "timestamp_utc")
+    incoming = keyed.select(F.col("serial").alias("fact_id"), *FACT_KEY, *MEASURES, "serial", "timestamp_utc")
+    if size <= BROADCAST_IDS:
+        # A small batch picks its matches out of the scan, so the stored facts are not shuffled.
+        facts = facts.join(F.broadcast(keyed.select(*FACT_KEY)), list(FACT_KEY), "left_semi")
     return classify(incoming, facts, FACT_KEY, MEASURES, "fact_id")
 
 
+def without_twins(facts: DataFrame) -> DataFrame:
+    """Repair `fact_changes` for dimensions that hold a natural key under several ids.
+
+    A reading then revises every stored fact that it matches, and is inserted, under the least ids, only without any.
+    """
+    is_new = F.col(ACTION) == INSERTED
+    unmatched = facts.where(is_new).join(facts.where(~is_new), "serial", "left_anti")
+    return facts.where(~is_new).unionByName(keep_last(unmatched, ["serial"], [-F.col(name) for name in FACT_KEY]))
+
+
 def check_nothing_lost(sent: int, keyed: int) -> None:
-    if keyed != sent:
+    if keyed < sent:
         raise LostRowsError(f"{sent} readings were sent, but looking up their keys gave {keyed} facts")

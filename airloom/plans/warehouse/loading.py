@@ -8,13 +8,15 @@ import logging
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.functions.instants import utc_date
-from airloom.operators.constraints import ConstraintError, enforce
+from airloom.operators.constraints import ConstraintError, broken_checks
+from airloom.operators.joins import broadcast_if_few
 from airloom.operators.merge import ACTION, INSERTED, SAME, UPDATED
 from airloom.plans.warehouse import changes
 from airloom.plans.warehouse.csv_input import loadable_records, read_records, rejected_records
@@ -65,12 +67,15 @@ class Load:
         self.snapshot = snapshot
         last_id = snapshot.notes.get("last_id", 0)
         self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), last_id)
-        self.periods = periods_of(self._with_period(self.batch.where(F.col("timestamp_utc").isNotNull())))
         snapshot.notes["last_id"] = last_id + self.size
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return self.snapshot.with_period(rows, utc_date("timestamp_utc"))
 
+    @cached_property
+    def periods(self) -> list[int]:
+        return periods_of(self._with_period(self.batch))
+
     def touched(self) -> Star:
         """The batch's periods of the star, with everything that this load has written so far."""
         return star_of(self.snapshot, self.periods)
@@ -87,20 +92,27 @@ class Load:
     def write_dimensions(self) -> None:
         together(self.snapshot.spark, self.write_cities, self.write_instants)
 
+    def _classify_facts(self) -> list[Row]:
+        """Match the batch with the stored facts, and count the results by period and action."""
+        self.facts = materialize(self._with_period(changes.fact_changes(self.batch, self.size, *self.touched())))
+        tally = self.facts.groupBy(PERIOD, ACTION).count().collect()
+        if sum(row["count"] for row in tally) > self.size:
+            self.facts = materialize(changes.without_twins(self.facts))
+            tally = self.facts.groupBy(PERIOD, ACTION).count().collect()
+        return tally
+
     def write_facts(self) -> None:
-        self.facts = materialize(self._with_period(changes.fact_changes(self.batch, *self.touched())))
         actions, revised_periods = Counter(), []
-        for period, action, count in self.facts.groupBy(PERIOD, ACTION).count().collect():
+        for period, action, count in self._classify_facts():
             actions[action] += count
             if action == UPDATED:
                 revised_periods.append(period)
         changes.check_nothing_lost(self.size, actions.total())
         self.report = LoadReport.of(actions)
 
-        revised = self.facts.where(F.col(ACTION) == UPDATED)
+        revised = broadcast_if_few(self.facts.where(F.col(ACTION) == UPDATED).select("fact_id"), actions[UPDATED])
         unrevised = self.snapshot.read(FACTS, revised_periods).join(revised, "fact_id", "left_anti")
-        written = self.facts.where(F.col(ACTION) != SAME).select(*unrevised.columns)
-        self.snapshot.append(FACTS, unrevised.union(written), replacing=revised_periods)
+        self.snapshot.append(FACTS, self.facts.where(F.col(ACTION) != SAME), revised_periods, keeping=unrevised)
 
     def write(self) -> "Load":
         self.write_dimensions()
@@ -108,8 +120,15 @@ class Load:
         return self
 
     def check(self) -> None:
-        """Raise ConstraintError for a faulty result. Other periods are unchanged, and their ids lie below the new."""
-        enforce(self.touched().violations())
+        """Raise ConstraintError if the load adds any violation. Flaws that the star already had don't block it.
+
+        Only the batch's periods are read: the others are unchanged, and their ids lie below all new ones.
+        """
+        if broken := broken_checks(self.touched().violations()):
+            published = star_of(Snapshot(self.snapshot.spark, self.snapshot.root), self.periods)
+            if added := broken - broken_checks(published.violations()):
+                raise ConstraintError(added)
+            log.warning("the stored star already breaks constraints: %s", dict(broken))
 
     def publish(self) -> "Load":
         self.check()
@@ -144,17 +163,21 @@ class Warehouse:
                 snapshot.create(table)
             snapshot.publish()
 
-    def adopt(self, star: Star) -> "Warehouse":
-        """Publish a star made elsewhere, with its ids, in place of the current one. A faulty star is refused."""
-        snapshot = self.snapshot()
-        day = utc_date("timestamp_utc")
+    def adopt(self, star: Star, as_is: bool = False) -> "Warehouse":
+        """Publish a star made elsewhere, with its ids, in place of the current one.
+
+        A star with any violation is refused, unless it is to be taken `as_is`.
+        """
+        if not as_is and (broken := broken_checks(star.violations())):
+            raise ConstraintError(broken)
+        snapshot, day = self.snapshot(), utc_date("timestamp_utc")
+        instants = star.instants.select("temps_id", "timestamp_utc")
         snapshot.notes["last_id"], *_ = together(
             self.spark,
             star.last_id,
-            lambda: enforce(star.violations()),
             lambda: snapshot.replace(CITIES, star.cities),
             lambda: snapshot.replace(INSTANTS, snapshot.with_period(star.instants, day)),
-            lambda: snapshot.replace(FACTS, snapshot.with_period(star.timed_facts(), day)),
+            lambda: snapshot.replace(FACTS, snapshot.with_period(star.facts.join(instants, "temps_id", "left"), day)),
         )
         snapshot.publish()
         return self

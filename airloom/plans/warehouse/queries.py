@@ -127,6 +127,7 @@ def database_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make two loads into an embedded relational database, and sum up each city from its tables."""
     with embedded_database(spark) as url:
         warehouse = RelationalWarehouse(Database(spark, url))
+        warehouse.create_tables()
         for batch in _by_landing_day(changes.loadable(_readings(spark, sf_dir)), DATABASE_LOADS):
             warehouse.load(changes.winners(batch))
         star = warehouse.star()
@@ -225,7 +226,7 @@ def star_tables_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Table sizes once a warehouse is created, once it is filled with the given star, and after creating it again."""
     warehouse = inputs.new_warehouse(spark)
     warehouse.create_tables()
-    phases = {"created": warehouse.star(), "filled": warehouse.adopt(read_star(spark, sf_dir)).star()}
+    phases = {"created": warehouse.star(), "filled": warehouse.adopt(read_star(spark, sf_dir), as_is=True).star()}
     warehouse.create_tables()
     return audits.compare_phases({**phases, "created_again": warehouse.star()})
 

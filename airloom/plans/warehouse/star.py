@@ -46,7 +46,8 @@ class Star(NamedTuple):
 
     def last_id(self) -> int:
         """The greatest id in any of the tables; 0 in an empty star."""
-        ids = self.cities.select("ville_id").union(self.instants.select("temps_id")).union(self.facts.select("fact_id"))
+        in_facts = self.facts.select(F.greatest("fact_id", *FACT_KEY))
+        ids = self.cities.select("ville_id").union(self.instants.select("temps_id")).union(in_facts)
         return ids.agg(F.max("ville_id")).first()[0] or 0
 
 

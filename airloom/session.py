@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a fetch task would spend the service quota twice.
     "spark.speculation": "false",
+    # A load runs the same plans for every batch. These keep their compiled code from one batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -3,23 +3,31 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import format_iso, parse_iso
 from airloom.operators.numbering import number_rows
-from airloom.schemas import CLEAN_COLUMNS, COORDINATES, MEASURES
+from airloom.schemas import CITY, CLEAN_COLUMNS, COORDINATES, MEASURES
 from airloom.sources.files import require_path
 
 HEADER = ",".join(CLEAN_COLUMNS)
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# Spark's cast also takes padding, NaN and Java's suffixes. Limited to these characters, it takes plain numbers only.
+NUMBER_CHARACTERS = r"\A[-+.0-9eE]*\z"
 NUMERIC_COLUMNS = (*COORDINATES, *MEASURES)
 
 
 def write_clean_csv(readings: DataFrame, folder: str) -> None:
-    """Write to a new folder. Taken by name, its files keep the order of the rows; each starts with the header."""
-    text = readings.select(*CLEAN_COLUMNS).withColumn("timestamp_utc", format_iso("timestamp_utc"))
+    """Write to a new folder. Taken by name, its files keep the order of the rows; each starts with the header.
+
+    NaN is written as an empty field and infinity as 1e999, so that every line can be read again.
+    """
+    numbers = {
+        name: F.when(~F.isnan(name), F.replace(F.col(name).cast("string"), F.lit("Infinity"), F.lit("1e999")))
+        for name in NUMERIC_COLUMNS
+    }
+    text = readings.select(*CLEAN_COLUMNS).withColumns({**numbers, "timestamp_utc": format_iso("timestamp_utc")})
     text.write.options(header=True, **DIALECT).csv(folder)
 
 
@@ -34,10 +42,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(lines, "line_no", ["file_path", "file_block_start", "place"]).rows.select("line_no", "line")
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the 14 typed columns to every line that is neither empty nor a header.
 
@@ -50,17 +54,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # As a generator, the parse is not copied into the filters that callers put on the result.
     fields = lines.where(~F.col("line").isin("", HEADER)).select("line_no", "line", F.inline_outer(F.array(record)))
 
-    typed = {name: F.nullif(F.col(name), F.lit("")) for name in CLEAN_COLUMNS}
-    numbers_fit = reduce(and_, (typed[name].isNull() | F.col(name).rlike(NUMBER) for name in NUMERIC_COLUMNS))
-    typed |= {name: _number(F.col(name)) for name in NUMERIC_COLUMNS}
-    aqi_is_whole = typed["aqi"].eqNullSafe(typed["aqi"].try_cast("int"))
-    typed |= {"aqi": typed["aqi"].try_cast("int"), "timestamp_utc": parse_iso(F.col("timestamp_utc"))}
-
+    numbers = {name: F.col(name).try_cast("double") for name in NUMERIC_COLUMNS}
+    all_cast = reduce(and_, (number.isNotNull() | (F.ifnull(name, F.lit("")) == "") for name, number in numbers.items()))
+    typed = fields.withColumns(
+        {
+            **numbers,
+            **{name: F.nullif(name, F.lit("")) for name in CITY},
+            "timestamp_utc": parse_iso(F.col("timestamp_utc")),
+            "numbers_fit": all_cast & F.concat_ws("", *NUMERIC_COLUMNS).rlike(NUMBER_CHARACTERS),
+        }
+    )
+    whole_aqi = F.col("aqi").try_cast("int")
     status = (
         F.when(F.col("misfit").isNotNull(), "bad_fields")
-        .when(typed["timestamp_utc"].isNull(), "bad_time")
-        .when(~(numbers_fit & aqi_is_whole), "bad_number")
+        .when(F.col("timestamp_utc").isNull(), "bad_time")
+        .when(~(F.col("numbers_fit") & whole_aqi.eqNullSafe(F.col("aqi"))), "bad_number")
         .otherwise("ok")
     )
-    values = [F.when(F.col("status") == "ok", typed[name]).alias(name) for name in CLEAN_COLUMNS]
-    return fields.withColumn("status", status).select("line_no", "line", "status", *values)
+    values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in CLEAN_COLUMNS]
+    return typed.withColumns({"status": status, "aqi": whole_aqi}).select("line_no", "line", "status", *values)

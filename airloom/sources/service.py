@@ -131,6 +131,11 @@ def _answer_columns() -> list:
     return ["answered_at", "http_status", "body", redact_api_key("error_text").alias("error_text")]
 
 
+def join_answers(requests: DataFrame, answers: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join by shuffling both sides. A broadcast would leave all bodies to the few tasks that hold the small requests."""
+    return requests.join(answers.hint("merge"), key, how)
+
+
 def recorded_polls(responses: DataFrame, attempt: int) -> DataFrame:
     """The recorded answer for each run and place in one attempt. Of several, the last recorded counts."""
     answers = keep_last(responses.where(F.col("attempt") == attempt), ["run_at", "lat", "lon"], ["call_id"])
@@ -140,7 +145,7 @@ def recorded_polls(responses: DataFrame, attempt: int) -> DataFrame:
 def recorded_current(responses: DataFrame, run_at: datetime, attempt: int = 1) -> Fetch:
     """Replay one attempt of one hourly run. A place without a recorded answer has a network failure."""
     answers = recorded_polls(responses.where(F.col("run_at") == run_at), attempt).drop("run_at")
-    return lambda requests: requests.join(answers, ["lat", "lon"], "left").withColumn("attempts", F.lit(1))
+    return lambda requests: join_answers(requests, answers, ["lat", "lon"], "left").withColumn("attempts", F.lit(1))
 
 
 def recorded_history(responses: DataFrame) -> Fetch:
@@ -153,7 +158,7 @@ def recorded_history(responses: DataFrame) -> Fetch:
     answers = keep_last(final, request_key, [-attempt, "call_id"]).select(*request_key, *_answer_columns(), "attempt")
 
     def fetch(requests: DataFrame) -> DataFrame:
-        answered = requests.join(answers, request_key, "left")
+        answered = join_answers(requests, answers, request_key, "left")
         return answered.withColumn("attempts", F.coalesce(attempt, F.lit(HISTORY.attempts))).drop("attempt")
 
     return fetch

@@ -63,7 +63,8 @@ class Snapshot:
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
 
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:
-        return rows.withColumn(PERIOD, F.floor(F.unix_date(day) / self.notes["period_days"]).cast("int"))
+        """Add the period of each row's day. Rows without a day go to period 0."""
+        return rows.withColumn(PERIOD, F.coalesce(F.floor(F.unix_date(day) / self.notes["period_days"]).cast("int"), F.lit(0)))
 
     def has(self, table: Table) -> bool:
         return table.name in self._folders
@@ -90,14 +91,20 @@ class Snapshot:
         """Declare a table if it is absent, and leave it alone otherwise."""
         self._folders.setdefault(table.name, {})
 
-    def append(self, table: Table, rows: DataFrame, replacing: Iterable[int | str] = ()) -> None:
-        """Add rows, in place of all that the periods in `replacing` held."""
+    def append(
+        self, table: Table, rows: DataFrame, replacing: Iterable[int | str] = (), keeping: DataFrame | None = None
+    ) -> None:
+        """Add rows, in place of all that the periods in `replacing` held except for the stored rows in `keeping`.
+
+        Kept rows already lie in files by period, so they are copied without a shuffle.
+        """
         folder = self.unused_folder(table.name)
         target = f"{self.root}/{folder}"
         rows = rows.select(*table.schema.names)
         if table.by_period:
             # Rebalancing packs small periods into one file each and splits a large one over many tasks.
-            rows.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(target)
+            rows = rows.hint("rebalance", PERIOD)
+            (rows if keeping is None else rows.unionByName(keeping)).write.partitionBy(PERIOD).parquet(target)
             names = [name for name in self._files.names(target) if name.startswith(f"{PERIOD}=")]
             written = {name.removeprefix(f"{PERIOD}="): f"{folder}/{name}" for name in names}
         else:
