@@ -119,14 +119,23 @@ class Load:
         self.write_facts()
         return self
 
+    def _broken_checks(self, snapshot: Snapshot) -> Counter:
+        cities, instants, facts = star_of(snapshot, self.periods)
+
+        def involved(rows: DataFrame, *key: str) -> DataFrame:
+            return rows.join(broadcast_if_few(self.facts.select(*key), self.report.loaded), list(key), "left_semi")
+
+        star = Star(cities, involved(instants, "timestamp_utc"), involved(facts, *schemas.FACT_KEY))
+        return broken_checks(star.violations())
+
     def check(self) -> None:
         """Raise ConstraintError if the load adds any violation. Flaws that the star already had don't block it.
 
-        Only the batch's periods are read: the others are unchanged, and their ids lie below all new ones.
+        The written tables are read back for every row that shares a key with the batch. No other row has changed,
+        and none can clash with a new id.
         """
-        if broken := broken_checks(self.touched().violations()):
-            published = star_of(Snapshot(self.snapshot.spark, self.snapshot.root), self.periods)
-            if added := broken - broken_checks(published.violations()):
+        if broken := self._broken_checks(self.snapshot):
+            if added := broken - self._broken_checks(Snapshot(self.snapshot.spark, self.snapshot.root)):
                 raise ConstraintError(added)
             log.warning("the stored star already breaks constraints: %s", dict(broken))
 

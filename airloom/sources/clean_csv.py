@@ -16,6 +16,8 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 # Spark's cast also takes padding, NaN and Java's suffixes. Limited to these characters, it takes plain numbers only.
 NUMBER_CHARACTERS = r"\A[-+.0-9eE]*\z"
 NUMERIC_COLUMNS = (*COORDINATES, *MEASURES)
+# On a line with more fields than this, Spark's parser fails the job instead of marking the line.
+PARSER_COLUMNS = 20_480
 
 
 def write_clean_csv(readings: DataFrame, folder: str) -> None:
@@ -50,7 +52,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     without an offset, and not say which field was wrong.
     """
     text_schema = ", ".join(f"{name} STRING" for name in (*CLEAN_COLUMNS, "misfit"))
-    record = F.from_csv("line", text_schema, {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    parsable = F.when(commas < PARSER_COLUMNS, F.col("line")).otherwise("too many fields")
+    record = F.from_csv(parsable, text_schema, {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
     # As a generator, the parse is not copied into the filters that callers put on the result.
     fields = lines.where(~F.col("line").isin("", HEADER)).select("line_no", "line", F.inline_outer(F.array(record)))
 

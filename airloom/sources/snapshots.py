@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from airloom.sources.files import Files
 
 PERIOD = "period"
-DEFAULT_PERIOD_DAYS = 32
 PERIOD_DAYS_SETTING = "spark.airloom.periodDays"
+SINGLE_MACHINE_PERIOD_DAYS = 32
 
 _WHOLE = "whole"
 
@@ -44,11 +44,16 @@ def periods_of(rows: DataFrame) -> list[int]:
     return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
 
 
+def _period_days(spark: SparkSession) -> int:
+    """The setting spark.airloom.periodDays. It defaults to one day, except where a day's files would be tiny."""
+    default = SINGLE_MACHINE_PERIOD_DAYS if spark.sparkContext.master.startswith("local") else 1
+    return int(spark.conf.get(PERIOD_DAYS_SETTING, str(default)))
+
+
 class Snapshot:
     """The latest published version of the tables under `root`, plus whatever this object has written since.
 
-    A period, the unit that a change rewrites, is as many days long as the setting spark.airloom.periodDays says
-    when the root is first published.
+    A period is the unit that a change rewrites. Its length is fixed when the root is first published.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -59,7 +64,7 @@ class Snapshot:
         manifest = json.loads(self._files.read_text(f"{self.root}/_versions/{published[-1]}")) if published else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
-        self.notes.setdefault("period_days", int(spark.conf.get(PERIOD_DAYS_SETTING, str(DEFAULT_PERIOD_DAYS))))
+        self.notes.setdefault("period_days", _period_days(spark))
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
 
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:

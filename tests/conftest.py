@@ -3,8 +3,7 @@ import os
 import pytest
 
 from airloom.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +38,11 @@ def tables(data_dir):
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
