@@ -43,9 +43,10 @@ def nearest_neighbours(
     searching = lowest_ids.where(F.col("rank") == 1).select(*SITE)
 
     def search(sites: DataFrame, radius: float) -> DataFrame:
-        probes = sites.withColumn("origin", point()).withColumn("cube", F.explode(cubes_around(F.col("origin"), 2 * radius)))
-        pairs = probes.join(targets.withColumn("cube", cube(F.col("target"), 2 * radius)), "cube")
-        distances = pairs.select(*SITE, "neighbour_id", distance_km(F.col("origin"), F.col("target")).alias("distance_km"))
+        origin, target = F.col("origin"), F.col("target")
+        probes = sites.withColumn("origin", point()).withColumn("cube", F.explode(cubes_around(origin, 2 * radius)))
+        pairs = probes.join(targets.withColumn("cube", cube(target, 2 * radius)), "cube")
+        distances = pairs.select(*SITE, "neighbour_id", distance_km(origin, target).alias("distance_km"))
         return top_rows(distances.where(F.col("distance_km") <= radius), SITE, closest_first, needed, "rank")
 
     found = []

@@ -76,7 +76,11 @@ def _by_narrowing(values: DataFrame, key: Sequence[str], percents: Sequence[int]
 
 
 def exact_percentiles(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], percents: Sequence[int], sortable: int = SORTABLE_VALUES
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    percents: Sequence[int],
+    sortable: int = SORTABLE_VALUES,
 ) -> DataFrame:
     """For each key and column of finite numbers or nulls: `readings`, `p50` and the like, and `max_value`.
 

@@ -90,7 +90,8 @@ def clean_csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw document decoded with the declared schema: its label and its number of entries, if it is accepted."""
     files = read_table(spark, sf_dir, "raw_files").where(is_document_path(F.col("path")))
-    return validation.inspect_files(spread(files)).select("path", "status", "_meta.*", F.array_size("list").alias("entries"))
+    entries = F.array_size("list").alias("entries")
+    return validation.inspect_files(spread(files)).select("path", "status", "_meta.*", entries)
 
 
 def union_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:

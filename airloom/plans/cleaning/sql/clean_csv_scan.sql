@@ -10,7 +10,7 @@ WITH records AS (
                 WHEN TRY_CAST(f[5] AS TIMESTAMPTZ) IS NULL
                     OR NOT regexp_full_match(f[5], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
                     THEN 'bad_time'
-                WHEN len([x FOR x IN f[3:4] || f[6:] IF x IS NOT NULL AND isfinite(TRY_CAST(x AS DOUBLE)) IS NOT TRUE]) > 0
+                WHEN list_count([x FOR x IN f[3:4] || f[6:] IF isfinite(TRY_CAST(x AS DOUBLE)) IS NOT TRUE]) > 0
                     OR TRY_CAST(f[6] AS DOUBLE) % 1 <> 0 THEN 'bad_number'
                 ELSE 'ok' END AS status,
            CASE WHEN status = 'ok' THEN f END AS v

@@ -11,7 +11,7 @@ WITH parsed AS (
                OR (timed AND (json_type(entry, 'main') <> 'OBJECT' OR json_type(entry, 'components') <> 'OBJECT'))
                AS bad_shape,
            NOT list_has_all(['NULL', 'VARCHAR'], json_type(doc, ['/_meta/ville', '/_meta/pays']))
-               OR NOT list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(doc, ['/_meta/lat', '/_meta/lon']))
+               OR NOT list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(doc -> '_meta', ['lat', 'lon']))
                OR timed AND (
                    NOT list_has_all(['NULL', 'BIGINT', 'UBIGINT'], json_type(entry, ['/dt', '/main/aqi']))
                    OR TRY_CAST(entry ->> 'dt' AS HUGEINT) NOT BETWEEN -62135596800 AND 253402300799

@@ -29,7 +29,9 @@ FAILURE_LOG = Table(
 )
 
 
-def resolve_range(start: date | None = None, end: date | None = None, months: int = DEFAULT_MONTHS) -> tuple[date, date]:
+def resolve_range(
+    start: date | None = None, end: date | None = None, months: int = DEFAULT_MONTHS
+) -> tuple[date, date]:
     """The first day and the exclusive end. The end defaults to today in UTC, and a given start overrides months."""
     end = end or datetime.now(UTC).date()
     return start or end - timedelta(days=DAYS_PER_MONTH * months), end
@@ -82,7 +84,7 @@ def tally(outcomes: DataFrame) -> tuple[int, int]:
 
 
 def failure_log(zone: RawZone) -> DataFrame:
-    """The requests that failed, with the `version` of the zone that logged them. `land_requests` takes them as they are."""
+    """The failed requests, ready for `land_requests`, with the `version` of the zone that logged them."""
     return zone.snapshot().read(FAILURE_LOG).drop(PERIOD)
 
 

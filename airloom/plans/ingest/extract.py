@@ -95,7 +95,12 @@ def extract_with_retries(
 
 
 def run_extraction(
-    catalog: DataFrame, fetch: Fetch, zone: RawZone, run_at: datetime, attempts: int = 1, pause_s: float = RUN_RETRY_PAUSE_S
+    catalog: DataFrame,
+    fetch: Fetch,
+    zone: RawZone,
+    run_at: datetime,
+    attempts: int = 1,
+    pause_s: float = RUN_RETRY_PAUSE_S,
 ) -> None:
     """One hourly run. Raises ExtractionError if a city still fails in the last attempt, after the rest have landed."""
 

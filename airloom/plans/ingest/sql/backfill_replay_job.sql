@@ -1,5 +1,7 @@
 WITH outcomes AS ($history_outcomes),
-landed AS (SELECT path, max(entry_no) AS entry_no, arg_max(entries, entry_no) AS entries FROM outcomes WHERE ok GROUP BY path)
+landed AS (
+    SELECT path, max(entry_no) AS entry_no, arg_max(entries, entry_no) AS entries FROM outcomes WHERE ok GROUP BY path
+)
 SELECT path,
        CASE WHEN entry_no IS NOT NULL AND content IS NULL THEN 'added'
             WHEN entry_no IS NOT NULL THEN 'replaced'

@@ -2,7 +2,9 @@
 WITH calls AS (
     SELECT c.*, days.day::DATE AS day, epoch(days.day)::BIGINT AS start_epoch, start_epoch + 86400 AS end_epoch,
            tries.attempt::INT AS attempt
-    FROM city_catalog c, range(DATE '2025-01-07', DATE '2025-01-10', INTERVAL 1 DAY) days(day), range(1, 4) tries(attempt)
+    FROM city_catalog c,
+         range(DATE '2025-01-07', DATE '2025-01-10', INTERVAL 1 DAY) days(day),
+         range(1, 4) tries(attempt)
 ), answered AS (
     SELECT q.* RENAME (attempt AS attempts), r.answered_at, r.http_status, r.body, r.error_text,
            replace(ville, ' ', '_') || '_history_' || day || '.json' AS source_name

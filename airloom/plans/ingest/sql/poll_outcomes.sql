@@ -4,7 +4,7 @@ WITH requests AS (
     FROM city_catalog c, (SELECT DISTINCT run_at FROM current_responses) runs, range(1, 4) tries(attempt)
 ), answered AS (
     SELECT q.*, r.answered_at, r.http_status, r.body, r.error_text,
-           replace(ville, ' ', '_') || '_current_' || strftime(r.answered_at, '%Y%m%dT%H%M%S') || 'Z.json' AS source_name
+           replace(ville, ' ', '_') || strftime(r.answered_at, '_current_%Y%m%dT%H%M%SZ.json') AS source_name
     FROM requests q LEFT JOIN current_responses r USING (run_at, attempt, lat, lon)
 )
 $judged_answers

@@ -25,7 +25,8 @@ def _bins() -> Column:
 
 def _grades(breakpoints: np.ndarray) -> list[str]:
     """For each pollutant, the SQL of its grade from the column `bins`."""
-    return [" + ".join(["1", *(f"int(bins[{index}] >= {cut})" for cut in cuts)]) for index, cuts in enumerate(breakpoints)]
+    reached = ([f"int(bins[{index}] >= {cut})" for cut in cuts] for index, cuts in enumerate(breakpoints))
+    return [" + ".join(["1", *steps]) for steps in reached]
 
 
 def _histogram(labelled: DataFrame, breakpoints: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     def squared_distance(centre: np.ndarray) -> str:
         return " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(PROFILE, centre))
 
-    choices = (f"struct({squared_distance(centre)} AS distance, {index} AS index)" for index, centre in enumerate(centres))
+    choices = (f"struct({squared_distance(centre)} AS gap, {index} AS index)" for index, centre in enumerate(centres))
     return F.expr(f"array_min(array({', '.join(choices)})).index")
 
 

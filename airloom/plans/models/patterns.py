@@ -103,7 +103,7 @@ def learn_sources(days: DataFrame) -> Sources:
 
 
 def apportion_sources(timed_facts: DataFrame) -> DataFrame:
-    """For each city, day and source: its `strength`, its `share` of the day, and its part of each pollutant in µg/m³."""
+    """For each city, day and source: its `strength`, its `share` of the day, and its µg/m³ of each pollutant."""
     means = timed_facts.groupBy("ville_id", "date").agg(*(F.avg(valid(name)).alias(name) for name in POLLUTANTS))
     days = materialize(means.dropna(how="all", subset=POLLUTANTS))
     scale, profiles = learn_sources(days)
@@ -114,7 +114,7 @@ def apportion_sources(timed_facts: DataFrame) -> DataFrame:
 
     explained = days.select("ville_id", "date", strengths(F.struct(*POLLUTANTS)).alias("strengths"))
     total = F.aggregate("strengths", F.lit(0.0), lambda a, b: a + b)
-    unfolded = explained.select("ville_id", "date", total.alias("total"), F.posexplode("strengths").alias("index", "strength"))
+    unfolded = explained.select("*", total.alias("total"), F.posexplode("strengths").alias("index", "strength"))
     emissions = zip(POLLUTANTS, (profiles * scale).T.tolist())
     return unfolded.select(
         "ville_id",

@@ -30,7 +30,7 @@ def _concentration(log_level: Column) -> Column:
 
 
 def _split(timed_facts: DataFrame, measure: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The facts to learn a measure from, and those to predict: `role` is test from the cut-off on, fill if it's missing."""
+    """The facts to learn a measure from, and all others with their `role`: test, or fill if it is missing."""
     known, early = valid(measure).isNotNull(), F.col("timestamp_utc") < cutoff
     roles = timed_facts.withColumn("role", F.when(known, "test").otherwise("fill"))
     return timed_facts.where(known & early), roles.where(~(known & early))

@@ -72,7 +72,9 @@ def neighbour_estimates(star: Star, reach_km: float = 30, sites_per_tile: int =
         .join(cities, "ville_id")
         .select("ville_id", *COORDINATES, F.unix_date("date").alias("day"), F.col("mean").alias("observed"))
     )
-    site_days = observed.groupBy(*COORDINATES, "day").agg(F.count("*").alias("cities"), F.sum("observed").alias("total"))
+    site_days = observed.groupBy(*COORDINATES, "day").agg(
+        F.count("*").alias("cities"), F.sum("observed").alias("total")
+    )
     series = site_days.groupBy(*COORDINATES).agg(F.collect_list(F.struct("day", "cities", "total")).alias("days"))
 
     site = F.col("id")

@@ -24,9 +24,9 @@ def audit_catalog(catalog: DataFrame, cities: DataFrame) -> DataFrame:
     known = cities.groupBy(F.col("nom").alias("ville"), "pays").agg(F.min("ville_id").alias("ville_id"))
     findings = join_matching(listed.join(slugs, "slug", "left"), known, CITY, "left").fillna({"slug_clash": False})
 
-    usable = F.coalesce(F.col("ville").isNotNull() & is_on_globe("lat", "lon"), F.lit(False))
+    unusable = (~F.coalesce(F.col("ville").isNotNull() & is_on_globe("lat", "lon"), F.lit(False))).alias("unusable")
     return salted_lookup(catalog, findings, CITY, ["entry_no"]).select(
-        "entry_no", *CITY, (~usable).alias("unusable"), "first_entry_no", "coordinate_conflict", "slug_clash", "ville_id"
+        "entry_no", *CITY, unusable, "first_entry_no", "coordinate_conflict", "slug_clash", "ville_id"
     )
 
 

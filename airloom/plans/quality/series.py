@@ -126,17 +126,17 @@ def spikes(timed_facts: DataFrame) -> DataFrame:
     The service stamps whole seconds, so even the busiest city-day is a window of at most 86,400 facts.
     """
     day = Window.partitionBy("ville_id", "date")
+
+    def median(name: str) -> Column:
+        return F.when(F.count(name).over(day) >= SPIKE_MIN_VALUES, F.median(name).over(day))
+
+    def median_deviation(name: str) -> Column:
+        return F.median(F.abs(F.col(name) - F.col(f"median_{name}"))).over(day)
+
     described = (
         timed_facts.withColumns({name: valid(name) for name in SPIKE_POLLUTANTS})
-        .withColumns(
-            {
-                f"median_{name}": F.when(F.count(name).over(day) >= SPIKE_MIN_VALUES, F.median(name).over(day))
-                for name in SPIKE_POLLUTANTS
-            }
-        )
-        .withColumns(
-            {f"mad_{name}": F.median(F.abs(F.col(name) - F.col(f"median_{name}"))).over(day) for name in SPIKE_POLLUTANTS}
-        )
+        .withColumns({f"median_{name}": median(name) for name in SPIKE_POLLUTANTS})
+        .withColumns({f"mad_{name}": median_deviation(name) for name in SPIKE_POLLUTANTS})
     )
     values = row_per(
         "pollutant",

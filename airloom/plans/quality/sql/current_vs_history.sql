@@ -4,7 +4,8 @@ WITH latest AS (
     FROM ($usable_readings)
     QUALIFY seq = max(seq) OVER (PARTITION BY ville, pays, kind, timestamp_utc)
 ), pairs AS (
-    SELECT c.ville, c.pays, c.aqi = h.aqi AS same, abs(c.micros - h.micros) / 1e6 AS gap, abs(c.pm2_5 - h.pm2_5) AS error
+    SELECT c.ville, c.pays, c.aqi = h.aqi AS same, abs(c.micros - h.micros) / 1e6 AS gap,
+           abs(c.pm2_5 - h.pm2_5) AS error
     FROM latest c
     LEFT JOIN latest h ON h.kind = 'history' AND h.ville = c.ville AND h.pays IS NOT DISTINCT FROM c.pays
         AND abs(c.micros - h.micros) <= 7200e6

@@ -11,7 +11,8 @@ SELECT key_path,
        CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             WHEN json_type(value) = 'VARCHAR' THEN 'string'
             ELSE lower(json_type(value)) END AS json_type,
-       count(*) AS occurrences, count(DISTINCT path) AS files, min(modified_at) AS first_seen, max(modified_at) AS last_seen
+       count(*) AS occurrences, count(DISTINCT path) AS files,
+       min(modified_at) AS first_seen, max(modified_at) AS last_seen
 FROM walk
 WHERE key_path IS NOT NULL
 GROUP BY ALL

@@ -32,7 +32,8 @@ def daily_means(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
 def fill_hours(timed_facts: DataFrame, pollutant: str = "pm2_5", longest: int = LONGEST_BRIDGE_HOURS) -> DataFrame:
     """Each city's hourly means, with gaps of up to `longest` hours bridged by a straight line."""
     hour, mean, step = F.col("hour"), F.col("mean"), F.col("step")
-    hours = with_next(hourly_means(timed_facts, pollutant), ["ville_id"], "hour", hour_block(hour), F.struct(hour, mean))
+    observed = hourly_means(timed_facts, pollutant)
+    hours = with_next(observed, ["ville_id"], "hour", hour_block(hour), F.struct(hour, mean))
     span = F.col("next.hour") - hour
     steps = F.sequence(F.lit(0), F.when(span <= longest + 1, span - 1).otherwise(0))
     return hours.withColumn("step", F.explode(steps)).select(
@@ -89,9 +90,8 @@ def latest_readings(star: Star, silent_after_s: int = SILENT_AFTER_S) -> DataFra
         return F.max(F.when(F.col("recency") == recency, F.col(column)))
 
     shown = ("timestamp_utc", "aqi", "pm2_5")
-    latest = materialize(
-        newest_two.groupBy("ville_id").agg(*(at(1, name).alias(name) for name in shown), at(2, "aqi").alias("previous_aqi"))
-    )
+    picked = [*(at(1, name).alias(name) for name in shown), at(2, "aqi").alias("previous_aqi")]
+    latest = materialize(newest_two.groupBy("ville_id").agg(*picked))
     aged = latest.withColumn("now", latest.agg(F.max("timestamp_utc")).scalar())
     age = seconds_between("timestamp_utc", "now")
     silent = F.coalesce(age > silent_after_s, F.lit(True))

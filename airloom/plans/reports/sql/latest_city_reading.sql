@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT ville_id, timestamp_utc, aqi, pm2_5, lag(aqi) OVER (PARTITION BY ville_id ORDER BY timestamp_utc) AS previous_aqi,
+    SELECT ville_id, timestamp_utc, aqi, pm2_5,
+           lag(aqi) OVER (PARTITION BY ville_id ORDER BY timestamp_utc) AS previous_aqi,
            (epoch_us(max(timestamp_utc) OVER ()) - epoch_us(timestamp_utc)) // 1000000 AS age_s
     FROM fact_aqi JOIN dim_temps USING (temps_id)
     QUALIFY timestamp_utc = max(timestamp_utc) OVER (PARTITION BY ville_id)

@@ -4,7 +4,8 @@ WITH measured AS (
     FROM ($valid_facts)
 )
 SELECT a.ville_id, a.pollutant AS pollutant_a, b.pollutant AS pollutant_b, count(*) AS readings,
-       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
 FROM measured a JOIN measured b ON a.fact_id = b.fact_id AND a.place < b.place
 WHERE a.value IS NOT NULL AND b.value IS NOT NULL
 GROUP BY 1, 2, 3

@@ -8,5 +8,6 @@ WITH ranked AS (
 )
 SELECT r.*, earlier.city_rank AS previous_rank
 FROM ranked r
-LEFT JOIN ranked earlier ON earlier.ville_id = r.ville_id AND earlier.annee * 12 + earlier.mois + 1 = r.annee * 12 + r.mois
+LEFT JOIN ranked earlier
+    ON earlier.ville_id = r.ville_id AND earlier.annee * 12 + earlier.mois + 1 = r.annee * 12 + r.mois
 WHERE r.city_rank <= 10

@@ -65,7 +65,8 @@ def theil_sen(days: np.ndarray, means: np.ndarray) -> tuple[int, int, float]:
     if len(days) <= DAYS_COMPARED_AT_ONCE:
         earlier, later = np.triu_indices(len(days), 1)
         change = means[later] - means[earlier]
-        return rising, falling, np.median(np.where(abs(change) < SMALLEST_CHANGE, 0, change) / (days[later] - days[earlier]))
+        change[abs(change) < SMALLEST_CHANGE] = 0
+        return rising, falling, np.median(change / (days[later] - days[earlier]))
     pairs = len(days) * (len(days) - 1) // 2
 
     def slope_at(place: int) -> float:
@@ -86,7 +87,8 @@ def _trend_of_each(days: pd.Series, means: pd.Series) -> pd.DataFrame:
 def trends(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
     """Each city's Theil-Sen trend of daily means. Its series has one value for each day, however often it is polled."""
     point = F.struct(F.unix_date("date").alias("day"), "mean")
-    series = daily_means(timed_facts, pollutant).groupBy("ville_id").agg(F.sort_array(F.collect_list(point)).alias("series"))
+    days = daily_means(timed_facts, pollutant)
+    series = days.groupBy("ville_id").agg(F.sort_array(F.collect_list(point)).alias("series"))
     trend = F.pandas_udf(_trend_of_each, "rising_pairs BIGINT, falling_pairs BIGINT, slope_per_day DOUBLE")
     return (
         series.where(F.size("series") >= DAYS_FOR_TREND)

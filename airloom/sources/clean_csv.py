@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = lines.where(~F.col("line").isin("", HEADER)).select("line_no", "line", F.inline_outer(F.array(record)))
 
     numbers = {name: F.col(name).try_cast("double") for name in NUMERIC_COLUMNS}
-    all_cast = reduce(and_, (number.isNotNull() | (F.ifnull(name, F.lit("")) == "") for name, number in numbers.items()))
+    all_cast = reduce(and_, (cast.isNotNull() | (F.ifnull(name, F.lit("")) == "") for name, cast in numbers.items()))
     typed = fields.withColumns(
         {
             **numbers,

@@ -132,7 +132,7 @@ def _answer_columns() -> list:
 
 
 def join_answers(requests: DataFrame, answers: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Join by shuffling both sides. A broadcast would leave all bodies to the few tasks that hold the small requests."""
+    """Join by shuffling both sides. A broadcast would leave all bodies to the few tasks that hold the requests."""
     return requests.join(answers.hint("merge"), key, how)
 
 

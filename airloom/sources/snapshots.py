@@ -69,7 +69,8 @@ class Snapshot:
 
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add the period of each row's day. Rows without a day go to period 0."""
-        return rows.withColumn(PERIOD, F.coalesce(F.floor(F.unix_date(day) / self.notes["period_days"]).cast("int"), F.lit(0)))
+        period = F.floor(F.unix_date(day) / self.notes["period_days"]).cast("int")
+        return rows.withColumn(PERIOD, F.coalesce(period, F.lit(0)))
 
     def has(self, table: Table) -> bool:
         return table.name in self._folders

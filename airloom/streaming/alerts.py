@@ -20,7 +20,9 @@ TOTALS = {"instants": F.sum, "peak_aqi": F.max}
 
 POOR_INSTANTS = Table("poor_instants", "ville STRING, pays STRING, timestamp_utc TIMESTAMP")
 # An alert is stored cut at the borders of periods, so that a batch never has to look outside its own.
-ALERT_PARTS = Table("alert_parts", "ville STRING, pays STRING, first TIMESTAMP, last TIMESTAMP, instants BIGINT, peak_aqi INT")
+ALERT_PARTS = Table(
+    "alert_parts", "ville STRING, pays STRING, first TIMESTAMP, last TIMESTAMP, instants BIGINT, peak_aqi INT"
+)
 
 
 def _continues(last: Column, first: Column) -> Column:

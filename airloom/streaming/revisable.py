@@ -42,7 +42,8 @@ def _update_means(snapshot: Snapshot, readings: DataFrame) -> None:
     periods = periods_of(stale)
     # A window that starts on the last day of a period reaches into the next.
     values = snapshot.read(PARTICLE_VALUES, {period + ahead for period in periods for ahead in (0, 1)})
-    means = join_matching(_in_windows(values.where(is_valid("pm2_5"))), stale, WINDOW_KEY, "left_semi").groupBy(*WINDOW_KEY).agg(
+    affected = join_matching(_in_windows(values.where(is_valid("pm2_5"))), stale, WINDOW_KEY, "left_semi")
+    means = affected.groupBy(*WINDOW_KEY).agg(
         F.count("*").alias("readings"), F.avg("pm2_5").alias("mean_pm2_5"), F.max("pm2_5").alias("max_pm2_5")
     )
     unaffected = join_matching(snapshot.read(SLIDING_MEANS, periods), stale, WINDOW_KEY, "left_anti")
@@ -77,7 +78,8 @@ def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
         .otherwise("unknown")
     )
     judged = join_matching(affected, history, city_hour, "left").withColumn("status", status)
-    snapshot.append(CONFIRMATIONS, upsert(snapshot.read(CONFIRMATIONS, periods), judged, READING_KEY), replacing=periods)
+    merged = upsert(snapshot.read(CONFIRMATIONS, periods), judged, READING_KEY)
+    snapshot.append(CONFIRMATIONS, merged, replacing=periods)
 
 
 def start_confirmations(current: DataFrame, history: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

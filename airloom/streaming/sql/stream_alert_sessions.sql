@@ -1,7 +1,7 @@
 WITH instants AS (
     SELECT ville, pays, timestamp_utc, max(aqi) AS aqi,
-           (timestamp_utc <= lag(timestamp_utc) OVER (PARTITION BY ville, pays ORDER BY timestamp_utc) + INTERVAL 2 HOUR)
-               IS NOT TRUE AS opens
+           (timestamp_utc - lag(timestamp_utc) OVER (PARTITION BY ville, pays ORDER BY timestamp_utc)
+               <= INTERVAL 2 HOUR) IS NOT TRUE AS opens
     FROM ($usable_readings)
     WHERE aqi IN (4, 5)
     GROUP BY ville, pays, timestamp_utc

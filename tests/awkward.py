@@ -72,7 +72,9 @@ BROKEN = [
 
 def _measures(rng, finite=False):
     odd = [None, -9999.0, 0.0] if finite else [None, -9999.0, 0.0, math.inf, math.nan]
-    values = {name: rng.choice(odd) if rng.random() < 0.04 else round(rng.lognormvariate(2.5, 1), 1) for name in POLLUTANTS}
+    values = {
+        name: rng.choice(odd) if rng.random() < 0.04 else round(rng.lognormvariate(2.5, 1), 1) for name in POLLUTANTS
+    }
     return {"aqi": rng.choice([None, 0, 1, 2, 3, 4, 4, 4, 5, 5, 6]), **values}
 
 
@@ -128,7 +130,9 @@ def _star(rng):
 
 def _answer(rng, at, flawless=False):
     body = json.dumps({"list": [_entry(rng) for _ in range(rng.randrange(4))]})
-    status, body = (200, body) if flawless else (rng.choice([200] * 4 + [399, None, None, 429]), rng.choice([body] * 30 + BROKEN))
+    status = 200
+    if not flawless:
+        status, body = rng.choice([200] * 4 + [399, None, None, 429]), rng.choice([body] * 30 + BROKEN)
     error = None if status == 200 else "failed: /now?appid=MADE-UP-1&lat=1 and appid=MADE-UP-2\tappid="
     return at + timedelta(seconds=rng.randrange(2), microseconds=rng.choice([0, 450])), status, body, error
 
@@ -161,8 +165,10 @@ def _raw_files(rng):
     for number in range(80):
         city = _city(rng)
         slug = city[0].replace(" ", "_")
-        name = rng.choice([f"history_2025-01-0{rng.randrange(6, 10)}", f"current_20250108T00{number // 60:02}{number % 60:02}Z"])
-        files[f"{slug}/{slug}_{name}.json"] = json.dumps({"list": [_entry(rng) for _ in range(5)], "_meta": _place(city)}, indent=2)
+        polled = f"current_20250108T00{number // 60:02}{number % 60:02}Z"
+        name = rng.choice([f"history_2025-01-0{rng.randrange(6, 10)}", polled])
+        content = {"list": [_entry(rng) for _ in range(5)], "_meta": _place(city)}
+        files[f"{slug}/{slug}_{name}.json"] = json.dumps(content, indent=2)
     files |= {f"Broken/{number}.json": text for number, text in enumerate([*BROKEN, "{}", '{"_meta": {"ville": 1}}'])}
     files |= dict.fromkeys(["top.json", "a/b/deep.json", "a/upper.JSON", "a/left.json.tmp"], '{"list": [{"dt": 5}]}')
     return [(path, _landed(rng), content) for path, content in files.items()]
@@ -172,10 +178,12 @@ def _documents(rng):
     documents = {}
     for _ in range(120):
         city = _city(rng)
-        meta = {**_place(city), "lon": rng.choice([city[3], 1.5]), "collected_at": rng.choice([None, "soon", "2025-01-08T10:00:00.5+05:30"])}
+        meta = {**_place(city), "lon": rng.choice([city[3], 1.5])}
+        meta["collected_at"] = rng.choice([None, "soon", "2025-01-08T10:00:00.5+05:30"])
         entries = rng.choice([None, [], [None, {"dt": 10**15}, {"dt": 0}], *[[_entry(rng) for _ in range(6)]] * 6])
         coord = rng.choice([None, {"lat": city[2], "lon": city[3]}])
-        documents[f"doc{rng.randrange(60)}.json", _landed(rng)] = (coord, entries, None if rng.random() < 0.05 else meta)
+        content = (coord, entries, None if rng.random() < 0.05 else meta)
+        documents[f"doc{rng.randrange(60)}.json", _landed(rng)] = content
     rows = [(*delivery, *document) for delivery, document in documents.items()]
     return rows + rows[:15]
 
@@ -210,10 +218,11 @@ def _csv_lines(rng):
 def awkward_rows(seed=1):
     rng = random.Random(seed)
     listed = [city for city in CITIES if None not in city[2:]]
+    listed += [listed[0], ("Alto", "XB", 0.0, 180.0)]
     return {
         **_star(rng),
         **_responses(rng),
-        "city_catalog": [(number, *city) for number, city in enumerate([*listed, listed[0], ("Alto", "XB", 0.0, 180.0)])],
+        "city_catalog": [(number, *city) for number, city in enumerate(listed)],
         "raw_files": _raw_files(rng),
         "feed_documents": _documents(rng),
         "reading_rows": [_reading(rng, seq) for seq in rng.sample(range(5000), 1500)],

@@ -46,7 +46,8 @@ def test_a_backfill_and_a_refresh_reach_the_reports(spark, run, tmp_path):
 
 
 def test_a_failed_city_stops_the_refresh_after_the_others_have_landed(spark, run, tmp_path):
-    (tmp_path / "cities.json").write_text('[{"ville": "Alto", "lat": 1, "lon": 2}, {"ville": "Low", "lat": -1, "lon": 2}]')
+    cities = [{"ville": "Alto", "lat": 1, "lon": 2}, {"ville": "Low", "lat": -1, "lon": 2}]
+    (tmp_path / "cities.json").write_text(json.dumps(cities))
     assert run(REFRESH) == 1
     assert RawZone(spark, str(tmp_path / "raw")).files().count() == 1
     assert not (tmp_path / "clean").exists() and not (tmp_path / "star").exists()
@@ -74,7 +75,7 @@ def test_plain_files_travel_through_csv_and_a_database(spark, run, tmp_path):
 
 def test_the_stream_works_off_a_json_backlog(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    delivered = json.loads(document({"dt": 0, "main": {"aqi": 4}}, source_name="a.json", landed_at="2025-01-10T00:00:00Z"))
-    (tmp_path / "inbox/batch.json").write_text(json.dumps(delivered))
+    delivered = document({"dt": 0, "main": {"aqi": 4}}, source_name="a.json", landed_at="2025-01-10T00:00:00Z")
+    (tmp_path / "inbox/batch.json").write_text(delivered.replace("\n", ""))
     assert run("stream --inbox {0}/inbox --format json --warehouse {0}/star") == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 0, 4)]

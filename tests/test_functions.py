@@ -57,7 +57,8 @@ def test_the_weekend_starts_and_ends_at_utc_midnight(spark):
         utc("2025-01-06"): (date(2025, 1, 6), 0, "Lundi", False, 1, 2025),
         None: (None,) * 6,
     }
-    assert evaluate(spark, "TIMESTAMP", expected, lambda at: F.struct(*instants.calendar_columns(at).values())) == expected
+    found = evaluate(spark, "TIMESTAMP", expected, lambda at: F.struct(*instants.calendar_columns(at).values()))
+    assert found == expected
 
 
 def test_a_document_name_tells_its_day(spark):

@@ -114,8 +114,9 @@ def test_ranges_count_thirty_days_to_a_month_and_exclude_the_end(spark):
 
 
 def test_an_extraction_lands_its_successes_and_then_fails(spark, zone):
+    fetch = scripted({1: [None]}).current
     with pytest.raises(extract.ExtractionError) as failure:
-        extract.run_extraction(catalog_of(spark, 2), scripted({1: [None]}).current, zone, utc("2025-01-12"), 2, pause_s=0)
+        extract.run_extraction(catalog_of(spark, 2), fetch, zone, utc("2025-01-12"), attempts=2, pause_s=0)
 
     assert failure.value.failed == 1
     assert rows_of(extract.attempt_log(zone), "attempt", "succeeded", "outcome") == [(1, 1, "retry"), (2, 1, "gave_up")]
@@ -132,10 +133,12 @@ def test_a_poll_never_changes_a_landed_file(spark, zone):
 
 
 def test_a_labelled_document_is_the_body_plus_the_catalog_row(spark, awkward_tables):
-    labelled = queries.attach_meta(spark, awkward_tables).join(queries.city_catalog_scan(spark, awkward_tables), "entry_no")
+    catalog = queries.city_catalog_scan(spark, awkward_tables)
+    labelled = queries.attach_meta(spark, awkward_tables).join(catalog, "entry_no")
     rows = labelled.join(queries.fetch_current(spark, awkward_tables).drop("ville"), "entry_no").collect()
     assert rows
     for row in rows:
         landed = json.loads(row["content"])
         assert datetime.fromisoformat(landed["_meta"].pop("collected_at")).timestamp() == row["answered_at"].timestamp()
-        assert landed == {**json.loads(row["body"]), "_meta": {key: row[key] for key in ("ville", "pays", "lat", "lon")}}
+        assert landed.pop("_meta") == {key: row[key] for key in ("ville", "pays", "lat", "lon")}
+        assert landed == json.loads(row["body"])

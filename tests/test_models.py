@@ -68,7 +68,8 @@ def test_ozone_models(spark, folder):
             angle = city["heure"] * np.pi / 12
             terms = np.column_stack([np.ones(len(city)), np.log1p(city["no2"]), np.sin(angle), np.cos(angle)])
             effects, residuals, rank, _ = np.linalg.lstsq(terms, np.log1p(city["o3"]))
-            expected.append([len(city), *([*effects, np.sqrt(residuals[0] / len(city))] if rank == 4 else [np.nan] * 5)])
+            model = [*effects, np.sqrt(residuals[0] / len(city))] if rank == 4 else [np.nan] * 5
+            expected.append([len(city), *model])
     assert_close(result_of(queries.city_ozone_models(spark, folder), "ville_id"), expected)
 
 
@@ -162,12 +163,11 @@ def test_similar_days_are_the_nearest_of_other_cities(spark, folder):
 
 def test_planted_sources_are_recovered(spark):
     rng = np.random.default_rng(2)
-    profiles = np.array(
-        [[rng.uniform(3, 9) if name in markers else 0.1 for name in GASES] for markers in patterns.SOURCE_MARKERS.values()]
-    )
+    markers = patterns.SOURCE_MARKERS.values()
+    profiles = np.array([[rng.uniform(3, 9) if name in marked else 0.1 for name in GASES] for marked in markers])
     strengths = rng.exponential(size=(400, len(profiles)))
     levels = strengths @ profiles
-    rows = [(city, CUTOFF.date(), None if city % 9 == 0 else day[0], *day[1:]) for city, day in enumerate(levels.tolist())]
+    rows = [(city, CUTOFF.date(), co if city % 9 else None, *rest) for city, (co, *rest) in enumerate(levels.tolist())]
     found = patterns.apportion_sources(spark.createDataFrame(rows, ["ville_id", "date", *GASES])).toPandas()
 
     assert (found[["strength", "share", *GASES]] >= 0).all(axis=None)

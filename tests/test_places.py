@@ -19,8 +19,8 @@ def crowded(spark, tmp_path_factory):
     rng = random.Random(11)
 
     def cloud(size, latitude, longitude, degrees):
-        places = [(latitude + rng.uniform(-degrees, degrees), longitude + rng.uniform(-degrees, degrees)) for _ in range(size)]
-        return [(north, (east + 180) % 360 - 180) for north, east in places]
+        offsets = [(rng.uniform(-degrees, degrees), rng.uniform(-degrees, degrees)) for _ in range(size)]
+        return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in offsets]
 
     places = [
         *[(40.0, 10.0)] * 150,
@@ -32,8 +32,9 @@ def crowded(spark, tmp_path_factory):
     ]
     days = [utc(f"2025-01-0{day}") for day in (1, 2, 3, 5)]
     polls = [(city, day) for city in range(len(places)) for day in range(len(days)) if rng.random() < 0.15]
+    shuffled = rng.sample(places, len(places))
     tables = {
-        "dim_ville": [(city, f"Town {city}", None, *place) for city, place in enumerate(rng.sample(places, len(places)))],
+        "dim_ville": [(city, f"Town {city}", None, *place) for city, place in enumerate(shuffled)],
         "dim_temps": [(day, at, at.date(), 0, "Lundi", False, 1, 2025) for day, at in enumerate(days)],
         "fact_aqi": [
             {"fact_id": fact, "ville_id": city, "temps_id": day, "aqi": 4, "pm2_5": rng.uniform(0, 90)}

@@ -17,7 +17,8 @@ def folder(request, data_dir, awkward_tables):
 def test_distinct_counts_are_within_five_percent(spark, folder):
     exact = duck(folder).sql(
         f"""
-        SELECT level, CASE level WHEN 'day' THEN timestamp_utc WHEN 'month' THEN date_trunc('month', timestamp_utc) END::DATE,
+        SELECT level,
+               CASE level WHEN 'day' THEN timestamp_utc WHEN 'month' THEN date_trunc('month', timestamp_utc) END::DATE,
                count(*), count(DISTINCT ville), count(DISTINCT timestamp_utc), count(DISTINCT (ville, timestamp_utc))
         FROM ({statement("usable_readings")}), unnest(['day', 'month', 'total']) levels(level)
         GROUP BY ALL

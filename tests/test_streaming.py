@@ -97,7 +97,8 @@ def test_a_late_backfill_neither_moves_a_city_back_nor_changes_ids(spark, delive
             for name, ville, dt, aqi in documents
         ]
         snapshot = deliver(refresh.start_loading, spark.createDataFrame(rows, schemas.DELIVERED_DOCUMENT))
-        return snapshot, rows_of(Warehouse(spark, snapshot.root).star().wide(), "aqi", "latitude", "fact_id", "ville_id")
+        facts = Warehouse(spark, snapshot.root).star().wide()
+        return snapshot, rows_of(facts, "aqi", "latitude", "fact_id", "ville_id")
 
     _, (newest,) = star_after(("m.json", "Alto", 10**9, 1))
     snapshot, facts = star_after(("a.json", "Alto", 10**9, 2), ("z.json", "Alto", 0, 3), ("n.json", None, 0, 4))

@@ -148,7 +148,11 @@ def test_exporting_a_month_again_leaves_the_others(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "id_column"),
-    [(queries.dim_city_upsert, "ville_id"), (queries.dim_time_insert_new, "temps_id"), (queries.fact_upsert, "fact_id")],
+    [
+        (queries.dim_city_upsert, "ville_id"),
+        (queries.dim_time_insert_new, "temps_id"),
+        (queries.fact_upsert, "fact_id"),
+    ],
 )
 def test_ids_are_unique_and_stored_ones_are_kept(spark, awkward_tables, query, id_column):
     ids = rows_of(query(spark, awkward_tables), id_column, "stored_id")
