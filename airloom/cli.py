@@ -80,9 +80,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Fetch past days for every catalog city into the raw zone."""
     fetch, catalog = _service(args).history, read_catalog(spark, args.catalog)
     days = backfill.resolve_range(args.start, args.end, args.months)
-    outcomes = backfill.backfill(catalog, fetch, RawZone(spark, args.raw), *days)
-    written, failed = backfill.tally(outcomes)
-    log.info("%d documents written; %d requests failed and are in the raw zone's failure log", written, failed)
+    backfill.backfill(catalog, fetch, RawZone(spark, args.raw), *days)
 
 
 def run_import_raw(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,6 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,24 +8,29 @@ from pyspark.sql import functions as F
 
 from airloom.sources.workspace import materialize
 
-EDGES_FOR_ONE_TASK = 200_000
 
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over one partition's edges: each node with the lowest-hashing node that they connect it to."""
     parent = {}
 
-    def root(node):
+    def root(node: tuple) -> tuple:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
     for edges in batches:
-        for a, b in zip(edges["a"], edges["b"]):
+        for a, b in zip(zip(edges["hash_a"], edges["a"]), zip(edges["hash_b"], edges["b"])):
             lower, higher = sorted((root(a), root(b)))
             parent[higher] = lower
     if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+        yield pd.DataFrame([(node[1], *root(node)) for node in parent], columns=["node", "hash", "component"])
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    roots = hashed.mapInPandas(_local_roots, hashed.selectExpr("a AS node", "hash_a AS hash", "b AS component").schema)
+    return materialize(roots.groupBy("node").agg(F.min_by("component", "hash").alias("component")))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -40,24 +44,20 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) with its `component`, which is named after one of its nodes.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest. Fresh hashes shrink the
-    graph by a steady factor whatever its shape, so even long chains take a logarithmic number of passes. The
-    remainder is solved in one task, and only after a count has shown that it is small.
+    Edges are spread evenly, also those of a hub. In each pass every node merges into the lowest-hashing node that any
+    one partition connects it to. Fresh hashes shrink the graph by a steady factor whatever its shape, so even long
+    chains take a logarithmic number of passes.
     """
     edges, contractions = _distinct_edges(edges), []
-    for seed in count():
-        if edges.count() <= edges_for_one_task:
-            break
-        a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-        choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("choice"))
-        merges = materialize(choices.groupBy("node").agg(F.min("choice")["node"].alias("component")))
+    while not contractions or not edges.isEmpty():
+        merges = _merges(edges, seed=len(contractions))
         contractions.append(merges)
         edges = _distinct_edges(relabel(relabel(edges, "a", merges), "b", merges))
 
-    labels = edges.coalesce(1).mapInPandas(_union_find, edges.toDF("node", "component").schema)
+    labels = contractions.pop()
     for merges in reversed(contractions):
         labels = relabel(merges, "component", labels)
     return labels

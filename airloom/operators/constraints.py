@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,40 +27,37 @@ class ConstraintError(Exception):
         super().__init__(f"rows that violate constraints: {broken}")
 
 
-def _each_once(rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(1).cast("bigint").alias("count"))
-
-
-def _sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).count().where(F.col("count") > 1)
-
-
 def _orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Rows that miss any of their parents. A row that misses several is found once."""
     found = []
     for column, parent in parents.items():
-        found.append(_each_once(rows.join(parent.select(column), column, "left_anti")))
+        found.append(rows.join(parent.select(column), column, "left_anti"))
         rows = rows.join(parent.select(column), column, "left_semi")
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.unionByName, found)
 
 
 def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
     """The number of offending rows for each `table_name` and `check_name`, zeros included. Null matches null."""
-    offenders = {}
+    offenders, keys = {}, {}
     for name, rules in constraints.items():
         rows = tables[name]
-        offenders[name, "not_null"] = _each_once(rows.where(" OR ".join(f"{c} IS NULL" for c in rules.not_null)))
-        offenders[name, "primary_key"] = _sharing(rows, [rules.primary_key])
-        offenders[name, "unique"] = _sharing(rows, rules.unique)
-        if rules.foreign_keys:
-            parents = {column: tables[parent] for column, parent in rules.foreign_keys.items()}
+        keys[name, "primary_key"], keys[name, "unique"] = rows.select(rules.primary_key), rows.select(*rules.unique)
+        offenders[name, "not_null"] = rows.where(" OR ".join(f"{column} IS NULL" for column in rules.not_null))
+        if parents := {column: tables[parent] for column, parent in rules.foreign_keys.items()}:
             offenders[name, "foreign_key"] = _orphans(rows, parents)
-
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(len(offenders), numPartitions=1).selectExpr("int(id) AS place", "0L AS count")
-    counts = [found.select(F.lit(place), "count") for place, found in enumerate(offenders.values())]
-    totals = reduce(DataFrame.union, counts, zeros).groupBy("place").agg(F.sum("count").alias("violations"))
-    table_names, check_names = (F.lit(list(names))[F.col("place")] for names in zip(*offenders))
+    checks = [*offenders, *keys]
+
+    def stacked(rows_by_check: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+        tagged = (rows.withColumn("_check", F.lit(checks.index(check))) for check, rows in rows_by_check.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+    # The keys of all tables share one shuffle.
+    all_keys = stacked(keys)
+    repeated = all_keys.groupBy(*all_keys.columns).count().where(F.col("count") > 1).select("_check", "count")
+    zeros = all_keys.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0")
+    counts = repeated.union(stacked(offenders).select("_check", F.lit(1))).union(zeros)
+    totals = counts.groupBy("_check").agg(F.sum("count").alias("violations"))
+    table_names, check_names = (F.get(F.lit(list(names)), "_check") for names in zip(*checks))
     return totals.select(table_names.alias("table_name"), check_names.alias("check_name"), "violations")
 
 

@@ -13,7 +13,8 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     """
     others = [name for name in rows.columns if name not in key and name not in totals]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    kept = rows.groupBy(*key).agg(last, *(total.alias(name) for name, total in totals.items()))
+    # Spark sorts for this aggregate. With the key's hash in front, it rarely has to compare the keys themselves.
+    kept = rows.groupBy(F.xxhash64(*key), *key).agg(last, *(total.alias(name) for name, total in totals.items()))
     columns = [f"_last.{name}" if name in others else name for name in rows.columns if name not in totals]
     return kept.select(*columns, *totals)
 

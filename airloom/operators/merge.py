@@ -13,22 +13,31 @@ INSERTED, UPDATED, SAME, KEPT = "inserted", "updated", "same", "kept"
 
 
 def classify(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str], id_column: str
+    incoming: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    id_column: str,
+    with_kept: bool = False,
 ) -> DataFrame:
-    """Mark each incoming row as inserted, updated or same in the column `action`.
+    """Mark each incoming row as inserted, updated or same in `action`; `with_kept` adds the other stored rows.
 
     Incoming rows are unique by key and each brings an unused id; one that matches takes the stored id instead.
     Null equals null, in keys and in values.
     """
     known = stored.select(*key, F.col(id_column).alias("_stored_id"), F.struct(*values).alias("_stored"))
+    is_kept, old = F.col(id_column).isNull(), F.col("_stored")
     action = (
-        F.when(F.col("_stored_id").isNull(), INSERTED)
-        .when(F.struct(*values).eqNullSafe(F.col("_stored")), SAME)
+        F.when(is_kept, KEPT)
+        .when(F.col("_stored_id").isNull(), INSERTED)
+        .when(F.struct(*values).eqNullSafe(old), SAME)
         .otherwise(UPDATED)
     )
-    matched = join_matching(incoming, known, key, "left")
-    marked = matched.withColumns({id_column: F.coalesce("_stored_id", id_column), ACTION: action})
-    return marked.drop("_stored_id", "_stored")
+    columns = {id_column: F.coalesce("_stored_id", id_column), ACTION: action}
+    if with_kept:
+        columns |= {name: F.when(is_kept, old[name]).otherwise(F.col(name)) for name in values}
+    matched = join_matching(incoming, known, key, "full" if with_kept else "left")
+    return matched.withColumns(columns).drop("_stored_id", "_stored")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

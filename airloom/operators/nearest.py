@@ -1,10 +1,13 @@
 """Exact nearest neighbours on the globe, at a cost that stays linear however densely places cluster."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.sphere import cube, cubes_around, distance_km, point
 from airloom.operators.dedup import top_rows
+from airloom.operators.joins import salted_lookup
 from airloom.sources.workspace import materialize
 
 SITE = ["latitude", "longitude"]
@@ -58,9 +61,7 @@ def nearest_neighbours(
         found.append(nearby.join(finished, SITE, "left_semi"))
         searching = materialize(searching.join(finished, SITE, "left_anti"))
 
-    by_site = search(searching, radius_km)
-    for part in found:
-        by_site = by_site.unionByName(part)
-    others = places.join(by_site, SITE).where(F.col("id") != F.col("neighbour_id"))
+    by_site = reduce(DataFrame.unionByName, found, search(searching, radius_km))
+    others = salted_lookup(places, by_site, SITE, ["id"]).where(F.col("id") != F.col("neighbour_id"))
     ranked = top_rows(others, ["id"], closest_first, count, "neighbour_rank")
     return ranked.select("id", "neighbour_rank", "neighbour_id", "distance_km")

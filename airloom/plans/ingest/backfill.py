@@ -1,5 +1,6 @@
 """The backfill: fetch past days for every catalog city. It can be replayed at any time without doubling anything."""
 
+import logging
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
@@ -17,6 +18,8 @@ from airloom.sources.service import HISTORY, RETRY_STEP_S, Fetch
 from airloom.sources.snapshots import PERIOD, Table
 from airloom.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_MONTH = 30
 DEFAULT_MONTHS = 3
 DAYS_PER_STEP = 7
@@ -54,12 +57,14 @@ def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame
     outcomes = materialize(label_history(settle(fetch(requests.select(*REQUEST_COLUMNS)))))
     snapshot = zone.snapshot()
     failed = snapshot.with_period(failures(outcomes), F.col("day"))
-    together(
+    counts, *_ = together(
         zone.spark,
+        lambda: tally(outcomes),
         lambda: stage_files(snapshot, documents(outcomes)),
         lambda: snapshot.append(FAILURE_LOG, failed.withColumn("version", F.lit(snapshot.version + 1))),
     )
     snapshot.publish()
+    log.info("%d documents written; %d requests failed and are in the raw zone's failure log", *counts)
     return outcomes
 
 

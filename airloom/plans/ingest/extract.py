@@ -1,28 +1,33 @@
 """The hourly extraction: poll every catalog city once and add the answers to the raw zone."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
-from airloom.plans.ingest.answers import documents, label_current, settle
+from airloom.plans.ingest.answers import documents, failures, label_current, settle
+from airloom.schemas import CATALOG
 from airloom.session import together
 from airloom.sources.raw_zone import RawZone, stage_new_files
 from airloom.sources.service import Fetch, join_answers, recorded_polls
-from airloom.sources.snapshots import PERIOD, Table
+from airloom.sources.snapshots import PERIOD, Snapshot, Table
 from airloom.sources.workspace import materialize, materialize_as_table
 
 RUN_ATTEMPTS = 3
 RUN_RETRY_PAUSE_S = 300
+FAILURES_IN_MESSAGE = 10
 
 ATTEMPT_LOG = Table(
     "extract_attempts",
     "run_at TIMESTAMP, attempt INT, succeeded BIGINT, failed BIGINT, documents BIGINT, outcome STRING",
 )
+FAILURE_LOG = Table(
+    "failed_polls", f"run_at TIMESTAMP, attempt INT, {CATALOG}, cause STRING, http_status INT, error_text STRING"
+)
 
 # Takes the catalog, the runs that are not done and the number of the attempt; gives answered requests with `run_at`.
 Poll = Callable[[DataFrame, DataFrame, int], DataFrame]
@@ -31,15 +36,27 @@ Poll = Callable[[DataFrame, DataFrame, int], DataFrame]
 class ExtractionError(Exception):
     """Some cities could not be fetched. The documents of all others have landed."""
 
-    def __init__(self, failed: int):
+    def __init__(self, failed: int, examples: Sequence[Row]):
         self.failed = failed
-        super().__init__(f"the extraction failed for {failed} catalog rows")
+        named = ", ".join(f"{row['ville']} ({row['cause']})" for row in examples)
+        super().__init__(f"{failed} catalog rows failed, such as {named}; the raw zone's failure log has them all")
+
+
+def _stage_outcomes(snapshot: Snapshot, outcomes: DataFrame, attempt: int) -> None:
+    failed = snapshot.with_period(failures(outcomes).withColumn("attempt", F.lit(attempt)), utc_date("run_at"))
+    together(
+        snapshot.spark,
+        lambda: stage_new_files(snapshot, documents(outcomes)),
+        lambda: snapshot.append(FAILURE_LOG, failed),
+    )
 
 
-def extract_current(catalog: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame:
+def extract_current(catalog: DataFrame, fetch: Fetch, zone: RawZone, run_at: datetime) -> DataFrame:
     """Fetch and land the latest reading of every catalog row, and return the outcomes. No failure stops the others."""
-    outcomes = materialize(label_current(settle(fetch(catalog))))
-    zone.add(documents(outcomes))
+    outcomes = materialize(label_current(settle(fetch(catalog))).withColumn("run_at", F.lit(run_at)))
+    snapshot = zone.snapshot()
+    _stage_outcomes(snapshot, outcomes, attempt=1)
+    snapshot.publish()
     return outcomes
 
 
@@ -82,7 +99,7 @@ def extract_with_retries(
         outcomes = materialize(label_current(settle(poll(catalog, runs, attempt))))
         results = _log_rows(runs, outcomes, catalog_size, attempt, is_last=attempt == attempts)
         results, _ = together(
-            zone.spark, partial(materialize_as_table, results), partial(stage_new_files, snapshot, documents(outcomes))
+            zone.spark, partial(materialize_as_table, results), partial(_stage_outcomes, snapshot, outcomes, attempt)
         )
         log.append(results)
         snapshot.append(ATTEMPT_LOG, snapshot.with_period(results, utc_date("run_at")))
@@ -110,8 +127,14 @@ def run_extraction(
     run = catalog.sparkSession.range(1, numPartitions=1).select(F.lit(run_at).alias("run_at"))
     log = extract_with_retries(catalog, run, poll, zone, attempts, pause_s)
     if gave_up := log.where(F.col("outcome") == "gave_up").first():
-        raise ExtractionError(gave_up["failed"])
+        failed = failure_log(zone).where((F.col("run_at") == run_at) & (F.col("attempt") == attempts))
+        raise ExtractionError(gave_up["failed"], failed.select("ville", "cause").take(FAILURES_IN_MESSAGE))
 
 
 def attempt_log(zone: RawZone) -> DataFrame:
     return zone.snapshot().read(ATTEMPT_LOG).drop(PERIOD)
+
+
+def failure_log(zone: RawZone) -> DataFrame:
+    """Every failed call of every attempt, with its cause."""
+    return zone.snapshot().read(FAILURE_LOG).drop(PERIOD)

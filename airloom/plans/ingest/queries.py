@@ -29,7 +29,7 @@ def _history_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_current_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Poll every catalog city, add the documents to a raw zone, and report how each city fared."""
     fetch = current_service(spark, sf_dir, EXTRACT_RUN)
-    outcomes = extract.extract_current(catalog_of(spark, sf_dir), fetch, new_raw_zone(spark))
+    outcomes = extract.extract_current(catalog_of(spark, sf_dir), fetch, new_raw_zone(spark), EXTRACT_RUN)
     return answers.with_landed(outcomes).select("entry_no", "ville", "ok", "landed", "path", "collected_at", "entries")
 
 
@@ -132,7 +132,7 @@ def _listing(zone: RawZone) -> DataFrame:
 def land_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files of a raw zone after one poll, as read back."""
     zone = new_raw_zone(spark)
-    extract.extract_current(catalog_of(spark, sf_dir), current_service(spark, sf_dir, EXTRACT_RUN), zone)
+    extract.extract_current(catalog_of(spark, sf_dir), current_service(spark, sf_dir, EXTRACT_RUN), zone, EXTRACT_RUN)
     return _listing(zone)
 
 

@@ -15,7 +15,7 @@ from airloom.plans.places.areas import located
 from airloom.plans.reports.series import daily_means
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import COORDINATES
-from airloom.sources.workspace import materialize
+from airloom.sources.workspace import materialize, materialize_as_table
 
 SITES_PER_TILE = 1024
 SURROUNDINGS = pa.schema(
@@ -77,17 +77,20 @@ def neighbour_estimates(star: Star, reach_km: float = 30, sites_per_tile: int =
     )
     series = site_days.groupBy(*COORDINATES).agg(F.collect_list(F.struct("day", "cities", "total")).alias("days"))
 
-    site = F.col("id")
-    around = series.select(point().alias("id"), "days.day", "days.cities", "days.total")
-    asking = cities.select(*COORDINATES).distinct().select(point().alias("id"))
+    def with_point(sites: DataFrame) -> DataFrame:
+        return materialize_as_table(sites.withColumns({"id": F.xxhash64(*COORDINATES), "point": point()}))
+
+    asking = with_point(cities.select(*COORDINATES).distinct())
+    around = with_point(series.select(*COORDINATES, "days.day", "days.cities", "days.total"))
+    site, side_km = F.col("point"), 2 * reach_km
     other_sites = compare_in_tiles(
-        asking.select("id", "id.*", F.explode(cubes_around(site, 2 * reach_km)).alias("cell")),
-        around.select("*", "id.*", cube(site, 2 * reach_km).alias("cell")),
+        asking.select("id", "point.*", F.explode(cubes_around(site, side_km)).alias("cell")),
+        around.select("id", "point.*", "day", "cities", "total", cube(site, side_km).alias("cell")),
         partial(_weigh_surroundings, reach_km),
         SURROUNDINGS,
         sites_per_tile,
     )
-    sums = (
+    sums = materialize(
         other_sites.unionByName(site_days.withColumn("weight", F.col("cities")))
         .groupBy(*COORDINATES, "day")
         .agg(*(F.sum(name).alias(name) for name in ("cities", "weight", "total")))

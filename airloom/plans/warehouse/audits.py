@@ -79,7 +79,7 @@ def reconcile(readings: DataFrame, star: Star) -> DataFrame:
 def compare_phases(phases: dict[str, Star]) -> DataFrame:
     """For each phase and table: its size, and the rows added, changed and removed since the phase before, by id."""
     names = list(phases)
-    previous = {names[0]: names[0], **{later: earlier for earlier, later in pairwise(names)}}
+    previous = {later: earlier for earlier, later in pairwise(["_start", *names])}
 
     def counts(phase: str) -> dict:
         now, before = F.col(phase), F.col(previous[phase])
@@ -95,6 +95,7 @@ def compare_phases(phases: dict[str, Star]) -> DataFrame:
         tagged = [rows.select(rules.primary_key, F.struct("*").alias(name)) for name, rows in zip(names, versions)]
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
         aligned = stacked.groupBy(rules.primary_key).agg(*(F.any_value(name, True).alias(name) for name in names))
+        aligned = aligned.withColumn("_start", F.col(names[0]))
         reports.append(aligned.select(F.lit(table).alias("table_name"), row_per("phase", names, counts)))
     return reduce(DataFrame.union, reports).select(
         "phase", "table_name", "row_count", "added_rows", "changed_rows", "removed_rows"

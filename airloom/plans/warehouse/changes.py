@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airloom.functions.instants import calendar_columns
 from airloom.operators.dedup import keep_last
 from airloom.operators.joins import BROADCAST_IDS, join_matching
-from airloom.operators.merge import ACTION, INSERTED, classify, upsert
+from airloom.operators.merge import ACTION, INSERTED, classify
 from airloom.operators.numbering import Numbered, number_rows
 from airloom.schemas import CITY, CLEAN_COLUMNS, COORDINATES, FACT_KEY, MEASURES, READING_KEY, STORED_CITY
 
@@ -49,16 +49,11 @@ def latest_places(readings: DataFrame, *tie_breakers: str) -> DataFrame:
     return keep_last(readings.select(*CITY, *COORDINATES, *order), CITY, order)
 
 
-def city_changes(batch: DataFrame, cities: DataFrame) -> DataFrame:
-    """The batch's cities, at their latest place, as dimension rows with an `action`."""
+def merged_cities(batch: DataFrame, cities: DataFrame) -> DataFrame:
+    """The whole city dimension, with the batch's cities at their latest place and an `action` on every row."""
     places = latest_places(batch, "serial").drop("timestamp_utc")
     incoming = places.withColumnsRenamed({"serial": "ville_id", "ville": "nom"})
-    return classify(incoming, cities, STORED_CITY, COORDINATES, "ville_id")
-
-
-def updated_cities(cities: DataFrame, touched: DataFrame) -> DataFrame:
-    """The city dimension after the result of `city_changes` is applied."""
-    return upsert(cities, touched, ["ville_id"]).hint("rebalance")
+    return classify(incoming, cities, STORED_CITY, COORDINATES, "ville_id", with_kept=True)
 
 
 def new_instants(batch: DataFrame, instants: DataFrame) -> DataFrame:

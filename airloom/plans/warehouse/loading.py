@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom import schemas
@@ -56,10 +56,9 @@ def star_of(snapshot: Snapshot, periods: list[int] | None = None) -> Star:
 class Load:
     """One load of timed readings that are unique by city and instant. Readers see nothing of it before `publish`.
 
-    After its steps, `cities` and `facts` hold the rows that the batch touched, each with its `action`.
+    After `write`, `facts` holds the facts that the batch touched, each with its `action`, and `report` counts them.
     """
 
-    cities: DataFrame
     facts: DataFrame
     report: LoadReport
 
@@ -80,67 +79,54 @@ class Load:
         """The batch's periods of the star, with everything that this load has written so far."""
         return star_of(self.snapshot, self.periods)
 
-    def write_cities(self) -> None:
+    def _write_cities(self) -> None:
         stored = self.snapshot.read(CITIES)
-        self.cities = materialize(changes.city_changes(self.batch, stored))
-        self.snapshot.replace(CITIES, changes.updated_cities(stored, self.cities))
+        self.snapshot.replace(CITIES, changes.merged_cities(self.batch, stored).hint("rebalance"))
 
-    def write_instants(self) -> None:
+    def _write_instants(self) -> None:
         unseen = changes.new_instants(self.batch, self.snapshot.read(INSTANTS, self.periods))
         self.snapshot.append(INSTANTS, self._with_period(unseen))
 
     def write_dimensions(self) -> None:
-        together(self.snapshot.spark, self.write_cities, self.write_instants)
+        together(self.snapshot.spark, self._write_cities, self._write_instants)
 
-    def _classify_facts(self) -> list[Row]:
-        """Match the batch with the stored facts, and count the results by period and action."""
-        self.facts = materialize(self._with_period(changes.fact_changes(self.batch, self.size, *self.touched())))
+    def _match_facts(self, star: Star) -> list[int]:
+        """Match the batch with the stored facts, and return the periods in which it revises any."""
+        self.facts = materialize(self._with_period(changes.fact_changes(self.batch, self.size, *star)))
         tally = self.facts.groupBy(PERIOD, ACTION).count().collect()
         if sum(row["count"] for row in tally) > self.size:
             self.facts = materialize(changes.without_twins(self.facts))
             tally = self.facts.groupBy(PERIOD, ACTION).count().collect()
-        return tally
-
-    def write_facts(self) -> None:
-        actions, revised_periods = Counter(), []
-        for period, action, count in self._classify_facts():
-            actions[action] += count
-            if action == UPDATED:
-                revised_periods.append(period)
-        changes.check_nothing_lost(self.size, actions.total())
-        self.report = LoadReport.of(actions)
-
-        revised = broadcast_if_few(self.facts.where(F.col(ACTION) == UPDATED).select("fact_id"), actions[UPDATED])
+        self.report = LoadReport.of(sum((Counter({action: count}) for _, action, count in tally), Counter()))
+        changes.check_nothing_lost(self.size, self.report.loaded)
+        return [period for period, action, _ in tally if action == UPDATED]
+
+    def _write_facts(self, revised_periods: list[int]) -> None:
+        revised = broadcast_if_few(self.facts.where(F.col(ACTION) == UPDATED).select("fact_id"), self.report.updated)
         unrevised = self.snapshot.read(FACTS, revised_periods).join(revised, "fact_id", "left_anti")
         self.snapshot.append(FACTS, self.facts.where(F.col(ACTION) != SAME), revised_periods, keeping=unrevised)
 
+    def _check(self, star: Star) -> None:
+        """Check the written dimensions and the touched facts. No other fact has one of their keys or ids."""
+        broken = broken_checks(star._replace(facts=self.facts).violations())
+        if broken and self.snapshot.notes.get("adopted_as_is"):
+            published = star_of(Snapshot(self.snapshot.spark, self.snapshot.root), self.periods)
+            matched = self.facts.where(F.col(ACTION) != INSERTED).dropDuplicates(["fact_id"])
+            inherited = broken_checks(published._replace(facts=matched).violations())
+            log.warning("violations that the star had before this load: %s", dict(inherited))
+            broken -= inherited
+        if broken:
+            raise ConstraintError(broken)
+
     def write(self) -> "Load":
+        """Write dimensions, then facts. Raises ConstraintError if the result must not be published."""
         self.write_dimensions()
-        self.write_facts()
+        star = self.touched()
+        revised_periods = self._match_facts(star)
+        together(self.snapshot.spark, lambda: self._write_facts(revised_periods), lambda: self._check(star))
         return self
 
-    def _broken_checks(self, snapshot: Snapshot) -> Counter:
-        cities, instants, facts = star_of(snapshot, self.periods)
-
-        def involved(rows: DataFrame, *key: str) -> DataFrame:
-            return rows.join(broadcast_if_few(self.facts.select(*key), self.report.loaded), list(key), "left_semi")
-
-        star = Star(cities, involved(instants, "timestamp_utc"), involved(facts, *schemas.FACT_KEY))
-        return broken_checks(star.violations())
-
-    def check(self) -> None:
-        """Raise ConstraintError if the load adds any violation. Flaws that the star already had don't block it.
-
-        The written tables are read back for every row that shares a key with the batch. No other row has changed,
-        and none can clash with a new id.
-        """
-        if broken := self._broken_checks(self.snapshot):
-            if added := broken - self._broken_checks(Snapshot(self.snapshot.spark, self.snapshot.root)):
-                raise ConstraintError(added)
-            log.warning("the stored star already breaks constraints: %s", dict(broken))
-
     def publish(self) -> "Load":
-        self.check()
         self.snapshot.publish()
         log.info("published version %d of %s: %s", self.snapshot.version, self.snapshot.root, self.report)
         return self
@@ -175,12 +161,14 @@ class Warehouse:
     def adopt(self, star: Star, as_is: bool = False) -> "Warehouse":
         """Publish a star made elsewhere, with its ids, in place of the current one.
 
-        A star with any violation is refused, unless it is to be taken `as_is`.
+        A star with any violation is refused, unless it is taken `as_is`. Loads into such a star are refused only for
+        the violations that they add.
         """
         if not as_is and (broken := broken_checks(star.violations())):
             raise ConstraintError(broken)
         snapshot, day = self.snapshot(), utc_date("timestamp_utc")
         instants = star.instants.select("temps_id", "timestamp_utc")
+        snapshot.notes["adopted_as_is"] = as_is
         snapshot.notes["last_id"], *_ = together(
             self.spark,
             star.last_id,

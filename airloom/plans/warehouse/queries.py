@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import calendar_columns, utc_midnight
+from airloom.operators.joins import broadcast_if_few
 from airloom.operators.merge import ACTION, INSERTED, KEPT, SAME, UPDATED
 from airloom.plans import inputs
 from airloom.plans.cleaning.readings import flatten
@@ -48,14 +49,14 @@ def _by_landing_day(readings: DataFrame, cuts: Sequence[date]) -> list[DataFrame
     return [readings.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
 
 
-def _with_action(rows: DataFrame, touched: DataFrame, id_column: str) -> DataFrame:
-    return rows.join(touched.select(id_column, ACTION), id_column, "left").fillna({ACTION: KEPT})
-
-
 def _facts_with_action(warehouse: Warehouse, load: Load | None) -> DataFrame:
-    facts = warehouse.star().wide()
-    facts = _with_action(facts, load.facts, "fact_id") if load else facts.withColumn(ACTION, F.lit(KEPT))
-    return facts.withColumn("stored_id", F.when(F.col(ACTION) != INSERTED, F.col("fact_id")))
+    star = warehouse.star()
+    facts = star.facts.withColumn(ACTION, F.lit(KEPT))
+    if load:
+        actions = broadcast_if_few(load.facts.select("fact_id", ACTION), load.report.loaded)
+        facts = star.facts.join(actions, "fact_id", "left").fillna({ACTION: KEPT})
+    facts = facts.withColumn("stored_id", F.when(F.col(ACTION) != INSERTED, F.col("fact_id")))
+    return star._replace(facts=facts).wide()
 
 
 def warehouse_first_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -176,9 +177,8 @@ def dim_city_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     cities = read_table(spark, sf_dir, "dim_ville")
     last_id = _last_id(cities, "ville_id")
     latest = changes.latest_places(changes.loadable(_readings(spark, sf_dir)), "seq")
-    touched = changes.city_changes(changes.draw_serials(latest, last_id).rows, cities)
-    dimension = materialize_as_table(changes.updated_cities(cities, touched))
-    marked = _with_action(dimension, touched, "ville_id").replace(UPDATED, "moved", ACTION)
+    merged = changes.merged_cities(changes.draw_serials(latest, last_id).rows, cities)
+    marked = materialize_as_table(merged).replace(UPDATED, "moved", ACTION)
     return marked.select(*cities.columns, ACTION, changes.stored_id("ville_id", last_id))
 
 

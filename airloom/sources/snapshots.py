@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class Table:
     columns: str
     by_period: bool = True
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, {PERIOD} INT" if self.by_period else self.columns)
 
@@ -84,8 +85,7 @@ class Snapshot:
         """A table, or some periods of it. A table that was never written is empty."""
         schema, folders = table.schema, self.folders(table, periods)
         if not folders:
-            nothing = self.spark.range(1).limit(0)
-            return nothing.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            return self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*folders).select(*schema.names)
 

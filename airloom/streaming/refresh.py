@@ -109,7 +109,7 @@ def _load_documents(snapshot: Snapshot, readings: DataFrame) -> None:
         lambda: _track_places(snapshot, named),
         lambda: snapshot.merge(UNNAMED_ENTRIES, unnamed, last_wins(DELIVERY_ORDER, ["timestamp_utc"])),
     )
-    Load(snapshot, join_matching(accepted.drop(*COORDINATES), places, CITY)).write().check()
+    Load(snapshot, join_matching(accepted.drop(*COORDINATES), places, CITY)).write()
 
 
 def start_loading(documents: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

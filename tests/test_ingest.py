@@ -115,10 +115,11 @@ def test_ranges_count_thirty_days_to_a_month_and_exclude_the_end(spark):
 
 def test_an_extraction_lands_its_successes_and_then_fails(spark, zone):
     fetch = scripted({1: [None]}).current
-    with pytest.raises(extract.ExtractionError) as failure:
+    with pytest.raises(extract.ExtractionError, match=r"Town 1 \(network\)") as failure:
         extract.run_extraction(catalog_of(spark, 2), fetch, zone, utc("2025-01-12"), attempts=2, pause_s=0)
 
     assert failure.value.failed == 1
+    assert all(text.endswith("appid=***") for (text,) in rows_of(extract.failure_log(zone), "error_text"))
     assert rows_of(extract.attempt_log(zone), "attempt", "succeeded", "outcome") == [(1, 1, "retry"), (2, 1, "gave_up")]
     ((path, landed),) = contents(zone).items()
     assert path == "Town_0/Town_0_current_20250112T000000Z.json"
@@ -128,7 +129,8 @@ def test_an_extraction_lands_its_successes_and_then_fails(spark, zone):
 
 def test_a_poll_never_changes_a_landed_file(spark, zone):
     for run in (1, 2):
-        extract.extract_current(catalog_of(spark, 1), scripted({}, body=f'{{"run": {run}}}').current, zone)
+        fetch = scripted({}, body=f'{{"run": {run}}}').current
+        extract.extract_current(catalog_of(spark, 1), fetch, zone, utc("2025-01-12"))
     assert [json.loads(content)["run"] for (content,) in rows_of(zone.files(), "content")] == [1]
 
 

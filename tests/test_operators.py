@@ -95,11 +95,12 @@ def test_percentiles_of_large_groups_are_exact(spark):
     }
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 20, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, edges_for_one_task):
+@pytest.mark.parametrize("in_one_partition", ["true", "false"])
+def test_components_of_a_chain_a_star_and_a_pair(spark, settings, in_one_partition):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", in_one_partition)
     chain, star = [(node, node + 1) for node in range(80)], [(100, leaf) for leaf in range(101, 160)]
     edges = [*chain, *star, (200, 201), (201, 200)]
-    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), edges_for_one_task)
+    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in members.collect()) == [list(range(81)), list(range(100, 160)), [200, 201]]
 
