@@ -6,7 +6,7 @@ AIRLOOM_DB_PASSWORD.
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from airloom import schemas
 from airloom.plans.cleaning.archive import archive_files
 from airloom.plans.cleaning.rebuild import CleanZone
-from airloom.plans.ingest import backfill, extract
+from airloom.plans.ingest import backfill, extract, gaps
 from airloom.plans.reports.export import export_wide
 from airloom.plans.warehouse.loading import Warehouse
 from airloom.plans.warehouse.refresh import refresh
@@ -29,7 +29,8 @@ from airloom.sources.database import Database
 from airloom.sources.files import require_path
 from airloom.sources.raw_zone import RawZone, read_raw_folder
 from airloom.sources.service import LiveService
-from airloom.streaming.refresh import start_loading
+from airloom.sources.snapshots import Snapshot
+from airloom.streaming.refresh import start_loading, start_loading_files
 from airloom.streaming.runner import read_inbox
 
 log = logging.getLogger("airloom")
@@ -48,6 +49,7 @@ HELP = {
     "--warehouse": "root of the warehouse; load and refresh also take a JDBC address",
     "--source": "JDBC address, or folder of three Parquet tables",
     "--inbox": "folder in which delivered documents appear",
+    "--root": "root of a zone or warehouse",
     "--output": "folder of the export",
     "--tables": "folder of input tables, or root of a warehouse",
 }
@@ -80,7 +82,12 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Fetch past days for every catalog city into the raw zone."""
     fetch, catalog = _service(args).history, read_catalog(spark, args.catalog)
     days = backfill.resolve_range(args.start, args.end, args.months)
-    backfill.backfill(catalog, fetch, RawZone(spark, args.raw), *days)
+    zone, plan = RawZone(spark, args.raw), backfill.plan_requests
+    if args.resume:
+        plan = backfill.only_missing_files(zone)
+    elif args.gaps_of:
+        plan = gaps.only_incomplete_days(read_star(spark, args.gaps_of))
+    backfill.backfill(catalog, fetch, zone, *days, plan)
 
 
 def run_import_raw(spark: SparkSession, args: Namespace) -> None:
@@ -118,14 +125,21 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep the star up to date with the documents that appear in an inbox."""
-    documents = read_inbox(spark, args.inbox, schemas.DELIVERED_DOCUMENT, args.format)
-    start_loading(documents, args.warehouse, "1 hour" if args.hourly else None).awaitTermination()
+    """Keep the star up to date with what newly lands in the raw zone or appears in an inbox."""
+    every = "1 hour" if args.hourly else None
+    if args.raw:
+        running = start_loading_files(RawZone(spark, args.raw).stream(), args.warehouse, every)
+    else:
+        documents = read_inbox(spark, args.inbox, schemas.DELIVERED_DOCUMENT, args.format)
+        running = start_loading(documents, args.warehouse, every)
+    running.awaitTermination()
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that many landings or loads have left."""
-    (RawZone(spark, args.raw) if args.raw else Warehouse(spark, args.warehouse)).compact()
+    snapshot = Snapshot(spark, require_path(spark, args.root, "zone or warehouse"))
+    snapshot.compact()
+    snapshot.publish()
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +188,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--start", type=date.fromisoformat, help="first day; overrides --months")
     sub.add_argument("--end", type=date.fromisoformat, help="day after the last; today in UTC by default")
     sub.add_argument("--months", type=int, default=backfill.DEFAULT_MONTHS, help="30-day months before the end")
+    fewer = sub.add_mutually_exclusive_group()
+    fewer.add_argument("--resume", action="store_true", help="skip the city-days that already have a document")
+    fewer.add_argument("--gaps-of", metavar="WAREHOUSE", help="skip the city-days that are complete in this star")
 
     one_of(command(run_clean, "--clean"), "--raw", "--raw-folder")
 
@@ -181,17 +198,20 @@ def _parser() -> ArgumentParser:
     one_of(sub, "--clean", "--csv")
     sub.add_argument("--strict", action="store_true", help="abort if any CSV line cannot be loaded")
 
-    sub = command(run_stream, "--inbox", "--warehouse")
-    sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    sub = command(run_stream, "--warehouse")
+    one_of(sub, "--raw", "--inbox")
+    sub.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the files in the inbox")
     sub.add_argument("--hourly", action="store_true", help="run every hour instead of until the backlog is done")
 
     command(run_import_raw, "--folder", "--raw")
     command(run_import_star, "--source", "--warehouse")
-    one_of(command(run_compact), "--raw", "--warehouse")
+    command(run_compact, "--root")
     command(run_export, "--warehouse", "--output").add_argument("--month", type=_year_and_month, help="only YYYY-MM")
 
     sub = command(run_query, "--tables")
-    sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
+    sub.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     sub.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
     return parser
 

@@ -52,6 +52,11 @@ def hour_block(hour: Column) -> Column:
     return F.floor(hour / HOURS_PER_BLOCK)
 
 
+def hours_seen(hour_of_day: Column | str) -> Column:
+    """An aggregate: the set of hours of the day as a bit mask. Counting its bits is cheaper than a distinct count."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day))
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(instant))
 

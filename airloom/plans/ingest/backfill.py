@@ -1,7 +1,7 @@
 """The backfill: fetch past days for every catalog city. It can be replayed at any time without doubling anything."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import day_bounds
-from airloom.functions.names import history_name
+from airloom.functions.names import document_path, history_name
 from airloom.plans.ingest.answers import documents, failures, label_history, settle
 from airloom.schemas import CATALOG
 from airloom.session import together
-from airloom.sources.raw_zone import RawZone, stage_files
+from airloom.sources.raw_zone import FILES, RawZone, stage_files
 from airloom.sources.service import HISTORY, RETRY_STEP_S, Fetch
-from airloom.sources.snapshots import PERIOD, Table
+from airloom.sources.snapshots import PERIOD, Table, periods_of
 from airloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ FAILURE_LOG = Table(
     "attempts INT, cause STRING, http_status INT, error_text STRING, version INT",
 )
 
+# Takes the catalog, the first day and the exclusive end; gives the requests to make.
+Plan = Callable[[DataFrame, date, date], DataFrame]
+
 
 def resolve_range(
     start: date | None = None, end: date | None = None, months: int = DEFAULT_MONTHS
@@ -69,18 +72,37 @@ def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame
 
 
 def backfill_steps(
-    catalog: DataFrame, fetch: Fetch, zone: RawZone, start: date, end: date, days_per_step: int = DAYS_PER_STEP
+    catalog: DataFrame,
+    fetch: Fetch,
+    zone: RawZone,
+    start: date,
+    end: date,
+    plan: Plan = plan_requests,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> Iterator[DataFrame]:
     """Land a range a few days at a time and yield each step's outcomes, so that a stop loses one step at most."""
     for offset in range(0, max((end - start).days, 1), days_per_step):
         first = start + timedelta(days=offset)
-        requests = plan_requests(catalog, first, min(end, first + timedelta(days=days_per_step)))
-        yield land_requests(requests, fetch, zone)
+        yield land_requests(plan(catalog, first, min(end, first + timedelta(days=days_per_step))), fetch, zone)
 
 
-def backfill(catalog: DataFrame, fetch: Fetch, zone: RawZone, start: date, end: date) -> DataFrame:
+def backfill(
+    catalog: DataFrame, fetch: Fetch, zone: RawZone, start: date, end: date, plan: Plan = plan_requests
+) -> DataFrame:
     """Land a whole range and return the outcome of every request. Failed requests don't fail the job."""
-    return reduce(DataFrame.unionByName, backfill_steps(catalog, fetch, zone, start, end))
+    return reduce(DataFrame.unionByName, backfill_steps(catalog, fetch, zone, start, end, plan))
+
+
+def only_missing_files(zone: RawZone) -> Plan:
+    """A plan that skips the city-days that have a document. It resumes a stopped backfill and retries failed days."""
+
+    def plan(catalog: DataFrame, start: date, end: date) -> DataFrame:
+        snapshot = zone.snapshot()
+        requests = snapshot.with_period(plan_requests(catalog, start, end), F.col("day"))
+        paths = requests.withColumn("path", document_path("ville", F.col("source_name")))
+        return paths.join(snapshot.read(FILES, periods_of(requests)), "path", "left_anti")
+
+    return plan
 
 
 def tally(outcomes: DataFrame) -> tuple[int, int]:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from airloom.functions import instants, names
 from airloom.functions.json_values import with_json
-from airloom.plans.ingest import answers, backfill, extract
+from airloom.plans.ingest import answers, backfill, extract, gaps
 from airloom.plans.inputs import BACKFILL_RANGE, catalog_of, current_service, history_service, new_raw_zone
+from airloom.plans.warehouse.star import read_star
 from airloom.sources.raw_zone import RawZone
 from airloom.sources.tables import read_table
 
 EXTRACT_RUN = datetime(2025, 1, 12, 1, tzinfo=UTC)
 LATEST_RUN = datetime(2025, 1, 12, 2, tzinfo=UTC)
 PLANNING_DAY = date(2025, 1, 12)
+GAP_PLANNING_DAY = date(2025, 1, 9)
 
 
 def _current_outcomes(spark: SparkSession, sf_dir: str, run_at: datetime) -> DataFrame:
@@ -85,6 +87,20 @@ def backfill_request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill.plan_requests(catalog_of(spark, sf_dir), *backfill.resolve_range(end=PLANNING_DAY))
 
 
+def gap_backfill_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Date ranges that backfill only the incomplete days of the last three months, to save service quota."""
+    days = backfill.resolve_range(end=GAP_PLANNING_DAY)
+    return gaps.incomplete_ranges(catalog_of(spark, sf_dir), read_star(spark, sf_dir), *days).drop("entry_no")
+
+
+def gap_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fetch and land only those days of the backfill that the star lacks hours of, and report each request."""
+    catalog, fetch, zone = catalog_of(spark, sf_dir), history_service(spark, sf_dir), new_raw_zone(spark)
+    plan = gaps.only_incomplete_days(read_star(spark, sf_dir))
+    outcomes = backfill.backfill(catalog, fetch, zone, *BACKFILL_RANGE, plan)
+    return outcomes.select("entry_no", "day", "ville", "pays", "ok", "attempts", "path", "entries")
+
+
 def fetch_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failed requests of the latest poll and of the backfill, with their cause and without API keys."""
     current = answers.failures(_current_outcomes(spark, sf_dir, LATEST_RUN)).withColumn("feed", F.lit("current"))

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.instants import hour_start, utc_date
+from airloom.functions.instants import hour_start, hours_seen, utc_date
 from airloom.functions.measures import all_valid, valid
 from airloom.operators.numbering import number_rows
 from airloom.operators.similarity import SearchShape, similar_vectors
@@ -88,7 +88,7 @@ def ozone_models(timed_facts: DataFrame) -> DataFrame:
     terms = {"y": F.log1p("o3"), "x": F.log1p("no2"), "s": F.sin(angle), "c": F.cos(angle)}
     cities = timed_facts.where(all_valid(["o3", "no2"])).withColumns(terms).groupBy("ville_id").agg(
         F.count("*").alias("readings"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, heure)"))).alias("hours"),
+        F.bit_count(hours_seen("heure")).alias("hours"),
         *(F.avg(name).alias(name) for name in terms),
         *(F.covar_pop(a, b).alias(a + b) for a, b in combinations_with_replacement(terms, 2)),
     )

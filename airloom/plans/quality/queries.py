@@ -1,16 +1,11 @@
 """The data-quality reports."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from airloom.plans.ingest.backfill import resolve_range
 from airloom.plans.quality import census, feeds, names, series
 from airloom.plans.warehouse.star import read_star
 from airloom.sources.tables import read_table, read_tables, spread
 
-GAP_PLAN_END = date(2025, 1, 9)
-
 
 def catalog_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catalog rows that are unusable, repeated, in conflict, clashing in file name or new to the star."""
@@ -62,12 +57,6 @@ def coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return series.coverage_gaps(read_star(spark, sf_dir).timed_facts())
 
 
-def gap_backfill_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Date ranges that backfill only the incomplete days of the last three months, to save service quota."""
-    catalog = read_table(spark, sf_dir, "city_catalog")
-    return series.incomplete_ranges(catalog, read_star(spark, sf_dir), *resolve_range(end=GAP_PLAN_END))
-
-
 def measure_quality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, impossible values, zeros, range and variety of every measure per city."""
     return series.measure_profile(spread(read_table(spark, sf_dir, "fact_aqi")))

@@ -1,16 +1,12 @@
 """Checks on each city's stored series: holes, impossible values, stuck values and spikes."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import HOUR_US, epoch_day, epoch_hour, hour_block, hour_start, micros_between
 from airloom.functions.measures import is_valid, row_per, valid
-from airloom.operators.dedup import keep_last
 from airloom.operators.sequences import find_runs, with_next
-from airloom.plans.warehouse.star import Star
-from airloom.schemas import CITY, MEASURES
+from airloom.schemas import MEASURES
 
 STUCK_STEP_US = 3 * HOUR_US
 STUCK_FOR_US = 5 * HOUR_US
@@ -33,44 +29,6 @@ def coverage_gaps(timed_facts: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_ranges(catalog: DataFrame, star: Star, start: date, end: date) -> DataFrame:
-    """For each catalog city, the runs of days from `start` up to `end` on which some hour lacks a fact.
-
-    The runs are what lies between complete days, so empty days are never listed. The catalog row acts as a
-    complete day at `end`, which closes the last run.
-    """
-    hours = F.bit_or(F.expr("shiftleft(1, heure)")).alias("hours")
-    in_range = star.timed_facts().where((F.col("date") >= start) & (F.col("date") < end))
-    observed = in_range.groupBy("ville_id", "date").agg(hours).join(star.cities, "ville_id")
-    fetchable = catalog.where(F.col("ville").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    closing = keep_last(fetchable, CITY, ["entry_no"]).select(
-        *CITY, F.lit(end).alias("date"), F.lit(24).alias("hours"), F.struct("lat", "lon").alias("place")
-    )
-    days = (
-        observed.groupBy(F.col("nom").alias("ville"), "pays", "date")
-        .agg(F.bit_count(F.bit_or("hours")).alias("hours"))
-        .unionByName(closing, allowMissingColumns=True)
-    )
-
-    # A city has at most one row for each day of the range.
-    city = Window.partitionBy(*CITY)
-    in_order = city.orderBy("date")
-    complete = days.withColumns({"place": F.max("place").over(city), "so_far": F.sum("hours").over(in_order)}).where(
-        (F.col("hours") == 24) & F.col("place").isNotNull()
-    )
-    first_day = F.coalesce(F.date_add(F.lag("date").over(in_order), 1), F.lit(start))
-    length = F.datediff("date", first_day)
-    covered = F.col("so_far") - F.lag("so_far", default=0).over(in_order) - 24
-    return complete.select(
-        *CITY,
-        first_day.alias("start_day"),
-        F.col("date").alias("end_day"),
-        "place.*",
-        length.alias("requests"),
-        (24 * length - covered).cast("int").alias("missing_hours"),
-    ).where(F.col("requests") > 0)
-
-
 def measure_profile(facts: DataFrame) -> DataFrame:
     """For each city and measure: its nulls and impossible values, and the zeros, variety and range of the rest."""
     # Valid values are never negative, so one narrow column can also mark the impossible ones.

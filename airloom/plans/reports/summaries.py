@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.instants import hours_seen
 from airloom.functions.measures import AQI_LEVELS, is_valid, row_per, valid
 from airloom.operators.dedup import top_rows
 from airloom.plans.warehouse.star import Star
@@ -28,7 +29,7 @@ def daily_summary(star: Star) -> DataFrame:
     means = {f"mean_{name}": F.avg(valid(name)) for name in POLLUTANTS}
     days = star.timed_facts().groupBy("ville_id", "date").agg(
         F.count("*").alias("readings"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, heure)"))).alias("hours"),
+        F.bit_count(hours_seen("heure")).alias("hours"),
         F.max(valid("aqi")).alias("max_aqi"),
         *_aqi_counts(),
         *(mean.alias(name) for name, mean in means.items()),

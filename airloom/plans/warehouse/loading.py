@@ -179,12 +179,6 @@ class Warehouse:
         snapshot.publish()
         return self
 
-    def compact(self) -> None:
-        snapshot = self.snapshot()
-        for table in (INSTANTS, FACTS):
-            snapshot.compact(table)
-        snapshot.publish()
-
     def begin(self, readings: DataFrame) -> Load:
         return Load(self.snapshot(), readings)
 

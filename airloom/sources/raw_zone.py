@@ -67,7 +67,7 @@ class RawZone:
         stage_new_files(snapshot, files)
         snapshot.publish()
 
-    def compact(self) -> None:
-        snapshot = self.snapshot()
-        snapshot.compact(FILES)
-        snapshot.publish()
+    def stream(self) -> DataFrame:
+        """The zone's files as they are written. A replay or a compaction delivers some of them again."""
+        folder = require_path(self.spark, f"{self.root}/{FILES.name}", "raw zone")
+        return self.spark.readStream.schema(schemas.RAW_FILE).option("recursiveFileLookup", True).parquet(folder)

@@ -67,6 +67,7 @@ class Snapshot:
         self.notes: dict = manifest.get("notes", {})
         self.notes.setdefault("period_days", _period_days(spark))
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
+        self._columns: dict[str, str] = manifest.get("columns", {})
 
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add the period of each row's day. Rows without a day go to period 0."""
@@ -116,6 +117,7 @@ class Snapshot:
         else:
             rows.write.parquet(target)
             written = {_WHOLE: folder}
+        self._columns[table.name] = table.columns
         stored = self._folders.setdefault(table.name, {})
         for period in replacing:
             stored.pop(str(period), None)
@@ -132,15 +134,16 @@ class Snapshot:
         self.append(table, combine(self.read(table, periods), rows), replacing=periods)
         return periods
 
-    def compact(self, table: Table) -> None:
-        """Rewrite each period that appends have scattered over several folders."""
-        scattered = [int(period) for period, folders in self._folders.get(table.name, {}).items() if len(folders) > 1]
-        if scattered:
-            self.append(table, self.read(table, scattered), replacing=scattered)
+    def compact(self) -> None:
+        """In every table, rewrite the periods that appends have scattered over several folders."""
+        for name, stored in self._folders.items():
+            if scattered := [period for period, folders in stored.items() if len(folders) > 1]:
+                table = Table(name, self._columns[name], by_period=_WHOLE not in stored)
+                self.append(table, self.read(table, scattered), replacing=scattered)
 
     def publish(self) -> None:
         """Show all writes to readers at once. Raises FileExistsError if another writer published first."""
-        manifest = {"version": self.version + 1, "notes": self.notes, "tables": self._folders}
+        manifest = {"version": self.version + 1, "notes": self.notes, "columns": self._columns, "tables": self._folders}
         draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
         self._files.write_new(draft, json.dumps(manifest, indent=1))
         self._files.move_to_new(draft, f"{self.root}/_versions/{self.version + 1:010d}.json")

@@ -19,15 +19,23 @@ def _replayed(rows: DataFrame, start: Start, arrival: str = "landed_at") -> Snap
     return Snapshot(rows.sparkSession, root)
 
 
-def stream_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The given star after delivered documents have streamed into it."""
-    warehouse = given_warehouse(spark, sf_dir)
+def _streamed_star(rows: DataFrame, start: Start, arrival: str, sf_dir: str) -> DataFrame:
+    warehouse = given_warehouse(rows.sparkSession, sf_dir)
     last_stored_id = warehouse.last_id()
-    documents = read_table(spark, sf_dir, "feed_documents")
-    replay(documents, F.unix_micros("landed_at"), refresh.start_loading, warehouse.root)
+    replay(rows, F.unix_micros(arrival), start, warehouse.root)
     return warehouse.star().wide().select(*STORED_READING, stored_id("fact_id", last_stored_id))
 
 
+def stream_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The given star after delivered documents have streamed into it."""
+    return _streamed_star(read_table(spark, sf_dir, "feed_documents"), refresh.start_loading, "landed_at", sf_dir)
+
+
+def stream_raw_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The given star after raw files have streamed into it, each read once instead of at every hourly rebuild."""
+    return _streamed_star(read_table(spark, sf_dir, "raw_files"), refresh.start_loading_files, "modified_at", sf_dir)
+
+
 def stream_clean_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean table, maintained with its quarantine as raw files arrive."""
     files = read_table(spark, sf_dir, "raw_files")

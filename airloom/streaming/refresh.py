@@ -61,14 +61,18 @@ def landed_documents(snapshot: Snapshot) -> DataFrame:
     return stored.join(counts, "source_name")
 
 
+def _quarantine_files(snapshot: Snapshot, inspected: DataFrame) -> None:
+    rejected = snapshot.with_period(validation.rejected_files(inspected), named_day("path"))
+    snapshot.merge(REJECTED_FILES, rejected, last_wins(["path"], ["modified_at"]))
+
+
 def _merge_files(snapshot: Snapshot, inspected: DataFrame) -> None:
     readings = flatten(validation.accepted_documents(inspected), "path", "modified_at")
     readings = snapshot.with_period(readings, utc_date("timestamp_utc"))
-    rejected = snapshot.with_period(validation.rejected_files(inspected), named_day("path"))
     together(
         snapshot.spark,
         lambda: snapshot.merge(CLEAN_READINGS, readings, last_wins(CLEAN_KEY, ["path", "modified_at", "pos"])),
-        lambda: snapshot.merge(REJECTED_FILES, rejected, last_wins(["path"], ["modified_at"])),
+        lambda: _quarantine_files(snapshot, inspected),
     )
 
 
@@ -100,7 +104,7 @@ def _track_places(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
     return snapshot.read(CITY_PLACES).select(*CITY, *COORDINATES)
 
 
-def _load_documents(snapshot: Snapshot, readings: DataFrame) -> None:
+def _load_readings(snapshot: Snapshot, readings: DataFrame) -> None:
     named = changes.loadable(readings)
     unnamed = snapshot.with_period(readings.where(F.col("ville").isNull()), utc_date("landed_at"))
     accepted, places, _ = together(
@@ -114,4 +118,15 @@ def _load_documents(snapshot: Snapshot, readings: DataFrame) -> None:
 
 def start_loading(documents: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the warehouse at `root` up to date with delivered documents, in whatever order they come."""
-    return maintain(flatten(documents, "source_name", "landed_at"), root, _load_documents, every)
+    return maintain(flatten(documents, "source_name", "landed_at"), root, _load_readings, every)
+
+
+def _load_files(snapshot: Snapshot, inspected: DataFrame) -> None:
+    origin = {"path": "source_name", "modified_at": "landed_at"}
+    readings = flatten(validation.accepted_documents(inspected), *origin).withColumnsRenamed(origin)
+    together(snapshot.spark, lambda: _load_readings(snapshot, readings), lambda: _quarantine_files(snapshot, inspected))
+
+
+def start_loading_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Like `start_loading`, but straight from raw files, which are validated on the way."""
+    return maintain(validation.inspect_files(files), root, _load_files, every)

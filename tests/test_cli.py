@@ -38,7 +38,7 @@ def test_a_backfill_and_a_refresh_reach_the_reports(spark, run, tmp_path):
     assert run(REFRESH) == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 1, 1), ("Alto", 2, 2)]
 
-    assert run("compact --raw {0}/raw") == 0
+    assert run("compact --root {0}/raw") == 0
     assert run("query daily_city_summary --tables {0}/star --output {0}/report") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "nom", "readings") == [("Alto", 2)]
     assert run("export --warehouse {0}/star --output {0}/wide --month 1970-01") == 0
@@ -79,3 +79,12 @@ def test_the_stream_works_off_a_json_backlog(spark, run, tmp_path):
     (tmp_path / "inbox/batch.json").write_text(delivered.replace("\n", ""))
     assert run("stream --inbox {0}/inbox --format json --warehouse {0}/star") == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 0, 4)]
+
+
+def test_the_stream_follows_the_raw_zone(spark, run, tmp_path):
+    follow = "stream --raw {0}/raw --warehouse {0}/star"
+    assert run(f"extract {FETCHING}") == run(follow) == 0
+    assert stored(spark, tmp_path / "star") == [("Alto", 2, 2)]
+
+    assert run(f"backfill {FETCHING} --start 2025-01-07 --end 2025-01-08 --gaps-of {{0}}/star") == run(follow) == 0
+    assert stored(spark, tmp_path / "star") == [("Alto", 1, 1), ("Alto", 2, 2)]

@@ -106,6 +106,14 @@ def test_a_replay_replaces_only_what_it_fetched(spark, zone):
     assert [document["run"] for _, document in sorted(contents(zone).items())] == [2, 1, 3, 1]
 
 
+def test_a_resumed_backfill_asks_only_for_what_is_missing(spark, zone):
+    catalog = catalog_of(spark, 2)
+    backfill.backfill(catalog, scripted({1: [500]}).history, zone, DAY, NEXT_DAY)
+    plan = backfill.only_missing_files(zone)
+    outcomes = backfill.backfill(catalog, scripted({}).history, zone, DAY, date(2025, 1, 9), plan)
+    assert rows_of(outcomes, "entry_no", "day") == [(0, NEXT_DAY), (1, DAY), (1, NEXT_DAY)]
+
+
 def test_ranges_count_thirty_days_to_a_month_and_exclude_the_end(spark):
     assert backfill.resolve_range(end=date(2025, 1, 12)) == (date(2024, 10, 14), date(2025, 1, 12))
     assert backfill.resolve_range(DAY, NEXT_DAY, months=12) == (DAY, NEXT_DAY)

@@ -47,7 +47,7 @@ def test_a_merge_rewrites_only_its_own_periods(published):
 def test_compaction_leaves_one_folder_for_each_period(published):
     snapshot = published()
     snapshot.append(DAYS, dated(snapshot, (2, 21)))
-    snapshot.compact(DAYS)
+    snapshot.compact()
     assert len(snapshot.folders(DAYS)) == 2
     assert rows_of(snapshot.read(DAYS), "value") == [(10,), (20,), (21,)]
 

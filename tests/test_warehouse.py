@@ -85,7 +85,9 @@ def test_only_periods_with_a_revised_fact_are_rewritten(spark, warehouse):
     assert second_day in folders and first_day not in folders
 
     loaded = tables_of(warehouse)
-    warehouse.compact()
+    snapshot = warehouse.snapshot()
+    snapshot.compact()
+    snapshot.publish()
     assert len(warehouse.snapshot().folders(loading.FACTS)) == 2 and tables_of(warehouse) == loaded
 
 
