@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airloom import schemas
 from airloom.functions.instants import utc_date
 from airloom.sources.raw_zone import FILES, RawZone, stage_new_files
+from airloom.sources.snapshots import Snapshot
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
 
@@ -31,12 +32,14 @@ def archive_files(files: DataFrame, zone: RawZone) -> None:
 
     The result is published only if each source file is found in it with the same bytes.
     """
-    snapshot = zone.snapshot()
-    stage_new_files(snapshot, files)
-    lost = fingerprints(files).join(fingerprints(snapshot.read(FILES)), ["path", "content_sha256"], "left_anti")
-    if count := lost.count():
-        raise ArchiveError(f"{count} files are missing from the archive or differ from it")
-    snapshot.publish()
+
+    def stage_and_verify(snapshot: Snapshot) -> None:
+        stage_new_files(snapshot, files)
+        lost = fingerprints(files).join(fingerprints(snapshot.read(FILES)), ["path", "content_sha256"], "left_anti")
+        if count := lost.count():
+            raise ArchiveError(f"{count} files are missing from the archive or differ from it")
+
+    zone.land(stage_and_verify)
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from airloom.schemas import CATALOG
 from airloom.session import together
 from airloom.sources.raw_zone import FILES, RawZone, stage_files
 from airloom.sources.service import HISTORY, RETRY_STEP_S, Fetch
-from airloom.sources.snapshots import PERIOD, Table, periods_of
+from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
 from airloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -55,19 +55,20 @@ def plan_requests(catalog: DataFrame, start: date | Column, end: date | Column)
     return requests.select(*REQUEST_COLUMNS)
 
 
+def _stage_outcomes(snapshot: Snapshot, outcomes: DataFrame) -> None:
+    failed = failures(outcomes).withColumn("version", F.lit(snapshot.version + 1))
+    together(
+        snapshot.spark,
+        lambda: stage_files(snapshot, documents(outcomes)),
+        lambda: snapshot.append(FAILURE_LOG, snapshot.with_period(failed, F.col("day"))),
+    )
+
+
 def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame:
     """Fetch history requests and return their outcomes. Successes land; a failure is logged and changes no file."""
     outcomes = materialize(label_history(settle(fetch(requests.select(*REQUEST_COLUMNS)))))
-    snapshot = zone.snapshot()
-    failed = snapshot.with_period(failures(outcomes), F.col("day"))
-    counts, *_ = together(
-        zone.spark,
-        lambda: tally(outcomes),
-        lambda: stage_files(snapshot, documents(outcomes)),
-        lambda: snapshot.append(FAILURE_LOG, failed.withColumn("version", F.lit(snapshot.version + 1))),
-    )
-    snapshot.publish()
-    log.info("%d documents written; %d requests failed and are in the raw zone's failure log", *counts)
+    zone.land(partial(_stage_outcomes, outcomes=outcomes))
+    log.info("%d documents written; %d requests failed and are in the raw zone's failure log", *tally(outcomes))
     return outcomes
 
 

@@ -42,21 +42,27 @@ class ExtractionError(Exception):
         super().__init__(f"{failed} catalog rows failed, such as {named}; the raw zone's failure log has them all")
 
 
-def _stage_outcomes(snapshot: Snapshot, outcomes: DataFrame, attempt: int) -> None:
-    failed = snapshot.with_period(failures(outcomes).withColumn("attempt", F.lit(attempt)), utc_date("run_at"))
+def _outcomes(answers: DataFrame, attempt: int) -> DataFrame:
+    return materialize(label_current(settle(answers)).withColumn("attempt", F.lit(attempt)))
+
+
+def _stage(snapshot: Snapshot, outcomes: DataFrame, log: DataFrame | None = None) -> None:
+    def record(table: Table, rows: DataFrame | None) -> None:
+        if rows is not None:
+            snapshot.append(table, snapshot.with_period(rows, utc_date("run_at")))
+
     together(
         snapshot.spark,
         lambda: stage_new_files(snapshot, documents(outcomes)),
-        lambda: snapshot.append(FAILURE_LOG, failed),
+        lambda: record(FAILURE_LOG, failures(outcomes)),
+        lambda: record(ATTEMPT_LOG, log),
     )
 
 
 def extract_current(catalog: DataFrame, fetch: Fetch, zone: RawZone, run_at: datetime) -> DataFrame:
     """Fetch and land the latest reading of every catalog row, and return the outcomes. No failure stops the others."""
-    outcomes = materialize(label_current(settle(fetch(catalog))).withColumn("run_at", F.lit(run_at)))
-    snapshot = zone.snapshot()
-    _stage_outcomes(snapshot, outcomes, attempt=1)
-    snapshot.publish()
+    outcomes = _outcomes(fetch(catalog).withColumn("run_at", F.lit(run_at)), attempt=1)
+    zone.land(partial(_stage, outcomes=outcomes))
     return outcomes
 
 
@@ -95,16 +101,10 @@ def extract_with_retries(
     catalog_size = catalog.count()
     log = []
     for attempt in range(1, attempts + 1):
-        snapshot = zone.snapshot()
-        outcomes = materialize(label_current(settle(poll(catalog, runs, attempt))))
-        results = _log_rows(runs, outcomes, catalog_size, attempt, is_last=attempt == attempts)
-        results, _ = together(
-            zone.spark, partial(materialize_as_table, results), partial(_stage_outcomes, snapshot, outcomes, attempt)
-        )
-        log.append(results)
-        snapshot.append(ATTEMPT_LOG, snapshot.with_period(results, utc_date("run_at")))
-        snapshot.publish()
-        runs = results.where(F.col("outcome") == "retry").select("run_at")
+        outcomes = _outcomes(poll(catalog, runs, attempt), attempt)
+        log.append(materialize_as_table(_log_rows(runs, outcomes, catalog_size, attempt, is_last=attempt == attempts)))
+        zone.land(partial(_stage, outcomes=outcomes, log=log[-1]))
+        runs = log[-1].where(F.col("outcome") == "retry").select("run_at")
         if runs.isEmpty():
             break
         time.sleep(pause_s)

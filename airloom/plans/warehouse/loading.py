@@ -8,7 +8,6 @@ import logging
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from airloom.plans.warehouse import changes
 from airloom.plans.warehouse.csv_input import loadable_records, read_records, rejected_records
 from airloom.plans.warehouse.star import Star
 from airloom.session import together
-from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
+from airloom.sources.snapshots import PERIOD, Snapshot, Table
 from airloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -67,13 +66,19 @@ class Load:
         last_id = snapshot.notes.get("last_id", 0)
         self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), last_id)
         snapshot.notes["last_id"] = last_id + self.size
+        self.periods = self._screen_batch()
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return self.snapshot.with_period(rows, utc_date("timestamp_utc"))
 
-    @cached_property
-    def periods(self) -> list[int]:
-        return periods_of(self._with_period(self.batch))
+    def _screen_batch(self) -> list[int]:
+        """The batch's periods. A nameless city would fail the final check, so it is refused before any write."""
+        nameless = F.col("ville").isNull()
+        periods = dict(self._with_period(self.batch).groupBy(PERIOD).agg(F.bool_or(nameless)).collect())
+        if any(periods.values()):
+            cities = changes.latest_places(self.batch.where(nameless)).count()
+            raise ConstraintError({(CITIES.name, "not_null"): cities})
+        return sorted(periods)
 
     def touched(self) -> Star:
         """The batch's periods of the star, with everything that this load has written so far."""

@@ -3,6 +3,8 @@
 A file for each reading does not scale, so the zone packs documents into Parquet, split by the day in their name.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from airloom.sources.files import require_path
 from airloom.sources.snapshots import Snapshot, Table, periods_of
 
 FILES = Table("files", schemas.RAW_FILE)
+LANDING_TRIES = 3
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +64,23 @@ class RawZone:
     def files(self) -> DataFrame:
         return self.snapshot().read(FILES).select("path", "modified_at", "content")
 
+    def land(self, stage: Callable[[Snapshot], object]) -> None:
+        """Publish what `stage` writes.
+
+        Hourly polls go on during a long backfill. If the other writer publishes first, `stage` runs again on top.
+        """
+        for tries_left in reversed(range(LANDING_TRIES)):
+            snapshot = self.snapshot()
+            stage(snapshot)
+            try:
+                return snapshot.publish()
+            except FileExistsError:
+                if not tries_left:
+                    raise
+
     def add(self, files: DataFrame) -> None:
         """Land files without changing any that is already there."""
-        snapshot = self.snapshot()
-        stage_new_files(snapshot, files)
-        snapshot.publish()
+        self.land(lambda snapshot: stage_new_files(snapshot, files))
 
     def stream(self) -> DataFrame:
         """The zone's files as they are written. A replay or a compaction delivers some of them again."""

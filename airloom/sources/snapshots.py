@@ -2,7 +2,7 @@
 
 Every write goes to a new folder that no reader knows of. `publish` then adds one small manifest listing the folders
 that make up each table. A job that stops before that leaves no visible trace, and a reader keeps the version it
-opened. Nothing is overwritten or deleted. Each root has one writer at a time.
+opened. Nothing is overwritten or deleted. Of two writers at once, the later one is refused.
 
     root/_versions/0000000007.json
     root/fact_aqi/write=w3f9.../period=627/part-....parquet

@@ -13,16 +13,16 @@ from airloom.streaming import alerts, boards, refresh, revisable
 from airloom.streaming.runner import Start, replay
 
 
-def _replayed(rows: DataFrame, start: Start, arrival: str = "landed_at") -> Snapshot:
+def _replayed(rows: DataFrame, start: Start, arrival: str = "landed_at", deliveries: int = 2) -> Snapshot:
     root = new_folder(rows.sparkSession, "stream")
-    replay(rows, F.unix_micros(arrival), start, root)
+    replay(rows, F.unix_micros(arrival), start, root, deliveries)
     return Snapshot(rows.sparkSession, root)
 
 
 def _streamed_star(rows: DataFrame, start: Start, arrival: str, sf_dir: str) -> DataFrame:
     warehouse = given_warehouse(rows.sparkSession, sf_dir)
     last_stored_id = warehouse.last_id()
-    replay(rows, F.unix_micros(arrival), start, warehouse.root)
+    replay(rows, F.unix_micros(arrival), start, warehouse.root, deliveries=3)
     return warehouse.star().wide().select(*STORED_READING, stored_id("fact_id", last_stored_id))
 
 
@@ -39,7 +39,7 @@ def stream_raw_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_clean_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean table, maintained with its quarantine as raw files arrive."""
     files = read_table(spark, sf_dir, "raw_files")
-    return refresh.clean_readings(_replayed(files, refresh.start_cleaning, "modified_at"))
+    return refresh.clean_readings(_replayed(files, refresh.start_cleaning, "modified_at", deliveries=3))
 
 
 def stream_document_landing(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ from airloom.sources.files import Files
 from airloom.sources.snapshots import Snapshot
 from airloom.sources.workspace import materialize, materialize_as_table, new_folder
 
-DELIVERIES = 3
-
 # Takes a stream and the root of its tables.
 Start = Callable[[DataFrame, str], StreamingQuery]
 
@@ -52,7 +50,7 @@ def maintain(
     return writer.outputMode("update" if is_aggregate else "append").start()
 
 
-def replay(rows: DataFrame, arrival: Column, start: Start, root: str, deliveries: int = DELIVERIES) -> None:
+def replay(rows: DataFrame, arrival: Column, start: Start, root: str, deliveries: int) -> None:
     """Feed all rows of a table, in the order of the number `arrival`, to the stream that maintains `root`.
 
     The rows come in a few deliveries of about equal size. The stream stops after each and resumes from its checkpoint.

@@ -10,9 +10,9 @@ import pytest
 from airloom import schemas
 from airloom.plans.ingest import backfill, extract, queries
 from airloom.sources.catalog import read_catalog
-from airloom.sources.raw_zone import RawZone
+from airloom.sources.raw_zone import RawZone, stage_files
 from airloom.sources.service import LiveService
-from tests.support import rows_of, utc
+from tests.support import raw_files, rows_of, utc
 
 API_KEY = "MADE-UP-KEY"
 DAY, NEXT_DAY = date(2025, 1, 7), date(2025, 1, 8)
@@ -142,6 +142,18 @@ def test_a_poll_never_changes_a_landed_file(spark, zone):
     assert [json.loads(content)["run"] for (content,) in rows_of(zone.files(), "content")] == [1]
 
 
+def test_two_landings_at_once_both_stay(spark, zone):
+    rival = [raw_files(spark, {"a/poll.json": "{}"})]
+
+    def stage(snapshot):
+        stage_files(snapshot, raw_files(spark, {"a/backfill.json": "{}"}))
+        if rival:
+            zone.add(rival.pop())
+
+    zone.land(stage)
+    assert sorted(contents(zone)) == ["a/backfill.json", "a/poll.json"]
+
+
 def test_a_labelled_document_is_the_body_plus_the_catalog_row(spark, awkward_tables):
     catalog = queries.city_catalog_scan(spark, awkward_tables)
     labelled = queries.attach_meta(spark, awkward_tables).join(catalog, "entry_no")

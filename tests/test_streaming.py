@@ -40,7 +40,7 @@ def deliver(spark, tmp_path):
     ],
 )
 def test_the_order_of_arrival_does_not_matter(spark, awkward_tables, tmp_path, name, table, start, result):
-    replay(read_table(spark, awkward_tables, table), -F.unix_micros("landed_at"), start, str(tmp_path), deliveries=2)
+    replay(read_table(spark, awkward_tables, table), -F.unix_micros("landed_at"), start, str(tmp_path), deliveries=3)
     assert_matches_sql(result(Snapshot(spark, str(tmp_path))), awkward_tables, statement(name))
 
 
