@@ -29,7 +29,7 @@ from airloom.sources.database import Database
 from airloom.sources.files import require_path
 from airloom.sources.raw_zone import RawZone, read_raw_folder
 from airloom.sources.service import LiveService
-from airloom.sources.snapshots import Snapshot
+from airloom.sources.snapshots import Snapshot, update
 from airloom.streaming.refresh import start_loading, start_loading_files
 from airloom.streaming.runner import read_inbox
 
@@ -137,9 +137,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that many landings or loads have left."""
-    snapshot = Snapshot(spark, require_path(spark, args.root, "zone or warehouse"))
-    snapshot.compact()
-    snapshot.publish()
+    update(spark, require_path(spark, args.root, "zone or warehouse"), Snapshot.compact)
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:

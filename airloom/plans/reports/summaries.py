@@ -118,7 +118,7 @@ def worst_cities(star: Star) -> DataFrame:
         F.count("*").alias("readings"), F.avg("pm2_5").alias("mean_pm2_5")
     )
     standing = F.struct((-F.round("mean_pm2_5", 9)).alias("cleanliness"), "ville_id")
-    ranked = months.where(F.col("readings") >= READINGS_TO_RANK)
+    ranked = months.where(F.col("readings") >= READINGS_TO_RANK).join(star.cities, "ville_id")
     entrants = materialize(ranked.withColumns({"month": F.col("annee") * 12 + F.col("mois"), "standing": standing}))
     worst = materialize(top_rows(entrants, ["month"], ["standing"], WORST_CITIES, "city_rank"))
 
@@ -131,6 +131,6 @@ def worst_cities(star: Star) -> DataFrame:
         .groupBy("month", "ville_id")
         .agg(F.count_if(F.col("rival") <= F.col("earlier")).cast("int").alias("previous_rank"))
     )
-    return worst.join(previous, ["month", "ville_id"], "left").join(star.cities, "ville_id").select(
+    return worst.join(previous, ["month", "ville_id"], "left").select(
         "annee", "mois", "city_rank", "ville_id", *STORED_CITY, "readings", "mean_pm2_5", "previous_rank"
     )

@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
@@ -21,17 +21,18 @@ def preview_load(readings: DataFrame, star: Star) -> DataFrame:
     incoming = keep_last(usable.select(*READING_KEY, "seq", F.struct(*MEASURES).alias("new")), READING_KEY, ["seq"])
     stored = star.facts.select(*FACT_KEY, F.struct(*MEASURES).alias("old"))
     matched = changes.with_keys(incoming, star.cities, star.instants).join(stored, list(FACT_KEY))
+    differs = F.bool_or(F.col("new") != F.col("old"))
     cities, instants = usable.select(*CITY).distinct(), usable.select("timestamp_utc").distinct()
     tallies = [
         readings.select(F.lit("input_rows").alias("tally")),
         usable.select(F.lit("usable")),
         incoming.select(F.lit("loaded")),
-        matched.select(F.when(F.col("new") == F.col("old"), "unchanged").otherwise("updated")),
+        matched.groupBy("seq").agg(F.when(differs, "updated").otherwise("unchanged")).drop("seq"),
         changes.with_city_key(cities, star.cities, "left_anti").select(F.lit("new_cities")),
         changes.with_time_key(instants, star.instants, "left_anti").select(F.lit("new_instants")),
     ]
 
-    def count(tally: str):
+    def count(tally: str) -> Column:
         return F.count_if(F.col("tally") == tally).alias(tally)
 
     return reduce(DataFrame.union, tallies).agg(

@@ -191,8 +191,10 @@ class Warehouse:
         """Upsert cities, add unseen instants and upsert facts, all or nothing. Nothing is ever deleted."""
         return self.begin(readings).write().publish()
 
-    def load_clean_table(self, clean: DataFrame) -> Load:
-        """Load the whole clean table. Its rows without a city go to a quarantine instead."""
+    def load_clean_table(self, clean: DataFrame) -> Load | None:
+        """Load the whole clean table; its rows without a city go to a quarantine. An empty one creates nothing."""
+        if clean.isEmpty():
+            return None
         load = self.begin(changes.loadable(clean))
         unnamed = clean.where(F.col("ville").isNull())
         together(self.spark, load.write, lambda: load.snapshot.replace(UNNAMED_READINGS, unnamed))

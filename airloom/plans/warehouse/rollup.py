@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
 from airloom.functions.measures import valid
+from airloom.operators.joins import join_matching
 from airloom.operators.merge import upsert
 from airloom.plans.warehouse.loading import Load, Warehouse, star_of
+from airloom.schemas import CITY, STORED_CITY
 from airloom.sources.snapshots import Snapshot, Table
-from airloom.sources.workspace import materialize
+from airloom.sources.workspace import materialize, materialize_as_table
 
-CITY_DAY = ["ville_id", "date"]
-ROLLUP = Table("daily_rollup", "ville_id BIGINT, date DATE, facts BIGINT, max_aqi INT, mean_pm2_5 DOUBLE, version INT")
+CITY_DAY = [*STORED_CITY, "date"]
+ROLLUP = Table(
+    "daily_rollup", "nom STRING, pays STRING, date DATE, facts BIGINT, max_aqi INT, mean_pm2_5 DOUBLE, version INT"
+)
 
 
-def _summarize(snapshot: Snapshot, timed_facts: DataFrame) -> DataFrame:
-    days = timed_facts.groupBy(*CITY_DAY).agg(
+def _summarize(snapshot: Snapshot, wide_facts: DataFrame) -> DataFrame:
+    days = wide_facts.groupBy(*CITY_DAY).agg(
         F.count("*").alias("facts"),
         F.max(valid("aqi")).alias("max_aqi"),
         F.avg(valid("pm2_5")).alias("mean_pm2_5"),
@@ -27,7 +31,7 @@ def _summarize(snapshot: Snapshot, timed_facts: DataFrame) -> DataFrame:
 def build_rollup(warehouse: Warehouse) -> None:
     """Summarise the whole published star."""
     snapshot = warehouse.snapshot()
-    snapshot.replace(ROLLUP, _summarize(snapshot, star_of(snapshot).timed_facts()))
+    snapshot.replace(ROLLUP, _summarize(snapshot, star_of(snapshot).wide()))
     snapshot.publish()
 
 
@@ -37,15 +41,14 @@ def load_with_rollup(warehouse: Warehouse, readings: DataFrame) -> Load:
     Touched days are recomputed from their facts, not adjusted, because a revision can lower a maximum.
     """
     load = warehouse.begin(readings).write()
-    touched = load.facts.select("ville_id", utc_date("timestamp_utc").alias("date")).distinct()
-    fresh = _summarize(load.snapshot, load.touched().timed_facts().join(touched, CITY_DAY, "left_semi"))
+    touched = materialize_as_table(load.batch.select(*CITY, utc_date("timestamp_utc")).toDF(*CITY_DAY).distinct())
+    fresh = _summarize(load.snapshot, join_matching(load.touched().wide(), touched, CITY_DAY, "left_semi"))
     load.snapshot.merge(ROLLUP, materialize(fresh), lambda stored, days: upsert(stored, days, CITY_DAY))
     return load.publish()
 
 
 def read_rollup(warehouse: Warehouse) -> DataFrame:
-    """The summary by city name. `refreshed` marks the rows that the latest publication computed."""
+    """The stored summary. `refreshed` marks the rows that the latest publication computed."""
     snapshot = warehouse.snapshot()
     refreshed = (F.col("version") == snapshot.version).alias("refreshed")
-    named = snapshot.read(ROLLUP).join(star_of(snapshot).cities, "ville_id")
-    return named.select("nom", "pays", "date", "facts", "max_aqi", "mean_pm2_5", refreshed)
+    return snapshot.read(ROLLUP).select(*CITY_DAY, "facts", "max_aqi", "mean_pm2_5", refreshed)

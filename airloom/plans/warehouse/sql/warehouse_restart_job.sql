@@ -4,6 +4,7 @@ WITH actions AS (
     UNION ALL SELECT 'dim_temps', 'inserted'
               FROM (SELECT timestamp_utc FROM ($usable_readings) EXCEPT SELECT timestamp_utc FROM dim_temps)
     UNION ALL SELECT 'fact_aqi', action FROM ($fact_upsert)
+    UNION ALL SELECT 'fact_aqi', 'kept' FROM fact_aqi ANTI JOIN ($wide_facts) USING (fact_id)
     UNION ALL SELECT unnest(['dim_ville', 'dim_temps', 'fact_aqi']), NULL
 )
 SELECT phase, table_name,

@@ -42,10 +42,8 @@ class Files:
 
     def move_to_new(self, source: str, target: str) -> None:
         """Rename, without ever replacing what is at the target."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target) if self.exists(target) else OSError(f"could not move {source} to {target}")
 
 
 def require_path(spark: SparkSession, path: str | None, what: str) -> str:

@@ -12,10 +12,9 @@ from airloom import schemas
 from airloom.functions.names import named_day
 from airloom.operators.merge import upsert
 from airloom.sources.files import require_path
-from airloom.sources.snapshots import Snapshot, Table, periods_of
+from airloom.sources.snapshots import Snapshot, Table, periods_of, update
 
 FILES = Table("files", schemas.RAW_FILE)
-LANDING_TRIES = 3
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,18 +64,8 @@ class RawZone:
         return self.snapshot().read(FILES).select("path", "modified_at", "content")
 
     def land(self, stage: Callable[[Snapshot], object]) -> None:
-        """Publish what `stage` writes.
-
-        Hourly polls go on during a long backfill. If the other writer publishes first, `stage` runs again on top.
-        """
-        for tries_left in reversed(range(LANDING_TRIES)):
-            snapshot = self.snapshot()
-            stage(snapshot)
-            try:
-                return snapshot.publish()
-            except FileExistsError:
-                if not tries_left:
-                    raise
+        """Publish what `stage` writes. Hourly polls may go on landing during a long backfill."""
+        update(self.spark, self.root, stage)
 
     def add(self, files: DataFrame) -> None:
         """Land files without changing any that is already there."""

@@ -23,6 +23,7 @@ from airloom.sources.files import Files
 PERIOD = "period"
 PERIOD_DAYS_SETTING = "spark.airloom.periodDays"
 SINGLE_MACHINE_PERIOD_DAYS = 32
+PUBLISH_TRIES = 3
 
 _WHOLE = "whole"
 
@@ -148,3 +149,16 @@ class Snapshot:
         self._files.write_new(draft, json.dumps(manifest, indent=1))
         self._files.move_to_new(draft, f"{self.root}/_versions/{self.version + 1:010d}.json")
         self.version += 1
+
+
+def update(spark: SparkSession, root: str, stage: Callable[[Snapshot], object]) -> None:
+    """Publish what `stage` writes. If another writer publishes first, `stage` runs again on top of that version."""
+    for tries_left in reversed(range(PUBLISH_TRIES)):
+        snapshot = Snapshot(spark, root)
+        stage(snapshot)
+        try:
+            snapshot.publish()
+            return
+        except FileExistsError:
+            if not tries_left:
+                raise

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airloom.sources.files import Files
-from airloom.sources.snapshots import Snapshot
+from airloom.sources.snapshots import Snapshot, update
 from airloom.sources.workspace import materialize, materialize_as_table, new_folder
 
 # Takes a stream and the root of its tables.
@@ -37,13 +37,15 @@ def maintain(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Spark runs stateful streams without adaptive execution, so their rows are handed to the main session.
         rows = materialize_as_table(rows, spark) if is_aggregate else materialize(rows)
-        snapshot = Snapshot(rows.sparkSession, root)
-        applied = snapshot.notes.setdefault("last_batch", {})
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if number > applied.get(stream_id, -1):
-            apply(snapshot, rows)
-            applied[stream_id] = number
-            snapshot.publish()
+
+        def stage(snapshot: Snapshot) -> None:
+            applied = snapshot.notes.setdefault("last_batch", {})
+            if number > applied.get(stream_id, -1):
+                apply(snapshot, rows)
+                applied[stream_id] = number
+
+        update(rows.sparkSession, root, stage)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

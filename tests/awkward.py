@@ -118,6 +118,9 @@ def _star(rng):
                 constant = {"no2": 0.3, "nh3": None} if city == 2 else {}
                 keys = {"fact_id": 3 * len(facts) + 1, "ville_id": 100 - 2 * city, "temps_id": ids[place]}
                 facts.append({**keys, **_measures(rng), **stuck, **constant})
+    # Facts of a city and of an instant that the dimensions don't hold.
+    facts += [{"fact_id": -number, "ville_id": 101, "temps_id": number, "pm2_5": 500.0} for number in ids[:30]]
+    facts.append({"fact_id": 0, "ville_id": 100, "temps_id": 50_000, "pm2_5": 500.0})
     return {
         "dim_ville": [(100 - 2 * index, *city) for index, city in enumerate(CITIES)],
         "dim_temps": [
