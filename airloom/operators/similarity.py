@@ -84,7 +84,8 @@ def _descend(vectors: DataFrame, placed: DataFrame, centres: DataFrame, width: i
 
 
 def _at_root(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("cell", F.lit(0).cast("bigint"))
+    """Place all vectors in cell 0. As a literal, it would be folded out of the joins and leave them without a key."""
+    return vectors.withColumn("cell", F.pmod("id", F.lit(1)))
 
 
 def _distinct_enough(vectors: DataFrame, count: int) -> DataFrame:

@@ -77,11 +77,13 @@ def recorded_runs(responses: DataFrame) -> Poll:
 
 
 def _log_rows(runs: DataFrame, outcomes: DataFrame, catalog_size: int, attempt: int, is_last: bool) -> DataFrame:
-    successes = outcomes.where("ok").groupBy("run_at")
-    counts = successes.agg(F.count("*").alias("succeeded"), F.count_distinct("path").alias("documents"))
+    # Each run adds a row without a path, so that one with no success is counted too.
+    paths = outcomes.select("run_at", "path").unionByName(runs, allowMissingColumns=True)
+    counted = paths.groupBy("run_at").agg(
+        F.count("path").alias("succeeded"), F.count_distinct("path").alias("documents")
+    )
     failed = catalog_size - F.col("succeeded")
     outcome = F.when(failed == 0, "done").otherwise("gave_up" if is_last else "retry")
-    counted = runs.join(counts, "run_at", "left").fillna(0)
     return counted.withColumns({"attempt": F.lit(attempt), "failed": failed, "outcome": outcome})
 
 
