@@ -30,8 +30,8 @@ from airloom.sources.files import require_path
 from airloom.sources.raw_zone import RawZone, read_raw_folder
 from airloom.sources.service import LiveService
 from airloom.sources.snapshots import Snapshot, update
+from airloom.sources.tables import read_inbox
 from airloom.streaming.refresh import start_loading, start_loading_files
-from airloom.streaming.runner import read_inbox
 
 log = logging.getLogger("airloom")
 

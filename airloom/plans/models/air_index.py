@@ -4,43 +4,47 @@ Air-quality indices grade each pollutant against breakpoints and report the wors
 learns the breakpoints from histograms: two passes over the facts, with the same result however they are partitioned.
 """
 
+from itertools import starmap
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.measures import AQI_LEVELS, valid
+from airloom.functions.measures import AQI_LEVELS, is_valid
 from airloom.schemas import POLLUTANTS
 
 BINS_PER_E_FOLD = 50
 BINS = 1000
+GRADES = [f"grade_{name}" for name in POLLUTANTS]
 # What a false alarm costs against a miss, in each pass. The first pass judges every pollutant alone, so it is strict.
 FALSE_ALARM_COSTS = (9, 1)
 
 
-def _bins() -> Column:
-    """Each pollutant's bin on a logarithmic scale; -1 where it is missing."""
-    bins = (F.coalesce(F.floor(F.log1p(valid(name)) * BINS_PER_E_FOLD), F.lit(-1)) for name in POLLUTANTS)
-    return F.array(*(F.least(number, F.lit(BINS - 1)) for number in bins))
-
-
-def _grades(breakpoints: np.ndarray) -> list[str]:
-    """For each pollutant, the SQL of its grade from the column `bins`."""
-    reached = ([f"int(bins[{index}] >= {cut})" for cut in cuts] for index, cuts in enumerate(breakpoints))
-    return [" + ".join(["1", *steps]) for steps in reached]
+def _with_grades(facts: DataFrame, breakpoints: np.ndarray) -> DataFrame:
+    """Add each pollutant's bin on a logarithmic scale and the grade that it calls for. A missing one has grade 1."""
+    bins = {
+        f"bin_{name}": F.when(is_valid(name), F.least(F.floor(F.log1p(name) * BINS_PER_E_FOLD), F.lit(BINS - 1)))
+        for name in POLLUTANTS
+    }
+    grades = {
+        grade: F.expr("1 + " + " + ".join(f"if({column} >= {cut}, 1, 0)" for cut in cuts))
+        for grade, column, cuts in zip(GRADES, bins, breakpoints)
+    }
+    return facts.withColumns(bins).withColumns(grades)
 
 
 def _histogram(labelled: DataFrame, breakpoints: np.ndarray) -> np.ndarray:
     """The number of facts by pollutant, its bin, the worst grade among the other pollutants, and the index."""
-    names = [f"grade_{name}" for name in POLLUTANTS]
-    graded = labelled.withColumn("bins", _bins()).withColumns(dict(zip(names, map(F.expr, _grades(breakpoints)))))
-    views = [
-        F.struct(F.col("bins")[index].alias("bin"), F.greatest(*names[:index], *names[index + 1 :]).alias("others"))
-        for index in range(len(names))
-    ]
-    cells = graded.select(F.posexplode(F.array(*views)).alias("pollutant", "view"), "aqi").where(F.col("view.bin") >= 0)
-    counts = np.zeros((len(POLLUTANTS), BINS + 1, AQI_LEVELS[-1] + 1, AQI_LEVELS[-1] + 1))
-    for *cell, facts in cells.groupBy("pollutant", "view.bin", "view.others", "aqi").count().collect():
-        counts[tuple(cell)] = facts
+    grades = AQI_LEVELS[-1] + 1
+    counts = np.zeros((len(POLLUTANTS), BINS + 1, grades, grades))
+
+    def flat_cell(index: int, name: str) -> Column:
+        others = F.greatest(*GRADES[:index], *GRADES[index + 1 :])
+        return ((index * (BINS + 1) + F.col(f"bin_{name}")) * grades + others) * grades + F.col("aqi")
+
+    cells = F.explode(F.array(*starmap(flat_cell, enumerate(POLLUTANTS)))).alias("cell")
+    for cell, facts in _with_grades(labelled, breakpoints).select(cells).dropna().groupBy("cell").count().collect():
+        counts.flat[cell] = facts
     return counts
 
 
@@ -58,5 +62,4 @@ def learn_breakpoints(labelled: DataFrame) -> np.ndarray:
 
 
 def with_predicted_index(facts: DataFrame, breakpoints: np.ndarray) -> DataFrame:
-    worst = F.greatest(*map(F.expr, _grades(breakpoints)))
-    return facts.withColumn("bins", _bins()).withColumn("predicted_aqi", worst).drop("bins")
+    return _with_grades(facts, breakpoints).select(*facts.columns, F.greatest(*GRADES).alias("predicted_aqi"))

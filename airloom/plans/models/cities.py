@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.instants import hour_start, hours_seen, utc_date
-from airloom.functions.measures import all_valid, valid
+from airloom.functions.instants import hours_seen
+from airloom.functions.measures import all_valid, is_valid, valid
 from airloom.operators.numbering import number_rows
 from airloom.operators.similarity import SearchShape, similar_vectors
-from airloom.plans.reports.series import daily_means, hourly_means
+from airloom.plans.reports.series import daily_means
 from airloom.sources.workspace import materialize
 
 PROFILE = ("co", "no2", "o3", "so2", "pm2_5", "pm10")
@@ -118,15 +118,11 @@ def ozone_models(timed_facts: DataFrame) -> DataFrame:
 
 def similar_days(timed_facts: DataFrame, count: int = 3, shape: SearchShape = SearchShape()) -> DataFrame:
     """For each city-day with all 24 hourly pm2_5 means, the days of other cities whose curve lies closest."""
-    hour = F.col("hour")
-    slots = (F.max(F.when(F.col("slot") == slot, F.col("mean"))) for slot in range(24))
-    curves = (
-        hourly_means(timed_facts)
-        .withColumn("slot", F.pmod(hour, F.lit(24)))
-        .groupBy("ville_id", utc_date(hour_start(hour)).alias("date"))
-        .agg(F.array(*slots).alias("vector"), F.count("*").alias("hours"))
+    hourly = F.array(*(F.avg(F.when(F.col("heure") == hour, F.col("pm2_5"))) for hour in range(24)))
+    days = timed_facts.where(is_valid("pm2_5")).groupBy("ville_id", "date").agg(
+        hourly.alias("vector"), F.bit_count(hours_seen("heure")).alias("hours")
     )
-    curves = number_rows(curves.where(F.col("hours") == 24), "id").rows
+    curves = number_rows(days.where(F.col("hours") == 24), "id").rows
     matches = similar_vectors(curves.select("id", F.col("ville_id").alias("owner"), "vector"), count, shape)
     names = curves.select("id", "ville_id", "date")
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -52,25 +52,30 @@ class Sources(NamedTuple):
     profiles: np.ndarray
 
 
-def _non_negative_fits(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Many small non-negative least-squares problems, solved exactly by trying each set of active unknowns."""
-    problems, unknowns = target.shape
-    best, best_gain = np.zeros_like(target), np.zeros(problems)
-    for size in range(1, unknowns + 1):
-        for active in map(list, combinations(range(unknowns), size)):
-            trial = np.zeros_like(target)
-            system = gram[:, active][:, :, active] + RIDGE * np.eye(size)
-            trial[:, active] = np.linalg.solve(system, target[:, active, None])[:, :, 0]
-            gain = (trial * target).sum(axis=1)
-            better = (trial >= 0).all(axis=1) & (gain > best_gain)
-            best[better], best_gain[better] = trial[better], gain[better]
+def _non_negative_fits(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Exact non-negative least squares from normal equations, one problem for each row of `targets`.
+
+    There are so few unknowns that every set of them can be tried as the non-zero ones.
+    """
+    best, best_gain = np.zeros_like(targets), np.zeros(len(targets))
+    for active in map(np.array, product((False, True), repeat=len(gram))):
+        mask = np.outer(active, active)
+        trial = targets @ (np.linalg.inv(gram * mask + RIDGE * np.eye(len(gram))) * mask)
+        gain = (trial * targets).sum(axis=1)
+        better = (trial >= 0).all(axis=1) & (gain > best_gain)
+        best[better], best_gain[better] = trial[better], gain[better]
     return best
 
 
 def _strengths(profiles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """How much of each source best explains each row of scaled levels. Missing levels are NaN and play no part."""
-    gram = np.tensordot(~np.isnan(levels), profiles.T[:, :, None] * profiles.T[:, None, :], 1)
-    return _non_negative_fits(gram, np.nan_to_num(levels) @ profiles.T)
+    strengths, present = np.zeros((len(levels), len(profiles))), ~np.isnan(levels)
+    patterns = present @ 2 ** np.arange(len(POLLUTANTS))
+    for pattern in np.unique(patterns):
+        rows = patterns == pattern
+        known = profiles * present[rows.argmax()]
+        strengths[rows] = _non_negative_fits(known @ known.T, np.nan_to_num(levels[rows]) @ known.T)
+    return strengths
 
 
 def _profile_equations(sources: Sources, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +100,8 @@ def learn_sources(days: DataFrame) -> Sources:
         equations = np.zeros((len(POLLUTANTS), len(start), len(start) + 1))
         for term, value in parts.groupBy("term").sum("value").collect():
             equations.flat[term] = value
-        fitted = _non_negative_fits(equations[:, :, :-1], equations[:, :, -1]).T + RIDGE * sources.profiles
+        by_pollutant = [_non_negative_fits(system[:, :-1], system[:, -1:].T) for system in equations]
+        fitted = np.vstack(by_pollutant).T + RIDGE * sources.profiles
         before, sources = sources, Sources(scale, fitted / fitted.sum(axis=1, keepdims=True))
         if np.abs(sources.profiles - before.profiles).max() < FIT_TOLERANCE:
             break

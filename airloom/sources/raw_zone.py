@@ -13,8 +13,10 @@ from airloom.functions.names import named_day
 from airloom.operators.merge import upsert
 from airloom.sources.files import require_path
 from airloom.sources.snapshots import Snapshot, Table, periods_of, update
+from airloom.sources.tables import read_inbox
 
-FILES = Table("files", schemas.RAW_FILE)
+# JSON packs tenfold and is slow to validate, so small row groups are needed to share it among tasks.
+FILES = Table("files", schemas.RAW_FILE, row_group_mb=2)
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +76,4 @@ class RawZone:
     def stream(self) -> DataFrame:
         """The zone's files as they are written. A replay or a compaction delivers some of them again."""
         folder = require_path(self.spark, f"{self.root}/{FILES.name}", "raw zone")
-        return self.spark.readStream.schema(schemas.RAW_FILE).option("recursiveFileLookup", True).parquet(folder)
+        return read_inbox(self.spark, folder, schemas.RAW_FILE)

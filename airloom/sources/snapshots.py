@@ -11,7 +11,7 @@ opened. Nothing is overwritten or deleted. Of two writers at once, the later one
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,7 @@ class Table:
     name: str
     columns: str
     by_period: bool = True
+    row_group_mb: int = 64
 
     @cached_property
     def schema(self) -> StructType:
@@ -67,8 +68,8 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
         self.notes.setdefault("period_days", _period_days(spark))
-        self._folders: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
-        self._columns: dict[str, str] = manifest.get("columns", {})
+        self._folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
+        self._definitions: dict[str, dict] = manifest.get("tables", {})
 
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add the period of each row's day. Rows without a day go to period 0."""
@@ -108,17 +109,18 @@ class Snapshot:
         """
         folder = self.unused_folder(table.name)
         target = f"{self.root}/{folder}"
-        rows = rows.select(*table.schema.names)
+        rows, options = rows.select(*table.schema.names), {"parquet.block.size": table.row_group_mb * 2**20}
         if table.by_period:
             # Rebalancing packs small periods into one file each and splits a large one over many tasks.
             rows = rows.hint("rebalance", PERIOD)
-            (rows if keeping is None else rows.unionByName(keeping)).write.partitionBy(PERIOD).parquet(target)
+            rows = rows if keeping is None else rows.unionByName(keeping)
+            rows.write.options(**options).partitionBy(PERIOD).parquet(target)
             names = [name for name in self._files.names(target) if name.startswith(f"{PERIOD}=")]
             written = {name.removeprefix(f"{PERIOD}="): f"{folder}/{name}" for name in names}
         else:
-            rows.write.parquet(target)
+            rows.write.options(**options).parquet(target)
             written = {_WHOLE: folder}
-        self._columns[table.name] = table.columns
+        self._definitions[table.name] = asdict(table)
         stored = self._folders.setdefault(table.name, {})
         for period in replacing:
             stored.pop(str(period), None)
@@ -139,12 +141,12 @@ class Snapshot:
         """In every table, rewrite the periods that appends have scattered over several folders."""
         for name, stored in self._folders.items():
             if scattered := [period for period, folders in stored.items() if len(folders) > 1]:
-                table = Table(name, self._columns[name], by_period=_WHOLE not in stored)
+                table = Table(**self._definitions[name])
                 self.append(table, self.read(table, scattered), replacing=scattered)
 
     def publish(self) -> None:
         """Show all writes to readers at once. Raises FileExistsError if another writer published first."""
-        manifest = {"version": self.version + 1, "notes": self.notes, "columns": self._columns, "tables": self._folders}
+        manifest = dict(version=self.version + 1, notes=self.notes, tables=self._definitions, folders=self._folders)
         draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
         self._files.write_new(draft, json.dumps(manifest, indent=1))
         self._files.move_to_new(draft, f"{self.root}/_versions/{self.version + 1:010d}.json")

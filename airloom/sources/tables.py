@@ -1,6 +1,7 @@
-"""The input tables of the named queries: a folder with one Parquet data set for each."""
+"""Reading input tables under their declared schemas, whole or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airloom import schemas
 from airloom.sources.snapshots import Snapshot, Table
@@ -17,6 +18,7 @@ SCHEMAS = {
     "dim_temps": schemas.DIM_TEMPS,
     "fact_aqi": schemas.FACT_AQI,
 }
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -32,6 +34,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_tables(spark, folder, name)[0]
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """A stream of the rows of every file that appears anywhere under a folder. A long backlog takes many batches."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).load(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits, ahead of work that is heavy per row.
 

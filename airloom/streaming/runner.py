@@ -2,24 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airloom.sources.files import Files
 from airloom.sources.snapshots import Snapshot, update
+from airloom.sources.tables import read_inbox
 from airloom.sources.workspace import materialize, materialize_as_table, new_folder
 
 # Takes a stream and the root of its tables.
 Start = Callable[[DataFrame, str], StreamingQuery]
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the rows of every file that appears anywhere under a folder."""
-    return spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True).load(folder)
-
-
 def maintain(
     stream: DataFrame,
     root: str,

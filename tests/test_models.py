@@ -23,8 +23,8 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def facts_of(folder):
-    return duck(folder).sql(statement("timed_values")).to_arrow_table().to_pandas().set_index("fact_id").sort_index()
+def facts_of(folder, kind="timed_values"):
+    return duck(folder).sql(statement(kind)).to_arrow_table().to_pandas().set_index("fact_id").sort_index()
 
 
 def result_of(frame, *key):
@@ -37,7 +37,7 @@ def assert_close(actual, expected):
 
 
 def test_profile_clusters(spark, folder):
-    facts = facts_of(folder)
+    facts = facts_of(folder, "valid_facts")
     profiles = np.log1p(facts[list(cities.PROFILE)]).groupby(facts["ville_id"]).mean().dropna()
     points = profiles.to_numpy()
     order = np.lexsort((profiles.index, profiles["pm2_5"].round(9)))
@@ -74,7 +74,7 @@ def test_ozone_models(spark, folder):
 
 
 def test_principal_components(spark, folder):
-    levels = np.log1p(facts_of(folder)[GASES].dropna())
+    levels = np.log1p(facts_of(folder, "valid_facts")[GASES].dropna())
     _, singular, vectors = np.linalg.svd((levels - levels.mean()) / levels.std(), full_matrices=False)
     found = result_of(queries.pollutant_components(spark, folder), "component", "pollutant")
     assert len(found) == 24

@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 from airloom import schemas
 from airloom.plans.warehouse.loading import Warehouse
 from airloom.sources.snapshots import PERIOD_DAYS_SETTING, Snapshot
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_inbox, read_table
 from airloom.statements import statement
 from airloom.streaming import alerts, boards, refresh, revisable
-from airloom.streaming.runner import read_inbox, replay
+from airloom.streaming.runner import replay
 from tests.support import assert_matches_sql, raw_files, readings, rows_of, utc
 
 
