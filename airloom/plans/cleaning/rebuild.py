@@ -35,6 +35,8 @@ def _report(clean: DataFrame) -> CleanReport:
 
 
 class CleanZone:
+    """The output of the latest rebuild under `root`."""
+
     def __init__(self, spark: SparkSession, root: str):
         if not root:
             raise ValueError("no clean zone was given")

@@ -17,11 +17,11 @@ from airloom.functions.instants import utc_date
 from airloom.operators.constraints import ConstraintError, broken_checks
 from airloom.operators.joins import broadcast_if_few
 from airloom.operators.merge import ACTION, INSERTED, SAME, UPDATED
-from airloom.plans.warehouse import changes
+from airloom.plans.warehouse import changes, rollup
 from airloom.plans.warehouse.csv_input import loadable_records, read_records, rejected_records
 from airloom.plans.warehouse.star import Star
 from airloom.session import together
-from airloom.sources.snapshots import PERIOD, Snapshot, Table
+from airloom.sources.snapshots import PERIOD, Snapshot, Table, update
 from airloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 CITIES = Table("dim_ville", schemas.DIM_VILLE, by_period=False)
 INSTANTS = Table("dim_temps", schemas.DIM_TEMPS)
 FACTS = Table("fact_aqi", schemas.FACT_AQI)
-REJECTED_LINES = Table("rejected_lines", f"{schemas.CSV_LINE}, reason STRING", by_period=False)
+REJECTED_LINES = Table("rejected_lines", f"{schemas.CSV_LINE}, reason STRING, version INT", by_period=False)
 UNNAMED_READINGS = Table("unnamed_readings", schemas.CLEAN, by_period=False)
 
 
@@ -129,6 +129,8 @@ class Load:
         star = self.touched()
         revised_periods = self._match_facts(star)
         together(self.snapshot.spark, lambda: self._write_facts(revised_periods), lambda: self._check(star))
+        if self.snapshot.has(rollup.ROLLUP):
+            rollup.refresh_rollup(self.snapshot, self.touched(), self.batch)
         return self
 
     def publish(self) -> "Load":
@@ -138,6 +140,8 @@ class Load:
 
 
 class Warehouse:
+    """The star under `root`, which the first load creates."""
+
     def __init__(self, spark: SparkSession, root: str):
         if not root:
             raise ValueError("no warehouse was given")
@@ -184,6 +188,10 @@ class Warehouse:
         snapshot.publish()
         return self
 
+    def keep_daily_rollup(self) -> None:
+        """Store a daily summary of the star. From now on, every load publishes it refreshed."""
+        update(self.spark, self.root, lambda snapshot: rollup.stage_rollup(snapshot, star_of(snapshot)))
+
     def begin(self, readings: DataFrame) -> Load:
         return Load(self.snapshot(), readings)
 
@@ -209,8 +217,9 @@ class Warehouse:
         records = read_records(lines, strict)
         if records.isEmpty():
             return None
-        load, rejected = self.begin(loadable_records(records)), rejected_records(records)
-        together(self.spark, load.write, lambda: load.snapshot.replace(REJECTED_LINES, rejected))
+        load = self.begin(loadable_records(records))
+        rejected = rejected_records(records).withColumn("version", F.lit(load.snapshot.version + 1))
+        together(self.spark, load.write, lambda: load.snapshot.append(REJECTED_LINES, rejected))
         return load.publish()
 
     def load_each(self, batches: Iterable[DataFrame]) -> list[Load | ConstraintError]:

@@ -201,9 +201,9 @@ def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a daily summary of the given star, keep it right through a load, and return it."""
     warehouse = inputs.given_warehouse(spark, sf_dir)
-    rollup.build_rollup(warehouse)
-    rollup.load_with_rollup(warehouse, _incoming(spark, sf_dir))
-    return rollup.read_rollup(warehouse)
+    warehouse.keep_daily_rollup()
+    warehouse.load(_incoming(spark, sf_dir))
+    return rollup.read_rollup(warehouse.snapshot())
 
 
 def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A stored daily summary that each load keeps right by recomputing only the city-days it touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from airloom.functions.instants import utc_date
 from airloom.functions.measures import valid
 from airloom.operators.joins import join_matching
 from airloom.operators.merge import upsert
-from airloom.plans.warehouse.loading import Load, Warehouse, star_of
+from airloom.plans.warehouse.star import Star
 from airloom.schemas import CITY, STORED_CITY
 from airloom.sources.snapshots import Snapshot, Table
 from airloom.sources.workspace import materialize, materialize_as_table
@@ -28,27 +30,19 @@ def _summarize(snapshot: Snapshot, wide_facts: DataFrame) -> DataFrame:
     return snapshot.with_period(days, F.col("date"))
 
 
-def build_rollup(warehouse: Warehouse) -> None:
-    """Summarise the whole published star."""
-    snapshot = warehouse.snapshot()
-    snapshot.replace(ROLLUP, _summarize(snapshot, star_of(snapshot).wide()))
-    snapshot.publish()
-
+def stage_rollup(snapshot: Snapshot, star: Star) -> None:
+    """Summarise a whole star."""
+    snapshot.replace(ROLLUP, _summarize(snapshot, star.wide()))
 
-def load_with_rollup(warehouse: Warehouse, readings: DataFrame) -> Load:
-    """Load readings and publish the refreshed summary in the same step.
 
-    Touched days are recomputed from their facts, not adjusted, because a revision can lower a maximum.
-    """
-    load = warehouse.begin(readings).write()
-    touched = materialize_as_table(load.batch.select(*CITY, utc_date("timestamp_utc")).toDF(*CITY_DAY).distinct())
-    fresh = _summarize(load.snapshot, join_matching(load.touched().wide(), touched, CITY_DAY, "left_semi"))
-    load.snapshot.merge(ROLLUP, materialize(fresh), lambda stored, days: upsert(stored, days, CITY_DAY))
-    return load.publish()
+def refresh_rollup(snapshot: Snapshot, star: Star, loaded: DataFrame) -> None:
+    """Recompute the city-days of loaded readings from their facts. Adjusting them could not lower a maximum."""
+    touched = materialize_as_table(loaded.select(*CITY, utc_date("timestamp_utc")).toDF(*CITY_DAY).distinct())
+    fresh = _summarize(snapshot, join_matching(star.wide(), touched, CITY_DAY, "left_semi"))
+    snapshot.merge(ROLLUP, materialize(fresh), partial(upsert, key=CITY_DAY))
 
 
-def read_rollup(warehouse: Warehouse) -> DataFrame:
-    """The stored summary. `refreshed` marks the rows that the latest publication computed."""
-    snapshot = warehouse.snapshot()
+def read_rollup(snapshot: Snapshot) -> DataFrame:
+    """The stored summary. `refreshed` marks the rows that the snapshot's own version computed."""
     refreshed = (F.col("version") == snapshot.version).alias("refreshed")
     return snapshot.read(ROLLUP).select(*CITY_DAY, "facts", "max_aqi", "mean_pm2_5", refreshed)

@@ -134,9 +134,9 @@ def test_a_missing_target_is_an_error(spark):
 
 def test_a_revision_lowers_the_stored_daily_maximum(spark, warehouse):
     warehouse.load(readings(spark, *FIRST[:2]))
-    rollup.build_rollup(warehouse)
-    rollup.load_with_rollup(warehouse, readings(spark, SECOND[0]))
-    assert rows_of(rollup.read_rollup(warehouse), "max_aqi", "refreshed") == [(2, True), (None, False)]
+    warehouse.keep_daily_rollup()
+    warehouse.load(readings(spark, SECOND[0]))
+    assert rows_of(rollup.read_rollup(warehouse.snapshot()), "max_aqi", "refreshed") == [(2, True), (None, False)]
 
 
 def test_exporting_a_month_again_leaves_the_others(spark, warehouse, tmp_path):
