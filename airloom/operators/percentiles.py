@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.operators.joins import join_matching
+from airloom.operators.sizing import by_group_size
 from airloom.sources.workspace import materialize_as_table
 
 BANDS_PER_E_FOLD = 4
@@ -87,11 +88,12 @@ def exact_percentiles(
     `series` is the column's place in `columns`. Percentile p is the value at place ceil(p * n / 100) in ascending
     order. Groups are counted first: those of at most `sortable` rows are sorted, and the others are narrowed down.
     """
-    rows = rows.select(*key, *columns)
-    large = materialize_as_table(rows.groupBy(*key).count().where(F.col("count") > sortable))
-    if large.isEmpty():
-        return _by_sorting(rows, key, columns, percents)
     unfolded = F.posexplode(F.array(*columns)).alias("series", "value")
-    values = join_matching(rows, large, key, "left_semi").select(*key, unfolded).where(F.col("value").isNotNull())
-    small = _by_sorting(join_matching(rows, large, key, "left_anti"), key, columns, percents)
-    return small.unionByName(_by_narrowing(values, [*key, "series"], percents, sortable))
+
+    def narrowed(large: DataFrame) -> DataFrame:
+        return _by_narrowing(large.select(*key, unfolded).dropna(subset="value"), [*key, "series"], percents, sortable)
+
+    def in_order(small: DataFrame) -> DataFrame:
+        return _by_sorting(small, key, columns, percents)
+
+    return by_group_size(rows.select(*key, *columns), key, sortable, in_order, narrowed)

@@ -1,20 +1,19 @@
 """Order-dependent operators that never sort all rows of a key in one task.
 
-The caller cuts each key's ordered rows into blocks, such as days. Blocks are processed independently, and only their
-first and last piece meet in a second, much smaller window that handles what crosses a border.
+Each key's ordered rows are cut into blocks. Blocks are processed independently, and only their first and last piece
+meet in a second, much smaller window that handles what crosses a border.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airloom.operators.running import Totals
 from airloom.sources.workspace import materialize
 
 # Takes the last point so far and the next one; tells whether they belong to the same run.
 Continues = Callable[[Column, Column], Column]
-# Column to the aggregate, such as F.sum or F.max, that combines both its values and its partial results.
-Totals = Mapping[str, Callable[[str], Column]]
 
 
 def with_next(rows: DataFrame, key: Sequence[str], order: str, block: Column, value: Column) -> DataFrame:
@@ -64,7 +63,6 @@ def find_runs(
     rows: DataFrame,
     key: Sequence[str],
     point: Sequence[str],
-    block: Column,
     continues: Continues,
     totals: Totals,
     singles: bool = True,
@@ -74,7 +72,8 @@ def find_runs(
     A point is the struct of the `point` columns, which order the rows. A caller that has no use for runs of a single
     row can say so with `singles`; those within a block are then left out early.
     """
-    blocked = rows.withColumn("_block", block)
+    # Ranges are about equally large however the rows are spread over keys and time.
+    blocked = rows.repartitionByRange(*key, *point).withColumn("_block", F.spark_partition_id())
     in_block = Window.partitionBy(*key, "_block").orderBy(*point)
     here = F.struct(*point)
     before, after = (F.struct(*(F.lag(name, step).over(in_block).alias(name) for name in point)) for step in (1, -1))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators.running import running_totals
+
 
 def with_trailing_mean(
     rows: DataFrame, key: Sequence[str], instant: str, value: str, length_us: int, mean: str, count: str
@@ -12,23 +14,20 @@ def with_trailing_mean(
     """Add the `mean` and `count` of the key's values later than one length before each row, up to and including it.
 
     Time is cut into blocks of that length, so a row's window is the head of its own block plus the tail of the block
-    before. Each value is echoed one length ahead, which brings that tail into the same partition. Two running sums
-    then give the result: nothing is re-added for each row, and nothing is subtracted, so no precision is lost.
+    before. Each row is echoed one length ahead, which brings that tail into the same block. Two running sums then
+    give the result: nothing is re-added for each row, and nothing is subtracted, so no precision is lost.
     """
-    own = rows.withColumns({"_at": F.unix_micros(instant), "_is_own": F.lit(True)})
-    echoes = rows.where(F.col(value).isNotNull()).select(
-        *key, (F.unix_micros(instant) + length_us).alias("_at"), F.col(value).alias("_echo")
-    )
-    both = own.unionByName(echoes, allowMissingColumns=True)
-    block = Window.partitionBy(*key, "_block")
-    head = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    is_echo = F.col("_shift") > 0
+    at = F.unix_micros(instant) + F.col("_shift")
+    columns = {"_at": at, "_block": at - F.pmod(at, F.lit(length_us))}
+    for part, counted in (("_head", ~is_echo), ("_tail", is_echo)):
+        term = F.when(counted, F.col(value))
+        columns |= {f"{part}_sum": term, f"{part}_count": term.isNotNull().cast("bigint")}
+    # An echo needs none of the other columns, and as nulls they cost little in the shuffle.
+    columns |= {name: F.when(~is_echo, F.col(name)) for name in rows.columns if name not in key}
+    both = rows.withColumn("_shift", F.explode(F.lit([0, length_us]))).withColumns(columns)
 
-    values = F.count(value).over(head) + F.count("_echo").over(tail)
-    total = F.zeroifnull(F.sum(value).over(head)) + F.zeroifnull(F.sum("_echo").over(tail))
-    return (
-        both.withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(length_us)))
-        .withColumns({mean: F.try_divide(total, values), count: values})
-        .where("_is_own")
-        .select(*rows.columns, mean, count)
-    )
+    head, tail = ({f"{part}_sum": F.sum, f"{part}_count": F.sum} for part in ("_head", "_tail"))
+    summed = running_totals(both, [*key, "_block"], "_at", so_far=head, ahead=tail).where(~is_echo)
+    total, values = (F.zeroifnull(f"_head_{name}") + F.zeroifnull(f"_tail_{name}") for name in ("sum", "count"))
+    return summed.select(*rows.columns, F.try_divide(total, values).alias(mean), values.alias(count))

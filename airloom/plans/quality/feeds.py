@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import DAY_S, DAY_US, HOUR_US, SECOND_US, epoch_hour, hour_start, seconds_between
@@ -13,13 +13,14 @@ from airloom.operators.dedup import keep_last
 from airloom.operators.joins import join_matching, salted_lookup
 from airloom.operators.numbering import number_rows
 from airloom.operators.percentiles import exact_percentiles
+from airloom.operators.running import running_totals
 from airloom.operators.sequences import find_runs, with_next
 from airloom.plans.cleaning.readings import CLEAN_KEY
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, COORDINATES, MEASURES, READING_KEY
 from airloom.sources.workspace import materialize
 
-ROWS_PER_BLOCK = 65_536
+VERSIONS_PER_BLOCK = 65_536
 PAIRING_REACH_US = 2 * HOUR_US
 
 
@@ -54,26 +55,22 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     return join_matching(spread, late, feed).withColumnsRenamed({"p50": "p50_s", "p95": "p95_s", "max_value": "max_s"})
 
 
-def location_history(readings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def location_history(readings: DataFrame) -> DataFrame:
     """Each city's successive coordinates in order of arrival, with the time for which each version held.
 
-    Rows, and then versions, get a table-wide position first. Blocks of positions are equally large even if a bulk
-    delivery lands a city's whole past in one instant.
+    Versions get a table-wide position, so that even a city whose coordinates flap is numbered in parallel.
     """
     located = readings.dropna(subset=["ville"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    arrival = [*CITY, "landed_at", "seq"]
-    rows = number_rows(located.select(*arrival, *COORDINATES), "position", arrival).rows
-    block = F.floor(F.col("position") / rows_per_block)
     stays = find_runs(
-        rows.withColumn("readings", F.lit(1)),
+        located.withColumn("readings", F.lit(1)),
         CITY,
-        ["position", "landed_at", *COORDINATES],
-        block,
+        ["landed_at", "seq", *COORDINATES],
         lambda last, this: (last["latitude"] == this["latitude"]) & (last["longitude"] == this["longitude"]),
         {"readings": F.sum},
     )
-    versions = number_rows(stays.drop("last"), "position", ["first.position"]).rows
+    versions = number_rows(stays.drop("last"), "position", [*CITY, "first"]).rows
     origins = versions.groupBy(*CITY).agg(F.min("position").alias("origin"))
+    block = F.floor(F.col("position") / VERSIONS_PER_BLOCK)
     closed = with_next(versions, CITY, "position", block, F.col("first.landed_at"))
     numbered = salted_lookup(versions.select(*CITY, "position"), origins, CITY, ["position"]).drop(*CITY)
     return closed.join(numbered, "position").select(
@@ -127,15 +124,13 @@ def feed_agreement(readings: DataFrame, reach_us: int = PAIRING_REACH_US) -> Dat
     halo = F.when(is_history, reach_us).otherwise(0)
     days = F.sequence(F.floor((at - halo) / DAY_US), F.floor((at + halo) / DAY_US))
     placed = latest.withColumn("at", F.unix_micros("timestamp_utc")).withColumn("day", F.explode(days))
-
-    def nearest(direction):
-        so_far = Window.partitionBy(*CITY, "day").orderBy(direction)
-        return F.last(F.when(is_history, F.struct("at", "aqi", "pm2_5")), ignorenulls=True).over(so_far)
+    candidate = F.when(is_history, F.struct("at", "aqi", "pm2_5"))
+    placed = materialize(placed.withColumns({"before": candidate, "after": candidate}).drop("timestamp_utc", "seq"))
 
     before, after, partner = F.col("before"), F.col("after"), F.col("partner")
     closer = F.when(before.isNull() | (after["at"] - at < at - before["at"]), after).otherwise(before)
     return (
-        placed.withColumns({"before": nearest(at.asc()), "after": nearest(at.desc())})
+        running_totals(placed, [*CITY, "day"], "at", so_far={"before": F.max}, ahead={"after": F.min})
         .where(F.col("kind") == "current")
         .withColumn("partner", F.when(F.abs(closer["at"] - at) <= reach_us, closer))
         .groupBy(*CITY)

@@ -1,10 +1,11 @@
 """Checks on each city's stored series: holes, impossible values, stuck values and spikes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.instants import HOUR_US, epoch_day, epoch_hour, hour_block, hour_start, micros_between
+from airloom.functions.instants import HOUR_US, epoch_hour, hour_block, hour_start, micros_between
 from airloom.functions.measures import is_valid, row_per, valid
+from airloom.operators.medians import with_median_and_deviation
 from airloom.operators.sequences import find_runs, with_next
 from airloom.schemas import MEASURES
 
@@ -56,7 +57,7 @@ def stuck_runs(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
     """Stretches of five hours or more in which a city's value never changes and never pauses for over three."""
     values = timed_facts.select("ville_id", "timestamp_utc", "fact_id", valid(pollutant).alias("value")).dropna()
 
-    def continues(last, this):
+    def continues(last: Column, this: Column) -> Column:
         in_time = micros_between(last["timestamp_utc"], this["timestamp_utc"]) <= STUCK_STEP_US
         return in_time & (last["value"] == this["value"])
 
@@ -64,7 +65,6 @@ def stuck_runs(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
         values.withColumn("readings", F.lit(1)),
         ["ville_id"],
         ["timestamp_utc", "fact_id", "value"],
-        epoch_day("timestamp_utc"),
         continues,
         {"readings": F.sum},
         singles=False,
@@ -79,23 +79,10 @@ def stuck_runs(timed_facts: DataFrame, pollutant: str = "pm2_5") -> DataFrame:
 
 
 def spikes(timed_facts: DataFrame) -> DataFrame:
-    """Readings more than eight median absolute deviations above the median of their city and day.
-
-    The service stamps whole seconds, so even the busiest city-day is a window of at most 86,400 facts.
-    """
-    day = Window.partitionBy("ville_id", "date")
-
-    def median(name: str) -> Column:
-        return F.when(F.count(name).over(day) >= SPIKE_MIN_VALUES, F.median(name).over(day))
-
-    def median_deviation(name: str) -> Column:
-        return F.median(F.abs(F.col(name) - F.col(f"median_{name}"))).over(day)
-
-    described = (
-        timed_facts.withColumns({name: valid(name) for name in SPIKE_POLLUTANTS})
-        .withColumns({f"median_{name}": median(name) for name in SPIKE_POLLUTANTS})
-        .withColumns({f"mad_{name}": median_deviation(name) for name in SPIKE_POLLUTANTS})
-    )
+    """Readings more than eight median absolute deviations above the median of their city and day."""
+    levels = (valid(name).alias(name) for name in SPIKE_POLLUTANTS)
+    facts = timed_facts.select("fact_id", "ville_id", "timestamp_utc", "date", *levels)
+    described = with_median_and_deviation(facts, ["ville_id", "date"], SPIKE_POLLUTANTS, SPIKE_MIN_VALUES)
     values = row_per(
         "pollutant",
         SPIKE_POLLUTANTS,

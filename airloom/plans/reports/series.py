@@ -1,6 +1,6 @@
 """Reports that follow each city through time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import HOUR_S, HOUR_US, epoch_hour, hour_block, hour_start, seconds_between
@@ -64,7 +64,6 @@ def episodes(timed_facts: DataFrame, shortest: int = SHORTEST_EPISODE_HOURS) ->
         hours.where(F.col("peak_aqi").isin(*POOR_LEVELS)),
         ["ville_id"],
         ["hour"],
-        hour_block(F.col("hour")),
         lambda last, this: this["hour"] == last["hour"] + 1,
         {"peak_aqi": F.max, "peak": F.max},
         singles=False,
@@ -86,7 +85,7 @@ def latest_readings(star: Star, silent_after_s: int = SILENT_AFTER_S) -> DataFra
     facts = star.timed_facts().select("ville_id", "fact_id", "timestamp_utc", "aqi", "pm2_5")
     newest_two = top_rows(facts, ["ville_id"], [F.desc("timestamp_utc"), F.desc("fact_id")], 2, "recency")
 
-    def at(recency: int, column: str):
+    def at(recency: int, column: str) -> Column:
         return F.max(F.when(F.col("recency") == recency, F.col(column)))
 
     shown = ("timestamp_utc", "aqi", "pm2_5")

@@ -4,7 +4,7 @@ Spark's streaming aggregates and joins cannot withdraw a row. So the latest vers
 batch recomputes from those just the results that its own rows have a part in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from airloom.operators.merge import last_wins, upsert
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, READING_KEY
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
+from airloom.sources.workspace import materialize
 from airloom.streaming.runner import maintain
 
 _KEY = "ville STRING, pays STRING, timestamp_utc TIMESTAMP"
@@ -25,26 +26,40 @@ SLIDING_MEANS = Table(
     "ville STRING, pays STRING, window_start TIMESTAMP, readings BIGINT, mean_pm2_5 DOUBLE, max_pm2_5 DOUBLE",
 )
 WINDOW_KEY = [*CITY, "window_start"]
+WINDOW_HOURS = 24
+STEP_HOURS = 6
 
 INDEX_VALUES = Table("index_values", f"{_KEY}, kind STRING, seq BIGINT, aqi INT")
 CONFIRMATIONS = Table("confirmations", f"{_KEY}, aqi INT, history_seq BIGINT, history_aqi INT, status STRING")
 
 
-def _in_windows(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("window_start", F.window("timestamp_utc", "24 hours", "6 hours")["start"])
+def _by_step(readings: DataFrame) -> GroupedData:
+    """Readings of one step lie in the same windows, so they are reduced before being copied into those."""
+    step_start = hour_start(epoch_hour("timestamp_utc") - F.pmod(epoch_hour("timestamp_utc"), F.lit(STEP_HOURS)))
+    return readings.groupBy(*CITY, step_start.alias("timestamp_utc"))
+
+
+def _in_windows(steps: DataFrame) -> DataFrame:
+    window = F.window("timestamp_utc", f"{WINDOW_HOURS} hours", f"{STEP_HOURS} hours")
+    return steps.withColumn("window_start", window["start"])
 
 
 def _update_means(snapshot: Snapshot, readings: DataFrame) -> None:
     dated = snapshot.with_period(readings, utc_date("timestamp_utc"))
     snapshot.merge(PARTICLE_VALUES, dated, last_wins(READING_KEY, ["seq"]))
 
-    stale = snapshot.with_period(_in_windows(readings).select(*WINDOW_KEY).distinct(), utc_date("window_start"))
+    stale = _in_windows(_by_step(readings).count()).select(*WINDOW_KEY)
+    stale = materialize(snapshot.with_period(stale, utc_date("window_start")))
     periods = periods_of(stale)
     # A window that starts on the last day of a period reaches into the next.
     values = snapshot.read(PARTICLE_VALUES, {period + ahead for period in periods for ahead in (0, 1)})
-    affected = join_matching(_in_windows(values.where(is_valid("pm2_5"))), stale, WINDOW_KEY, "left_semi")
-    means = affected.groupBy(*WINDOW_KEY).agg(
-        F.count("*").alias("readings"), F.avg("pm2_5").alias("mean_pm2_5"), F.max("pm2_5").alias("max_pm2_5")
+    steps = _by_step(values.where(is_valid("pm2_5"))).agg(
+        F.count("*").alias("values"), F.sum("pm2_5").alias("total"), F.max("pm2_5").alias("peak")
+    )
+    means = join_matching(_in_windows(steps), stale, WINDOW_KEY, "left_semi").groupBy(*WINDOW_KEY).agg(
+        F.sum("values").alias("readings"),
+        (F.sum("total") / F.sum("values")).alias("mean_pm2_5"),
+        F.max("peak").alias("max_pm2_5"),
     )
     unaffected = join_matching(snapshot.read(SLIDING_MEANS, periods), stale, WINDOW_KEY, "left_anti")
     fresh = snapshot.with_period(means, utc_date("window_start"))
@@ -67,7 +82,6 @@ def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
     city_hour, hour = [*CITY, "hour_utc"], hour_start(epoch_hour("timestamp_utc")).alias("hour_utc")
     stored = snapshot.read(INDEX_VALUES, periods)
     polls = stored.where(F.col("kind") == "current").select("*", hour)
-    affected = join_matching(polls, readings.select(*CITY, hour).distinct(), city_hour, "left_semi")
     history = stored.where(F.col("kind") == "history").selectExpr(
         *CITY, "timestamp_utc AS hour_utc", "seq AS history_seq", "aqi AS history_aqi"
     )
@@ -77,7 +91,8 @@ def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
         .when(F.col("aqi") != F.col("history_aqi"), "differs")
         .otherwise("unknown")
     )
-    judged = join_matching(affected, history, city_hour, "left").withColumn("status", status)
+    touched_hours = materialize(join_matching(readings.select(*CITY, hour).distinct(), history, city_hour, "left"))
+    judged = join_matching(polls, touched_hours, city_hour).withColumn("status", status)
     merged = upsert(snapshot.read(CONFIRMATIONS, periods), judged, READING_KEY)
     snapshot.append(CONFIRMATIONS, merged, replacing=periods)
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from airloom.operators.components import connected_components
 from airloom.operators.dedup import keep_last
 from airloom.operators.joins import salted_lookup
+from airloom.operators.medians import with_median_and_deviation
 from airloom.operators.numbering import number_rows
 from airloom.operators.percentiles import exact_percentiles
+from airloom.operators.running import running_totals
 from airloom.operators.sequences import find_runs, with_next
 from airloom.operators.similarity import SearchShape, similar_vectors
 from airloom.operators.trailing import with_trailing_mean
@@ -46,14 +48,16 @@ def test_salted_lookup_is_a_null_safe_left_join(spark):
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
-def test_runs_and_successors_do_not_depend_on_blocks(spark, block_size):
+def test_runs_and_successors_do_not_depend_on_blocks(spark, settings, block_size):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", str(1 + 100 // block_size))
     rng = random.Random(block_size)
     places = sorted(rng.sample(range(400), 200))
     series = [(place, int(rng.random() < 0.25)) for place in places]
     rows = spark.createDataFrame([(None, *point, 1) for point in series], "key STRING, place INT, value INT, size INT")
     block = F.floor(F.col("place") / block_size)
 
-    runs = find_runs(rows, ["key"], ["place", "value"], block, lambda a, b: a["value"] == b["value"], {"size": F.sum})
+    runs = find_runs(rows, ["key"], ["place", "value"], lambda a, b: a["value"] == b["value"], {"size": F.sum})
     groups = [list(group) for _, group in itertools.groupby(series, lambda point: point[1])]
     assert sorted(rows_of(runs, "first.place", "last.place", "size")) == [(g[0][0], g[-1][0], len(g)) for g in groups]
 
@@ -61,6 +65,34 @@ def test_runs_and_successors_do_not_depend_on_blocks(spark, block_size):
     assert sorted(rows_of(successors, "place", "next")) == list(zip(places, [*places[1:], None]))
 
 
+@pytest.mark.parametrize("rows_per_task", [20, 1000])
+def test_running_totals_do_not_depend_on_slicing(spark, rows_per_task):
+    rng = random.Random(4)
+    series = [(key, rng.randrange(-60, 60), rng.choice([None, *range(99)])) for key in [None] * 140 + ["few"] * 10]
+    rows = spark.createDataFrame([(*row, row[2]) for row in series], "key STRING, at BIGINT, sum BIGINT, least BIGINT")
+
+    def expected(key, at, _):
+        values = [(place, value) for other, place, value in series if other == key and value is not None]
+        so_far = [value for place, value in values if place <= at]
+        return key, at, sum(so_far) if so_far else None, min((v for place, v in values if place > at), default=None)
+
+    result = running_totals(rows, ["key"], "at", {"sum": F.sum}, {"least": F.min}, rows_per_task)
+    assert rows_of(result) == sorted(itertools.starmap(expected, series), key=repr)
+
+
+def test_medians_of_small_and_large_groups(spark):
+    rng = random.Random(6)
+    groups = {size: [round(rng.uniform(0, 9), 1) for _ in range(size)] for size in (2, 4, 5, 40, 41)}
+    rows = [(size, value) for size, values in groups.items() for value in values] + [(1, None)] * 30 + [(1, 3.0)]
+    described = with_median_and_deviation(spark.createDataFrame(rows, "key INT, x DOUBLE"), ["key"], ["x"], 3, 10)
+
+    assert described.count() == len(rows)
+    for size, median, deviation in described.drop("x").distinct().collect():
+        values = np.array(groups.get(size))
+        expected = (np.median(values), np.median(abs(values - np.median(values)))) if size >= 3 else (None, None)
+        assert (median, deviation) == expected
+
+
 def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(spark):
     series = [(-11, 1e300), (-10, 2.0), (-1, None), (0, 4.0), (9, 6.0), (10, 0.0), (40, None)]
     rows = spark.createDataFrame(series, "micros BIGINT, value DOUBLE")

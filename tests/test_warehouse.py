@@ -122,8 +122,12 @@ def test_unreadable_lines_are_set_aside_or_abort_a_strict_load(spark, warehouse,
     assert not list(tmp_path.iterdir())
 
     assert warehouse.load_csv(mixed).report.loaded == 1
-    rejected = warehouse.snapshot().read(loading.REJECTED_LINES)
-    assert rows_of(rejected) == [(2, "cut,short", "bad_fields"), (3, good.removeprefix("Alto"), "no_name")]
+    assert warehouse.load_csv(lines("later")).report.loaded == 0
+    assert rows_of(warehouse.snapshot().read(loading.REJECTED_LINES)) == [
+        (1, "later", "bad_fields", 2),
+        (2, "cut,short", "bad_fields", 1),
+        (3, good.removeprefix("Alto"), "no_name", 1),
+    ]
 
 
 def test_a_missing_target_is_an_error(spark):
