@@ -68,9 +68,10 @@ def _links(sites: DataFrame, reach_km: float, side_km: float, sites_per_leaf: in
         possible = pairs.where(_gap_km(a, b) <= chord_km(reach_km) + TOLERANCE_KM)
         nodes = F.struct(a["node"].alias("a"), b["node"].alias("b"))
         linked = distance_km(a["witness"], b["witness"]) <= reach_km
-        judged = materialize(possible.withColumns({"nodes": nodes, "linked": linked}))
-        links.append(judged.where("linked").select("nodes"))
-        doubtful = judged.where(~F.col("linked") & (a["sites"] + b["sites"] > 2)).join(links[-1], "nodes", "left_anti")
+        assessed = materialize(possible.withColumns({"nodes": nodes, "linked": linked}))
+        links.append(assessed.where("linked").select("nodes"))
+        unproven = assessed.where(~F.col("linked") & (a["sites"] + b["sites"] > 2))
+        doubtful = unproven.join(links[-1], "nodes", "left_anti")
         if doubtful.isEmpty():
             return reduce(DataFrame.union, links).select("nodes.*")
 

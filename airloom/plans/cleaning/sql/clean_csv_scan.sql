@@ -4,7 +4,7 @@ WITH records AS (
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|".*|[^,]*),', 1)] AS f
     FROM clean_lines
     WHERE line NOT IN ('', 'ville,pays,latitude,longitude,timestamp_utc,aqi,co,no,no2,o3,so2,pm2_5,pm10,nh3')
-), judged AS (
+), assessed AS (
     SELECT line_no,
            CASE WHEN len(f) <> 14 THEN 'bad_fields'
                 WHEN TRY_CAST(f[5] AS TIMESTAMPTZ) IS NULL
@@ -20,4 +20,4 @@ SELECT line_no, status, v[1] AS ville, v[2] AS pays, v[3]::DOUBLE AS latitude, v
        v[5]::TIMESTAMPTZ AS timestamp_utc, v[6]::DOUBLE::INT AS aqi, v[7]::DOUBLE AS co, v[8]::DOUBLE AS no,
        v[9]::DOUBLE AS no2, v[10]::DOUBLE AS o3, v[11]::DOUBLE AS so2, v[12]::DOUBLE AS pm2_5, v[13]::DOUBLE AS pm10,
        v[14]::DOUBLE AS nh3
-FROM judged
+FROM assessed

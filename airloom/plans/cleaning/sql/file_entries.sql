@@ -4,7 +4,7 @@ WITH parsed AS (
 ), entries AS (
     SELECT path, unnest(doc -> '$.list[*]') AS entry, generate_subscripts(doc -> '$.list[*]', 1)::INT - 1 AS pos
     FROM parsed WHERE json_type(doc, 'list') = 'ARRAY'
-), judged AS (
+), assessed AS (
     SELECT *, coalesce(json_type(entry, 'dt') <> 'NULL', false) AS timed,
            json_type(doc, '_meta') <> 'OBJECT' OR json_type(doc, 'list') <> 'ARRAY'
                OR (pos IS NOT NULL AND json_type(entry) IS DISTINCT FROM 'OBJECT')
@@ -29,4 +29,4 @@ SELECT path, doc -> '_meta' AS meta, json_exists(doc, 'list') AS has_list, pos,
             WHEN bool_or(bad_shape) OVER (PARTITION BY path) THEN 'bad_shape'
             WHEN bool_or(bad_value) OVER (PARTITION BY path) THEN 'bad_value'
             ELSE 'accepted' END AS status
-FROM judged
+FROM assessed

@@ -72,8 +72,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     document = F.when(F.col("status") == ACCEPTED, read_as(json, f"STRUCT<{schemas.DOCUMENT}>"))
     content = F.when(~F.col("status").isin(ACCEPTED, IGNORED), F.col("content"))
-    judged = parts.withColumn("status", status).withColumns({"document": document, "content": content})
-    return judged.select("path", "modified_at", "status", "content", "document.list", "document._meta")
+    assessed = parts.withColumn("status", status).withColumns({"document": document, "content": content})
+    return assessed.select("path", "modified_at", "status", "content", "document.list", "document._meta")
 
 
 def accepted_documents(inspected: DataFrame) -> DataFrame:

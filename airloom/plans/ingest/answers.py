@@ -19,7 +19,7 @@ def entry_count(document: Column) -> Column:
 
 
 def settle(answers: DataFrame) -> DataFrame:
-    """Judge each answered request: add `ok`, the `cause` of a failure and the number of `entries` of a success."""
+    """Assess each answered request: add `ok`, the `cause` of a failure and the number of `entries` of a success."""
     cause = (
         F.when(F.col("http_status").isNull(), "network")
         .when(F.col("http_status") >= 400, "http")
@@ -27,8 +27,8 @@ def settle(answers: DataFrame) -> DataFrame:
         .when(F.col("ville").isNull(), "no_name")
     )
     ok = F.col("cause").isNull()
-    judged = with_json(answers, "body", "parsed").withColumn("cause", cause)
-    return judged.withColumns({"ok": ok, "entries": F.when(ok, entry_count(F.col("parsed")))}).drop("parsed")
+    assessed = with_json(answers, "body", "parsed").withColumn("cause", cause)
+    return assessed.withColumns({"ok": ok, "entries": F.when(ok, entry_count(F.col("parsed")))}).drop("parsed")
 
 
 def _label(outcomes: DataFrame, name: Column, meta: Sequence[str]) -> DataFrame:

@@ -12,4 +12,4 @@ WITH calls AS (
     WHERE r.http_status IS NOT NULL OR q.attempt = 3
     QUALIFY row_number() OVER (PARTITION BY entry_no, day ORDER BY q.attempt) = 1
 )
-$judged_answers
+$assessed_answers

@@ -7,4 +7,4 @@ WITH requests AS (
            replace(ville, ' ', '_') || strftime(r.answered_at, '_current_%Y%m%dT%H%M%SZ.json') AS source_name
     FROM requests q LEFT JOIN current_responses r USING (run_at, attempt, lat, lon)
 )
-$judged_answers
+$assessed_answers

@@ -16,7 +16,7 @@ from airloom.schemas import POLLUTANTS
 BINS_PER_E_FOLD = 50
 BINS = 1000
 GRADES = [f"grade_{name}" for name in POLLUTANTS]
-# What a false alarm costs against a miss, in each pass. The first pass judges every pollutant alone, so it is strict.
+# What a false alarm costs against a miss, in each pass. The first pass assesses every pollutant alone, so it is strict.
 FALSE_ALARM_COSTS = (9, 1)
 
 

@@ -1,4 +1,4 @@
-"""Models that learn from the facts before a cut-off and are judged on the later ones."""
+"""Models that learn from the facts before a cut-off and are assessed on the later ones."""
 
 import math
 from datetime import datetime

@@ -91,17 +91,17 @@ def weekend_effect(timed_facts: DataFrame) -> DataFrame:
 
 
 def exceedance_days(timed_facts: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS) -> DataFrame:
-    """For each city, year and pollutant: the days with enough hours to judge, and those above the limit.
+    """For each city, year and pollutant: the days with enough hours to assess, and those above the limit.
 
     A day's mean is the mean of its hourly means, so frequent polling adds no weight.
     """
     day = ["ville_id", "annee", "date"]
     hours = timed_facts.groupBy(*day, "heure").agg(*(F.avg(valid(name)).alias(name) for name in limits))
 
-    def judge(name: str) -> dict:
+    def assess(name: str) -> dict:
         return {"hours": F.count(name), "mean": F.avg(name), "exceeded": F.round(F.avg(name), 6) > limits[name]}
 
-    days = hours.groupBy(*day).agg(row_per("pollutant", list(limits), judge))
+    days = hours.groupBy(*day).agg(row_per("pollutant", list(limits), assess))
     return days.where(F.col("hours") >= HOURS_FOR_VALID_DAY).groupBy("ville_id", "annee", "pollutant").agg(
         F.count("*").cast("int").alias("valid_days"),
         F.count_if("exceeded").cast("int").alias("exceeded_days"),

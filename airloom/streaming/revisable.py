@@ -92,8 +92,8 @@ def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
         .otherwise("unknown")
     )
     touched_hours = materialize(join_matching(readings.select(*CITY, hour).distinct(), history, city_hour, "left"))
-    judged = join_matching(polls, touched_hours, city_hour).withColumn("status", status)
-    merged = upsert(snapshot.read(CONFIRMATIONS, periods), judged, READING_KEY)
+    assessed = join_matching(polls, touched_hours, city_hour).withColumn("status", status)
+    merged = upsert(snapshot.read(CONFIRMATIONS, periods), assessed, READING_KEY)
     snapshot.append(CONFIRMATIONS, merged, replacing=periods)
 
 
