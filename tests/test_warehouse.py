@@ -3,6 +3,7 @@ import math
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airloom import schemas
@@ -75,6 +76,19 @@ def test_loads_upsert_keep_ids_and_are_all_or_nothing(spark, request, kind, refu
         assert tables_of(target) == loaded
 
 
+def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, database, monkeypatch):
+    send, doubled = DataFrameWriter.jdbc, set()
+
+    def twice_at_first(writer, url, table, *options):
+        for _ in range(1 if table in doubled else 2):
+            send(writer, url, table, *options)
+        doubled.add(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
+    database.load(readings(spark, *FIRST))
+    assert doubled and database.star().facts.count() == len(FIRST)
+
+
 def test_only_periods_with_a_revised_fact_are_rewritten(spark, warehouse):
     warehouse.load(readings(spark, *FIRST))
     first_day, second_day = sorted(warehouse.snapshot().folders(loading.FACTS))
@@ -171,8 +185,8 @@ def test_the_postgresql_statements_run_on_an_engine_with_its_syntax(spark):
     dialect, engine = DIALECTS["postgresql"], duckdb.connect()
     for table in CONSTRAINTS:
         engine.execute(dialect.create(table))
-    engine.execute(dialect.create_stage("dim_ville", "stage"))
-    engine.execute("INSERT INTO stage VALUES (1, 'Alto', NULL, 1, 2), (1, 'Alto', NULL, 1, 2)")
+    engine.execute(f"CREATE TABLE stage ({dialect.staged_columns('dim_ville')})")
+    engine.execute("INSERT INTO stage VALUES (1, 'Alto', NULL, 1, 2)")
     engine.execute(dialect.insert("dim_ville", "stage"))
     engine.execute("UPDATE stage SET latitude = NULL")
     engine.execute(dialect.update("dim_ville", "stage"))
