@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.sphere import AXES, chord_km, cube, cubes_around, distance_km, point
 from airloom.operators.components import connected_components, relabel
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 SPLIT = 4
 SITES_PER_LEAF = 32

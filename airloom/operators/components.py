@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 
 def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.operators.joins import join_matching
 from airloom.operators.percentiles import exact_percentiles
 from airloom.operators.sizing import ROWS_PER_TASK, by_group_size
-from airloom.sources.workspace import materialize_as_table
+from airloom.workspace import materialize_as_table
 
 
 def _by_window(rows: DataFrame, key: Sequence[str], values: Mapping[str, Column], fewest: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airloom.functions.sphere import cube, cubes_around, distance_km, point
 from airloom.operators.dedup import top_rows
 from airloom.operators.joins import salted_lookup
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 SITE = ["latitude", "longitude"]
 RADIUS_STEP = 4

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.operators.joins import join_matching
 from airloom.operators.sizing import by_group_size
-from airloom.sources.workspace import materialize_as_table
+from airloom.workspace import materialize_as_table
 
 BANDS_PER_E_FOLD = 4
 BINS_PER_NARROWING = 1024

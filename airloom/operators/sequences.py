@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.operators.running import Totals
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 # Takes the last point so far and the next one; tells whether they belong to the same run.
 Continues = Callable[[Column, Column], Column]

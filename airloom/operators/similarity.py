@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airloom.operators.dedup import top_rows
 from airloom.operators.tiles import compare_in_tiles, flat_values
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 SAMPLE_PER_CENTRE = 64
 K_MEANS_ITERATIONS = 8

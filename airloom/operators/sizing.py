@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.operators.joins import join_matching
-from airloom.sources.workspace import materialize, materialize_as_table
+from airloom.workspace import materialize, materialize_as_table
 
 ROWS_PER_TASK = 500_000
 

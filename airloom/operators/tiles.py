@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airloom.sources.workspace import materialize_as_table
+from airloom.workspace import materialize_as_table
 
 
 def flat_values(tile: pa.Table, column: str) -> np.ndarray:

@@ -10,7 +10,7 @@ from airloom.plans.inputs import new_clean_zone, new_raw_zone
 from airloom.schemas import CLEAN_COLUMNS
 from airloom.sources import clean_csv
 from airloom.sources.tables import read_table, spread
-from airloom.sources.workspace import materialize, new_folder
+from airloom.workspace import materialize, new_folder
 
 DELIVERY = ("source_name", "landed_at")
 

@@ -13,7 +13,7 @@ from airloom.session import together
 from airloom.sources.clean_csv import write_clean_csv
 from airloom.sources.snapshots import Snapshot, Table
 from airloom.sources.tables import spread
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

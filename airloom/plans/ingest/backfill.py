@@ -16,10 +16,11 @@ from airloom.session import together
 from airloom.sources.raw_zone import FILES, RawZone, stage_files
 from airloom.sources.service import HISTORY, RETRY_STEP_S, Fetch
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# The default range, and the number of days that are fetched and published together.
 DAYS_PER_MONTH = 30
 DEFAULT_MONTHS = 3
 DAYS_PER_STEP = 7

@@ -15,8 +15,9 @@ from airloom.session import together
 from airloom.sources.raw_zone import RawZone, stage_new_files
 from airloom.sources.service import Fetch, join_answers, recorded_polls
 from airloom.sources.snapshots import PERIOD, Snapshot, Table
-from airloom.sources.workspace import materialize, materialize_as_table
+from airloom.workspace import materialize, materialize_as_table
 
+# How often, and how far apart, an hourly run is tried.
 RUN_ATTEMPTS = 3
 RUN_RETRY_PAUSE_S = 300
 FAILURES_IN_MESSAGE = 10

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from airloom.functions import instants, names
 from airloom.functions.json_values import with_json
 from airloom.plans.ingest import answers, backfill, extract, gaps
-from airloom.plans.inputs import BACKFILL_RANGE, catalog_of, current_service, history_service, new_raw_zone
+from airloom.plans.inputs import (
+    BACKFILL_RANGE,
+    catalog_of,
+    current_service,
+    given_raw_zone,
+    history_service,
+    new_raw_zone,
+)
 from airloom.plans.warehouse.star import read_star
 from airloom.sources.raw_zone import RawZone
 from airloom.sources.tables import read_table
@@ -55,8 +62,7 @@ def backfill_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backfill_replay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a backfill into a filled raw zone after its first day, rerun it, and tell what became of each file."""
-    catalog, fetch, zone = catalog_of(spark, sf_dir), history_service(spark, sf_dir), new_raw_zone(spark)
-    zone.add(read_table(spark, sf_dir, "raw_files"))
+    catalog, fetch, zone = catalog_of(spark, sf_dir), history_service(spark, sf_dir), given_raw_zone(spark, sf_dir)
     before = zone.files().select("path", F.lit(True).alias("existed"))
 
     next(backfill.backfill_steps(catalog, fetch, zone, *BACKFILL_RANGE, days_per_step=1))

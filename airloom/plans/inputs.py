@@ -11,7 +11,7 @@ from airloom.sources.catalog import read_catalog
 from airloom.sources.raw_zone import RawZone
 from airloom.sources.service import Fetch, recorded_current, recorded_history
 from airloom.sources.tables import read_table
-from airloom.sources.workspace import new_folder
+from airloom.workspace import new_folder
 
 BACKFILL_RANGE = (date(2025, 1, 7), date(2025, 1, 10))
 
@@ -40,6 +40,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def given_raw_zone(spark: SparkSession, folder: str) -> RawZone:
+    """A new raw zone that starts with the folder's raw files."""
+    zone = new_raw_zone(spark)
+    zone.add(read_table(spark, folder, "raw_files"))
+    return zone
+
+
 def given_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse that starts as the folder's star."""
     return new_warehouse(spark).adopt(read_star(spark, folder), as_is=True)

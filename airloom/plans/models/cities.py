@@ -12,7 +12,7 @@ from airloom.functions.measures import all_valid, is_valid, valid
 from airloom.operators.numbering import number_rows
 from airloom.operators.similarity import SearchShape, similar_vectors
 from airloom.plans.reports.series import daily_means
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 PROFILE = ("co", "no2", "o3", "so2", "pm2_5", "pm10")
 ITERATIONS = 10

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airloom.functions.measures import all_valid, valid
 from airloom.operators.moments import moments
 from airloom.schemas import POLLUTANTS
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 COMPONENT = "component INT, pollutant STRING, loading DOUBLE, explained_share DOUBLE, readings BIGINT"
 

@@ -15,7 +15,7 @@ from airloom.plans.models import air_index
 from airloom.plans.reports.series import hourly_means
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import POLLUTANTS
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 FORECAST_HOURS = 6
 # Stretches of the past that the forecast looks at, in hours before the forecast hour. None is nearer than the lead.

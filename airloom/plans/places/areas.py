@@ -10,7 +10,7 @@ from airloom.operators.joins import salted_lookup
 from airloom.operators.nearest import nearest_neighbours
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import COORDINATES
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 
 def located(cities: DataFrame) -> DataFrame:

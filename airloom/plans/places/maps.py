@@ -15,7 +15,7 @@ from airloom.plans.places.areas import located
 from airloom.plans.reports.series import daily_means
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import COORDINATES
-from airloom.sources.workspace import materialize, materialize_as_table
+from airloom.workspace import materialize, materialize_as_table
 
 SITES_PER_TILE = 1024
 SURROUNDINGS = pa.schema(

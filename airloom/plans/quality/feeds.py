@@ -18,7 +18,7 @@ from airloom.operators.sequences import find_runs, with_next
 from airloom.plans.cleaning.readings import CLEAN_KEY
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, COORDINATES, MEASURES, READING_KEY
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 VERSIONS_PER_BLOCK = 65_536
 PAIRING_REACH_US = 2 * HOUR_US

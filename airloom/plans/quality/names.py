@@ -11,7 +11,7 @@ from airloom.functions.names import slug
 from airloom.functions.sphere import is_on_globe
 from airloom.operators.joins import join_matching, salted_lookup
 from airloom.schemas import CITY, STORED_CITY
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 
 def audit_catalog(catalog: DataFrame, cities: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.plans.reports import export, series, statistics, summaries
 from airloom.plans.warehouse.star import read_star
 from airloom.sources.tables import read_table, spread
-from airloom.sources.workspace import new_folder
+from airloom.workspace import new_folder
 
 
 def hourly_gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from airloom.operators.sequences import find_runs, with_next
 from airloom.operators.trailing import with_trailing_mean
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import STORED_CITY
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 LONGEST_BRIDGE_HOURS = 6
 TRAILING_HOURS = {"pm2_5": 24, "o3": 8}

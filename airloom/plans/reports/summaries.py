@@ -10,7 +10,7 @@ from airloom.functions.measures import AQI_LEVELS, is_valid, row_per, valid
 from airloom.operators.dedup import top_rows
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import POLLUTANTS, STORED_CITY
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 # Limits on the daily mean, in micrograms per cubic metre.
 DAILY_LIMITS = {"pm2_5": 15, "pm10": 45, "no2": 25, "so2": 40}

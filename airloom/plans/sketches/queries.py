@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airloom.plans.sketches import estimates
 from airloom.plans.warehouse.star import read_star
 from airloom.sources.tables import read_table
-from airloom.sources.workspace import materialize_as_table
+from airloom.workspace import materialize_as_table
 
 
 def approx_distinct_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airloom.plans.warehouse.changes import winners
 from airloom.sources.clean_csv import parse_lines
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 
 class UnreadableLinesError(Exception):

@@ -8,7 +8,7 @@ from airloom.operators.joins import join_matching
 from airloom.operators.numbering import number_rows
 from airloom.schemas import READING_KEY
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 KEYS = Table("keys", "ville STRING, pays STRING, timestamp_utc TIMESTAMP, id BIGINT, first_load INT, last_load INT")
 

@@ -22,7 +22,7 @@ from airloom.plans.warehouse.csv_input import loadable_records, read_records, re
 from airloom.plans.warehouse.star import Star
 from airloom.session import together
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, update
-from airloom.sources.workspace import materialize
+from airloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

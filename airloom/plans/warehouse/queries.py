@@ -20,9 +20,10 @@ from airloom.plans.warehouse.loading import Load, Warehouse
 from airloom.plans.warehouse.relational import RelationalWarehouse
 from airloom.plans.warehouse.star import read_star
 from airloom.schemas import CALENDAR, CITY, COORDINATES, FACT_KEY, MEASURES, STORED_CITY, STORED_READING
+from airloom.session import together
 from airloom.sources.database import Database, embedded_database
 from airloom.sources.tables import read_table, spread
-from airloom.sources.workspace import materialize, materialize_as_table, new_folder
+from airloom.workspace import materialize, materialize_as_table, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +78,9 @@ def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hourly_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract into the given raw zone, clean it and load the given star; return the star as it then stands."""
-    raw, warehouse = inputs.new_raw_zone(spark), inputs.given_warehouse(spark, sf_dir)
-    raw.add(read_table(spark, sf_dir, "raw_files"))
+    raw, warehouse = together(
+        spark, lambda: inputs.given_raw_zone(spark, sf_dir), lambda: inputs.given_warehouse(spark, sf_dir)
+    )
     last_stored_id = warehouse.last_id()
     catalog, fetch = inputs.catalog_of(spark, sf_dir), inputs.current_service(spark, sf_dir, REFRESH_RUN)
     try:

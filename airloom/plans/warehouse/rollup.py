@@ -12,7 +12,7 @@ from airloom.operators.merge import upsert
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import CITY, STORED_CITY
 from airloom.sources.snapshots import Snapshot, Table
-from airloom.sources.workspace import materialize, materialize_as_table
+from airloom.workspace import materialize, materialize_as_table
 
 CITY_DAY = [*STORED_CITY, "date"]
 ROLLUP = Table(

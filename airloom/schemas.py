@@ -4,6 +4,7 @@ Names are French, as the warehouse's users know them: ville (city), pays (countr
 heure (hour), jour_semaine (weekday), mois (month) and annee (year).
 """
 
+# The concentrations that the service reports, in µg/m³ and in the order of every table.
 POLLUTANTS = ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")
 MEASURES = ("aqi", *POLLUTANTS)
 COORDINATES = ("latitude", "longitude")

@@ -27,6 +27,7 @@ from airloom.operators.dedup import keep_last
 
 Fetch = Callable[[DataFrame], DataFrame]
 
+# The wait before a second attempt. Each later wait is longer by as much again.
 RETRY_STEP_S = 5
 
 
@@ -40,6 +41,7 @@ class Route:
     spacing_ms: int
 
 
+# The service's two routes. The spacing keeps a backfill under its quota of 60 calls a minute.
 CURRENT = Route("/data/2.5/air_pollution", {"lat": "lat", "lon": "lon"}, timeout_s=15, attempts=1, spacing_ms=0)
 HISTORY = Route(
     "/data/2.5/air_pollution/history",

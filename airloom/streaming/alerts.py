@@ -12,8 +12,8 @@ from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, READING_KEY
 from airloom.session import together
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
-from airloom.sources.workspace import materialize
 from airloom.streaming.runner import maintain
+from airloom.workspace import materialize
 
 ALERT_GAP_US = 2 * HOUR_US
 TOTALS = {"instants": F.sum, "peak_aqi": F.max}

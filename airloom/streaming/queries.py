@@ -8,9 +8,9 @@ from airloom.plans.warehouse.changes import stored_id
 from airloom.schemas import STORED_READING
 from airloom.sources.snapshots import Snapshot
 from airloom.sources.tables import read_table
-from airloom.sources.workspace import new_folder
 from airloom.streaming import alerts, boards, refresh, revisable
 from airloom.streaming.runner import Start, replay
+from airloom.workspace import new_folder
 
 
 def _replayed(rows: DataFrame, start: Start, arrival: str = "landed_at", deliveries: int = 2) -> Snapshot:

@@ -17,8 +17,8 @@ from airloom.plans.warehouse.loading import Load
 from airloom.schemas import CITY, COORDINATES, READING_KEY
 from airloom.session import together
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
-from airloom.sources.workspace import materialize
 from airloom.streaming.runner import maintain
+from airloom.workspace import materialize
 
 _ORIGIN = "source_name STRING, landed_at TIMESTAMP, pos INT"
 

@@ -15,8 +15,8 @@ from airloom.operators.merge import last_wins, upsert
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, READING_KEY
 from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
-from airloom.sources.workspace import materialize
 from airloom.streaming.runner import maintain
+from airloom.workspace import materialize
 
 _KEY = "ville STRING, pays STRING, timestamp_utc TIMESTAMP"
 

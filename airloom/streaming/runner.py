@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airloom.sources.files import Files
 from airloom.sources.snapshots import Snapshot, update
 from airloom.sources.tables import read_inbox
-from airloom.sources.workspace import materialize, materialize_as_table, new_folder
+from airloom.workspace import materialize, materialize_as_table, new_folder
 
 # Takes a stream and the root of its tables.
 Start = Callable[[DataFrame, str], StreamingQuery]

@@ -14,17 +14,12 @@ def folder(request, data_dir, awkward_tables):
     return f"{data_dir}/sf0.1" if request.param == "large" else awkward_tables
 
 
+def exact_rows(folder, name):
+    return duck(folder).sql(statement(name)).fetchall()
+
+
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = duck(folder).sql(
-        f"""
-        SELECT level,
-               CASE level WHEN 'day' THEN timestamp_utc WHEN 'month' THEN date_trunc('month', timestamp_utc) END::DATE,
-               count(*), count(DISTINCT ville), count(DISTINCT timestamp_utc), count(DISTINCT (ville, timestamp_utc))
-        FROM ({statement("usable_readings")}), unnest(['day', 'month', 'total']) levels(level)
-        GROUP BY ALL
-        """
-    )
-    exact = {row[:2]: row[2:] for row in exact.fetchall()}
+    exact = {row[:2]: row[2:] for row in exact_rows(folder, "exact_distinct_coverage")}
     estimated = {row[:2]: row[2:] for row in queries.approx_distinct_coverage(spark, folder).collect()}
     assert estimated.keys() == exact.keys()
     for period, (rows, *distinct) in exact.items():
@@ -33,15 +28,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_percentiles_are_real_values_near_their_place(spark, folder):
-    groups = duck(folder).sql(
-        f"""
-        SELECT pays, annee, mois, pollutant, list(value ORDER BY value)
-        FROM ({statement("pollutant_values")}) JOIN dim_ville USING (ville_id)
-        WHERE value IS NOT NULL
-        GROUP BY ALL
-        """
-    )
-    groups = {row[:4]: row[4] for row in groups.fetchall()}
+    groups = {row[:4]: row[4] for row in exact_rows(folder, "sorted_monthly_values")}
     estimated = {row[:4]: row[4:] for row in queries.approx_pollutant_percentiles(spark, folder).collect()}
     assert estimated.keys() == groups.keys()
     for group, values in groups.items():
@@ -53,8 +40,7 @@ def test_percentiles_are_real_values_near_their_place(spark, folder):
 
 
 def test_all_busy_cities_are_reported_and_no_quiet_one(spark, folder):
-    counts = duck(folder).sql("SELECT (ville, pays), count(*) FROM reading_rows WHERE ville IS NOT NULL GROUP BY ALL")
-    counts = dict(counts.fetchall())
+    counts = dict(exact_rows(folder, "readings_per_city"))
     total = sum(counts.values())
     reported = {row[:2]: row[2:] for row in queries.approx_busiest_cities(spark, folder).collect()}
     assert reported.keys() >= {city for city, rows in counts.items() if rows >= 0.01 * total}

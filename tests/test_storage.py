@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from airloom.operators.merge import last_wins
 from airloom.sources.snapshots import PERIOD_DAYS_SETTING, Snapshot, Table
-from airloom.sources.workspace import shared_folder
+from airloom.workspace import shared_folder
 from tests.support import rows_of
 
 DAYS = Table("days", "day DATE, value INT")
