@@ -38,15 +38,19 @@ def daily_grid(star: Star) -> DataFrame:
     )
 
 
-def _weigh_surroundings(reach_km: float, asking: pa.Table, around: pa.Table) -> list:
-    """For each asking site and day: the cities at other sites within reach, their weight and their weighted total."""
+def _distances_km(asking: pa.Table, around: pa.Table) -> np.ndarray:
+    """Great-circle distances between two sets of nearby sites. Measuring from one of them keeps the precision."""
+    a, b = (np.column_stack([tile[axis].to_numpy() for axis in AXES]) for tile in (asking, around))
+    a, b = a - b[0], b - b[0]
+    chords = np.sqrt(np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_KM), 1))
 
-    def differences(name: str) -> np.ndarray:
-        return asking[name].to_numpy()[:, None] - around[name].to_numpy()
 
-    chord = np.sqrt(sum(differences(axis) ** 2 for axis in AXES))
-    distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_KM), 1))
-    is_near = (distance <= reach_km) & ((differences("latitude") != 0) | (differences("longitude") != 0))
+def _weigh_surroundings(reach_km: float, asking: pa.Table, around: pa.Table) -> list:
+    """For each asking site and day: the cities at other sites within reach, their weight and their weighted total."""
+    distance = _distances_km(asking, around)
+    other_lat, other_lon = (asking[name].to_numpy()[:, None] != around[name].to_numpy() for name in COORDINATES)
+    is_near = (distance <= reach_km) & (other_lat | other_lon)
     weights = is_near / np.maximum(distance, 1) ** 2
 
     days, day_index = np.unique(flat_values(around, "day"), return_inverse=True)

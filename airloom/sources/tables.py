@@ -35,8 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the rows of every file that appears anywhere under a folder. A long backlog takes many batches."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    """A stream of the rows of every file that appears anywhere under a folder.
+
+    A long backlog takes many batches. A record that doesn't fit the schema stops the stream instead of getting lost.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).option("mode", "FAILFAST")
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).load(folder)
 
 

@@ -80,6 +80,9 @@ def test_the_stream_works_off_a_json_backlog(spark, run, tmp_path):
     assert run("stream --inbox {0}/inbox --format json --warehouse {0}/star") == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 0, 4)]
 
+    (tmp_path / "inbox/cut.json").write_text('{"list": [')
+    assert run("stream --inbox {0}/inbox --format json --warehouse {0}/star") == 1
+
 
 def test_the_stream_follows_the_raw_zone(spark, run, tmp_path):
     follow = "stream --raw {0}/raw --warehouse {0}/star"
