@@ -70,10 +70,16 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(~is_object(json), "not_object")
         .otherwise(F.lit([ACCEPTED, "bad_value", "bad_shape"])[F.greatest(_meta_verdict(F.col("meta")), list_verdict)])
     )
-    document = F.when(F.col("status") == ACCEPTED, read_as(json, f"STRUCT<{schemas.DOCUMENT}>"))
-    content = F.when(~F.col("status").isin(ACCEPTED, IGNORED), F.col("content"))
-    assessed = parts.withColumn("status", status).withColumns({"document": document, "content": content})
-    return assessed.select("path", "modified_at", "status", "content", "document.list", "document._meta")
+    accepted = F.col("status") == ACCEPTED
+    return parts.withColumn("status", status).select(
+        "path",
+        "modified_at",
+        "status",
+        F.when(~F.col("status").isin(ACCEPTED, IGNORED), F.col("content")).alias("content"),
+        F.when(accepted, read_as(json, schemas.ENTRIES, "$.list")).alias("list"),
+        # Text taken out of a variant is decoded in the JVM's default charset, which would corrupt accented names.
+        F.when(accepted, F.from_json("text", f"_meta {schemas.META}")["_meta"]).alias("_meta"),
+    )
 
 
 def accepted_documents(inspected: DataFrame) -> DataFrame:

@@ -31,11 +31,9 @@ HISTORY_RESPONSE = (
 )
 
 RAW_FILE = "path STRING, modified_at TIMESTAMP, content STRING"
-DOCUMENT = (
-    "coord STRUCT<lon DOUBLE, lat DOUBLE>, "
-    f"list ARRAY<STRUCT<main STRUCT<aqi INT>, components STRUCT<{POLLUTANT_FIELDS}>, dt BIGINT>>, "
-    f"_meta STRUCT<{PLACE}, collected_at STRING>"
-)
+ENTRIES = f"ARRAY<STRUCT<main STRUCT<aqi INT>, components STRUCT<{POLLUTANT_FIELDS}>, dt BIGINT>>"
+META = f"STRUCT<{PLACE}, collected_at STRING>"
+DOCUMENT = f"coord STRUCT<lon DOUBLE, lat DOUBLE>, list {ENTRIES}, _meta {META}"
 DELIVERED_DOCUMENT = f"source_name STRING, landed_at TIMESTAMP, {DOCUMENT}"
 
 CLEAN = f"ville STRING, pays STRING, latitude DOUBLE, longitude DOUBLE, timestamp_utc TIMESTAMP, {MEASURE_FIELDS}"

@@ -16,6 +16,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, off the whole hour and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # What Java 17 falls back to on a machine without a locale: no name may suffer from it.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             # Fails any plan that joins without a key.
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -56,6 +56,14 @@ def test_each_flaw_gets_its_status(spark):
     assert {files[path]: status for path, status in statuses} == FILE_STATUSES
 
 
+def test_the_last_label_of_a_document_counts_and_keeps_its_letters(spark):
+    label = '"_meta": {"ville": "Île \\u00e9 市", "lat": 3, "collected_at": []}'
+    earlier = ["", '"_meta": 5,', '"_meta": {"pays": "XB", "lat": "x"},']
+    files = {f"a/{number}.json": f"{{{text}{label}}}" for number, text in enumerate(earlier)}
+    decoded = validation.inspect_files(raw_files(spark, files))
+    assert rows_of(decoded, "_meta.ville", "_meta.pays", "_meta.lat") == [("Île é 市", None, 3.0)] * 3
+
+
 def test_the_census_counts_the_last_of_a_repeated_key():
     assert count_shapes('{"a": 1, "a": [[null, true], "x"]}') == {
         ("a", "array"): 1,
