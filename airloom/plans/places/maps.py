@@ -70,7 +70,8 @@ def neighbour_estimates(star: Star, reach_km: float = 30, sites_per_tile: int =
     Every neighbour counts. Cities with equal coordinates are summed into one site, and the sums between sites are
     matrix products over tiles of bounded size, so a dense region spreads over many tasks and yields no row per pair.
     """
-    cities = located(star.cities)
+    # Written out, because left as a filtered scan it swells the plan of the last joins to tens of megabytes.
+    cities = materialize_as_table(located(star.cities))
     observed = materialize(
         daily_means(star.timed_facts())
         .join(cities, "ville_id")
