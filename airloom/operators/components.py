@@ -1,30 +1,39 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.workspace import materialize
 
+EDGES_PER_TASK = 500_000
 
-def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one partition's edges: each node with the lowest-hashing node that they connect it to."""
-    parent = {}
 
-    def root(node: tuple) -> tuple:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def lowest_linked(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the lowest node that the edges (a, b) connect it to."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
 
-    for edges in batches:
-        for a, b in zip(zip(edges["hash_a"], edges["a"]), zip(edges["hash_b"], edges["b"])):
-            lower, higher = sorted((root(a), root(b)))
-            parent[higher] = lower
-    if parent:
-        yield pd.DataFrame([(node[1], *root(node)) for node in parent], columns=["node", "hash", "component"])
+def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each node of one partition's edges with the lowest-hashing node that they connect it to."""
+    if parts := list(batches):
+        edges = pd.concat(parts)
+        ends = pd.concat([edges[[f"hash_{end}", end]].set_axis(["hash", "component"], axis=1) for end in "ab"])
+        nodes = ends.drop_duplicates().sort_values(["hash", "component"])
+        places = pd.Index(nodes["component"])
+        roots = nodes.iloc[lowest_linked(places.get_indexer(edges["a"]), places.get_indexer(edges["b"]), len(nodes))]
+        yield roots.assign(node=places)[["node", "hash", "component"]]
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -44,18 +53,22 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) with its `component`, which is named after one of its nodes.
 
-    Edges are spread evenly, also those of a hub. In each pass every node merges into the lowest-hashing node that any
-    one partition connects it to. Fresh hashes shrink the graph by a steady factor whatever its shape, so even long
-    chains take a logarithmic number of passes.
+    Edges are spread evenly, also those of a hub, about `edges_per_task` to a task. In each pass every node merges into
+    the lowest-hashing node that any one task connects it to. Fresh hashes shrink the graph by a steady factor whatever
+    its shape, so even long chains take a logarithmic number of passes.
     """
-    edges, contractions = _distinct_edges(edges), []
-    while not contractions or not edges.isEmpty():
-        merges = _merges(edges, seed=len(contractions))
+    contractions = []
+    while True:
+        edges = _distinct_edges(edges)
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        merges = _merges(edges.repartition(tasks), seed=len(contractions))
         contractions.append(merges)
-        edges = _distinct_edges(relabel(relabel(edges, "a", merges), "b", merges))
+        if tasks == 1:
+            break
+        edges = relabel(relabel(edges, "a", merges), "b", merges)
 
     labels = contractions.pop()
     for merges in reversed(contractions):
