@@ -1,9 +1,10 @@
 """Token labels from document labels: the word stems that explain why a document was marked."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.corpus import let, whole_text
+from airloom.functions.binding import let
+from airloom.llm.corpus import whole_text
 from airloom.llm.crf import STEM_LENGTHS
 from airloom.operators.dedup import top_rows
 
@@ -34,7 +35,8 @@ def _evidence(marked: Column, total: Column, chance: float) -> Column:
 def telling_stems(examples: DataFrame) -> list[str]:
     """The stems that set the texts with `label` 1 apart: at most STEMS_PER_DOCUMENT for each such text.
 
-    Each marked text names only its best stems, so words that merely keep company with them are not blamed.
+    Each marked text names only its best stems, so words that merely keep company with them are not blamed. Nor is a
+    stem that owes its evidence to a longer one.
     """
     texts = examples.select(F.xxhash64("text").alias("text"), "label", F.array_distinct(_tokens()).alias("words"))
     marked_words, all_words = texts.agg(F.sum(F.size("words") * F.col("label")), F.sum(F.size("words"))).first()
@@ -45,13 +47,18 @@ def telling_stems(examples: DataFrame) -> list[str]:
     evidence = F.when(marked >= total * max(MIN_PRECISION, chance), _evidence(marked, total, chance))
     telling = stems.groupBy("stem").agg(evidence.alias("evidence")).where(F.col("evidence") >= WEAK_EVIDENCE)
 
-    words = texts.where(F.col("label") == 1).select("text", F.explode(F.array_sort("words")).alias("word"))
+    words = texts.where(F.col("label") == 1).select("text", F.explode_outer("words").alias("word"))
     uses = words.withColumn("stem", F.explode(F.array_distinct(_stems(F.col("word"))))).join(telling, "stem")
     per_word = uses.groupBy("text", "word").agg(F.max(F.struct("evidence", "stem")).alias("best"))
     named = per_word.select("text", "best.*").distinct()
     ranked = top_rows(named, ["text"], [F.desc("evidence"), "stem"], STEMS_PER_DOCUMENT, "rank")
-    chosen = ranked.where((F.col("rank") == 1) | (F.col("evidence") >= STRONG_EVIDENCE))
-    return sorted(row.stem for row in chosen.select("stem").distinct().collect())
+    ranked = ranked.withColumn("leader", F.first("stem").over(Window.partitionBy("text").orderBy("rank")))
+    # A word that only the near copies of one text share always follows the same leader.
+    widespread = (F.max("evidence") >= STRONG_EVIDENCE) & (F.count_distinct("leader") >= STEMS_PER_DOCUMENT)
+    votes = ranked.groupBy("stem").agg(F.max("evidence"), ((F.min("rank") == 1) | widespread).alias("chosen"))
+    chosen = dict(votes.where("chosen").drop("chosen").collect())
+    diluted = {stem[:cut] for stem in chosen for cut in STEM_LENGTHS if chosen.get(stem[:cut], 0) < chosen[stem]}
+    return sorted(chosen.keys() - diluted)
 
 
 def label_tokens(examples: DataFrame) -> DataFrame:

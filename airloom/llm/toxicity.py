@@ -4,11 +4,10 @@ The model is fitted on a bounded sample. Scoring is one pass over the texts, wit
 """
 
 from collections.abc import Iterable
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.corpus import known_labels, whole_text
@@ -19,7 +18,7 @@ from airloom.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_DOCUMENTS = 10_000
-MAX_SEQUENCES = 30_000
+MAX_SEQUENCES = 18_000
 # The bias and the weights of a text's three highest marginals before calibration: the score follows the highest.
 PRIOR_CALIBRATION = (-4.0, 8.0, 0.0, 0.0)
 _PEAKS = len(PRIOR_CALIBRATION) - 1
@@ -30,20 +29,30 @@ class ToxicityModel(NamedTuple):
     calibration: tuple[float, ...] = PRIOR_CALIBRATION
 
 
-def fit_on_tokens(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Tagger:
-    """Fit the tagger on sentence-sized sequences of `tokens` and their `tags`, 1 for toxic and 0 for harmless.
+def _tag(tagger: Tagger, texts: list[str]) -> Iterable[tuple]:
+    """Each text's highest marginals, and its runs of words that are likelier toxic than not."""
+    words = Words(texts)
+    marginals, spans = tagger.marginals(words), [[] for _ in texts]
+    marked = np.flatnonzero(marginals >= 0.5)
+    breaks = np.flatnonzero(np.diff(marked + words.owners[marked]) > 1) + 1
+    for run in filter(len, np.split(marked, breaks)):
+        spans[words.owners[run[0]]].append((*words.offsets(run[0], run[-1] + 1), marginals[run].max()))
 
-    At most `max_sequences` are drawn, up to a third of them among those with a toxic token. Sequences whose two arrays
-    are null or differ in length are left out; a null token is empty and a null tag is 0.
-    """
-    usable = labelled.select("tokens", "tags").where(F.size("tokens") == F.size("tags"))
-    toxic = F.array_contains("tags", 1).eqNullSafe(True)
+    peaks, has_words = np.zeros((len(texts), _PEAKS)), np.diff(words.firsts) > 0
+    for peak in peaks.T:
+        peak[has_words] = np.maximum.reduceat(marginals, words.firsts[:-1][has_words])
+        highest = np.flatnonzero(marginals == peak[words.owners])
+        marginals[highest[np.diff(words.owners[highest], prepend=-1) > 0]] = 0
+    return zip(peaks.tolist(), spans)
+
+
+def _tagging(spark: SparkSession, tagger: Tagger) -> Column:
+    shared = broadcast_with_code(spark, tagger)
+    result = "peaks array<double>, spans array<struct<start int, end int, probability double>>"
+    return per_text(lambda texts: _tag(shared.value, texts), result)
 
-    def draw(rows: DataFrame, count: int) -> list:
-        return rows.orderBy(F.xxhash64("tokens", "tags")).limit(count).collect()
 
-    sample = draw(usable.where(toxic), max_sequences // 3)
-    sample += draw(usable.where(~toxic), max_sequences - len(sample))
+def _fit_sample(sample: list[Row]) -> Tagger:
     sequences = [[token or "" for token in row.tokens] for row in sample if row.tokens]
     words = Words([" ".join(tokens) for tokens in sequences])
     token_ends = np.cumsum([len(token) + 1 for tokens in sequences for token in tokens])
@@ -51,20 +60,23 @@ def fit_on_tokens(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ta
     return fit_tagger(words, tags[np.searchsorted(token_ends, words.starts)])
 
 
-def _tag(tagger: Tagger, texts: list[str]) -> Iterable[tuple]:
-    words = Words(texts)
-    marginals = tagger.marginals(words)
-    for first, stop in pairwise(words.firsts):
-        own = marginals[first:stop]
-        peaks = np.sort(np.append(own, np.zeros(_PEAKS)))[::-1][:_PEAKS]
-        runs = np.flatnonzero(np.diff(own >= 0.5, prepend=False, append=False)).reshape(-1, 2)
-        yield peaks.tolist(), [(*words.offsets(first + a, first + b), own[a:b].max()) for a, b in runs]
+def fit_on_tokens(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Tagger:
+    """Fit the tagger on sentence-sized sequences of `tokens` and their `tags`, 1 for toxic and 0 for harmless.
 
+    At most `max_sequences` are drawn: a third with a toxic token, a third without, and the third of the harmless ones
+    that a first fit on those mistakes most. Sequences whose two arrays are null or differ in length are left out; a
+    null token is empty and a null tag is 0.
+    """
+    usable = labelled.select("tokens", "tags").where(F.size("tokens") == F.size("tags"))
+    toxic, lot = F.array_contains("tags", 1).eqNullSafe(True), F.xxhash64("tokens", "tags")
 
-def _tagging(spark: SparkSession, tagger: Tagger) -> Column:
-    shared = broadcast_with_code(spark, tagger)
-    result = "peaks array<double>, spans array<struct<start int, end int, probability double>>"
-    return per_text(lambda texts: _tag(shared.value, texts), result)
+    def draw(rows: DataFrame, *order: Column) -> list[Row]:
+        return rows.orderBy(*order, lot).limit(max_sequences // 3).select("tokens", "tags").collect()
+
+    harmless = usable.where(~toxic).withColumn("text", F.array_join("tokens", " "))
+    sample = draw(usable.where(toxic)) + draw(harmless)
+    suspicion = _tagging(labelled.sparkSession, _fit_sample(sample))["peaks"][0]
+    return _fit_sample(sample + draw(harmless.withColumn("suspicion", suspicion), F.desc("suspicion")))
 
 
 def _calibrate(examples: DataFrame, tagger: Tagger) -> tuple[float, ...]:
