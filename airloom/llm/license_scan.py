@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.corpus import document_key, let, whole_text
+from airloom.functions.binding import let
+from airloom.llm.corpus import document_key, whole_text
 from airloom.llm.license_templates import TEMPLATES, Template
 
 MIN_DICE = 0.85

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.corpus import document_key, let, whole_text
+from airloom.functions.binding import let
+from airloom.llm.corpus import document_key, whole_text
 from airloom.workspace import materialize_as_table
 
 REACH = 300
