@@ -3,20 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.json_limits import within_limits
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+# No shorter text can exceed a limit of the parser.
+_SURELY_WITHIN_LIMITS = 1000
+
+
+def _with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    The text is therefore parsed as the first element of an array whose second element is its own hash: only a complete
+    text lets the parser get there.
+    """
+    seal = f"xxhash64({text})"
+    parts = f"try_variant_get(try_parse_json(concat('[', {text}, ',', {seal}, ']')), '$', 'ARRAY<VARIANT>')"
+    complete = f"size({name}) = 2 AND try_variant_get(get({name}, 1), '$', 'BIGINT') = {seal} AND is_valid_utf8({text})"
+    return rows.withColumn(name, F.expr(parts)).withColumn(name, F.expr(f"if({complete}, get({name}, 0), NULL)"))
+
+
+def with_json(rows: DataFrame, text: str, name: str, parsed_text: str | None = None) -> DataFrame:
     """Add `text` parsed as the variant column `name`; null unless the whole text is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
-    element of an array whose second element is its own hash: only a complete text lets the parser get there.
+    A text that fails is tried again in a form within the parser's limits. The column `parsed_text`, if one is named,
+    has the form that was used.
     """
-    # Of a key repeated within an object the last counts, as in other JSON readers.
+    # Of a key repeated within an object the last counts, as in other JSON readers. Spark has no option for it per call.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    parts = F.col(name)
-    complete = (F.size(parts) == 2) & (read_as(F.get(parts, 1), "BIGINT") == seal) & F.is_valid_utf8(text)
-    return rows.withColumn(name, read_as(sealed, "ARRAY<VARIANT>")).withColumn(name, F.when(complete, F.get(parts, 0)))
+    doubtful = F.col(name).isNull() & (F.octet_length(text) >= _SURELY_WITHIN_LIMITS) & F.is_valid_utf8(text)
+    first = _with_parsed(rows, text, name).withColumn("_rewritten", F.when(doubtful, within_limits(text)))
+    results = {name: F.coalesce(name, "_second")}
+    if parsed_text:
+        results[parsed_text] = F.coalesce("_rewritten", text)
+    return _with_parsed(first, "_rewritten", "_second").withColumns(results).drop("_rewritten", "_second")
 
 
 def read_as(value: Column, data_type: str, path: str = "$") -> Column:

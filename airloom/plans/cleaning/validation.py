@@ -49,13 +49,13 @@ def _entry_verdict(entry: Column) -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Give each raw file a `status`, and decode the accepted ones into `list` and `_meta`.
 
-    The status is the first that applies: ignored (a stray path), not_json, not_object, bad_shape (something else,
-    or an explicit null, where an object or the list belongs), bad_value (a value of the wrong type or range) and
-    accepted. Absent and unknown keys never reject. Only rejected files keep their `content`.
+    The status is the first that applies: ignored (a stray path), unreadable, not_json, not_object, bad_shape
+    (something else, or an explicit null, where an object or the list belongs), bad_value (a value of the wrong type or
+    range) and accepted. Absent and unknown keys never reject. Only rejected files keep their `content`.
     """
     readable = files.withColumn("text", F.when(is_document_path(F.col("path")), F.col("content")))
     json = F.col("json")
-    parts = json_values.with_json(readable, "text", "json").withColumns(
+    parts = json_values.with_json(readable, "text", "json", parsed_text="text").withColumns(
         {
             "meta": member(json, "_meta"),
             "entries": read_as(json, "ARRAY<STRUCT<dt VARIANT, main VARIANT, components VARIANT>>", "$.list"),
@@ -65,7 +65,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
         F.array_max(F.transform("entries", _entry_verdict))
     )
     status = (
-        F.when(F.col("text").isNull(), IGNORED)
+        F.when(~is_document_path(F.col("path")), IGNORED)
+        .when(F.col("content").isNull(), "unreadable")
         .when(json.isNull(), "not_json")
         .when(~is_object(json), "not_object")
         .otherwise(F.lit([ACCEPTED, "bad_value", "bad_shape"])[F.greatest(_meta_verdict(F.col("meta")), list_verdict)])

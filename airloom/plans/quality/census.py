@@ -1,65 +1,89 @@
 """A census of the keys and value types in raw documents, which shows when the feed changes shape."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def count_shapes(content: str | bytes) -> Counter:
-    """How often each (key path, type) occurs in a JSON object; nothing for any other text."""
-    try:
-        document = json.loads(content, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return Counter()
-    values = list(document.items()) if isinstance(document, dict) else []
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", child) for child in value]
-    return Counter((path, JSON_TYPES[type(value)]) for path, value in values)
-
-
-def _shapes_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shapes = [
-            (file, path.encode(errors="replace"), json_type, occurrences)
-            for file, content in enumerate(batch["content"].to_pylist())
-            for (path, json_type), occurrences in count_shapes(content).items()
-        ]
-        if shapes:
-            files, paths, types, occurrences = zip(*shapes)
-            yield pa.record_batch(
-                {
-                    "key_path": pa.array(paths, pa.string()),
-                    "json_type": pa.array(types),
-                    "occurrences": pa.array(occurrences),
-                    "modified_at": batch["modified_at"].take(pa.array(files)),
-                }
-            )
+from airloom.functions.binding import let
+from airloom.functions.json_limits import members, unfolded
+from airloom.functions.json_values import is_object, read_as, with_json
+
+# Spark's names for the types of JSON's single values. All others are numbers.
+SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+_SHAPES = "ARRAY<STRUCT<key_path STRING, json_type STRING>>"
+
+
+def _in_ascii(text: Column) -> Column:
+    """JSON with `%` and all but ASCII percent-encoded, since keys leave a variant in the JVM's default charset."""
+    encoded = F.url_decode(F.regexp_replace(F.url_encode(text), "%([89A-F].|25)", "%25$1"))
+    escapes = r"\\u(?=0025|005[Cc]|(?!00[0-7])\p{XDigit}{4})"
+    plain = F.regexp_replace(F.replace(encoded, F.lit("\\\\"), F.lit("%5C%5C")), escapes, "%u")
+    return F.when(text.rlike(r"[%\\\P{ASCII}]"), plain).otherwise(text)
+
+
+def _from_ascii(key: Column) -> Column:
+    quoted = F.replace(F.replace(F.to_json(F.array(key)), F.lit("%u"), F.lit("\\u")), F.lit("+"), F.lit("%2B"))
+    return F.when(key.contains("%"), F.from_json(F.url_decode(quoted), "ARRAY<STRING>")[0]).otherwise(key)
+
+
+def _node(path: Column, value: Column) -> Column:
+    """A value under its path, opened by one level."""
+
+    def opened(whole: Column) -> Column:
+        inside = [members(whole).alias("members"), read_as(whole, "ARRAY<VARIANT>").alias("elements")]
+        return F.struct(path.alias("path"), whole.alias("value"), *inside)
+
+    return let(unfolded(value), opened)
+
+
+def _shape(node: Column) -> Column:
+    names = F.create_map(*(F.lit(text) for pair in SCALAR_TYPES.items() for text in pair))
+    json_type = (
+        F.when(node["members"].isNotNull(), "object")
+        .when(node["elements"].isNotNull(), "array")
+        .otherwise(F.coalesce(names[F.schema_of_variant(node["value"])], F.lit("number")))
+    )
+    return F.struct(node["path"].alias("key_path"), json_type.alias("json_type"))
+
+
+def _children(node: Column) -> Column:
+    path = node["path"]
+    return F.coalesce(
+        F.transform(node["members"], lambda each: _node(F.concat_ws(".", path, _from_ascii(each.key)), each.value)),
+        F.transform(node["elements"], lambda each: _node(F.concat(path, F.lit("[]")), each)),
+        F.array(),
+    )
+
+
+def _shapes(document: Column, levels: Column) -> Column:
+    """The path and type of every value inside a document that has no more than so many levels."""
+
+    def descend(walk: Column, _: Column) -> Column:
+        def visit(nodes: Column) -> Column:
+            return F.struct(nodes.alias("nodes"), F.concat(walk.shapes, F.transform(nodes, _shape)).alias("shapes"))
+
+        return F.when(F.size(walk.nodes) > 0, let(F.flatten(F.transform(walk.nodes, _children)), visit)).otherwise(walk)
+
+    top = F.array(_node(F.lit(None).cast("string"), document))
+    start = F.struct(top.alias("nodes"), F.array().cast(_SHAPES).alias("shapes"))
+    return F.aggregate(F.sequence(F.lit(1), levels), start, descend, lambda walk: walk.shapes)
 
 
 def schema_census(files: DataFrame) -> DataFrame:
     """For each key path and JSON type: its occurrences, the files holding it, and when they first and last landed.
 
-    Walking to any depth has no column expression, so that one step runs in Python, a file at a time.
+    Each document is walked level by level within its row, so only sums for each path and type are shuffled.
     """
-    shapes = files.where(F.is_valid_utf8("content")).select("content", "modified_at").mapInArrow(
-        _shapes_by_file, "key_path STRING, json_type STRING, occurrences BIGINT, modified_at TIMESTAMP"
-    )
-    return shapes.groupBy("key_path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("files"),
+    texts = files.where(F.is_valid_utf8("content")).select("modified_at", _in_ascii(F.col("content")).alias("text"))
+    json, containers = F.col("json"), F.regexp_count("text", F.lit(r"[\[{]"))
+
+    def tallied(shapes: Column) -> Column:
+        once_per_file = F.transform(F.array_distinct(shapes), lambda shape: shape.withField("is_file", F.lit(True)))
+        return F.concat(F.transform(shapes, lambda shape: shape.withField("is_file", F.lit(False))), once_per_file)
+
+    found = F.inline(F.when(is_object(json), let(_shapes(json, containers), tallied)))
+    return with_json(texts, "text", "json").select("modified_at", found).groupBy("key_path", "json_type").agg(
+        F.count_if(~F.col("is_file")).alias("occurrences"),
+        F.count_if("is_file").alias("files"),
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
     )
