@@ -1,7 +1,8 @@
 """Approximate nearest neighbours among vectors, through a tree of k-means cells.
 
 The tree gains a level whenever the data grows by the branching factor, so a search costs the same few cells at any
-size. Its centres are a DataFrame like everything else, and every task works on a tile of bounded size.
+size. The top level has at most `branching` centres, which are broadcast. Those below are a DataFrame like everything
+else, and every task works on a tile of bounded size.
 
 Input rows have a unique `id`, an `owner` and a `vector`. Vectors only match those of other owners.
 """
@@ -19,8 +20,6 @@ from airloom.operators.dedup import top_rows
 from airloom.operators.tiles import compare_in_tiles, flat_values
 from airloom.workspace import materialize
 
-SAMPLE_PER_CENTRE = 64
-K_MEANS_ITERATIONS = 8
 WIDENING = 4
 
 MATCH = pa.schema({"id": pa.int64(), "match": pa.int64(), "distance": pa.float64()})
@@ -28,10 +27,11 @@ MATCH = pa.schema({"id": pa.int64(), "match": pa.int64(), "distance": pa.float64
 
 @dataclass(frozen=True)
 class SearchShape:
-    cell_size: int = 512
+    cell_size: int = 32
     branching: int = 128
     cells_probed: int = 8
     tile_rows: int = 2048
+    refinements: int = 2
 
 
 def _matrix(tile: pa.Table) -> np.ndarray:
@@ -43,19 +43,6 @@ def _closeness_order(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return (targets * targets).sum(axis=1) - 2 * queries @ targets.T
 
 
-def _split_cell(fan_out: int, sample: pa.Table) -> pa.Table:
-    """The k-means centres of a cell's sample. Each is the `id` of a child cell."""
-    points = _matrix(sample.sort_by("rank"))
-    centres = points[:fan_out].copy()
-    for _ in range(K_MEANS_ITERATIONS):
-        nearest = _closeness_order(points, centres).argmin(axis=1)
-        for child in np.unique(nearest):
-            centres[child] = points[nearest == child].mean(axis=0)
-    cell = sample["cell"][0].as_py()
-    children = cell * fan_out + np.arange(len(centres))
-    return pa.table({"cell": np.full(len(centres), cell), "id": children, "vector": centres.tolist()})
-
-
 def _closest(count: int, queries: pa.Table, targets: pa.Table) -> list:
     """Each query's closest targets within one tile. Targets that have an owner don't match that owner's queries."""
     targets = targets.sort_by("id")
@@ -77,15 +64,39 @@ def _best(queries: DataFrame, targets: DataFrame, count: int, shape: SearchShape
     return top_rows(matches, ["id"], ["distance", "match"], count, "rank")
 
 
+def _enter(vectors: DataFrame, centres: DataFrame, width: int) -> DataFrame:
+    """Place each vector in the `width` closest cells of the top level, whose few centres go to every task."""
+    top = centres.select("id", "vector").toArrow()
+
+    def closest_cells(batch: pa.Array) -> pa.Array:
+        order = _closeness_order(_matrix(pa.table({"vector": batch})), _matrix(top))
+        return pa.array(top["id"].to_numpy()[order.argsort(axis=1)[:, :width]].tolist())
+
+    return vectors.withColumn("cell", F.explode(F.arrow_udf(closest_cells, "ARRAY<BIGINT>")("vector")))
+
+
 def _descend(vectors: DataFrame, placed: DataFrame, centres: DataFrame, width: int, shape: SearchShape) -> DataFrame:
-    """Move placed vectors one level down, each into the `width` closest children of its present cells."""
+    """Move vectors one level down, each into the `width` closest children of its present cells, if it has any yet."""
+    if "cell" not in placed.columns:
+        return _enter(vectors, centres, width)
     cells = materialize(_best(placed, centres, width, shape).select("id", F.col("match").alias("cell")))
     return cells.join(vectors, "id")
 
 
-def _at_root(vectors: DataFrame) -> DataFrame:
-    """Place all vectors in cell 0. As a literal, it would be folded out of the joins and leave them without a key."""
-    return vectors.withColumn("cell", F.pmod("id", F.lit(1)))
+def _split_cells(vectors: DataFrame, members: DataFrame, fan_out: int, shape: SearchShape) -> DataFrame:
+    """The k-means centres within every `cell`, each the `id` of a child. They are means over all of its members."""
+    cell = F.col("cell") if "cell" in members.columns else F.lit(0)
+    lot = F.xxhash64("vector", cell)
+    seeds = members.groupBy((cell * fan_out + F.pmod(lot, F.lit(fan_out))).alias("id")).agg(F.min_by("vector", lot))
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(len(vectors.first().vector))))
+
+    def as_centres(children: DataFrame) -> DataFrame:
+        return materialize(children.toDF("id", "vector").withColumn("cell", F.expr(f"id div {fan_out}")))
+
+    centres = as_centres(seeds)
+    for _ in range(shape.refinements):
+        centres = as_centres(_descend(vectors, members, centres, 1, shape).groupBy("cell").agg(mean))
+    return centres
 
 
 def _distinct_enough(vectors: DataFrame, count: int) -> DataFrame:
@@ -98,22 +109,20 @@ def similar_vectors(vectors: DataFrame, count: int, shape: SearchShape = SearchS
     """For each `id`, its `count` matches, or all there are: `match`, the true Euclidean `distance`, and `rank`."""
     targets = materialize(_distinct_enough(vectors, count))
     leaves = math.ceil(targets.count() / shape.cell_size)
-    depth = math.ceil(math.log(leaves, shape.branching)) if leaves > shape.cells_probed else 0
-    fan_out = math.ceil(leaves ** (1 / depth)) if depth else 1
+    if not leaves:
+        return targets.selectExpr("id", "id AS match", "0D AS distance", "1 AS rank")
+    depth = max(1, math.ceil(math.log(leaves, shape.branching)))
+    fan_out = min(shape.branching, math.ceil(leaves ** (1 / depth)))
 
-    levels, members = [], _at_root(targets)
+    levels, members = [], targets
     for _ in range(depth):
-        sample = top_rows(members, ["cell"], [F.xxhash64("id", "cell")], fan_out * SAMPLE_PER_CENTRE, "rank")
-        split = sample.groupBy("cell").applyInArrow(
-            lambda cell: _split_cell(fan_out, cell), "cell BIGINT, id BIGINT, vector ARRAY<DOUBLE>"
-        )
-        levels.append(materialize(split))
+        levels.append(_split_cells(targets, members, fan_out, shape))
         members = _descend(targets, members, levels[-1], 1, shape)
 
     # A query whose cells hold too few vectors of other owners searches again, more widely each time.
     found, asking, width = [], vectors, shape.cells_probed
     while True:
-        probes = _at_root(asking)
+        probes = asking
         for centres in levels:
             probes = _descend(asking, probes, centres, width, shape)
         matches = _best(probes, members, count, shape)

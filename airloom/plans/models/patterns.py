@@ -27,7 +27,7 @@ SOURCE_MARKERS = {
     "photochemical": ("o3",),
 }
 UNMARKED_WEIGHT = 0.1
-FIT_ITERATIONS = 20
+MAX_FIT_ITERATIONS = 500
 FIT_TOLERANCE = 1e-3
 RIDGE = 1e-9
 
@@ -89,13 +89,16 @@ def _profile_equations(sources: Sources, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch({"term": np.arange(terms.size), "value": terms})
 
 
-def learn_sources(days: DataFrame) -> Sources:
-    """Factorise all city-days into non-negative strengths and profiles, by alternating least squares."""
+def learn_sources(days: DataFrame, max_iterations: int = MAX_FIT_ITERATIONS) -> Sources:
+    """Factorise all city-days into non-negative strengths and profiles, by alternating least squares.
+
+    It runs until no weight of a profile moves by FIT_TOLERANCE, and raises ArithmeticError if that takes too long.
+    """
     scale = np.array([mean or 1.0 for mean in days.agg(*map(F.avg, POLLUTANTS)).first()])
     marked = np.array([[name in markers for name in POLLUTANTS] for markers in SOURCE_MARKERS.values()])
     start = np.where(marked, 1.0, UNMARKED_WEIGHT)
     sources = Sources(scale, start / start.sum(axis=1, keepdims=True))
-    for _ in range(FIT_ITERATIONS):
+    for _ in range(max_iterations):
         parts = days.select(*POLLUTANTS).mapInArrow(partial(_profile_equations, sources), "term BIGINT, value DOUBLE")
         equations = np.zeros((len(POLLUTANTS), len(start), len(start) + 1))
         for term, value in parts.groupBy("term").sum("value").collect():
@@ -104,8 +107,8 @@ def learn_sources(days: DataFrame) -> Sources:
         fitted = np.vstack(by_pollutant).T + RIDGE * sources.profiles
         before, sources = sources, Sources(scale, fitted / fitted.sum(axis=1, keepdims=True))
         if np.abs(sources.profiles - before.profiles).max() < FIT_TOLERANCE:
-            break
-    return sources
+            return sources
+    raise ArithmeticError(f"the source profiles still move after {max_iterations} iterations")
 
 
 def apportion_sources(timed_facts: DataFrame) -> DataFrame:

@@ -178,6 +178,17 @@ def test_planted_sources_are_recovered(spark):
         assert np.corrcoef(learned[source], planted)[0, 1] > 0.95
 
 
+def test_sources_unlike_the_starting_guess_are_learned_or_the_fit_says_so(spark):
+    rng = np.random.default_rng(3)
+    profiles = np.eye(5)[:, [0, 1, 2, 3, 4, 0, 1, 2]] * rng.uniform(3, 9, 8)
+    levels = rng.exponential(size=(300, 5)) ** 2 @ profiles
+    days = spark.createDataFrame(pd.DataFrame(levels, columns=GASES)).coalesce(1)
+    scale, learned = patterns.learn_sources(days)
+    assert (np.corrcoef(profiles, learned * scale)[:5, 5:].max(axis=1) > 0.95).all()
+    with pytest.raises(ArithmeticError):
+        patterns.learn_sources(days, max_iterations=1)
+
+
 def test_sources_account_for_most_of_each_day(spark, tables):
     days = facts_of(tables).groupby(["ville_id", "date"])[GASES].mean()
     found = result_of(queries.source_apportionment(spark, tables), "ville_id", "date", "source")
