@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from airloom.workspace import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# The first numbers of more partitions than this are joined as a table, which keeps the plan small.
+_LITERAL_STARTS = 32
 
 
 class Numbered(NamedTuple):
@@ -28,6 +31,11 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
-    return Numbered(placed.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1)), sum(sizes.values()))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
+    place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    if len(starts) <= _LITERAL_STARTS:
+        start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
+        return Numbered(placed.withColumn(name, start + place), sum(sizes.values()))
+    offsets = rows.sparkSession.createDataFrame(pa.table({"_partition": range(len(starts)), "_start": starts}))
+    shifted = placed.join(F.broadcast(offsets), partition == F.col("_partition"))
+    return Numbered(shifted.withColumn(name, F.col("_start") + place).drop(*offsets.columns), sum(sizes.values()))

@@ -24,16 +24,24 @@ def _accumulate(rows: DataFrame, key: Sequence[str], order: str, so_far: Totals,
 
 
 def running_totals(
-    rows: DataFrame, key: Sequence[str], order: str, so_far: Totals, ahead: Totals, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    so_far: Totals,
+    ahead: Totals,
+    rows_per_task: int | None = ROWS_PER_TASK,
+    with_own: bool = True,
 ) -> DataFrame:
-    """Replace columns by their total over a key's rows: `so_far` up to and including the row, `ahead` after it.
+    """Replace columns by their total over a key's rows: `so_far` up to the row, `ahead` after it.
 
     `order` is a whole number. A key with too many rows for one task is cut into slices along it, and each slice
-    gets two extra rows that stand for all slices before it and all after it.
+    gets two extra rows that stand for all slices before it and all after it. A caller that knows all keys to be small
+    saves the search for such keys by passing no `rows_per_task`. `with_own` says if the row itself counts in `so_far`.
     """
-    large = large_groups(rows, key, rows_per_task, _low=F.min(order), _high=F.max(order))
+    upto = 0 if with_own else -1
+    large = rows_per_task and large_groups(rows, key, rows_per_task, _low=F.min(order), _high=F.max(order))
     if large is None:
-        return _accumulate(rows, key, order, so_far, ahead, upto=0)
+        return _accumulate(rows, key, order, so_far, ahead, upto)
 
     position = (F.col(order) - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
     slices = F.col("_size") * SLICES_PER_TASK_LOAD / rows_per_task
@@ -46,4 +54,4 @@ def running_totals(
     others = _accumulate(summaries, key, "_slice", so_far, ahead, upto=-1)
     stand_ins = others.withColumn(order, F.explode(F.lit([-_BEYOND_ALL, _BEYOND_ALL])))
     padded = sliced.unionByName(stand_ins, allowMissingColumns=True)
-    return _accumulate(padded, piece, order, so_far, ahead, upto=0).where(F.abs(order) < _BEYOND_ALL).drop("_slice")
+    return _accumulate(padded, piece, order, so_far, ahead, upto).where(F.abs(order) < _BEYOND_ALL).drop("_slice")

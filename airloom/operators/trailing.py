@@ -6,10 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.operators.running import running_totals
+from airloom.operators.sizing import ROWS_PER_TASK, large_groups
+
+
+def task_limit(rows: DataFrame, key: Sequence[str], instant: str, longest_us: int) -> int | None:
+    """The `rows_per_task` for all means up to a length, from one pass: None if no block and its echoes can reach it."""
+    stretches = rows.withColumn("_stretch", F.floor(F.unix_micros(instant) / longest_us))
+    # Two neighbouring blocks lie within three stretches.
+    return None if large_groups(stretches, [*key, "_stretch"], ROWS_PER_TASK // 3) is None else ROWS_PER_TASK
 
 
 def with_trailing_mean(
-    rows: DataFrame, key: Sequence[str], instant: str, value: str, length_us: int, mean: str, count: str
+    rows: DataFrame,
+    key: Sequence[str],
+    instant: str,
+    value: str,
+    length_us: int,
+    mean: str,
+    count: str,
+    rows_per_task: int | None = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add the `mean` and `count` of the key's values later than one length before each row, up to and including it.
 
@@ -28,6 +43,6 @@ def with_trailing_mean(
     both = rows.withColumn("_shift", F.explode(F.lit([0, length_us]))).withColumns(columns)
 
     head, tail = ({f"{part}_sum": F.sum, f"{part}_count": F.sum} for part in ("_head", "_tail"))
-    summed = running_totals(both, [*key, "_block"], "_at", so_far=head, ahead=tail).where(~is_echo)
+    summed = running_totals(both, [*key, "_block"], "_at", head, tail, rows_per_task).where(~is_echo)
     total, values = (F.zeroifnull(f"_head_{name}") + F.zeroifnull(f"_tail_{name}") for name in ("sum", "count"))
     return summed.select(*rows.columns, F.try_divide(total, values).alias(mean), values.alias(count))

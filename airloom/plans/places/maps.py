@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.sphere import AXES, EARTH_RADIUS_KM, cube, cubes_around, point
 from airloom.operators.joins import salted_lookup
+from airloom.operators.running import running_totals
 from airloom.operators.tiles import compare_in_tiles, flat_values
 from airloom.plans.places.areas import located
 from airloom.plans.reports.series import daily_means
@@ -64,6 +65,15 @@ def _weigh_surroundings(reach_km: float, asking: pa.Table, around: pa.Table) ->
     return [asking["latitude"].take(site), asking["longitude"].take(site), days[day], *sums]
 
 
+def _with_peer_totals(observed: DataFrame) -> DataFrame:
+    """Add the total of the site's cities before and after each one. Its own value, however absurd, is in neither."""
+    both_ways = observed.withColumns({"before": F.col("observed"), "after": F.col("observed")})
+    site_day = [*COORDINATES, "day"]
+    summed = running_totals(both_ways, site_day, "ville_id", {"before": F.sum}, {"after": F.sum}, with_own=False)
+    peer_total = F.zeroifnull("before") + F.zeroifnull("after")
+    return summed.select("ville_id", "day", "observed", peer_total.alias("peer_total"))
+
+
 def neighbour_estimates(star: Star, reach_km: float = 30, sites_per_tile: int = SITES_PER_TILE) -> DataFrame:
     """Each city's daily pm2_5 as the other cities within reach suggest it, weighted by inverse squared distance.
 
@@ -95,23 +105,25 @@ def neighbour_estimates(star: Star, reach_km: float = 30, sites_per_tile: int =
         SURROUNDINGS,
         sites_per_tile,
     )
+    own_sites = site_days.withColumnsRenamed({"cities": "site_cities", "total": "site_total"})
+    terms = ("cities", "weight", "total", "site_cities", "site_total")
     sums = materialize(
-        other_sites.unionByName(site_days.withColumn("weight", F.col("cities")))
+        other_sites.unionByName(own_sites, allowMissingColumns=True)
         .groupBy(*COORDINATES, "day")
-        .agg(*(F.sum(name).alias(name) for name in ("cities", "weight", "total")))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in terms))
     )
 
-    # A city that has a value of its own is in its site's sums with weight 1, and is taken out again.
-    own = F.col("observed").isNotNull().cast("int")
+    # The other cities of the same site each have weight 1.
+    peers = F.col("site_cities") - F.col("observed").isNotNull().cast("int")
     return (
         salted_lookup(cities, sums, COORDINATES, ["ville_id"])
-        .join(observed.drop(*COORDINATES), ["ville_id", "day"], "left")
-        .where(F.col("cities") > own)
+        .join(_with_peer_totals(observed), ["ville_id", "day"], "left")
+        .where(F.col("cities") + peers > 0)
         .select(
             "ville_id",
             F.date_from_unix_date("day").alias("date"),
-            (F.col("cities") - own).alias("neighbours"),
-            ((F.col("total") - F.zeroifnull("observed")) / (F.col("weight") - own)).alias("estimate"),
+            (F.col("cities") + peers).alias("neighbours"),
+            ((F.col("total") + F.coalesce("peer_total", "site_total")) / (F.col("weight") + peers)).alias("estimate"),
             "observed",
         )
     )

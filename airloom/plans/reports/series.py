@@ -7,7 +7,7 @@ from airloom.functions.instants import HOUR_S, HOUR_US, epoch_hour, hour_block,
 from airloom.functions.measures import POOR_LEVELS, is_valid, valid
 from airloom.operators.dedup import top_rows
 from airloom.operators.sequences import find_runs, with_next
-from airloom.operators.trailing import with_trailing_mean
+from airloom.operators.trailing import task_limit, with_trailing_mean
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import STORED_CITY
 from airloom.workspace import materialize
@@ -47,9 +47,10 @@ def fill_hours(timed_facts: DataFrame, pollutant: str = "pm2_5", longest: int =
 def trailing_means(timed_facts: DataFrame) -> DataFrame:
     """Every fact with its city's trailing 24-hour mean of fine particles and 8-hour mean of ozone."""
     facts = timed_facts.select("fact_id", "ville_id", "timestamp_utc", *(valid(p).alias(p) for p in TRAILING_HOURS))
+    limit = task_limit(facts, ["ville_id"], "timestamp_utc", max(TRAILING_HOURS.values()) * HOUR_US)
     for name, hours in TRAILING_HOURS.items():
         facts = with_trailing_mean(
-            facts, ["ville_id"], "timestamp_utc", name, hours * HOUR_US, f"{name}_{hours}h", f"{name}_count"
+            facts, ["ville_id"], "timestamp_utc", name, hours * HOUR_US, f"{name}_{hours}h", f"{name}_count", limit
         ).drop(name)
     return facts
 

@@ -34,8 +34,9 @@ def test_numbers_follow_the_order_however_rows_are_split(spark, settings, partit
     assert dict(rows.collect()) == {value: 2**40 + 500 - value for value in range(500)}
 
 
-def test_numbers_skip_empty_partitions(spark):
-    rows = number_rows(spark.range(3, numPartitions=9), "number").rows
+@pytest.mark.parametrize("partitions", [9, 60])
+def test_numbers_skip_empty_partitions(spark, partitions):
+    rows = number_rows(spark.range(3, numPartitions=partitions), "number").rows
     assert rows_of(rows, "number") == [(1,), (2,), (3,)]
 
 
@@ -132,7 +133,7 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, settings, in_one_partiti
     settings("spark.sql.adaptive.coalescePartitions.enabled", in_one_partition)
     chain, star = [(node, node + 1) for node in range(80)], [(100, leaf) for leaf in range(101, 160)]
     edges = [*chain, *star, (200, 201), (201, 200)]
-    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
+    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), edges_per_task=20)
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in members.collect()) == [list(range(81)), list(range(100, 160)), [200, 201]]
 
