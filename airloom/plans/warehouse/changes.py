@@ -75,6 +75,15 @@ def with_keys(readings: DataFrame, cities: DataFrame, instants: DataFrame) -> Da
     return with_time_key(with_city_key(readings, cities), instants)
 
 
+def not_yet_stored(readings: DataFrame, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
+    """The readings that the star lacks, or holds with other measures."""
+    keyed = with_time_key(with_city_key(readings, cities, "left"), instants, "left")
+    matched = keyed.join(facts.select(*FACT_KEY, F.struct(*MEASURES).alias("stored")), list(FACT_KEY), "left")
+    differing = matched.where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
+    # A natural key that is stored under several ids has matched several times.
+    return differing.select(*CLEAN_COLUMNS).dropDuplicates(list(READING_KEY))
+
+
 def fact_changes(batch: DataFrame, size: int, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
     """The batch as fact rows with their instant and an `action`. The dimensions must already hold the batch's keys."""
     keyed = with_keys(batch, cities, instants)

@@ -7,7 +7,7 @@ facts really changes. Its cost follows the batch, not the size of the star.
 import logging
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +56,15 @@ class Load:
     """One load of timed readings that are unique by city and instant. Readers see nothing of it before `publish`.
 
     After `write`, `facts` holds the facts that the batch touched, each with its `action`, and `report` counts them.
+    `places` are further readings of stored cities, which count only towards those cities' coordinates.
     """
 
     facts: DataFrame
     report: LoadReport
 
-    def __init__(self, snapshot: Snapshot, readings: DataFrame):
+    def __init__(self, snapshot: Snapshot, readings: DataFrame, places: DataFrame | None = None):
         self.snapshot = snapshot
+        self._places = places
         last_id = snapshot.notes.get("last_id", 0)
         self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), last_id)
         snapshot.notes["last_id"] = last_id + self.size
@@ -85,8 +87,12 @@ class Load:
         return star_of(self.snapshot, self.periods)
 
     def _write_cities(self) -> None:
-        stored = self.snapshot.read(CITIES)
-        self.snapshot.replace(CITIES, changes.merged_cities(self.batch, stored).hint("rebalance"))
+        stored, readings = self.snapshot.read(CITIES), self.batch
+        if self._places is not None:
+            # With the least serial, a place never lends its id to a new city: that city's own reading beats it.
+            places = self._places.withColumn("serial", F.lit(-(2**63)))
+            readings = readings.unionByName(places, allowMissingColumns=True)
+        self.snapshot.replace(CITIES, changes.merged_cities(readings, stored).hint("rebalance"))
 
     def _write_instants(self) -> None:
         unseen = changes.new_instants(self.batch, self.snapshot.read(INSTANTS, self.periods))
@@ -200,12 +206,19 @@ class Warehouse:
         return self.begin(readings).write().publish()
 
     def load_clean_table(self, clean: DataFrame) -> Load | None:
-        """Load the whole clean table; its rows without a city go to a quarantine. An empty one creates nothing."""
-        if clean.isEmpty():
+        """Load the whole clean table; its rows without a city go to a quarantine. An empty one creates nothing.
+
+        Most of it is usually in the star already. So it is compared first, and only what differs becomes the batch.
+        """
+        snapshot, named = self.snapshot(), changes.loadable(clean)
+        sizes = dict(snapshot.with_period(named, utc_date("timestamp_utc")).groupBy(PERIOD).count().collect())
+        if not sizes and clean.isEmpty():
             return None
-        load = self.begin(changes.loadable(clean))
+        load = Load(snapshot, changes.not_yet_stored(named, *star_of(snapshot, list(sizes))), places=named)
         unnamed = clean.where(F.col("ville").isNull())
-        together(self.spark, load.write, lambda: load.snapshot.replace(UNNAMED_READINGS, unnamed))
+        together(self.spark, load.write, lambda: snapshot.replace(UNNAMED_READINGS, unnamed))
+        total, report = sum(sizes.values()), load.report
+        load.report = replace(report, loaded=total, unchanged=total - report.inserted - report.updated)
         return load.publish()
 
     def load_csv(self, lines: DataFrame, strict: bool = False) -> Load | None:

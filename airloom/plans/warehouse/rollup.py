@@ -1,16 +1,14 @@
 """A stored daily summary that each load keeps right by recomputing only the city-days it touches."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
 from airloom.functions.measures import valid
 from airloom.operators.joins import join_matching
-from airloom.operators.merge import upsert
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import CITY, STORED_CITY
+from airloom.sources.revisions import merge_rows
 from airloom.sources.snapshots import Snapshot, Table
 from airloom.workspace import materialize, materialize_as_table
 
@@ -39,7 +37,7 @@ def refresh_rollup(snapshot: Snapshot, star: Star, loaded: DataFrame) -> None:
     """Recompute the city-days of loaded readings from their facts. Adjusting them could not lower a maximum."""
     touched = materialize_as_table(loaded.select(*CITY, utc_date("timestamp_utc")).toDF(*CITY_DAY).distinct())
     fresh = _summarize(snapshot, join_matching(star.wide(), touched, CITY_DAY, "left_semi"))
-    snapshot.merge(ROLLUP, materialize(fresh), partial(upsert, key=CITY_DAY))
+    merge_rows(snapshot, ROLLUP, materialize(fresh), CITY_DAY)
 
 
 def read_rollup(snapshot: Snapshot) -> DataFrame:

@@ -13,6 +13,9 @@ SETTINGS = {
     # One city may hold a third of the rows: split its join partition even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Up to this many folders of a table are listed at once, without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a fetch task would spend the service quota twice.
     "spark.speculation": "false",

@@ -6,31 +6,22 @@ A file for each reading does not scale, so the zone packs documents into Parquet
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.functions.names import named_day
-from airloom.operators.merge import upsert
+from airloom.sources.file_tree import read_tree
 from airloom.sources.files import require_path
-from airloom.sources.snapshots import Snapshot, Table, periods_of, update
-from airloom.sources.tables import read_inbox
+from airloom.sources.revisions import Keys
+from airloom.sources.snapshots import VERSIONS, Snapshot, Table, periods_of, update
 
 # JSON packs tenfold and is slow to validate, so small row groups are needed to share it among tasks.
 FILES = Table("files", schemas.RAW_FILE, row_group_mb=2)
+VERSIONS_PER_BATCH = 24
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a tree with one document per file as rows of `path` (relative to it), `modified_at` and `content`.
-
-    Like every Spark file scan, this passes over zero-byte files and names that start with `_` or `.`.
-    """
-    root = require_path(spark, folder, "raw folder")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+    """Read a tree with one document per file as rows of `path` (relative to it), `modified_at` and `content`."""
+    return read_tree(spark, folder, "raw folder")
 
 
 def stage_new_files(snapshot: Snapshot, files: DataFrame) -> None:
@@ -44,10 +35,12 @@ def stage_new_files(snapshot: Snapshot, files: DataFrame) -> None:
 def stage_files(snapshot: Snapshot, files: DataFrame) -> None:
     """Write files, each in place of the one with its path. Only periods that hold such a file are rewritten."""
     files = snapshot.with_period(files, named_day("path"))
-    outdated = []
-    if snapshot.has(FILES):
-        outdated = periods_of(snapshot.read(FILES, periods_of(files)).join(files, "path", "left_semi"))
-    snapshot.append(FILES, upsert(snapshot.read(FILES, outdated), files, ["path"]), replacing=outdated)
+    if not snapshot.has(FILES):
+        snapshot.append(FILES, files)
+        return
+    paths = Keys(files, ["path"])
+    outdated = periods_of(paths.within(snapshot.read(FILES, paths.periods)))
+    snapshot.append(FILES, files, outdated, keeping=paths.outside(snapshot.read(FILES, outdated)))
 
 
 class RawZone:
@@ -73,7 +66,14 @@ class RawZone:
         """Land files without changing any that is already there."""
         self.land(lambda snapshot: stage_new_files(snapshot, files))
 
-    def stream(self) -> DataFrame:
-        """The zone's files as they are written. A replay or a compaction delivers some of them again."""
-        folder = require_path(self.spark, f"{self.root}/{FILES.name}", "raw zone")
-        return read_inbox(self.spark, folder, schemas.RAW_FILE)
+    def versions(self) -> DataFrame:
+        """A stream with one row for each `version` of the zone, as it is published."""
+        folder = require_path(self.spark, f"{self.root}/{VERSIONS}", "raw zone")
+        reader = self.spark.readStream.options(pathGlobFilter="*.json", maxFilesPerTrigger=VERSIONS_PER_BATCH)
+        return reader.json(folder, "version INT", multiLine=True, mode="FAILFAST")
+
+    def files_between(self, earlier: int, later: int) -> DataFrame:
+        """The files published after one version and up to another. A replay or a compaction brings some again."""
+        before, after = (Snapshot(self.spark, self.root, version) for version in (earlier, later))
+        added = sorted(set(after.folders(FILES)) - set(before.folders(FILES)))
+        return after.read_folders(FILES, added).select("path", "modified_at", "content")

@@ -22,7 +22,10 @@ from airloom.sources.files import Files
 
 PERIOD = "period"
 PERIOD_DAYS_SETTING = "spark.airloom.periodDays"
-SINGLE_MACHINE_PERIOD_DAYS = 32
+DEFAULT_PERIOD_DAYS = 7
+VERSIONS = "_versions"
+# A note that names an earlier version which a job still reads.
+PINNED_VERSION = "pinned_version"
 PUBLISH_TRIES = 3
 
 _WHOLE = "whole"
@@ -47,30 +50,30 @@ def periods_of(rows: DataFrame) -> list[int]:
     return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
 
 
-def _period_days(spark: SparkSession) -> int:
-    """The setting spark.airloom.periodDays. It defaults to one day, except where a day's files would be tiny."""
-    default = SINGLE_MACHINE_PERIOD_DAYS if spark.sparkContext.master.startswith("local") else 1
-    return int(spark.conf.get(PERIOD_DAYS_SETTING, str(default)))
-
-
 class Snapshot:
-    """The latest published version of the tables under `root`, plus whatever this object has written since.
+    """The latest published version of the tables under `root`, or a given one, plus what this object has written since.
 
-    A period is the unit that a change rewrites. Its length is fixed when the root is first published.
+    A period is the unit that a change rewrites. Its length is the setting spark.airloom.periodDays as it stands when
+    the root is first published.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
-        published = [name for name in self._files.names(f"{self.root}/_versions") if name.endswith(".json")]
-        manifest = json.loads(self._files.read_text(f"{self.root}/_versions/{published[-1]}")) if published else {}
+        if version is None:
+            names = self._files.names(f"{self.root}/{VERSIONS}")
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        manifest = json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
-        self.notes.setdefault("period_days", _period_days(spark))
+        self.notes.setdefault("period_days", int(spark.conf.get(PERIOD_DAYS_SETTING, str(DEFAULT_PERIOD_DAYS))))
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
         self._definitions: dict[str, dict] = manifest.get("tables", {})
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{VERSIONS}/{version:010d}.json"
+
     def with_period(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add the period of each row's day. Rows without a day go to period 0."""
         period = F.floor(F.unix_date(day) / self.notes["period_days"]).cast("int")
@@ -86,16 +89,15 @@ class Snapshot:
 
     def read(self, table: Table, periods: Iterable[int] | None = None) -> DataFrame:
         """A table, or some periods of it. A table that was never written is empty."""
-        schema, folders = table.schema, self.folders(table, periods)
+        return self.read_folders(table, self.folders(table, periods))
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = table.schema
         if not folders:
             return self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*folders).select(*schema.names)
 
-    def unused_folder(self, name: str) -> str:
-        """Where the next write of a table or export goes, relative to the root."""
-        return f"{name}/write=w{uuid.uuid4().hex}"
-
     def create(self, table: Table) -> None:
         """Declare a table if it is absent, and leave it alone otherwise."""
         self._folders.setdefault(table.name, {})
@@ -107,7 +109,7 @@ class Snapshot:
 
         Kept rows already lie in files by period, so they are copied without a shuffle.
         """
-        folder = self.unused_folder(table.name)
+        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{folder}"
         rows, options = rows.select(*table.schema.names), {"parquet.block.size": table.row_group_mb * 2**20}
         if table.by_period:
@@ -131,12 +133,6 @@ class Snapshot:
         """Make rows the whole content of a table."""
         self.append(table, rows, replacing=list(self._folders.get(table.name, ())))
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Rewrite the periods that rows fall in as `combine(stored, rows)`, and return those periods."""
-        periods = periods_of(rows)
-        self.append(table, combine(self.read(table, periods), rows), replacing=periods)
-        return periods
-
     def compact(self) -> None:
         """In every table, rewrite the periods that appends have scattered over several folders."""
         for name, stored in self._folders.items():
@@ -144,12 +140,29 @@ class Snapshot:
                 table = Table(**self._definitions[name])
                 self.append(table, self.read(table, scattered), replacing=scattered)
 
+    def superseded_folders(self, versions_kept: int = 1) -> list[str]:
+        """The folders that earlier versions listed and that neither the last few nor a pinned one needs.
+
+        They are safe to expire: a write that is still under way is in no version, and so is never named here.
+        """
+        if versions_kept < 1:
+            raise ValueError("at least the latest version must be kept")
+
+        def listed(versions: Iterable[int]) -> set[str]:
+            manifests = (Snapshot(self.spark, self.root, version)._folders for version in versions)
+            periods = (folders for tables in manifests for table in tables.values() for folders in table.values())
+            return {f"{self.root}/{folder}" for folders in periods for folder in folders}
+
+        versions = range(1, self.version + 1)
+        kept = [*versions[-versions_kept:], self.notes.get(PINNED_VERSION, 0)]
+        return sorted(filter(self._files.exists, listed(versions[:-versions_kept]) - listed(kept)))
+
     def publish(self) -> None:
         """Show all writes to readers at once. Raises FileExistsError if another writer published first."""
         manifest = dict(version=self.version + 1, notes=self.notes, tables=self._definitions, folders=self._folders)
-        draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
+        draft = f"{self.root}/{VERSIONS}/{uuid.uuid4().hex}.draft"
         self._files.write_new(draft, json.dumps(manifest, indent=1))
-        self._files.move_to_new(draft, f"{self.root}/_versions/{self.version + 1:010d}.json")
+        self._files.move_to_new(draft, self._manifest_path(self.version + 1))
         self.version += 1
 
 

@@ -1,6 +1,6 @@
 """Live boards. They have a row per city or per hour, so Spark's own aggregation state can carry them."""
 
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from airloom.operators.dedup import keep_last
 from airloom.operators.merge import upsert
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, CLEAN_COLUMNS, MEASURES
+from airloom.sources.revisions import merge_rows
 from airloom.sources.snapshots import PERIOD, Snapshot, Table
 from airloom.streaming.runner import maintain
 
@@ -41,7 +42,7 @@ def latest_readings(snapshot: Snapshot) -> DataFrame:
 
 def _update_hours(snapshot: Snapshot, changed: DataFrame) -> None:
     hours = snapshot.with_period(changed, utc_date("window_start"))
-    snapshot.merge(INGEST_HOURS, hours, partial(upsert, key=["window_start", "kind"]))
+    merge_rows(snapshot, INGEST_HOURS, hours, ["window_start", "kind"])
 
 
 def start_ingest_monitor(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

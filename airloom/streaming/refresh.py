@@ -1,5 +1,7 @@
 """The stages of the hourly refresh as streams, which handle only what has newly arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,18 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from airloom import schemas
 from airloom.functions.instants import utc_date
 from airloom.functions.names import named_day
+from airloom.operators.dedup import keep_last
 from airloom.operators.joins import join_matching
-from airloom.operators.merge import last_wins, upsert
+from airloom.operators.merge import upsert
 from airloom.plans.cleaning import validation
 from airloom.plans.cleaning.readings import CLEAN_KEY, flatten
-from airloom.plans.warehouse import changes
+from airloom.plans.warehouse import changes, rollup
 from airloom.plans.warehouse.changes import DELIVERY_ORDER
-from airloom.plans.warehouse.loading import Load
-from airloom.schemas import CITY, COORDINATES, READING_KEY
+from airloom.plans.warehouse.loading import CITIES, FACTS, Load, star_of
+from airloom.schemas import CITY, READING_KEY, STORED_CITY
 from airloom.session import together
-from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
+from airloom.sources.raw_zone import RawZone
+from airloom.sources.revisions import REPLACED, Keys, merge_rows
+from airloom.sources.snapshots import PERIOD, PINNED_VERSION, Snapshot, Table
 from airloom.streaming.runner import maintain
-from airloom.workspace import materialize
+from airloom.workspace import materialize, materialize_as_table
 
 _ORIGIN = "source_name STRING, landed_at TIMESTAMP, pos INT"
 
@@ -28,22 +33,19 @@ DELIVERIES = Table("deliveries", "source_name STRING, landed_at TIMESTAMP, deliv
 CLEAN_READINGS = Table("clean_readings", f"{schemas.CLEAN}, path STRING, pos INT, modified_at TIMESTAMP")
 REJECTED_FILES = Table("rejected_files", f"{validation.REJECTED_FILE}, modified_at TIMESTAMP")
 
-FACT_ORIGINS = Table("fact_origins", f"ville STRING, pays STRING, timestamp_utc TIMESTAMP, {_ORIGIN}")
-CITY_PLACES = Table("city_places", f"{FACT_ORIGINS.columns}, latitude DOUBLE, longitude DOUBLE", by_period=False)
+_PLACED = "ville STRING, pays STRING, latitude DOUBLE, longitude DOUBLE, timestamp_utc TIMESTAMP"
+FACT_ORIGINS = Table("fact_origins", f"{_PLACED}, {_ORIGIN}")
+CITY_PLACES = Table("city_places", FACT_ORIGINS.columns, by_period=False)
 UNNAMED_ENTRIES = Table("unnamed_entries", f"{_ORIGIN}, {schemas.CLEAN}")
 
 
 def _land_documents(snapshot: Snapshot, documents: DataFrame) -> None:
     documents = snapshot.with_period(documents, named_day("source_name"))
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.union(new.withColumn("deliveries", F.lit(1)).select(*stored.columns))
-        return both.groupBy("source_name", "landed_at", PERIOD).agg(F.sum("deliveries").alias("deliveries"))
-
+    counts = documents.groupBy("source_name", "landed_at", PERIOD).agg(F.count("*").alias("deliveries"))
     together(
         snapshot.spark,
-        lambda: snapshot.merge(DOCUMENTS, documents, last_wins(["source_name"], ["landed_at"])),
-        lambda: snapshot.merge(DELIVERIES, documents, add_up),
+        lambda: merge_rows(snapshot, DOCUMENTS, documents, ["source_name"], ["landed_at"]),
+        lambda: snapshot.append(DELIVERIES, counts),
     )
 
 
@@ -54,7 +56,7 @@ def start_landing(documents: DataFrame, root: str, every: str | None = None) ->
 
 def landed_documents(snapshot: Snapshot) -> DataFrame:
     counts = snapshot.read(DELIVERIES).groupBy("source_name").agg(
-        F.sum("deliveries").alias("deliveries"), F.count("*").alias("versions")
+        F.sum("deliveries").alias("deliveries"), F.count_distinct("landed_at").alias("versions")
     )
     entries = F.zeroifnull(F.array_size("list")).alias("entries")
     stored = snapshot.read(DOCUMENTS).select("source_name", "landed_at", "_meta.ville", "_meta.pays", entries)
@@ -63,7 +65,7 @@ def landed_documents(snapshot: Snapshot) -> DataFrame:
 
 def _quarantine_files(snapshot: Snapshot, inspected: DataFrame) -> None:
     rejected = snapshot.with_period(validation.rejected_files(inspected), named_day("path"))
-    snapshot.merge(REJECTED_FILES, rejected, last_wins(["path"], ["modified_at"]))
+    merge_rows(snapshot, REJECTED_FILES, rejected, ["path"], ["modified_at"])
 
 
 def _merge_files(snapshot: Snapshot, inspected: DataFrame) -> None:
@@ -71,7 +73,7 @@ def _merge_files(snapshot: Snapshot, inspected: DataFrame) -> None:
     readings = snapshot.with_period(readings, utc_date("timestamp_utc"))
     together(
         snapshot.spark,
-        lambda: snapshot.merge(CLEAN_READINGS, readings, last_wins(CLEAN_KEY, ["path", "modified_at", "pos"])),
+        lambda: merge_rows(snapshot, CLEAN_READINGS, readings, CLEAN_KEY, ["path", "modified_at", "pos"]),
         lambda: _quarantine_files(snapshot, inspected),
     )
 
@@ -85,35 +87,31 @@ def clean_readings(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(CLEAN_READINGS).drop("modified_at", PERIOD)
 
 
-def _accept_readings(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
-    """The readings that no earlier batch has beaten. Their origin is stored for the batches to come."""
-    periods = periods_of(snapshot.with_period(readings, utc_date("timestamp_utc")))
-    origins = snapshot.read(FACT_ORIGINS, periods)
-    holders = origins.select(*READING_KEY, F.struct(*DELIVERY_ORDER).alias("holder"))
-    contenders = join_matching(changes.winners(readings, DELIVERY_ORDER), holders, READING_KEY, "left")
-    accepted = contenders.where(F.col("holder").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("holder")))
-    accepted = materialize(snapshot.with_period(accepted.drop("holder"), utc_date("timestamp_utc")))
-    snapshot.append(FACT_ORIGINS, upsert(origins, accepted, READING_KEY), replacing=periods)
+def _latest_places(readings: DataFrame) -> DataFrame:
+    return keep_last(readings.select(*CITY_PLACES.schema.names), CITY, ["timestamp_utc", *DELIVERY_ORDER])
+
+
+def _accept_readings(snapshot: Snapshot, readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The readings that no other of their key has beaten. Their origin is stored for the batches to come."""
+    named = snapshot.with_period(changes.loadable(readings), utc_date("timestamp_utc"))
+    unnamed = snapshot.with_period(readings.where(F.col("ville").isNull()), utc_date("landed_at"))
+    accepted, _ = together(
+        snapshot.spark,
+        lambda: merge_rows(snapshot, FACT_ORIGINS, named, key, DELIVERY_ORDER),
+        lambda: merge_rows(snapshot, UNNAMED_ENTRIES, unnamed, DELIVERY_ORDER, ["timestamp_utc"]),
+    )
     return accepted
 
 
-def _track_places(snapshot: Snapshot, readings: DataFrame) -> DataFrame:
-    """Each city's coordinates at its latest reading of any batch, so that a late backfill cannot move it back."""
-    latest = last_wins(CITY, ["timestamp_utc", *DELIVERY_ORDER])
-    snapshot.replace(CITY_PLACES, latest(snapshot.read(CITY_PLACES), readings))
-    return snapshot.read(CITY_PLACES).select(*CITY, *COORDINATES)
+def _load_accepted(snapshot: Snapshot, accepted: DataFrame) -> None:
+    """A city has the coordinates of its latest reading of any batch, so a late backfill cannot move it back."""
+    known = snapshot.read(CITY_PLACES)
+    snapshot.replace(CITY_PLACES, _latest_places(known.unionByName(accepted.select(*known.columns))))
+    Load(snapshot, accepted, places=snapshot.read(CITY_PLACES)).write()
 
 
 def _load_readings(snapshot: Snapshot, readings: DataFrame) -> None:
-    named = changes.loadable(readings)
-    unnamed = snapshot.with_period(readings.where(F.col("ville").isNull()), utc_date("landed_at"))
-    accepted, places, _ = together(
-        snapshot.spark,
-        lambda: _accept_readings(snapshot, named),
-        lambda: _track_places(snapshot, named),
-        lambda: snapshot.merge(UNNAMED_ENTRIES, unnamed, last_wins(DELIVERY_ORDER, ["timestamp_utc"])),
-    )
-    Load(snapshot, join_matching(accepted.drop(*COORDINATES), places, CITY)).write()
+    _load_accepted(snapshot, _accept_readings(snapshot, readings, READING_KEY))
 
 
 def start_loading(documents: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -121,12 +119,68 @@ def start_loading(documents: DataFrame, root: str, every: str | None = None) ->
     return maintain(flatten(documents, "source_name", "landed_at"), root, _load_readings, every)
 
 
+def _withdraw_facts(snapshot: Snapshot, original: Snapshot, ousted: Keys) -> None:
+    """Put the facts of ousted readings back as they were before the stream began, or remove those that it added."""
+
+    def facts_in(version: Snapshot) -> DataFrame:
+        named = star_of(version, ousted.periods).wide().withColumnRenamed("nom", "ville")
+        return snapshot.with_period(ousted.within(named), utc_date("timestamp_utc"))
+
+    others = Keys(facts_in(snapshot), ["fact_id"]).outside(snapshot.read(FACTS, ousted.periods))
+    snapshot.append(FACTS, facts_in(original), ousted.periods, keeping=others)
+
+
+def _withdraw_places(snapshot: Snapshot, original: Snapshot, ousted: Keys) -> None:
+    """A city whose latest reading is ousted falls back on the one before, or on its original row, or goes."""
+    places = snapshot.read(CITY_PLACES)
+    unplaced = materialize_as_table(ousted.within(places).select(*CITY))
+    if unplaced.isEmpty():
+        return
+    earlier = _latest_places(join_matching(snapshot.read(FACT_ORIGINS), unplaced, CITY, "left_semi"))
+    snapshot.replace(CITY_PLACES, ousted.outside(places).unionByName(earlier))
+
+    cities, names = snapshot.read(CITIES), unplaced.toDF(*STORED_CITY)
+    restored = join_matching(original.read(CITIES), names, STORED_CITY, "left_semi")
+    in_use = snapshot.read(FACTS).select("ville_id").distinct()
+    unused = join_matching(cities, names, STORED_CITY, "left_semi").join(in_use, "ville_id", "left_anti")
+    snapshot.replace(CITIES, upsert(cities.join(unused, "ville_id", "left_anti"), restored, ["ville_id"]))
+
+
 def _load_files(snapshot: Snapshot, inspected: DataFrame) -> None:
     origin = {"path": "source_name", "modified_at": "landed_at"}
     readings = flatten(validation.accepted_documents(inspected), *origin).withColumnsRenamed(origin)
-    together(snapshot.spark, lambda: _load_readings(snapshot, readings), lambda: _quarantine_files(snapshot, inspected))
+    first_version = snapshot.notes.setdefault(PINNED_VERSION, snapshot.version)
+    accepted, _ = together(
+        snapshot.spark,
+        lambda: _accept_readings(snapshot, readings, CLEAN_KEY),
+        lambda: _quarantine_files(snapshot, inspected),
+    )
+    # Cleaning keeps one reading per name and instant, so a reading can oust its namesake's in another country.
+    abroad = F.col(REPLACED).isNotNull() & ~F.col(REPLACED)["pays"].eqNullSafe(F.col("pays"))
+    losers = accepted.where(abroad).select(f"{REPLACED}.*")
+    ousted = Keys(losers, READING_KEY)
+    if ousted.periods:
+        original = Snapshot(snapshot.spark, snapshot.root, first_version)
+        _withdraw_facts(snapshot, original, ousted)
+        _withdraw_places(snapshot, original, ousted)
+        if snapshot.has(rollup.ROLLUP):
+            rollup.refresh_rollup(snapshot, star_of(snapshot, ousted.periods), losers)
+    _load_accepted(snapshot, accepted)
 
 
 def start_loading_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Like `start_loading`, but straight from raw files, which are validated on the way."""
+    """Keep the warehouse at `root` as one rebuild and load of all raw files so far would leave it, in any order."""
     return maintain(validation.inspect_files(files), root, _load_files, every)
+
+
+def start_following(zone: RawZone, root: str, every: str | None = None) -> StreamingQuery:
+    """`start_loading_files` for what a raw zone publishes. A landing that is staged or abandoned is never read."""
+
+    def load_published(snapshot: Snapshot, versions: DataFrame) -> None:
+        followed = snapshot.notes.setdefault("raw_versions", {})
+        loaded, published = followed.get(zone.root, 0), versions.agg(F.max("version")).first()[0] or 0
+        if published > loaded:
+            _load_files(snapshot, materialize(validation.inspect_files(zone.files_between(loaded, published))))
+            followed[zone.root] = published
+
+    return maintain(zone.versions(), root, load_published, every)

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from airloom.functions.instants import epoch_hour, hour_start, utc_date
 from airloom.functions.measures import is_valid
 from airloom.operators.joins import join_matching
-from airloom.operators.merge import last_wins, upsert
 from airloom.plans.warehouse.changes import loadable
 from airloom.schemas import CITY, READING_KEY
-from airloom.sources.snapshots import PERIOD, Snapshot, Table, periods_of
+from airloom.sources.revisions import Keys, merge_rows
+from airloom.sources.snapshots import PERIOD, Snapshot, Table
 from airloom.streaming.runner import maintain
 from airloom.workspace import materialize
 
@@ -46,24 +46,24 @@ def _in_windows(steps: DataFrame) -> DataFrame:
 
 def _update_means(snapshot: Snapshot, readings: DataFrame) -> None:
     dated = snapshot.with_period(readings, utc_date("timestamp_utc"))
-    snapshot.merge(PARTICLE_VALUES, dated, last_wins(READING_KEY, ["seq"]))
+    changed = merge_rows(snapshot, PARTICLE_VALUES, dated, READING_KEY, ["seq"])
 
-    stale = _in_windows(_by_step(readings).count()).select(*WINDOW_KEY)
+    stale = _in_windows(_by_step(changed).count()).select(*WINDOW_KEY).distinct()
     stale = materialize(snapshot.with_period(stale, utc_date("window_start")))
-    periods = periods_of(stale)
-    # A window that starts on the last day of a period reaches into the next.
-    values = snapshot.read(PARTICLE_VALUES, {period + ahead for period in periods for ahead in (0, 1)})
-    steps = _by_step(values.where(is_valid("pm2_5"))).agg(
+    # A window reaches into the day after its start.
+    days = stale.withColumn("day", F.explode(F.array(utc_date("window_start"), utc_date("window_start") + 1)))
+    city_days = Keys(snapshot.with_period(days, F.col("day")), [*CITY, "day"])
+    values = snapshot.read(PARTICLE_VALUES, city_days.periods).withColumn("day", utc_date("timestamp_utc"))
+    steps = _by_step(city_days.within(values).where(is_valid("pm2_5"))).agg(
         F.count("*").alias("values"), F.sum("pm2_5").alias("total"), F.max("pm2_5").alias("peak")
     )
-    means = join_matching(_in_windows(steps), stale, WINDOW_KEY, "left_semi").groupBy(*WINDOW_KEY).agg(
+    means = _in_windows(steps).groupBy(*WINDOW_KEY).agg(
         F.sum("values").alias("readings"),
         (F.sum("total") / F.sum("values")).alias("mean_pm2_5"),
         F.max("peak").alias("max_pm2_5"),
     )
-    unaffected = join_matching(snapshot.read(SLIDING_MEANS, periods), stale, WINDOW_KEY, "left_anti")
-    fresh = snapshot.with_period(means, utc_date("window_start"))
-    snapshot.append(SLIDING_MEANS, unaffected.unionByName(fresh), replacing=periods)
+    fresh = materialize(join_matching(stale, means, WINDOW_KEY, "left"))
+    merge_rows(snapshot, SLIDING_MEANS, fresh, WINDOW_KEY, withdrawn=F.col("readings").isNull())
 
 
 def start_sliding_means(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -77,11 +77,12 @@ def sliding_means(snapshot: Snapshot) -> DataFrame:
 
 def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
     dated = snapshot.with_period(readings, utc_date("timestamp_utc"))
-    periods = snapshot.merge(INDEX_VALUES, dated, last_wins([*READING_KEY, "kind"], ["seq"]))
+    changed = merge_rows(snapshot, INDEX_VALUES, dated, [*READING_KEY, "kind"], ["seq"])
 
-    city_hour, hour = [*CITY, "hour_utc"], hour_start(epoch_hour("timestamp_utc")).alias("hour_utc")
-    stored = snapshot.read(INDEX_VALUES, periods)
-    polls = stored.where(F.col("kind") == "current").select("*", hour)
+    city_hour, hour = [*CITY, "hour_utc"], hour_start(epoch_hour("timestamp_utc"))
+    touched = Keys(changed.withColumn("hour_utc", hour), city_hour)
+    stored = touched.within(snapshot.read(INDEX_VALUES, touched.periods).withColumn("hour_utc", hour))
+    polls = stored.where(F.col("kind") == "current")
     history = stored.where(F.col("kind") == "history").selectExpr(
         *CITY, "timestamp_utc AS hour_utc", "seq AS history_seq", "aqi AS history_aqi"
     )
@@ -91,10 +92,8 @@ def _update_confirmations(snapshot: Snapshot, readings: DataFrame) -> None:
         .when(F.col("aqi") != F.col("history_aqi"), "differs")
         .otherwise("unknown")
     )
-    touched_hours = materialize(join_matching(readings.select(*CITY, hour).distinct(), history, city_hour, "left"))
-    assessed = join_matching(polls, touched_hours, city_hour).withColumn("status", status)
-    merged = upsert(snapshot.read(CONFIRMATIONS, periods), assessed, READING_KEY)
-    snapshot.append(CONFIRMATIONS, merged, replacing=periods)
+    assessed = join_matching(polls, history, city_hour, "left").withColumn("status", status)
+    merge_rows(snapshot, CONFIRMATIONS, materialize(assessed), READING_KEY)
 
 
 def start_confirmations(current: DataFrame, history: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -1,7 +1,3 @@
 WITH files AS (FROM raw_files),
-incoming AS (
-    FROM ($file_readings)
-    WHERE ville IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ville, pays, timestamp_utc ORDER BY path DESC, pos DESC) = 1
-)
+incoming AS (FROM ($clean_rows) WHERE ville IS NOT NULL)
 SELECT * EXCLUDE (action) FROM ($merged_facts)

@@ -1,6 +1,9 @@
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from airloom.session import build_session
 from tests.awkward import awkward_rows, write_tables
@@ -29,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -62,3 +67,20 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stage_plans(monkeypatch):
+    """Collects the physical plan of everything that a job checkpoints or writes as Parquet."""
+    plans = []
+
+    def recording(action, rows_of):
+        def record(target, *args, **options):
+            plans.append(re.sub(r"#\d+L?", "", rows_of(target)._jdf.queryExecution().executedPlan().toString()))
+            return action(target, *args, **options)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return plans

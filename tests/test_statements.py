@@ -12,14 +12,14 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.mark.parametrize("folder", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_files()])
-def test_query_matches_its_statement(spark, request, name, folder):
+def test_query_matches_its_statement(spark, request, stage_plans, name, folder):
     tables = request.getfixturevalue(folder)
     result, expected = QUERIES[name](spark, tables), duck(tables).sql(statement(name)).to_arrow_table()
 
     assert set(result.columns) - set(expected.column_names) == OPEN_COLUMNS.get(name, set())
     assert_same_rows(result.toArrow(), expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    plans = "\n".join([*stage_plans, result._jdf.queryExecution().executedPlan().toString()])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
 
 
 def test_every_query_says_what_it_is_for():

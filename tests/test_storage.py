@@ -1,11 +1,12 @@
+import re
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from airloom.operators.merge import last_wins
-from airloom.sources.snapshots import PERIOD_DAYS_SETTING, Snapshot, Table
+from airloom.sources.revisions import merge_rows
+from airloom.sources.snapshots import PERIOD_DAYS_SETTING, PINNED_VERSION, Snapshot, Table
 from airloom.workspace import shared_folder
 from tests.support import rows_of
 
@@ -36,12 +37,40 @@ def test_writes_show_only_once_published_and_readers_keep_their_version(publishe
     assert rows_of(reader, "value") == [(10,), (20,)]
 
 
-def test_a_merge_rewrites_only_its_own_periods(published):
+@pytest.mark.parametrize(("value", "values", "folders_kept"), [(21, [10, 21], 1), (20, [10, 20], 2), (19, [10, 20], 2)])
+def test_a_merge_rewrites_a_period_only_for_a_real_revision(published, value, values, folders_kept):
     snapshot = published()
     before = set(snapshot.folders(DAYS))
-    snapshot.merge(DAYS, dated(snapshot, (2, 21)), last_wins(["day"], ["value"]))
-    assert rows_of(snapshot.read(DAYS), "value") == [(10,), (21,)]
-    assert len(before & set(snapshot.folders(DAYS))) == 1
+    merge_rows(snapshot, DAYS, dated(snapshot, (2, value)), ["day"], ["value"])
+    assert [value for (value,) in rows_of(snapshot.read(DAYS), "value")] == values
+    assert len(before & set(snapshot.folders(DAYS))) == folders_kept
+
+
+def test_new_keys_rewrite_no_folder(published):
+    snapshot = published()
+    before = set(snapshot.folders(DAYS))
+    merge_rows(snapshot, DAYS, dated(snapshot, (1, 11), (2, 20)), ["day", "value"])
+    assert rows_of(snapshot.read(DAYS), "value") == [(10,), (11,), (20,)]
+    assert before < set(snapshot.folders(DAYS))
+
+
+def test_a_merge_shuffles_no_untouched_row(published, settings, stage_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    snapshot = published()
+    merge_rows(snapshot, DAYS, dated(snapshot, (2, 21)), ["day"], ["value"])
+    sifting = re.findall(r"(\w+Join) .*(LeftSemi|LeftAnti)", "\n".join(stage_plans))
+    assert sifting == [("BroadcastHashJoin", "LeftSemi"), ("BroadcastHashJoin", "LeftAnti")]
+
+
+def test_superseded_folders_are_those_that_no_kept_version_needs(published):
+    snapshot, unpublished = published(), published()
+    unpublished.append(DAYS, dated(unpublished, (3, 30)))
+    _, second_day = snapshot.folders(DAYS)
+    merge_rows(snapshot, DAYS, dated(snapshot, (2, 21)), ["day"], ["value"])
+    snapshot.publish()
+    assert (snapshot.superseded_folders(1), snapshot.superseded_folders(2)) == ([second_day], [])
+    snapshot.notes[PINNED_VERSION] = 1
+    assert snapshot.superseded_folders(1) == []
 
 
 def test_compaction_leaves_one_folder_for_each_period(published):

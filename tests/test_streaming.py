@@ -2,13 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom import schemas
+from airloom.plans.cleaning.rebuild import CleanZone
 from airloom.plans.warehouse.loading import Warehouse
+from airloom.sources.raw_zone import RawZone, stage_new_files
 from airloom.sources.snapshots import PERIOD_DAYS_SETTING, Snapshot
 from airloom.sources.tables import read_inbox, read_table
 from airloom.statements import statement
 from airloom.streaming import alerts, boards, refresh, revisable
 from airloom.streaming.runner import replay
-from tests.support import assert_matches_sql, raw_files, readings, rows_of, utc
+from tests.support import assert_matches_sql, document, raw_files, readings, rows_of, utc
 
 
 @pytest.fixture(autouse=True)
@@ -104,3 +106,56 @@ def test_a_late_backfill_neither_moves_a_city_back_nor_changes_ids(spark, delive
     snapshot, facts = star_after(("a.json", "Alto", 10**9, 2), ("z.json", "Alto", 0, 3), ("n.json", None, 0, 4))
     assert facts[0] == newest and [fact[:2] for fact in facts] == [(1, 1.0), (3, 1.0)]
     assert rows_of(snapshot.read(refresh.UNNAMED_ENTRIES), "source_name") == [("n.json",)]
+
+
+def namesake(pays, lat, aqi, *instants):
+    meta = {"ville": "Alto", "pays": pays, "lat": lat}
+    return document(*({"dt": dt, "main": {"aqi": aqi}} for dt in instants), _meta=meta)
+
+
+@pytest.mark.parametrize(
+    ("stored", "arrivals"),
+    [("", "l w"), ("", "w l"), ("", "lw"), ("", "el w"), ("s", "l w")],
+    ids=["loser first", "winner first", "together", "with an earlier reading", "over a stored fact"],
+)
+def test_one_name_in_two_countries_streams_to_the_star_of_a_rebuild(spark, deliver, tmp_path, stored, arrivals):
+    contents = {"s": namesake("XA", 1, 1, 60), "e": namesake("XA", 2, 2, 0), "l": namesake("XA", 3, 3, 60)}
+    contents["w"] = namesake(None, 4, 4, 60)
+
+    def files(names):
+        return raw_files(spark, {f"Alto/{name}.json": contents[name] for name in names})
+
+    def rebuild_and_load(names, *targets):
+        clean = CleanZone(spark, str(tmp_path / f"clean-{names}"))
+        clean.rebuild(files(names))
+        for target in targets:
+            target.load_clean_table(clean.readings())
+
+    streamed, rebuilt = (Warehouse(spark, str(tmp_path / name)) for name in ("tables", "rebuilt"))
+    if stored:
+        rebuild_and_load(stored, streamed, rebuilt)
+    rebuild_and_load(arrivals.replace(" ", ""), rebuilt)
+    for names in arrivals.split():
+        deliver(refresh.start_loading_files, files(names))
+    ours, theirs = streamed.star(), rebuilt.star()
+    assert rows_of(ours.wide(), *schemas.STORED_READING) == rows_of(theirs.wide(), *schemas.STORED_READING)
+    assert rows_of(ours.cities.drop("ville_id")) == rows_of(theirs.cities.drop("ville_id"))
+
+
+def test_only_published_landings_are_followed(spark, tmp_path):
+    zone, warehouse = RawZone(spark, str(tmp_path / "raw")), Warehouse(spark, str(tmp_path / "star"))
+
+    def landing(ville):
+        return raw_files(spark, {f"{ville}/a.json": document({"dt": 0}, ville=ville)})
+
+    def cities_after_following():
+        refresh.start_following(zone, warehouse.root).awaitTermination()
+        return rows_of(warehouse.star().wide(), "nom")
+
+    zone.add(landing("Published"))
+    stage_new_files(zone.snapshot(), landing("Abandoned"))
+    slow = zone.snapshot()
+    stage_new_files(slow, landing("Slow"))
+    assert cities_after_following() == [("Published",)]
+    slow.publish()
+    assert cities_after_following() == [("Published",), ("Slow",)]
