@@ -4,8 +4,10 @@ Secrets come from the environment, so that they show in no process list: AIRLOOM
 AIRLOOM_DB_PASSWORD.
 """
 
+import csv
 import logging
 import os
+import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -17,6 +19,7 @@ from airloom.plans.cleaning.archive import archive_files
 from airloom.plans.cleaning.rebuild import CleanZone
 from airloom.plans.ingest import backfill, extract, gaps
 from airloom.plans.reports.export import export_wide
+from airloom.plans.warehouse.city_merge import merge_cities
 from airloom.plans.warehouse.loading import Warehouse
 from airloom.plans.warehouse.refresh import refresh
 from airloom.plans.warehouse.relational import RelationalWarehouse
@@ -25,13 +28,13 @@ from airloom.registry import named_queries
 from airloom.session import build_session
 from airloom.sources.catalog import read_catalog
 from airloom.sources.clean_csv import read_lines
-from airloom.sources.database import Database
+from airloom.sources.database import Database, is_database_address
 from airloom.sources.files import require_path
 from airloom.sources.raw_zone import RawZone, read_raw_folder
 from airloom.sources.service import LiveService
 from airloom.sources.snapshots import Snapshot, update
 from airloom.sources.tables import read_inbox
-from airloom.streaming.refresh import start_loading, start_loading_files
+from airloom.streaming.refresh import start_following, start_loading
 
 log = logging.getLogger("airloom")
 
@@ -46,8 +49,8 @@ HELP = {
     "--folder": "folder with one JSON file per document",
     "--clean": "root of the clean zone",
     "--csv": "clean CSV file or folder",
-    "--warehouse": "root of the warehouse; load and refresh also take a JDBC address",
-    "--source": "JDBC address, or folder of three Parquet tables",
+    "--warehouse": "root of the warehouse; load, refresh and import-star also take a database address",
+    "--source": "database address, or folder of three Parquet tables",
     "--inbox": "folder in which delivered documents appear",
     "--root": "root of a zone or warehouse",
     "--output": "folder of the export",
@@ -62,7 +65,7 @@ def _service(args: Namespace) -> LiveService:
 
 
 def _warehouse(spark: SparkSession, target: str) -> Warehouse | RelationalWarehouse:
-    if not target.startswith("jdbc:"):
+    if not is_database_address(target):
         return Warehouse(spark, target)
     login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
     return RelationalWarehouse(Database(spark, target, login))
@@ -90,6 +93,20 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.backfill(catalog, fetch, zone, *days, plan)
 
 
+def run_failed_days(spark: SparkSession, args: Namespace) -> None:
+    """List as CSV the city-days on which backfills still fail, without calling the service."""
+    zone = RawZone(spark, require_path(spark, args.raw, "raw zone"))
+    columns = ["ville", "pays", "day", "entry_no", "cause", "attempts", "http_status", "error_text"]
+    output = csv.writer(sys.stdout)
+    output.writerow(columns)
+    output.writerows(backfill.failed_days(zone).select(*columns).sort(*columns).toLocalIterator())
+
+
+def run_retry_failed_days(spark: SparkSession, args: Namespace) -> None:
+    """Fetch again just the city-days that failed-days lists."""
+    backfill.retry_failed_days(_service(args).history, RawZone(spark, require_path(spark, args.raw, "raw zone")))
+
+
 def run_import_raw(spark: SparkSession, args: Namespace) -> None:
     """Pack a folder with one JSON file per document into the raw zone."""
     archive_files(read_raw_folder(spark, args.folder), RawZone(spark, args.raw))
@@ -97,16 +114,16 @@ def run_import_raw(spark: SparkSession, args: Namespace) -> None:
 
 def run_import_star(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from an existing star, keeping its ids."""
-    star = _warehouse(spark, args.source).star() if args.source.startswith("jdbc:") else read_star(spark, args.source)
-    Warehouse(spark, args.warehouse).adopt(star)
+    star = _warehouse(spark, args.source).star() if is_database_address(args.source) else read_star(spark, args.source)
+    _warehouse(spark, args.warehouse).adopt(star)
 
 
 def run_clean(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the clean table and its CSV export from all raw documents."""
     files = read_raw_folder(spark, args.raw_folder) if args.raw_folder else RawZone(spark, args.raw).files()
-    zone = CleanZone(spark, args.clean)
+    zone = CleanZone(spark, args.clean, args.csv)
     zone.rebuild(files)
-    log.info("the CSV export is in %s", zone.csv_folder())
+    log.info("the CSV export is in %s", zone.csv_path)
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +137,7 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean and load, stopping at the first stage that fails."""
-    raw, clean = RawZone(spark, args.raw), CleanZone(spark, args.clean)
+    raw, clean = RawZone(spark, args.raw), CleanZone(spark, args.clean, args.csv)
     refresh(_extraction(spark, args), raw, clean, _warehouse(spark, args.warehouse))
 
 
@@ -128,7 +145,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the star up to date with what newly lands in the raw zone or appears in an inbox."""
     every = "1 hour" if args.hourly else None
     if args.raw:
-        running = start_loading_files(RawZone(spark, args.raw).stream(), args.warehouse, every)
+        running = start_following(RawZone(spark, args.raw), args.warehouse, every)
     else:
         documents = read_inbox(spark, args.inbox, schemas.DELIVERED_DOCUMENT, args.format)
         running = start_loading(documents, args.warehouse, every)
@@ -140,6 +157,17 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
     update(spark, require_path(spark, args.root, "zone or warehouse"), Snapshot.compact)
 
 
+def run_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only older versions need, so that they can be expired."""
+    for folder in Snapshot(spark, require_path(spark, args.root, "zone or warehouse")).superseded_folders(args.keep):
+        print(folder)
+
+
+def run_merge_cities(spark: SparkSession, args: Namespace) -> None:
+    """Merge the cities of the star that differ only in spelling."""
+    merge_cities(Warehouse(spark, require_path(spark, args.warehouse, "warehouse")))
+
+
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Write the star as one wide table in year and month folders."""
     export_wide(read_star(spark, args.warehouse), args.output, args.month)
@@ -179,7 +207,8 @@ def _parser() -> ArgumentParser:
             group.add_argument(option, help=HELP[option])
 
     fetching = ("--catalog", "--service-url", "--raw")
-    for sub in (command(run_extract, *fetching), command(run_refresh, *fetching, "--clean", "--warehouse")):
+    refreshing, cleaning = command(run_refresh, *fetching, "--clean", "--warehouse"), command(run_clean, "--clean")
+    for sub in (command(run_extract, *fetching), refreshing):
         sub.add_argument("--attempts", type=int, default=1, help="tries of the whole extraction, five minutes apart")
 
     sub = command(run_backfill, *fetching)
@@ -190,7 +219,12 @@ def _parser() -> ArgumentParser:
     fewer.add_argument("--resume", action="store_true", help="skip the city-days that already have a document")
     fewer.add_argument("--gaps-of", metavar="WAREHOUSE", help="skip the city-days that are complete in this star")
 
-    one_of(command(run_clean, "--clean"), "--raw", "--raw-folder")
+    command(run_failed_days, "--raw")
+    command(run_retry_failed_days, "--service-url", "--raw")
+
+    one_of(cleaning, "--raw", "--raw-folder")
+    for sub in (cleaning, refreshing):
+        sub.add_argument("--csv", help="folder that always holds the current export; CLEAN/clean.csv by default")
 
     sub = command(run_load, "--warehouse")
     one_of(sub, "--clean", "--csv")
@@ -203,7 +237,9 @@ def _parser() -> ArgumentParser:
 
     command(run_import_raw, "--folder", "--raw")
     command(run_import_star, "--source", "--warehouse")
+    command(run_merge_cities, "--warehouse")
     command(run_compact, "--root")
+    command(run_superseded, "--root").add_argument("--keep", type=int, default=24, help="latest versions to keep")
     command(run_export, "--warehouse", "--output").add_argument("--month", type=_year_and_month, help="only YYYY-MM")
 
     sub = command(run_query, "--tables")

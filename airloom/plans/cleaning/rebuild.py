@@ -10,7 +10,7 @@ from airloom import schemas
 from airloom.functions.instants import format_iso
 from airloom.plans.cleaning import readings, validation
 from airloom.session import together
-from airloom.sources.clean_csv import write_clean_csv
+from airloom.sources.clean_csv import stage_export, swap_in_export
 from airloom.sources.snapshots import Snapshot, Table
 from airloom.sources.tables import spread
 from airloom.workspace import materialize
@@ -35,13 +35,14 @@ def _report(clean: DataFrame) -> CleanReport:
 
 
 class CleanZone:
-    """The output of the latest rebuild under `root`."""
+    """The output of the latest rebuild under `root`. The CSV export is always at `csv_path`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, csv_path: str | None = None):
         if not root:
             raise ValueError("no clean zone was given")
         self.spark = spark
         self.root = root
+        self.csv_path = csv_path or f"{root}/clean.csv"
 
     def readings(self) -> DataFrame:
         return Snapshot(self.spark, self.root).read(CLEAN_TABLE)
@@ -49,13 +50,8 @@ class CleanZone:
     def quarantine(self) -> DataFrame:
         return Snapshot(self.spark, self.root).read(QUARANTINE)
 
-    def csv_folder(self) -> str | None:
-        """Where the current CSV export lies; None before the first."""
-        folder = Snapshot(self.spark, self.root).notes.get("csv")
-        return folder and f"{self.root}/{folder}"
-
     def rebuild(self, files: DataFrame) -> CleanReport:
-        """Replace table, export and quarantine in one step. Without usable rows, table and export stay as they are.
+        """Replace table, quarantine and export. After a failure or without usable rows, table and export stay.
 
         Of several readings for a city and instant, the one with the greatest path, then place in the list, wins:
         a later poll beats an earlier one, and a backfill beats both.
@@ -68,15 +64,16 @@ class CleanZone:
             lambda: readings.in_export_order(readings.deduplicate(flat, ["path", "pos"]).drop("path", "pos")),
             lambda: snapshot.replace(QUARANTINE, validation.rejected_files(inspected)),
         )
-        report = CleanReport()
+        report, export = CleanReport(), None
         if rows:
-            snapshot.notes["csv"] = snapshot.unused_folder("csv")
-            report, *_ = together(
+            report, export, _ = together(
                 self.spark,
                 lambda: _report(clean),
+                lambda: stage_export(clean, self.csv_path),
                 lambda: snapshot.replace(CLEAN_TABLE, clean),
-                lambda: write_clean_csv(clean, f"{self.root}/{snapshot.notes['csv']}"),
             )
         snapshot.publish()
+        if export:
+            swap_in_export(self.spark, export, self.csv_path)
         log.info("rebuilt %s: %s", self.root, report)
         return report

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import day_bounds
 from airloom.functions.names import document_path, history_name
-from airloom.plans.ingest.answers import documents, failures, label_history, settle
+from airloom.operators.dedup import keep_last
+from airloom.operators.joins import join_matching
+from airloom.plans.ingest.answers import documents, failures, label_history, settle, with_landed
 from airloom.schemas import CATALOG
 from airloom.session import together
 from airloom.sources.raw_zone import FILES, RawZone, stage_files
@@ -26,10 +28,12 @@ DEFAULT_MONTHS = 3
 DAYS_PER_STEP = 7
 
 REQUEST_COLUMNS = ("entry_no", "day", "ville", "pays", "lat", "lon", "start_epoch", "end_epoch", "source_name")
+# A request that fails is logged, and logged again with a null `cause` once it succeeds. `holder` is the greatest
+# catalog row that has landed a document under the same path.
 FAILURE_LOG = Table(
     "failed_requests",
     f"{CATALOG}, day DATE, start_epoch BIGINT, end_epoch BIGINT, source_name STRING, "
-    "attempts INT, cause STRING, http_status INT, error_text STRING, version INT",
+    "attempts INT, cause STRING, http_status INT, error_text STRING, holder BIGINT, version INT",
 )
 
 # Takes the catalog, the first day and the exclusive end; gives the requests to make.
@@ -56,23 +60,39 @@ def plan_requests(catalog: DataFrame, start: date | Column, end: date | Column)
     return requests.select(*REQUEST_COLUMNS)
 
 
+def _stage_log(snapshot: Snapshot, outcomes: DataFrame) -> None:
+    outcomes = snapshot.with_period(outcomes, F.col("day"))
+    holders = outcomes.where("ok").groupBy("source_name").agg(F.max("entry_no").alias("new_holder"))
+    logged = failures(outcomes).join(holders, "source_name", "left")
+    logged = logged.withColumn("holder", F.greatest("holder", "new_holder"))
+    if snapshot.folders(FAILURE_LOG):
+        failing = _still_failing(snapshot.read(FAILURE_LOG, periods_of(outcomes)))
+        recovered = join_matching(outcomes.where("ok"), failing, REQUEST_COLUMNS, "left_semi")
+        logged = logged.unionByName(recovered, allowMissingColumns=True)
+    snapshot.append(FAILURE_LOG, logged.withColumn("version", F.lit(snapshot.version + 1)))
+
+
 def _stage_outcomes(snapshot: Snapshot, outcomes: DataFrame) -> None:
-    failed = failures(outcomes).withColumn("version", F.lit(snapshot.version + 1))
-    together(
-        snapshot.spark,
-        lambda: stage_files(snapshot, documents(outcomes)),
-        lambda: snapshot.append(FAILURE_LOG, snapshot.with_period(failed, F.col("day"))),
-    )
+    files = documents(outcomes.where(_may_land()))
+    together(snapshot.spark, lambda: stage_files(snapshot, files), lambda: _stage_log(snapshot, outcomes))
 
 
-def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame:
-    """Fetch history requests and return their outcomes. Successes land; a failure is logged and changes no file."""
-    outcomes = materialize(label_history(settle(fetch(requests.select(*REQUEST_COLUMNS)))))
+def _may_land() -> Column:
+    return F.col("holder").isNull() | (F.col("entry_no") > F.col("holder"))
+
+
+def _land(answered: DataFrame, zone: RawZone) -> DataFrame:
+    outcomes = materialize(label_history(settle(answered)))
     zone.land(partial(_stage_outcomes, outcomes=outcomes))
-    log.info("%d documents written; %d requests failed and are in the raw zone's failure log", *tally(outcomes))
+    log.info("%d documents written; %d requests failed, which the command failed-days lists", *tally(outcomes))
     return outcomes
 
 
+def land_requests(requests: DataFrame, fetch: Fetch, zone: RawZone) -> DataFrame:
+    """Fetch history requests and return their outcomes. Successes land; a failure is logged and changes no file."""
+    return _land(fetch(requests.select(*REQUEST_COLUMNS)).withColumn("holder", F.lit(None).cast("bigint")), zone)
+
+
 def backfill_steps(
     catalog: DataFrame,
     fetch: Fetch,
@@ -112,9 +132,24 @@ def tally(outcomes: DataFrame) -> tuple[int, int]:
     return tuple(outcomes.agg(F.count_distinct("path"), F.count_if(~F.col("ok"))).first())
 
 
-def failure_log(zone: RawZone) -> DataFrame:
-    """The failed requests, ready for `land_requests`, with the `version` of the zone that logged them."""
-    return zone.snapshot().read(FAILURE_LOG).drop(PERIOD)
+def _still_failing(logged: DataFrame) -> DataFrame:
+    return keep_last(logged, REQUEST_COLUMNS, ["version"]).where(F.col("cause").isNotNull())
+
+
+def failed_days(zone: RawZone) -> DataFrame:
+    """The city-days whose latest request failed, with its `cause` and the `version` of the zone that logged it."""
+    return _still_failing(zone.snapshot().read(FAILURE_LOG)).drop(PERIOD)
+
+
+def retry_failed_days(fetch: Fetch, zone: RawZone) -> DataFrame:
+    """Fetch just the `failed_days` again. Returns their outcomes with the `first_cause` and whether each `landed`.
+
+    `attempts` counts on from the earlier runs. As within one run, a path goes to its greatest catalog row.
+    """
+    earlier = [F.col("attempts").alias("earlier_attempts"), F.col("cause").alias("first_cause")]
+    answered = fetch(failed_days(zone).select(*REQUEST_COLUMNS, "holder", *earlier))
+    outcomes = _land(answered.withColumn("attempts", F.col("earlier_attempts") + F.col("attempts")), zone)
+    return with_landed(outcomes).withColumn("landed", F.col("landed") & _may_land())
 
 
 def summarize(outcomes: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def backfill_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def failed_days_recovery_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After a backfill, fetch again just the city-days in its stored list of failures, and tell how each fared."""
+    fetch, zone = history_service(spark, sf_dir), new_raw_zone(spark)
+    backfill.backfill(catalog_of(spark, sf_dir), fetch, zone, *BACKFILL_RANGE)
+    return backfill.retry_failed_days(fetch, zone).select(
+        "entry_no", "day", "ville", "first_cause", "cause", "attempts", "landed", "path", "entries"
+    )
+
+
 def backfill_replay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a backfill into a filled raw zone after its first day, rerun it, and tell what became of each file."""
     catalog, fetch, zone = catalog_of(spark, sf_dir), history_service(spark, sf_dir), given_raw_zone(spark, sf_dir)

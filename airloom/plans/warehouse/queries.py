@@ -9,18 +9,21 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom import schemas
 from airloom.functions.instants import calendar_columns, utc_midnight
 from airloom.operators.joins import broadcast_if_few
 from airloom.operators.merge import ACTION, INSERTED, KEPT, SAME, UPDATED
 from airloom.plans import inputs
 from airloom.plans.cleaning.readings import flatten
+from airloom.plans.cleaning.rebuild import CleanZone
 from airloom.plans.ingest import backfill, extract
-from airloom.plans.warehouse import audits, changes, key_register, refresh, rollup
+from airloom.plans.warehouse import audits, changes, city_merge, key_register, refresh, rollup
 from airloom.plans.warehouse.loading import Load, Warehouse
 from airloom.plans.warehouse.relational import RelationalWarehouse
 from airloom.plans.warehouse.star import read_star
 from airloom.schemas import CALENDAR, CITY, COORDINATES, FACT_KEY, MEASURES, STORED_CITY, STORED_READING
 from airloom.session import together
+from airloom.sources.clean_csv import read_lines
 from airloom.sources.database import Database, embedded_database
 from airloom.sources.tables import read_table, spread
 from airloom.workspace import materialize, materialize_as_table, new_folder
@@ -28,6 +31,7 @@ from airloom.workspace import materialize, materialize_as_table, new_folder
 log = logging.getLogger(__name__)
 
 REFRESH_RUN = datetime(2025, 1, 12, tzinfo=UTC)
+FIRST_HANDOVER = date(2025, 1, 10)
 # The days on which the second and each later load of a series begins.
 DATABASE_LOADS = (date(2025, 1, 10),)
 KEY_LOADS = (date(2025, 1, 9), date(2025, 1, 11))
@@ -95,6 +99,26 @@ def hourly_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.star().wide().select(*STORED_READING, changes.stored_id("fact_id", last_stored_id))
 
 
+def clean_handover_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Twice, rebuild the CSV at one path and load it knowing only that path; return each record and its action."""
+    files, csv_path = read_table(spark, sf_dir, "raw_files"), f"{new_folder(spark, 'handover')}/clean.csv"
+    clean, warehouse = CleanZone(spark, new_folder(spark, "clean"), csv_path), inputs.new_warehouse(spark)
+    records = spark.createDataFrame([], f"run_no INT, {schemas.CLEAN}, {ACTION} STRING")
+    for run_no, landed in enumerate([files.where(F.col("modified_at") < utc_midnight(FIRST_HANDOVER)), files], 1):
+        if clean.rebuild(landed).rows:
+            load = warehouse.load_csv(read_lines(spark, csv_path))
+            judged = load.batch.join(load.facts.select("serial", ACTION), "serial").drop("serial")
+            records = records.unionByName(judged.withColumn("run_no", F.lit(run_no)))
+    return records
+
+
+def city_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the cities that spellings split in the given star; return every fact as kept, moved or set aside."""
+    warehouse = inputs.given_warehouse(spark, sf_dir)
+    city_merge.merge_cities(warehouse)
+    return city_merge.merge_outcomes(warehouse.snapshot())
+
+
 def backfill_to_warehouse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry a backfill through cleaning into the given star, and count what it added and revised per city and day."""
     raw, warehouse = inputs.new_raw_zone(spark), inputs.given_warehouse(spark, sf_dir)

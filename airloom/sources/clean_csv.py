@@ -1,15 +1,17 @@
 """The clean table as CSV: a header, the 14 clean columns, ISO-8601 instants and empty fields for nulls."""
 
+import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.instants import format_iso, parse_iso
 from airloom.operators.numbering import number_rows
 from airloom.schemas import CITY, CLEAN_COLUMNS, COORDINATES, MEASURES
-from airloom.sources.files import require_path
+from airloom.sources.files import Files, require_path
+from airloom.workspace import materialize_as_table
 
 HEADER = ",".join(CLEAN_COLUMNS)
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -19,6 +21,12 @@ NUMERIC_COLUMNS = (*COORDINATES, *MEASURES)
 # On a line with more fields than this, Spark's parser fails the job instead of marking the line.
 PARSER_COLUMNS = 20_480
 
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|(?!")[^,]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CLEAN_COLUMNS) - 1}}}\z"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+_STARTS_IN_QUOTES = rf'\A{_QUOTED}"(?:,{_FIELD})*+\r?\z'
+
 
 def write_clean_csv(readings: DataFrame, folder: str) -> None:
     """Write to a new folder. Taken by name, its files keep the order of the rows; each starts with the header.
@@ -33,15 +41,64 @@ def write_clean_csv(readings: DataFrame, folder: str) -> None:
     text.write.options(header=True, **DIALECT).csv(folder)
 
 
+def stage_export(readings: DataFrame, path: str) -> str:
+    """Write the next export for `path` beside it and return where. A path that holds anything else is refused."""
+    if not all(name.startswith(("part-", "_SUCCESS", ".")) for name in Files(readings.sparkSession, path).names(path)):
+        raise FileExistsError(f"{path} holds something other than an export")
+    staged = f"{path.rstrip('/')}.versions/{uuid.uuid4().hex}"
+    write_clean_csv(readings, staged)
+    return staged
+
+
+def swap_in_export(spark: SparkSession, staged: str, path: str) -> None:
+    """Make `path` the folder of a staged export. The one that it replaces is kept in the folder `path`.versions."""
+    files, replaced = Files(spark, path), f"{staged}-replaced"
+    if files.exists(path):
+        files.move_to_new(path, replaced)
+    try:
+        files.move_to_new(staged, path)
+    except Exception:
+        if files.exists(replaced):
+            files.move_to_new(replaced, path)
+        raise
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has line breaks inside quotes.
+
+    Just those two lines have an odd number of quotes. Neighbours among such lines pair up from the left if they fit
+    each other, so a line that was merely cut inside quotes does not swallow the rest of its file.
+    """
+    line, in_file = F.col("line"), Window.partitionBy("file_path").orderBy("line_no")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    ends = [line.rlike(_ENDS_IN_QUOTES).alias("opens"), line.rlike(_STARTS_IN_QUOTES).alias("closes")]
+    odd = lines.where(quotes % 2 == 1).select("file_path", "line_no", *ends)
+    fits = F.col("opens") & F.lead("closes", default=False).over(in_file)
+    odd = odd.withColumns({"last": F.lead("line_no").over(in_file), "fits": fits, "nth": F.row_number().over(in_file)})
+    in_a_row = F.col("nth") - F.zeroifnull(F.max(F.when(~F.col("fits"), F.col("nth"))).over(in_file))
+    return odd.withColumn("pairs", in_a_row % 2 == 1).where("pairs").select(F.col("line_no").alias("first"), "last")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them in name order, as `line_no` and `line`."""
-    lines = spark.read.text(require_path(spark, path, "clean CSV")).select(
+    """Read a CSV file, or a folder of them in name order, as one `line` per record and the `line_no` where it starts.
+
+    Line breaks inside quotes stay in their record, yet a large file is still read by many tasks.
+    """
+    lines = spark.read.text(require_path(spark, path, "clean CSV"), lineSep="\n").select(
         F.col("value").alias("line"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place"),
     )
-    return number_rows(lines, "line_no", ["file_path", "file_block_start", "place"]).rows.select("line_no", "line")
+    lines = number_rows(lines, "line_no", ["file_path", "file_block_start", "place"]).rows
+    broken, records = materialize_as_table(_broken_records(lines)), lines.select("line_no", "line")
+    if not broken.isEmpty():
+        parts = broken.select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+        mended = records.join(parts, "line_no").groupBy("first").agg(whole)
+        records = records.join(parts, "line_no", "left_anti").union(mended)
+    line = F.col("line")
+    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +110,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text_schema = ", ".join(f"{name} STRING" for name in (*CLEAN_COLUMNS, "misfit"))
     commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
-    parsable = F.when(commas < PARSER_COLUMNS, F.col("line")).otherwise("too many fields")
+    parsable = F.when((commas < PARSER_COLUMNS) | F.col("line").rlike(_RECORD), F.col("line")).otherwise("too many")
     record = F.from_csv(parsable, text_schema, {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
     # As a generator, the parse is not copied into the filters that callers put on the result.
     fields = lines.where(~F.col("line").isin("", HEADER)).select("line_no", "line", F.inline_outer(F.array(record)))

@@ -151,16 +151,23 @@ def recorded_current(responses: DataFrame, run_at: datetime, attempt: int = 1) -
 
 
 def recorded_history(responses: DataFrame) -> Fetch:
-    """Replay the history route with its retries: the first attempt that got through decides, or else the last."""
-    request_key = list(HISTORY.parameters.values())
-    attempt = F.col("attempt")
-    final = responses.where(
-        attempt.between(1, HISTORY.attempts) & (F.col("http_status").isNotNull() | (attempt == HISTORY.attempts))
-    )
-    answers = keep_last(final, request_key, [-attempt, "call_id"]).select(*request_key, *_answer_columns(), "attempt")
+    """Replay the history route with its retries: the first attempt that got through decides, or else the last.
+
+    A request that tells its `earlier_attempts` gets the answers that were recorded after those.
+    """
+    request_key, attempt = list(HISTORY.parameters.values()), F.col("attempt")
 
     def fetch(requests: DataFrame) -> DataFrame:
-        answered = join_answers(requests, answers, request_key, "left")
+        key, calls = request_key, responses
+        if "earlier_attempts" in requests.columns:
+            key = [*request_key, "earlier_attempts"]
+            calls = calls.withColumn("earlier_attempts", F.explode(F.sequence(attempt - HISTORY.attempts, attempt - 1)))
+            calls = calls.withColumn("attempt", attempt - F.col("earlier_attempts"))
+        final = calls.where(
+            attempt.between(1, HISTORY.attempts) & (F.col("http_status").isNotNull() | (attempt == HISTORY.attempts))
+        )
+        answers = keep_last(final, key, [-attempt, "call_id"]).select(*key, *_answer_columns(), "attempt")
+        answered = join_answers(requests, answers, key, "left")
         return answered.withColumn("attempts", F.coalesce(attempt, F.lit(HISTORY.attempts))).drop("attempt")
 
     return fetch

@@ -1,6 +1,8 @@
 """Validation, the rebuild and the CSV form. Malformed files and lines are made up for the tests."""
 
 import json
+import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from airloom import schemas
 from airloom.plans.cleaning import archive, queries, validation
 from airloom.plans.cleaning.rebuild import CleanReport, CleanZone
-from airloom.plans.quality.census import count_shapes
+from airloom.plans.quality.census import schema_census
 from airloom.sources import clean_csv
 from airloom.sources.raw_zone import RawZone, read_raw_folder
+from airloom.sources.snapshots import Snapshot
 from airloom.sources.tables import read_table
-from tests.support import document, raw_files, rows_of
+from tests.support import document, raw_files, readings, rows_of
 
 FILE_STATUSES = {
     "": "not_json",
@@ -64,15 +67,73 @@ def test_the_last_label_of_a_document_counts_and_keeps_its_letters(spark):
     assert rows_of(decoded, "_meta.ville", "_meta.pays", "_meta.lat") == [("Île é 市", None, 3.0)] * 3
 
 
-def test_the_census_counts_the_last_of_a_repeated_key():
-    assert count_shapes('{"a": 1, "a": [[null, true], "x"]}') == {
-        ("a", "array"): 1,
-        ("a[]", "array"): 1,
-        ("a[]", "string"): 1,
-        ("a[][]", "null"): 1,
-        ("a[][]", "boolean"): 1,
+def census_of(spark, *contents):
+    census = schema_census(raw_files(spark, dict(zip("abcdefgh", contents))))
+    assert not re.search("Python|Arrow|Pandas", census._jdf.queryExecution().executedPlan().toString())
+    return {(row.key_path, row.json_type): (row.occurrences, row.files) for row in census.collect()}
+
+
+def test_the_census_counts_the_last_of_a_repeated_key(spark):
+    assert census_of(spark, '{"a": 1, "a": [[null, true], "x", "y"]}', '{"a": NaN}', '{"a": ["z"]}', "[{}]", "{}") == {
+        ("a", "array"): (2, 2),
+        ("a[]", "array"): (1, 1),
+        ("a[]", "string"): (3, 2),
+        ("a[][]", "null"): (1, 1),
+        ("a[][]", "boolean"): (1, 1),
+    }
+
+
+def test_the_census_spells_every_key_exactly(spark):
+    keys = ["é市😀", "a+b %41 %u0041", 'back\\slash\\u00e9 "\n', "", "%folded", "%alias", "k" * 50_001]
+    value = {key: {key: 1.5} for key in keys}
+    expected = {shape: (2, 2) for key in keys for shape in [(key, "object"), (f"{key}.{key}", "number")]}
+    assert census_of(spark, json.dumps(value), json.dumps(value, ensure_ascii=False)) == expected
+
+
+def test_the_census_reaches_any_depth(spark):
+    census = census_of(spark, '{"a": ' + "[" * 1_100 + '{"é\\"+": "%"}' + "]" * 1_100 + "}")
+    assert set(census) == {*(("a" + "[]" * n, "array") for n in range(1_100))} | {
+        ("a" + "[]" * 1_100, "object"),
+        ("a" + "[]" * 1_100 + '.é"+', "string"),
+    }
+
+
+def test_no_size_of_an_unknown_value_rejects_a_file(spark):
+    members = {
+        f'"{"k" * 50_001}" : 1': "accepted",
+        f'"n": -{"9" * 1_001}': "accepted",
+        f'"deep": {"[" * 1_000}{"]" * 1_000}': "accepted",
+        '"deep": ' + '{"]\\"": ' * 3_000 + "1" + "}" * 3_000: "accepted",
+        f'"list": [{{"dt": {"9" * 1_001}}}]': "bad_value",
+        f'"{"k" * 50_001}\\x": 1': "not_json",
+        f'"n": 0{"9" * 1_001}': "not_json",
+        f'"deep": {"[" * 1_200}1 2{"]" * 1_200}': "not_json",
+        f'"deep": {"[" * 1_200}{"]" * 1_199}': "not_json",
     }
-    assert not count_shapes('{"a": NaN}')
+    start = document({"dt": 5}, ville="Île").removesuffix("}")
+    files = raw_files(spark, {f"a/{number}.json": f"{start}, {member}}}" for number, member in enumerate(members)})
+    inspected = validation.inspect_files(files).sort("path").select("status", "_meta.ville", "list.dt").collect()
+    assert [row.status for row in inspected] == list(members.values())
+    assert all(row[1:] == ("Île", [5]) for row in inspected if row.status == "accepted")
+
+
+def test_a_folder_loses_no_file_to_its_name_or_size(spark, tmp_path):
+    files = {
+        "_Lead/_Lead_history_2025-01-01.json": document({"dt": 0}, ville=" Lead"),
+        ".dot/.dot_history_2025-01-01.json": document({"dt": 0}, ville=".dot"),
+        "A:B/A:B_history_2025-01-01.json": document({"dt": 0}, ville="A:B"),
+        "[a]*{b}?#/empty.json": "",
+    }
+    for path, content in files.items():
+        (tmp_path / "files" / path).parent.mkdir(parents=True)
+        (tmp_path / "files" / path).write_text(content)
+    scanned = read_raw_folder(spark, str(tmp_path / "files"))
+    raw, clean = RawZone(spark, str(tmp_path / "raw")), CleanZone(spark, str(tmp_path / "clean"))
+    archive.archive_files(scanned, raw)
+    assert dict(rows_of(raw.files(), "path", "content")) == files
+    clean.rebuild(scanned)
+    assert rows_of(clean.readings(), "ville") == [(" Lead",), (".dot",), ("A:B",)]
+    assert rows_of(clean.quarantine()) == [("[a]*{b}?#/empty.json", "not_json", "")]
 
 
 def test_a_folder_of_indented_files_is_rebuilt_into_an_ordered_csv(spark, tmp_path):
@@ -93,7 +154,7 @@ def test_a_folder_of_indented_files_is_rebuilt_into_an_ordered_csv(spark, tmp_pa
 
     zone = CleanZone(spark, str(tmp_path / "clean"))
     assert zone.rebuild(scanned) == CleanReport(4, 2, "1970-01-01T00:00:00+00:00", "1970-01-01T00:01:00+00:00")
-    (export,) = Path(zone.csv_folder()).glob("*.csv")
+    (export,) = Path(zone.csv_path).glob("*.csv")
     assert export.read_text("utf-8").splitlines() == [
         clean_csv.HEADER,
         "Alto,XA,,,1970-01-01T00:00:00+00:00,,,,,,,,,",
@@ -104,13 +165,44 @@ def test_a_folder_of_indented_files_is_rebuilt_into_an_ordered_csv(spark, tmp_pa
     assert rows_of(zone.quarantine()) == [("Alto/half_good.json", "bad_shape", files["Alto/half_good.json"])]
 
 
-def test_a_rebuild_without_rows_leaves_the_previous_output(spark, tmp_path):
+def exported(spark, path):
+    return rows_of(clean_csv.parse_lines(clean_csv.read_lines(spark, str(path))), "ville", "pays", "status")
+
+
+def test_a_rebuild_without_rows_or_with_a_failure_leaves_the_previous_output(spark, tmp_path, monkeypatch):
     zone = CleanZone(spark, str(tmp_path))
     zone.rebuild(raw_files(spark, {"a/b.json": document({"dt": 1})}))
-    before = zone.csv_folder(), rows_of(zone.readings())
+    before = exported(spark, zone.csv_path), rows_of(zone.readings())
     for files in ({}, {"a/b.json": document(), "a/c.json": "["}):
         assert zone.rebuild(raw_files(spark, files)).rows == 0
-        assert (zone.csv_folder(), rows_of(zone.readings())) == before
+    monkeypatch.setattr(Snapshot, "publish", lambda snapshot: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        zone.rebuild(raw_files(spark, {"a/b.json": document({"dt": 1}, ville="Bay")}))
+    assert (exported(spark, zone.csv_path), rows_of(zone.readings())) == before
+
+
+def test_each_export_replaces_the_last_at_the_same_path_and_nothing_else(spark, tmp_path):
+    zone = CleanZone(spark, str(tmp_path / "clean"), str(tmp_path / "handover"))
+    for ville in ("Alto", "Bay"):
+        zone.rebuild(raw_files(spark, {"a/b.json": document({"dt": 1}, ville=ville)}))
+        assert exported(spark, tmp_path / "handover") == [(ville, "XA", "ok")]
+    with pytest.raises(FileExistsError):
+        clean_csv.stage_export(zone.readings(), str(tmp_path))
+
+
+def test_any_name_survives_the_export(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "3000")
+    names = ["".join(letters) for size in (1, 2, 3) for letters in product('a \r\n",', repeat=size)]
+    names += [f"x\n{line('Forged')}\n", f"{line('')}\n", f"\n{clean_csv.HEADER}\n"]
+    cities = [(name, pays) for name in names for pays in ("XA", name)]
+    rows = readings(spark, *({"ville": ville, "pays": pays} for ville, pays in cities))
+    clean_csv.write_clean_csv(rows.coalesce(2), str(tmp_path / "csv"))
+    assert exported(spark, tmp_path / "csv") == sorted(((*city, "ok") for city in cities), key=repr)
+
+
+def test_a_line_cut_inside_quotes_takes_no_other_with_it(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\r\n".join(['"Cut, ', line(), line('"Two\r\nLines"'), ""]), newline="")
+    assert exported(spark, tmp_path) == [("Alto", "NA", "ok"), ("Two\r\nLines", "NA", "ok"), (None, None, "bad_fields")]
 
 
 def line(ville="Alto", at="2025-01-01T00:00:00Z", aqi="2", co="1"):
@@ -122,6 +214,7 @@ def test_each_csv_line_gets_its_status(spark):
         line(aqi="2.0", co="-1.5e2"): ("ok", "Alto", 2, -150.0),
         line(ville='"a ""b"", c\\"', co='".5"'): ("ok", 'a "b", c\\', 2, 0.5),
         line(ville=" #x ", aqi=""): ("ok", " #x ", None, 1.0),
+        line(ville=f'"{"," * 30000}"'): ("ok", "," * 30000, 2, 1.0),
         line(ville="#x"): ("ok", "#x", 2, 1.0),
         line(ville='""', co='""'): ("ok", None, 2, None),
     }

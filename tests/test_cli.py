@@ -1,12 +1,12 @@
 """The commands from end to end, with a stand-in for the network. The address and API key are made up for the tests."""
 
+import csv
 import json
 from functools import partial
 
 import pytest
 
 from airloom import cli
-from airloom.plans.cleaning.rebuild import CleanZone
 from airloom.plans.warehouse.loading import Warehouse
 from airloom.sources.database import embedded_database
 from airloom.sources.raw_zone import RawZone
@@ -66,9 +66,9 @@ def test_plain_files_travel_through_csv_and_a_database(spark, run, tmp_path):
     (tmp_path / "files/Alto").mkdir(parents=True)
     (tmp_path / "files/Alto/a.json").write_text(document({"dt": 0, "main": {"aqi": 3}}))
     assert run("import-raw --folder {0}/files --raw {0}/raw") == 0
-    assert run("clean --raw {0}/raw --clean {0}/clean") == 0
+    assert run("clean --raw {0}/raw --clean {0}/clean --csv {0}/handover") == 0
     with embedded_database(spark) as url:
-        assert run(f"load --csv {CleanZone(spark, str(tmp_path / 'clean')).csv_folder()} --warehouse {url}") == 0
+        assert run(f"load --csv {{0}}/handover --warehouse {url}") == 0
         assert run(f"import-star --source {url} --warehouse {{0}}/star") == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 0, 3)]
 
@@ -91,3 +91,14 @@ def test_the_stream_follows_the_raw_zone(spark, run, tmp_path):
 
     assert run(f"backfill {FETCHING} --start 2025-01-07 --end 2025-01-08 --gaps-of {{0}}/star") == run(follow) == 0
     assert stored(spark, tmp_path / "star") == [("Alto", 1, 1), ("Alto", 2, 2)]
+
+
+def test_failed_days_are_listed_without_the_service_and_can_be_retried(run, tmp_path, monkeypatch, capsys):
+    (tmp_path / "cities.json").write_text('[{"ville": "Alto", "lat": 1, "lon": 2}, {"ville": "Low", "lat": -1}]')
+    assert run(f"backfill {FETCHING} --start 2025-01-07 --end 2025-01-08") == 0
+    assert run("retry-failed-days --service-url https://air.example.invalid --raw {0}/raw") == 0
+    monkeypatch.delenv(cli.API_KEY_VARIABLE)
+    assert run("failed-days --raw {0}/raw") == 0
+    (row,) = csv.DictReader(capsys.readouterr().out.splitlines())
+    assert [row[name] for name in ("ville", "day", "cause", "attempts")] == ["Low", "2025-01-07", "http", "2"]
+    assert "MADE-UP-KEY" not in row["error_text"]

@@ -77,7 +77,7 @@ def test_only_network_failures_are_retried(spark, zone):
         (4, 2, "http"),
     ]
     assert backfill.tally(outcomes) == (2, 3)
-    assert all(text and API_KEY not in text for (text,) in rows_of(backfill.failure_log(zone), "error_text"))
+    assert all(text and API_KEY not in text for (text,) in rows_of(backfill.failed_days(zone), "error_text"))
     landed = contents(zone)["Town_0/Town_0_history_2025-01-07.json"]
     bounds = {"lat": "0.0", "lon": "2.5", "start": "1736208000", "end": "1736294400"}
     assert landed["asked"] == ["/data/2.5/air_pollution/history", bounds, 20]
@@ -102,10 +102,22 @@ def test_a_replay_replaces_only_what_it_fetched(spark, zone):
     backfill.backfill(catalog, scripted({1: [500]}, body='{"run": 2}').history, zone, DAY, NEXT_DAY)
     assert [document["run"] for _, document in sorted(contents(zone).items())] == [2, 1, 1, 1]
 
-    backfill.land_requests(backfill.failure_log(zone), scripted({}, body='{"run": 3}').history, zone)
+    backfill.retry_failed_days(scripted({}, body='{"run": 3}').history, zone)
     assert [document["run"] for _, document in sorted(contents(zone).items())] == [2, 1, 3, 1]
 
 
+def test_a_retry_clears_the_list_and_leaves_a_shared_path_to_its_greatest_row(spark, zone):
+    catalog = catalog_of(spark, 5).replace({"Town 1": "Town 0", "Town 3": "Town 2"}, subset="ville")
+    backfill.backfill(catalog, scripted({0: [500], 3: [500], 4: [500]}, body='{"run": 1}').history, zone, DAY, NEXT_DAY)
+    retried = backfill.retry_failed_days(scripted({4: [None, 404]}, body='{"run": 2}').history, zone)
+    assert rows_of(retried, "entry_no", "ok", "landed") == [(0, True, False), (3, True, True), (4, False, False)]
+    assert [document["run"] for _, document in sorted(contents(zone).items())] == [1, 2]
+    assert rows_of(backfill.failed_days(zone), "entry_no", "attempts", "http_status") == [(4, 3, 404)]
+
+    backfill.backfill(catalog, scripted({}).history, zone, DAY, NEXT_DAY)
+    assert backfill.failed_days(zone).isEmpty()
+
+
 def test_a_resumed_backfill_asks_only_for_what_is_missing(spark, zone):
     catalog = catalog_of(spark, 2)
     backfill.backfill(catalog, scripted({1: [500]}).history, zone, DAY, NEXT_DAY)

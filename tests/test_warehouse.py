@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from airloom import schemas
 from airloom.operators.constraints import ConstraintError, broken_checks
 from airloom.plans.reports.export import export_wide
-from airloom.plans.warehouse import loading, queries, rollup
+from airloom.plans.warehouse import city_merge, loading, queries, rollup
 from airloom.plans.warehouse.csv_input import UnreadableLinesError
+from airloom.plans.warehouse.dialects import DIALECTS, ID_MAP, REJECTED_LINES, UNNAMED_READINGS
 from airloom.plans.warehouse.loading import LoadReport, Warehouse
-from airloom.plans.warehouse.relational import DIALECTS, RelationalWarehouse
+from airloom.plans.warehouse.relational import RelationalWarehouse
 from airloom.plans.warehouse.star import CONSTRAINTS, read_star
 from airloom.sources.clean_csv import HEADER
 from airloom.sources.database import Database, embedded_database
@@ -183,11 +184,79 @@ def test_ids_are_unique_and_stored_ones_are_kept(spark, awkward_tables, query, i
 
 def test_the_postgresql_statements_run_on_an_engine_with_its_syntax(spark):
     dialect, engine = DIALECTS["postgresql"], duckdb.connect()
+    engine.execute(f"CREATE SEQUENCE ids; CREATE TABLE id_map ({ID_MAP})")
     for table in CONSTRAINTS:
-        engine.execute(dialect.create(table))
-    engine.execute(f"CREATE TABLE stage ({dialect.staged_columns('dim_ville')})")
-    engine.execute("INSERT INTO stage VALUES (1, 'Alto', NULL, 1, 2)")
-    engine.execute(dialect.insert("dim_ville", "stage"))
-    engine.execute("UPDATE stage SET latitude = NULL")
-    engine.execute(dialect.update("dim_ville", "stage"))
+        engine.execute(dialect.create(table).replace("GENERATED BY DEFAULT AS IDENTITY", "DEFAULT nextval('ids')"))
+        engine.execute(f"CREATE TABLE new_{table} ({dialect.staged_columns(table)})")
+    engine.execute("INSERT INTO new_dim_ville VALUES (99, 'Alto', NULL, 1, 2)")
+    engine.execute("; ".join(dialect.insert_dimension("dim_ville", "new_dim_ville", "id_map")))
+    engine.execute("UPDATE new_dim_ville SET ville_id = 1, latitude = NULL")
+    engine.execute(dialect.update("dim_ville", "new_dim_ville"))
     assert engine.sql("FROM dim_ville").fetchall() == [(1, "Alto", None, None, 2.0)]
+
+    engine.execute("INSERT INTO dim_temps VALUES (7, '2025-01-01', '2025-01-01', 0, 'Mercredi', false, 1, 2025)")
+    engine.execute("INSERT INTO new_fact_aqi (fact_id, ville_id, temps_id, aqi) VALUES (99, 99, 7, 3)")
+    engine.execute(dialect.insert_facts("new_fact_aqi", "id_map", "id_map"))
+    assert engine.sql("SELECT fact_id, ville_id, temps_id, aqi FROM fact_aqi").fetchall() == [(2, 1, 7, 3)]
+
+
+def test_a_postgresql_address_becomes_jdbc_without_its_login(spark):
+    # The login is made up for the test.
+    database = Database(spark, "postgresql://anna:p%40ss@db.example.invalid:5433/air?sslmode=require")
+    assert (database.product, database.properties) == ("postgresql", {"user": "anna", "password": "p@ss"})
+    assert database.url == "jdbc:postgresql://db.example.invalid:5433/air?sslmode=require"
+
+
+def test_a_city_that_another_writer_adds_during_a_load_is_shared(spark, database, monkeypatch):
+    send = database._send
+
+    def send_after_another_writer(*arguments):
+        database.database.transaction(["INSERT INTO dim_ville (nom, pays) VALUES ('Alto', 'XA')"])
+        send(*arguments)
+
+    monkeypatch.setattr(database, "_send", send_after_another_writer)
+    database.load(readings(spark, {}, {"ville": "Alto "}, {"ville": "x" * 5_000}))
+    database.database.transaction(["INSERT INTO dim_ville (nom) VALUES ('Later')"])
+    assert rows_of(database.star().cities, "ville_id") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(database.star().wide(), "nom") == [("Alto ",), ("Alto",), ("x" * 5_000,)]
+
+
+def test_a_database_keeps_what_a_load_sets_aside(spark, database):
+    good = "Alto,NA,1,2,2025-01-01T00:00:00Z,2,,,,,,,,"
+    database.load_csv(spark.createDataFrame(list(enumerate([good, "cut,short", good[4:]])), schemas.CSV_LINE))
+    assert rows_of(database.read(REJECTED_LINES)) == [(1, "cut,short", "bad_fields", 1), (2, good[4:], "no_name", 1)]
+    for co in (1.0, 2.0):
+        database.load_clean_table(readings(spark, {"ville": None, "co": co}))
+    assert rows_of(database.read(UNNAMED_READINGS), "co") == [(2.0,)]
+
+
+def test_a_load_asks_the_database_only_for_its_own_range_of_instants(spark, database, settings, stage_plans):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    database.load(readings(spark, {"at": "2025-01-10T12:00:00"}))
+    assert "GreaterThanOrEqual(TIMESTAMP_UTC,2025-01-" in "\n".join(stage_plans)
+
+
+def test_a_value_that_would_read_back_as_infinity_is_refused(spark, database):
+    with pytest.raises(Exception, match="in place of NaN or infinity"):
+        database.load(readings(spark, {"co": 1.78e308}))
+    assert database.star().cities.isEmpty()
+
+
+def test_unchanged_readings_of_a_clean_table_stay_out_of_the_batch(spark, warehouse):
+    warehouse.load_clean_table(readings(spark, *FIRST))
+    again = [{**FIRST[0], "co": 7.0, "latitude": 5.0}, {**FIRST[1], "latitude": 6.0}, *FIRST[2:], {"ville": "New"}]
+    load = warehouse.load_clean_table(readings(spark, *again))
+    assert (load.size, load.report) == (2, LoadReport(loaded=5, inserted=1, updated=1, unchanged=3))
+    cities = warehouse.star().cities
+    assert rows_of(cities.where("nom = 'Alto' AND pays = 'XA'"), "latitude") == [(6.0,)]
+    assert cities.where("ville_id > 0").count() == 4
+
+
+def test_merging_cities_again_changes_nothing(spark, warehouse):
+    warehouse.load(readings(spark, *FIRST))
+    warehouse.keep_daily_rollup()
+    for _ in range(2):
+        city_merge.merge_cities(warehouse)
+        assert warehouse.snapshot().version == 3
+    assert rows_of(warehouse.snapshot().read(city_merge.MERGED_CITIES), "nom") == [("Alto ",)]
+    assert rows_of(rollup.read_rollup(warehouse.snapshot()), "nom", "facts") == [("Alto", 1), ("Alto", 1), ("Alto", 2)]
