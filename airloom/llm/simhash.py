@@ -7,6 +7,7 @@ are verified bit by bit. No link is missed, and equal fingerprints are indexed o
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -76,26 +77,25 @@ def _tiles(postings: DataFrame, tile_size: int) -> DataFrame:
     return tiles.select("left", "right")
 
 
-def _spanning_links(links: np.ndarray) -> np.ndarray:
+def _spanning_links(links: np.ndarray) -> pa.RecordBatch:
     """Fewer links than fingerprints that connect the same ones."""
     nodes, ends = np.unique(links, return_inverse=True)
     roots = nodes[lowest_linked(*ends.reshape(2, -1), len(nodes))]
-    return np.stack([nodes, roots])[:, nodes != roots]
+    return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
 
-def _verified_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    lefts, rights = (side.flatten().to_numpy() for side in tiles.columns)
-    heights, widths = (side.value_lengths().to_numpy() for side in tiles.columns)
-    partners, first_partners = np.repeat(widths, heights), np.repeat(np.cumsum(widths) - widths, heights)
-    links = np.empty((2, 0), np.int64)
-    for part in slices(partners, _PAIRS_AT_ONCE):
-        pairs = np.stack([np.repeat(lefts[part], partners[part]), rights[ranges(first_partners[part], partners[part])]])
-        same_bytes = pairs[0].view(np.uint8) == pairs[1].view(np.uint8)
-        tally = np.bitwise_count(same_bytes.view(np.uint64))
-        pairs = pairs[:, tally >= BYTES - max_distance]
-        distance = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
-        links = _spanning_links(np.hstack([links, pairs[:, distance <= max_distance]]))
-    return pa.record_batch(list(links), names=["a", "b"])
+def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in batches:
+        lefts, rights = (side.flatten().to_numpy() for side in tiles.columns)
+        heights, widths = (side.value_lengths().to_numpy() for side in tiles.columns)
+        partners, firsts = np.repeat(widths, heights), np.repeat(np.cumsum(widths) - widths, heights)
+        for part in slices(partners, _PAIRS_AT_ONCE):
+            pairs = np.stack([np.repeat(lefts[part], partners[part]), rights[ranges(firsts[part], partners[part])]])
+            same_bytes = pairs[0].view(np.uint8) == pairs[1].view(np.uint8)
+            tally = np.bitwise_count(same_bytes.view(np.uint64))
+            pairs = pairs[:, tally >= BYTES - max_distance]
+            distance = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
+            yield _spanning_links(pairs[:, distance <= max_distance])
 
 
 def fingerprint_links(
@@ -114,11 +114,8 @@ def fingerprint_links(
     term_bytes = term_bytes or min(guaranteed, math.ceil(math.log(fingerprints.count() + 2, 256)))
     if not 1 <= term_bytes <= guaranteed <= BYTES:
         raise ValueError("the distance must be 0 to 7 bits, and a term 1 to (8 - distance) bytes")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verified_links(tiles, max_distance) for tiles in batches)
-
-    return _tiles(_postings(fingerprints, max_distance, term_bytes), tile_size).mapInArrow(link, "a long, b long")
+    tiles = _tiles(_postings(fingerprints, max_distance, term_bytes), tile_size)
+    return tiles.mapInArrow(partial(_verified_links, max_distance), "a long, b long")
 
 
 def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -7,7 +7,8 @@ from airloom.llm.exact_dedup import content_hash, drop_exact_duplicates, exact_d
 from tests.llm.support import corpus
 from tests.support import assert_same_rows, rows_of
 
-TEXTS = [(5, "ab"), (2, "ab"), (2, "ab"), (None, "ab"), (3, "aB"), (4, "ab "), (6, ""), (7, None), (None, "é"), (3, "cd")]
+TEXTS = [(5, "ab"), (2, "ab"), (2, "ab"), (None, "ab"), (3, "aB"), (4, "ab ")]
+TEXTS += [(6, ""), (7, None), (None, "é"), (3, "cd")]
 
 
 def test_the_query_matches_its_statement(spark, tables):

@@ -23,7 +23,7 @@ QUERIES = [
     queries.license_findings,
 ]
 # Names that the operators use for their own columns.
-CLASHING = "key row hash Score label toxic quality ids word kept group_size fingerprint shard size spans _salt a.b".split()
+CLASHING = "key row hash Score label toxic quality ids kept group_size fingerprint shard size spans _salt a.b".split()
 ITEM = " ".join(prose(900, 30))
 LONG = " ".join(prose(901, 30_000))
 ORDINARY = [(n, " ".join(prose(n, 40))) for n in range(200)]

@@ -28,8 +28,8 @@ def plain_spans(text):
 
 
 def test_strong_findings_equal_plain_regular_expressions(spark, tmp_path):
-    fragments = ["token", "PassWord", "api_key", "apiKey", "ſecret", "secret:", "passwd=", "=", ": ", '"', " ", "😀", "\n"]
-    fragments += ["abc", "abcdef", "0123456789ab", "0123456789012345", "AKIA", "EXAMPLE0", "user=me "]
+    fragments = ["token", "PassWord", "api_key", "apiKey", "ſecret", "secret:", "passwd=", "=", ": ", '"']
+    fragments += [" ", "😀", "\n", "abc", "abcdef", "0123456789ab", "0123456789012345", "AKIA", "EXAMPLE0", "user=me "]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(1_500)]
     texts += [None, "secret:token:abcdefg", "é" * 10**6 + ACCESS_ID, "a" * 10**6, f"token=abcdef {ACCESS_ID} " * 10_000]

@@ -41,7 +41,8 @@ def test_fingerprints_of_odd_texts(spark):
 def test_the_query_equals_comparing_all_pairs(spark, small_tables):
     texts = by_id(read_corpus_table(spark, small_tables, "documents"), "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
-    roots = smallest_reachable(prints, [(a, b) for a in prints for b in prints if bits_apart(prints[a], prints[b]) <= 4])
+    close = [(a, b) for a in prints for b in prints if bits_apart(prints[a], prints[b]) <= 4]
+    roots = smallest_reachable(prints, close)
     expected = [(doc_id, f"{prints[doc_id]:016x}", root, root == doc_id) for doc_id, root in roots.items()]
     assert rows_of(queries.near_duplicate_classes(spark, small_tables)) == sorted(expected, key=repr)
 

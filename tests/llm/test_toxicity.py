@@ -66,7 +66,7 @@ def test_one_insult_at_the_end_of_a_very_long_text_rejects_it(spark, model):
 
 def test_words_that_only_accompany_an_insult_are_not_blamed(spark):
     texts = [(" ".join(prose(seed, 20)), 0) for seed in range(300)]
-    texts += [(" ".join([*prose(-seed - 1000, 20), INSULTS[seed % 4], "bystander" * (seed < 4)]), 1) for seed in range(30)]
+    texts += [(" ".join([*prose(1000 + n, 20), INSULTS[n % 4], "bystander" * (n < 8)]), 1) for n in range(30)]
     (stem,) = telling_stems(spark.createDataFrame(texts, "text string, label int"))
     assert "grumble".startswith(stem)
 
