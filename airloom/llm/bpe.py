@@ -6,7 +6,7 @@ for all others by a shuffle.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airloom.llm.corpus import carried, document_key, whole_text
-from airloom.llm.words import slices
+from airloom.functions.binding import let
+from airloom.llm.corpus import carried, document_key, releasing_shuffles, whole_text
+from airloom.llm.words import ranges, slices
 from airloom.operators.joins import BROADCAST_IDS
 from airloom.workspace import materialize_as_table
 
@@ -28,6 +29,8 @@ from airloom.workspace import materialize_as_table
 WORD = r"(?U)\s*+(?:\p{L}++(?=[\s!-@])|\S++)|\s++"
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
+# Spark sends Python 10,000 rows at a time, so short rows keep a batch small.
+_WORDS_PER_ROW = 128
 _WORDS_AT_ONCE = 200_000
 # The bytes that byte-level vocabularies spell as the character of the same number. The others take 256 onwards.
 _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -128,48 +131,82 @@ def _unpack(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(starts, _bounds([len(run) for run in runs]))
 
 
-def _ranked(documents: DataFrame, common: Broadcast, carry: list[str]) -> DataFrame:
-    """Each text as the packed `ranks` of its words among the common ones, from 1, and the `rare` words that rank 0.
+def _rank_words(runs: pa.Array, known: pa.Array) -> Iterator[tuple[bytes, list[str]]]:
+    """For each run of words, their packed ranks among the known ones, from 1, and the others, which rank 0."""
+    words, bounds = runs.flatten(), _bounds(runs.value_lengths())
+    ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy() + 1
+    missing = np.flatnonzero(ranks == 0)
+    rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.take(missing))
+    for part in slices(np.diff(bounds), _WORDS_AT_ONCE):
+        cuts = bounds[part.start : part.stop + 1]
+        yield from zip(_pack(ranks[cuts[0] : cuts[-1]], cuts - cuts[0]), rare[part].to_pylist())
+
+
+def _ranked(documents: DataFrame, common: Broadcast, carry: Sequence[str]) -> DataFrame:
+    """Each text as the `ranks` of its words and its `rare_words`, partitioned by its `key`.
 
     That takes about a third of the bytes of the text, and is the only form in which texts are shuffled.
     """
 
-    def rank(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _column(common, "word")
-        for texts in batches:
-            words, bounds = texts.flatten(), _bounds(texts.value_lengths())
-            ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy() + 1
-            runs = (bounds[part.start : part.stop + 1] for part in slices(np.diff(bounds), _WORDS_AT_ONCE))
-            packed = [text for run in runs for text in _pack(ranks[run[0] : run[-1]], run - run[0])]
-            missing = np.flatnonzero(ranks == 0)
-            rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.take(missing))
-            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), rare], ["ranks", "rare"])
+    def in_runs(words: Column) -> Column:
+        count = F.size(words)
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(_WORDS_PER_ROW)),
+            lambda start: F.struct(F.slice(words, start, _WORDS_PER_ROW), start + _WORDS_PER_ROW > count),
+        )
 
-    split = F.arrow_udf(rank, "ranks binary, rare array<string>")(_words()).alias("split")
-    return documents.select(document_key().alias("key"), carried(carry, ["ids"]).alias("row"), split)
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks, rare = _column(common, "word"), [bytearray()], [[]]
+        for batch in batches:
+            for (packed, unknown), ends_text in zip(_rank_words(batch["words"], known), batch["ends_text"].to_pylist()):
+                ranks[-1] += packed
+                rare[-1] += unknown
+                if ends_text:
+                    ranks.append(bytearray())
+                    rare.append([])
+            texts = batch.select(["key", "row"]).filter(batch["ends_text"])
+            texts = texts.append_column("ranks", pa.array(ranks[:-1], pa.binary()))
+            yield texts.append_column("rare_words", pa.array(rare[:-1], pa.list_(pa.string())))
+            ranks, rare = ranks[-1:], rare[-1:]
+
+    rows = documents.select(document_key().alias("key"), carried(carry, ["ids"]).alias("row"), "text")
+    runs = rows.select("key", "row", F.inline(let(_words(), in_runs)).alias("words", "ends_text"))
+    schema = runs.select("key", "row", F.lit(b"").alias("ranks"), F.col("words").alias("rare_words")).schema
+    return runs.mapInArrow(rank, schema.toNullable()).repartition("key")
+
+
+def _rare_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per rare word. Unlike a generator this prunes no column, so Spark reuses the shuffle of the texts."""
+    for batch in batches:
+        words, counts = batch["rare_words"], batch["rare_words"].value_lengths().to_numpy()
+        keys, positions = batch["key"].take(pc.list_parent_indices(words)), ranges(0, counts).astype(np.int32)
+        yield pa.record_batch({"key": keys, "position": positions, "word": words.flatten()})
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, carry: tuple[str, ...] = (), common_words: int = COMMON_WORDS
+    documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = (), common_words: int = COMMON_WORDS
 ) -> DataFrame:
     """For each row its `doc_id`, the `carry` columns and the `ids` of its whole text; none for an empty text.
 
     The ids are those of the tokenizers library without added special tokens, truncation or padding. A special token
     that is spelled out in a text gets its own id. `common_words` bounds the broadcast and never changes the result.
     """
-    table = materialize_as_table(word_table(documents, vocabulary))
+    with releasing_shuffles(documents.sparkSession):
+        table = materialize_as_table(word_table(documents, vocabulary))
     is_common = _is_common(table, common_words)
     common = _broadcast_by_use(table.where(is_common))
-    texts = _ranked(documents, common, list(carry))
+    texts = _ranked(documents, common, carry)
 
-    rare = texts.select("key", F.posexplode("split.rare").alias("position", "word"))
-    rare = rare.join(table.where(~is_common), "word")
+    uses = texts.select("key", F.posexplode("rare_words").alias("position", "word")).schema
+    rare = texts.mapInArrow(_rare_uses, uses).join(table.where(~is_common), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = texts.join(rare.groupBy("key").agg(in_order.alias("rare")), "key", "left")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _column(common, "ids")
         for batch in batches:
+            if not batch["rare"].value_lengths().fill_null(0).equals(batch["expected"]):
+                raise ValueError("the documents changed after their words were collected")
             ids_of, next_rare = pa.concat_arrays([known, batch["rare"].flatten().cast(known.type)]), len(known)
             for part in slices(pc.binary_length(batch["ranks"]).to_numpy(), _WORDS_AT_ONCE):
                 ranks, bounds = _unpack(batch["ranks"][part].to_pylist())
@@ -179,34 +216,36 @@ def encode(
                 yield pa.record_batch([batch["row"][part], ids], names=["row", "ids"])
 
     schema = texts.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
-    return joined.select("row", "split.ranks", "rare").mapInArrow(assemble, schema).select("row.*", "ids")
+    parts = joined.select("row", "ranks", "rare", F.size("rare_words").alias("expected"))
+    return parts.mapInArrow(assemble, schema).select("row.*", "ids")
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate consecutive pieces up to each one that has a `row`, which is the last of its text."""
-    begun = []
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lay out the joined pieces by position. A `text` comes with the last of its pieces."""
+    earlier = []
     for batch in batches:
-        last = np.flatnonzero(batch["row"].is_valid())
-        runs = pa.ListArray.from_arrays([0, *last + 1, len(batch)], batch["piece"])
-        *ended, rest = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
-        if ended:
-            ended[0], begun = b"".join([*begun, ended[0]]), []
-            texts = [data.decode(errors="replace") for data in ended]
-            yield pa.record_batch([batch["row"].take(last), texts], names=["row", "text"])
-        begun.append(rest)
+        earlier.append(batch.select(["id", "piece"]))
+        last = np.flatnonzero(batch["text"].is_valid())
+        if len(last):
+            pieces, (rows, ids) = pa.concat_batches(earlier), batch["text"].take(last).flatten()
+            placed = pieces["piece"].take(pc.index_in(ids.flatten(), value_set=pieces["id"]))
+            joined = pc.binary_join(pa.ListArray.from_arrays(_bounds(ids.value_lengths().fill_null(0)), placed), b"")
+            yield pa.record_batch({"row": rows, "text": [data.decode(errors="replace") for data in joined.to_pylist()]})
+            earlier = [earlier[-1].slice(last[-1] + 1)]
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: tuple[str, ...] = ()) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ()) -> DataFrame:
     """For each row of (`doc_id`, `ids`) its id, the `carry` columns and the `text` that the ids spell.
 
-    The ids are joined to the broadcast pieces, so they stay in their task and their order. Special tokens are spelled
-    out, null and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
+    The distinct ids of each text are joined to the broadcast pieces, so they stay together in their task. Special
+    tokens are spelled out, null and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    rows = encoded.select(carried(carry, ["text"]).alias("row"), "ids", (F.size("ids") - 1).alias("last"))
-    tokens = rows.select("row", "last", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left").select(
-        F.when(F.col("position").isNull() | (F.col("position") == F.col("last")), F.col("row")).alias("row"),
+    rows = encoded.select(carried(carry, ["text"]).alias("row"), "ids", F.array_distinct("ids").alias("used"))
+    uses = rows.withColumn("last", F.size("used") - 1).select("*", F.posexplode_outer("used").alias("nth", "id"))
+    pieces = uses.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left").select(
+        "id",
         F.coalesce("piece", F.lit(b"")).alias("piece"),
+        F.when(F.col("nth").isNull() | (F.col("nth") == F.col("last")), F.struct("row", "ids")).alias("text"),
     )
-    schema = pieces.select("row", F.col("piece").cast("string").alias("text")).schema
-    return pieces.mapInArrow(_join_pieces, schema).select("row.*", "text")
+    schema = rows.select("row", F.lit("").alias("text")).schema
+    return pieces.mapInArrow(_spell, schema).select("row.*", "text")

@@ -1,7 +1,8 @@
 """What the corpus operators share: naming a document, removing documents, and joins on keys that may be hot."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from airloom.workspace import materialize_as_table
 
 HOT_GROUPS = 10_000
 ROWS_PER_SALT = 100
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,9 +40,15 @@ def carried(names: Sequence[str], results: Sequence[str]) -> Column:
     return F.struct("doc_id", *(f"`{name}`" for name in kept))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for all its uses in `body`. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
