@@ -54,8 +54,19 @@ def _children(node: Column) -> Column:
     )
 
 
+def _depth(text: str) -> Column:
+    """How deeply the brackets outside a JSON text's strings are nested."""
+
+    def step(at: Column, bracket: Column) -> Column:
+        depth = at.depth + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(at.most, depth).alias("most"))
+
+    brackets = F.array_remove(F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|([\[\]{}])'), 1), "")
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("most")), step, lambda at: at.most)
+
+
 def _shapes(document: Column, levels: Column) -> Column:
-    """The path and type of every value inside a document that has no more than so many levels."""
+    """The path and type of every value inside a document with so many levels."""
 
     def descend(walk: Column, _: Column) -> Column:
         def visit(nodes: Column) -> Column:
@@ -74,13 +85,13 @@ def schema_census(files: DataFrame) -> DataFrame:
     Each document is walked level by level within its row, so only sums for each path and type are shuffled.
     """
     texts = files.where(F.is_valid_utf8("content")).select("modified_at", _in_ascii(F.col("content")).alias("text"))
-    json, containers = F.col("json"), F.regexp_count("text", F.lit(r"[\[{]"))
+    json = F.col("json")
 
     def tallied(shapes: Column) -> Column:
         once_per_file = F.transform(F.array_distinct(shapes), lambda shape: shape.withField("is_file", F.lit(True)))
         return F.concat(F.transform(shapes, lambda shape: shape.withField("is_file", F.lit(False))), once_per_file)
 
-    found = F.inline(F.when(is_object(json), let(_shapes(json, containers), tallied)))
+    found = F.inline(F.when(is_object(json), let(_shapes(json, _depth("text")), tallied)))
     return with_json(texts, "text", "json").select("modified_at", found).groupBy("key_path", "json_type").agg(
         F.count_if(~F.col("is_file")).alias("occurrences"),
         F.count_if("is_file").alias("files"),

@@ -26,6 +26,10 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Have a folder that this run made removed when its Java process ends."""
+        self._system.deleteOnExit(self._path(own_folder))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

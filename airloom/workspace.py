@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airloom.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may go without one."""
@@ -32,7 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like `materialize`, but as Parquet: the planner learns the true size, and another session can read it."""
+    """Like `materialize`, but as Parquet: the planner learns the true size, and another session can read it.
+
+    The table lies in a folder of its own and lasts until the application ends.
+    """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).remove_at_exit(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
