@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.corpus import carried, join_groups, whole_text
+from airloom.llm.corpus import carried, document_key, join_groups, unused_name, whole_text
 from airloom.operators.numbering import number_rows
 from airloom.workspace import materialize, materialize_as_table
 
@@ -39,7 +39,13 @@ def assign_shards(
     return cut.select("row.*", "shard", F.expr(f"place - (shard * {total}L + {shards - 1}) div {shards}").alias("slot"))
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder: one subfolder per shard, its parts in the order of slots."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(documents: DataFrame, folder: str, shards: int, seed: int = 0, stratum: str = "source") -> None:
+    """Write whole documents to a new folder: one subfolder per shard, its parts in the order of their `slot`.
+
+    The places are found from keys alone, so the texts take no part in the ranking.
+    """
+    key = unused_name()
+    keyed = documents.withColumn(key, document_key())
+    places = assign_shards(keyed, shards, seed, stratum, carry=[key]).select(key, *RESULTS)
+    placed = keyed.drop(*RESULTS).dropDuplicates([key]).join(places, key).drop(key)
+    placed.repartitionByRange(*RESULTS).sortWithinPartitions(*RESULTS).write.partitionBy("shard").parquet(folder)

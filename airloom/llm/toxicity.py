@@ -75,7 +75,8 @@ def fit_on_tokens(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Ta
 
     harmless = usable.where(~toxic).withColumn("text", F.array_join("tokens", " "))
     sample = draw(usable.where(toxic)) + draw(harmless)
-    suspicion = _tagging(labelled.sparkSession, _fit_sample(sample))["peaks"][0]
+    # Rounded, so that the last digits of a marginal never decide between two sequences.
+    suspicion = F.round(_tagging(labelled.sparkSession, _fit_sample(sample))["peaks"][0], 9)
     return _fit_sample(sample + draw(harmless.withColumn("suspicion", suspicion), F.desc("suspicion")))
 
 

@@ -48,7 +48,7 @@ def test_repeated_and_null_rows_get_slots_even_with_fewer_rows_than_shards(spark
 
 
 def test_written_parts_are_in_the_order_of_slots(documents, tmp_path):
-    write_shards(assign_shards(documents, 2, carry=["text"]), str(tmp_path / "shards"))
+    write_shards(documents, str(tmp_path / "shards"), 2)
     parts = [pq.read_table(path, columns=["slot", "text"]) for path in sorted(tmp_path.glob("shards/shard=1/part-*"))]
     assert [slot for part in parts for slot in part["slot"].to_pylist()] == list(range(2_501))
 
