@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.corpus import document_key, join_groups, let, whole_text
+from airloom.functions.binding import let
+from airloom.llm.corpus import document_key, join_groups, whole_text
 from airloom.workspace import materialize_as_table
 
 WINDOW_LINES = 3
@@ -55,7 +56,8 @@ def dedup_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) -> DataF
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda line: lines[line])
 
     keyed = documents.select("doc_id", "text", document_key().alias("key"))
-    return keyed.join(_covered_lines(documents, window_lines), "key", "left").select(
+    # The covered lines grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return keyed.join(_covered_lines(documents, window_lines).hint("shuffle_hash"), "key", "left").select(
         "doc_id",
         F.array_join(let(_lines(), remaining), "\n").alias("text"),
         F.size(_lines()).alias("n_lines"),
