@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,28 +65,58 @@ class Vocabulary:
         return spark.createDataFrame(pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces}))
 
 
+def _bounds(lengths: np.ndarray | pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths))
+
+
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Runs of numbers as variable-length integers: seven bits to a byte, whose top bit says that more follow."""
+    rests = numbers[:, None] >> np.arange(0, max(1, int(numbers.max(initial=0)).bit_length()), 7, dtype=np.int32)
+    needed = rests > 0
+    needed[:, 0] = True
+    rests = rests[needed]
+    data = ((rests & 127) + 128 * (rests > 127)).astype(np.uint8).tobytes()
+    return [data[start:end] for start, end in pairwise(np.append(0, np.flatnonzero(rests <= 127) + 1)[bounds])]
+
+
+def _unpack(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(runs), np.uint8)
+    ends = np.flatnonzero(data < 128)
+    numbers, longer, back = data[ends].astype(np.int32), np.flatnonzero(data[ends - 1] > 127), 1
+    while len(longer):
+        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
+        back += 1
+        longer = longer[data[ends[longer] - back] > 127]
+    return numbers, np.searchsorted(ends, _bounds([len(run) for run in runs]))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct `word` of the texts with its number of `uses` and its `ids`."""
+    """Each distinct `word` of the texts with its number of `uses` and its `ids`, as variable-length integers."""
     definition = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition.value)
         for words in batches:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-            yield pa.array(ids, pa.list_(pa.int32()))
+            lists = pa.array(ids, pa.list_(pa.int32()))
+            yield pa.array(_pack(lists.flatten().to_numpy(), _bounds(lists.value_lengths())), pa.binary())
 
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    return counts.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
+    return counts.withColumn("ids", F.arrow_udf(encode_words, "binary")("word"))
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
-    """Holds for at most `limit` short words of the table, the most used. A histogram finds the cut without a sort."""
+    """Holds for at most `limit` short words of the table, the most used. A histogram finds the cut without a sort.
+
+    A word that only one task needs is never worth sending to all of them.
+    """
+    eligible = (F.col("uses") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES)
     tie_break = F.pmod(F.xxhash64("word"), F.lit(1024)) / 1024
-    level = F.when(F.octet_length("word") <= COMMON_WORD_BYTES, F.floor(32 * F.log2(F.col("uses") + tie_break)))
+    level = F.when(eligible, F.floor(32 * F.log2(F.col("uses") + tie_break)))
     histogram = sorted(table.groupBy(level).count().dropna().collect(), reverse=True)
     totals = accumulate(count for _, count in histogram)
     fitting = [value for (value, _), total in zip(histogram, totals) if total <= limit]
@@ -93,42 +124,14 @@ def _is_common(table: DataFrame, limit: int) -> Column:
 
 
 def _broadcast_by_use(words: DataFrame) -> Broadcast:
-    """The columns `word` and `ids`, each compressed on its own, with the most used word first."""
-    table = words.toArrow().sort_by([("uses", "descending")])
-
-    def compressed(name: str) -> bytes:
-        sink, column = pa.BufferOutputStream(), table.select([name])
-        with pa.ipc.new_stream(sink, column.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(column)
-        return sink.getvalue().to_pybytes()
-
-    return words.sparkSession.sparkContext.broadcast({name: compressed(name) for name in ("word", "ids")})
+    """The columns `word` and `ids` in compressed form, with the most used word first."""
+    table, sink = words.toArrow().sort_by([("uses", "descending"), ("word", "ascending")]), pa.BufferOutputStream()
+    pq.write_table(table.select(["word", "ids"]), sink, compression="zstd", use_dictionary=False)
+    return words.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
 
 
 def _column(common: Broadcast, name: str) -> pa.Array:
-    return pa.ipc.open_stream(common.value[name]).read_all()[name].combine_chunks()
-
-
-def _bounds(lengths: np.ndarray | pa.Array) -> np.ndarray:
-    return np.append(0, np.cumsum(lengths))
-
-
-def _pack(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Runs of numbers as variable-length integers: seven bits to a byte, whose top bit says that more follow."""
-    rests = numbers[:, None] >> np.arange(0, max(1, int(numbers.max(initial=0)).bit_length()), 7, dtype=np.int32)
-    needed = rests > 0
-    needed[:, 0] = True
-    rests = rests[needed]
-    data = ((rests & 127) + 128 * (rests > 127)).astype(np.uint8).tobytes()
-    return [data[start:end] for start, end in pairwise(np.append(0, np.flatnonzero(rests <= 127) + 1)[bounds])]
-
-
-def _unpack(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(b"".join(runs), np.uint8)
-    starts = np.append(0, np.flatnonzero(data < 128) + 1)
-    shifts = 7 * (np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts)))
-    numbers = np.diff(_bounds((data & 127) << shifts)[starts])
-    return numbers, np.searchsorted(starts, _bounds([len(run) for run in runs]))
+    return pq.ParquetFile(pa.BufferReader(common.value)).read([name], use_threads=False)[name].combine_chunks()
 
 
 def _rank_words(runs: pa.Array, known: pa.Array) -> Iterator[tuple[bytes, list[str]]]:
@@ -198,7 +201,7 @@ def encode(
     texts = _ranked(documents, common, carry)
 
     uses = texts.select("key", F.posexplode("rare_words").alias("position", "word")).schema
-    rare = texts.mapInArrow(_rare_uses, uses).join(table.where(~is_common), "word")
+    rare = texts.mapInArrow(_rare_uses, uses).join(table.where(~is_common), "word").repartition("key")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = texts.join(rare.groupBy("key").agg(in_order.alias("rare")), "key", "left")
 
@@ -212,7 +215,8 @@ def encode(
                 ranks, bounds = _unpack(batch["ranks"][part].to_pylist())
                 words = ids_of.take(np.where(ranks > 0, ranks, next_rare + np.cumsum(ranks == 0)) - 1)
                 next_rare += np.count_nonzero(ranks == 0)
-                ids = pa.ListArray.from_arrays(_bounds(words.value_lengths())[bounds], words.flatten())
+                numbers, bounds = _unpack(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist())
+                ids = pa.ListArray.from_arrays(bounds, numbers)
                 yield pa.record_batch([batch["row"][part], ids], names=["row", "ids"])
 
     schema = texts.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
