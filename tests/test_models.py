@@ -161,6 +161,14 @@ def test_similar_days_are_the_nearest_of_other_cities(spark, folder):
     assert_close(found["distance"], distances[np.arange(len(points)).repeat(3), matches])
 
 
+def test_similar_days_are_close_among_thousands_of_curves(spark, data_dir):
+    curves = facts_of(f"{data_dir}/sf0.1").pivot_table("pm2_5", ["ville_id", "date"], "heure").dropna()
+    points, owners = curves.to_numpy(), curves.index.get_level_values("ville_id").to_numpy()
+    nearest = [np.sort(np.linalg.norm(points[owners != own] - at, axis=1))[:3] for at, own in zip(points, owners)]
+    found = result_of(queries.similar_city_days(spark, f"{data_dir}/sf0.1"), "ville_id", "date", "match_rank")
+    assert (found["distance"] <= 1.1 * np.concatenate(nearest) + 1e-9).mean() > 0.95
+
+
 def test_planted_sources_are_recovered(spark):
     rng = np.random.default_rng(2)
     markers = patterns.SOURCE_MARKERS.values()
