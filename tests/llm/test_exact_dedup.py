@@ -1,21 +1,17 @@
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from airloom.llm import exact_dedup, queries
 from airloom.llm.exact_dedup import content_hash, drop_exact_duplicates, exact_duplicates
 from tests.llm.support import corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, rows_of
 
 TEXTS = [(5, "ab"), (2, "ab"), (2, "ab"), (None, "ab"), (3, "aB"), (4, "ab ")]
 TEXTS += [(6, ""), (7, None), (None, "é"), (3, "cd")]
 
 
 def test_the_query_matches_its_statement(spark, tables):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{tables}/documents.parquet'")
-    expected = connection.sql(queries.EXACT_DUPLICATE_GROUPS_SQL).to_arrow_table()
-    assert_same_rows(queries.exact_duplicate_groups(spark, tables).toArrow(), expected)
+    assert_matches_sql(queries.exact_duplicate_groups(spark, tables), tables, queries.EXACT_DUPLICATE_GROUPS_SQL)
 
 
 @pytest.mark.parametrize("hash_of", [content_hash, F.length], ids=["128 bits", "colliding"])
