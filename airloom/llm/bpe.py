@@ -7,7 +7,7 @@ for all others by a shuffle.
 
 import json
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from airloom.functions.binding import let
 from airloom.llm.corpus import carried, document_key, releasing_shuffles, whole_text
+from airloom.llm.varints import bounds_of, pack, unpack
 from airloom.llm.words import ranges, slices
 from airloom.operators.joins import BROADCAST_IDS
 from airloom.workspace import materialize_as_table
@@ -65,31 +66,6 @@ class Vocabulary:
         return spark.createDataFrame(pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces}))
 
 
-def _bounds(lengths: np.ndarray | pa.Array) -> np.ndarray:
-    return np.append(0, np.cumsum(lengths))
-
-
-def _pack(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Runs of numbers as variable-length integers: seven bits to a byte, whose top bit says that more follow."""
-    rests = numbers[:, None] >> np.arange(0, max(1, int(numbers.max(initial=0)).bit_length()), 7, dtype=np.int32)
-    needed = rests > 0
-    needed[:, 0] = True
-    rests = rests[needed]
-    data = ((rests & 127) + 128 * (rests > 127)).astype(np.uint8).tobytes()
-    return [data[start:end] for start, end in pairwise(np.append(0, np.flatnonzero(rests <= 127) + 1)[bounds])]
-
-
-def _unpack(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(b"".join(runs), np.uint8)
-    ends = np.flatnonzero(data < 128)
-    numbers, longer, back = data[ends].astype(np.int32), np.flatnonzero(data[ends - 1] > 127), 1
-    while len(longer):
-        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
-        back += 1
-        longer = longer[data[ends[longer] - back] > 127]
-    return numbers, np.searchsorted(ends, _bounds([len(run) for run in runs]))
-
-
 def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
 
@@ -103,7 +79,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for words in batches:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
             lists = pa.array(ids, pa.list_(pa.int32()))
-            yield pa.array(_pack(lists.flatten().to_numpy(), _bounds(lists.value_lengths())), pa.binary())
+            yield pa.array(pack(lists.flatten().to_numpy(), bounds_of(lists.value_lengths())), pa.binary())
 
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     return counts.withColumn("ids", F.arrow_udf(encode_words, "binary")("word"))
@@ -136,13 +112,13 @@ def _column(common: Broadcast, name: str) -> pa.Array:
 
 def _rank_words(runs: pa.Array, known: pa.Array) -> Iterator[tuple[bytes, list[str]]]:
     """For each run of words, their packed ranks among the known ones, from 1, and the others, which rank 0."""
-    words, bounds = runs.flatten(), _bounds(runs.value_lengths())
+    words, bounds = runs.flatten(), bounds_of(runs.value_lengths())
     ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy() + 1
     missing = np.flatnonzero(ranks == 0)
     rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.take(missing))
     for part in slices(np.diff(bounds), _WORDS_AT_ONCE):
         cuts = bounds[part.start : part.stop + 1]
-        yield from zip(_pack(ranks[cuts[0] : cuts[-1]], cuts - cuts[0]), rare[part].to_pylist())
+        yield from zip(pack(ranks[cuts[0] : cuts[-1]], cuts - cuts[0]), rare[part].to_pylist())
 
 
 def _ranked(documents: DataFrame, common: Broadcast, carry: Sequence[str]) -> DataFrame:
@@ -174,6 +150,7 @@ def _ranked(documents: DataFrame, common: Broadcast, carry: Sequence[str]) -> Da
 
     rows = documents.select(document_key().alias("key"), carried(carry, ["ids"]).alias("row"), "text")
     runs = rows.select("key", "row", F.inline(let(_words(), in_runs)).alias("words", "ends_text"))
+    runs = runs.withColumn("row", F.when(F.col("ends_text"), F.col("row")))
     schema = runs.select("key", "row", F.lit(b"").alias("ranks"), F.col("words").alias("rare_words")).schema
     return runs.mapInArrow(rank, schema.toNullable()).repartition("key")
 
@@ -212,10 +189,10 @@ def encode(
                 raise ValueError("the documents changed after their words were collected")
             ids_of, next_rare = pa.concat_arrays([known, batch["rare"].flatten().cast(known.type)]), len(known)
             for part in slices(pc.binary_length(batch["ranks"]).to_numpy(), _WORDS_AT_ONCE):
-                ranks, bounds = _unpack(batch["ranks"][part].to_pylist())
+                ranks, bounds = unpack(batch["ranks"][part].to_pylist())
                 words = ids_of.take(np.where(ranks > 0, ranks, next_rare + np.cumsum(ranks == 0)) - 1)
                 next_rare += np.count_nonzero(ranks == 0)
-                numbers, bounds = _unpack(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist())
+                numbers, bounds = unpack(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist())
                 ids = pa.ListArray.from_arrays(bounds, numbers)
                 yield pa.record_batch([batch["row"][part], ids], names=["row", "ids"])
 
@@ -233,7 +210,7 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(last):
             pieces, (rows, ids) = pa.concat_batches(earlier), batch["text"].take(last).flatten()
             placed = pieces["piece"].take(pc.index_in(ids.flatten(), value_set=pieces["id"]))
-            joined = pc.binary_join(pa.ListArray.from_arrays(_bounds(ids.value_lengths().fill_null(0)), placed), b"")
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(ids.value_lengths().fill_null(0)), placed), b"")
             yield pa.record_batch({"row": rows, "text": [data.decode(errors="replace") for data in joined.to_pylist()]})
             earlier = [earlier[-1].slice(last[-1] + 1)]
 

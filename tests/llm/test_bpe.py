@@ -2,16 +2,17 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from airloom.llm import bpe, queries
+from airloom.llm import bpe, queries, varints
 from airloom.llm.corpus import read_corpus_table
 from tests.llm.support import by_id, corpus, prose
 from tests.support import rows_of
 
 # Among them are letters and digits that Unicode added after the version that Java knows.
-FRAGMENTS = [*"aZé1٣'.<|😀漢́\x00 \n\t\r\x0b\x1c\x85\xa0᠎ ​\U00011f04\U00011f50"]
+FRAGMENTS = [*"aZé1٣'.<|😀漢\u0301\x00 \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u200b\U00011f04\U00011f50"]
 FRAGMENTS += ["'s", "'ll", "'S", "the", "  ", "\n\n", "...", "2024", "<|endoftext|>"]
 
 
@@ -35,6 +36,13 @@ def test_ids_are_the_librarys_however_many_words_are_broadcast(spark, vocabulary
     assert rows_of(bpe.encode(corpus(spark, rows), vocabulary, common_words=common_words)) == sorted(expected, key=repr)
 
 
+def test_packed_numbers_take_a_byte_for_every_seven_bits():
+    numbers, bounds = np.array([2**31 - 1, 0, 127, 128, 16_383, 16_384], np.int32), np.array([0, 1, 1, 3, 6])
+    runs = varints.pack(numbers, bounds)
+    assert list(map(len, runs)) == [5, 0, 2, 7]
+    assert all(map(np.array_equal, varints.unpack(runs), (numbers, bounds)))
+
+
 def test_each_word_is_in_the_table_once(spark, vocabulary):
     table = bpe.word_table(corpus(spark, ["the cat, the cat", "the cat"]), vocabulary)
     assert rows_of(table, "word", "uses") == [(" cat", 3), (" the", 1), (",", 1), ("the", 2)]
