@@ -97,7 +97,7 @@ def test_an_absurd_level_never_enters_its_own_estimate(spark, star, longitude):
 
 
 def test_a_merge_keeps_the_survivors_fact_and_else_the_greatest_id(spark, star):
-    cities = [(1, "san_José ", "XA"), (2, "SAN JOSÉ", "XA"), (3, "San José", "XA"), (4, "San Jose", "XA")]
+    cities = [(1, "san_José ", "XA"), (2, "SAN JOSE\u0301", "XA"), (3, "San José", "XA"), (4, "San Jose", "XA")]
     facts = series(2, [0, 1]) + series(3, [0, 5]) + series(1, [5]) + series(4, [0]) + series(9, [0])
     assert rows_of(warehouse.city_merge_job(spark, star(facts, cities)), "fact_id", "ville_id", "action") == [
         (0, 2, "kept"),
