@@ -1,5 +1,6 @@
 """The clean table as CSV: a header, the 14 clean columns, ISO-8601 instants and empty fields for nulls."""
 
+import re
 import uuid
 from functools import reduce
 from operator import and_
@@ -20,6 +21,7 @@ NUMBER_CHARACTERS = r"\A[-+.0-9eE]*\z"
 NUMERIC_COLUMNS = (*COORDINATES, *MEASURES)
 # On a line with more fields than this, Spark's parser fails the job instead of marking the line.
 PARSER_COLUMNS = 20_480
+_EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?")
 
 _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED}"|(?!")[^,]*+)'
@@ -43,7 +45,7 @@ def write_clean_csv(readings: DataFrame, folder: str) -> None:
 
 def stage_export(readings: DataFrame, path: str) -> str:
     """Write the next export for `path` beside it and return where. A path that holds anything else is refused."""
-    if not all(name.startswith(("part-", "_SUCCESS", ".")) for name in Files(readings.sparkSession, path).names(path)):
+    if not all(map(_EXPORT_FILE.fullmatch, Files(readings.sparkSession, path).names(path))):
         raise FileExistsError(f"{path} holds something other than an export")
     staged = f"{path.rstrip('/')}.versions/{uuid.uuid4().hex}"
     write_clean_csv(readings, staged)
