@@ -5,65 +5,33 @@ that it has: for the commonest words, which would be hot keys, inside the tasks
 for all others by a shuffle.
 """
 
-import json
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airloom.functions.binding import let
 from airloom.llm.corpus import carried, document_key, releasing_shuffles, whole_text
 from airloom.llm.varints import bounds_of, pack, unpack
-from airloom.llm.words import ranges, slices
-from airloom.operators.joins import BROADCAST_IDS
+from airloom.llm.vocabulary import Vocabulary
+from airloom.llm.words import ranges, release_memory, releasing_memory, slices
 from airloom.workspace import materialize_as_table
 
 # A word is leading white space and what follows it, up to a place at which the tokenizer is sure to cut under any
-# version of Unicode: before white space, or between a letter and an ASCII digit or punctuation mark.
-WORD = r"(?U)\s*+(?:\p{L}++(?=[\s!-@])|\S++)|\s++"
+# version of Unicode: before white space, or between a letter and an ASCII digit or punctuation mark. The first
+# alternative is only a quicker way to match the commonest case.
+WORD = r" [A-Za-z\xDF-\xF6\xF8-\xFF]+(?=[ ,.])|(?U)\s*+(?:\p{L}++(?=[\s!-@])|\S++)|\s++"
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
 # Spark sends Python 10,000 rows at a time, so short rows keep a batch small.
 _WORDS_PER_ROW = 128
 _WORDS_AT_ONCE = 200_000
-# The bytes that byte-level vocabularies spell as the character of the same number. The others take 256 onwards.
-_PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
-
-
-class Vocabulary:
-    """A byte-level BPE tokenizer in the JSON format of the tokenizers library. Executors need no copy of the file."""
-
-    def __init__(self, path: str):
-        settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
-        plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        alters_text = settings.get("normalizer") or splitter.get("add_prefix_space") or model.get("dropout")
-        if not plain_split or alters_text or any(map(self._crosses_words, settings.get("added_tokens", []))):
-            raise ValueError(f"{path} is no byte-level tokenizer that encodes each word on its own")
-        if len(model["vocab"]) > BROADCAST_IDS:
-            raise ValueError(f"{path} has more than {BROADCAST_IDS} pieces")
-        self.definition = json.dumps({**settings, "truncation": None, "padding": None})
-
-    @staticmethod
-    def _crosses_words(added: dict) -> bool:
-        reads_context = any(added.get(flag) for flag in ("lstrip", "rstrip", "single_word"))
-        return reads_context or added["content"][:1].isalpha() or any(map(str.isspace, added["content"]))
-
-    def pieces(self, spark: SparkSession) -> DataFrame:
-        """Every `id` with the bytes of its `piece`."""
-        others = (value for value in range(256) if value not in _PRINTABLE_BYTES)
-        byte_of = {chr(value): value for value in _PRINTABLE_BYTES} | {chr(n): v for n, v in enumerate(others, 256)}
-        ids = Tokenizer.from_str(self.definition).get_vocab()
-        pieces = [bytes(map(byte_of.get, text)) if set(text) <= byte_of.keys() else text.encode() for text in ids]
-        return spark.createDataFrame(pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces}))
 
 
 def _words() -> Column:
@@ -72,13 +40,14 @@ def _words() -> Column:
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `word` of the texts with its number of `uses` and its `ids`, as variable-length integers."""
-    definition = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    # Broadcast as bytes, so that a worker holds the unpacked tables only while it runs a task.
+    shipped = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
 
+    @releasing_memory
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        encode_word = cloudpickle.loads(shipped.value).encode_word
         for words in batches:
-            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-            lists = pa.array(ids, pa.list_(pa.int32()))
+            lists = pa.array(map(encode_word, words.to_pylist()), pa.list_(pa.int32()))
             yield pa.array(pack(lists.flatten().to_numpy(), bounds_of(lists.value_lengths())), pa.binary())
 
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
@@ -113,7 +82,11 @@ def _column(common: Broadcast, name: str) -> pa.Array:
 def _rank_words(runs: pa.Array, known: pa.Array) -> Iterator[tuple[bytes, list[str]]]:
     """For each run of words, their packed ranks among the known ones, from 1, and the others, which rank 0."""
     words, bounds = runs.flatten(), bounds_of(runs.value_lengths())
-    ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy() + 1
+    # The batch's distinct words are the smaller side of this join, so the hash table is built on them.
+    coded = words.dictionary_encode()
+    matches, rank_of = pc.index_in(known, value_set=coded.dictionary), np.zeros(len(coded.dictionary), np.int32)
+    rank_of[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid()) + 1
+    ranks = rank_of[coded.indices.to_numpy()]
     missing = np.flatnonzero(ranks == 0)
     rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.take(missing))
     for part in slices(np.diff(bounds), _WORDS_AT_ONCE):
@@ -134,6 +107,7 @@ def _ranked(documents: DataFrame, common: Broadcast, carry: Sequence[str]) -> Da
             lambda start: F.struct(F.slice(words, start, _WORDS_PER_ROW), start + _WORDS_PER_ROW > count),
         )
 
+    @releasing_memory
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks, rare = _column(common, "word"), [bytearray()], [[]]
         for batch in batches:
@@ -175,6 +149,7 @@ def encode(
         table = materialize_as_table(word_table(documents, vocabulary))
     is_common = _is_common(table, common_words)
     common = _broadcast_by_use(table.where(is_common))
+    release_memory()
     texts = _ranked(documents, common, carry)
 
     uses = texts.select("key", F.posexplode("rare_words").alias("position", "word")).schema
@@ -182,6 +157,7 @@ def encode(
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = texts.join(rare.groupBy("key").agg(in_order.alias("rare")), "key", "left")
 
+    @releasing_memory
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _column(common, "ids")
         for batch in batches:
@@ -201,6 +177,7 @@ def encode(
     return parts.mapInArrow(assemble, schema).select("row.*", "ids")
 
 
+@releasing_memory
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lay out the joined pieces by position. A `text` comes with the last of its pieces."""
     earlier = []

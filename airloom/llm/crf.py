@@ -21,7 +21,7 @@ _MAX_LOG_ODDS = 30
 
 def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float = 1e-4) -> np.ndarray:
     """L-BFGS from zero on a strictly convex function that returns its value and gradient, until it stops falling."""
-    point, history = np.zeros(size), deque(maxlen=8)
+    point, history = np.zeros(size), deque(maxlen=5)
     value, gradient = loss(point)
     while gradient.any():
         step, shares = -gradient, []

@@ -9,6 +9,7 @@ from airloom.llm import bpe, decontamination, exact_dedup, line_dedup, quality,
 from airloom.llm.corpus import read_corpus_table, whole_text
 from airloom.llm.license_scan import scan_licenses
 from airloom.llm.secret_scan import STRONG_KINDS, scan_secrets
+from airloom.llm.vocabulary import Vocabulary
 from airloom.workspace import materialize_as_table
 
 SHARDS = 8
@@ -34,9 +35,9 @@ def _listed(items: Column | str, *fields: str) -> Column:
     return F.array_join(F.transform(items, lambda item: F.concat_ws(":", *(item[name] for name in fields))), ",")
 
 
-def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The vocabulary of 50,257 pieces in `folder`, which defaults to the environment's TOKENIZER_DIR."""
-    return bpe.Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
@@ -61,7 +62,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = default_vocabulary()
-    ids_sha256 = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    ids_sha256 = F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)
     digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256}
     encoded = bpe.encode(_documents(spark, folder), vocabulary).withColumns(digests)
     decoded = bpe.decode(encoded, vocabulary, carry=tuple(digests))

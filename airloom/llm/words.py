@@ -3,6 +3,7 @@
 import pickle
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,23 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches end with `release_memory`."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object together with its class, so that executors need no copy of this package."""
 
@@ -49,9 +67,11 @@ def per_text(work: Callable[[list[str]], Iterable], result_type: str) -> Column:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(texts).to_numpy(), BYTES_PER_SLICE)
-        return pa.array([result for part in parts for result in work(texts[part].to_pylist())], arrow_type)
+    @releasing_memory
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices(pc.binary_length(texts).to_numpy(), BYTES_PER_SLICE)
+            yield pa.array([result for part in parts for result in work(texts[part].to_pylist())], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(whole_text()))
 

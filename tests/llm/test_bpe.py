@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from airloom.llm import bpe, queries, varints
 from airloom.llm.corpus import read_corpus_table
+from airloom.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, corpus, prose
 from tests.support import rows_of
 
@@ -70,4 +71,4 @@ def test_the_query_digests_the_ids_and_a_full_round_trip(spark, small_tables, li
 
 def test_a_tokenizer_that_rewrites_its_text_is_refused():
     with pytest.raises(ValueError, match="no byte-level tokenizer"):
-        bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
