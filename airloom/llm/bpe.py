@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.binding import let
-from airloom.llm.corpus import carried, document_key, releasing_shuffles, whole_text
+from airloom.llm.corpus import carried, document_key, whole_text, with_setting
 from airloom.llm.varints import bounds_of, pack, unpack
 from airloom.llm.vocabulary import Vocabulary
 from airloom.llm.words import ranges, release_memory, releasing_memory, slices
@@ -145,7 +145,8 @@ def encode(
     The ids are those of the tokenizers library without added special tokens, truncation or padding. A special token
     that is spelled out in a text gets its own id. `common_words` bounds the broadcast and never changes the result.
     """
-    with releasing_shuffles(documents.sparkSession):
+    # The shuffle of the words is freed as soon as their table is written, not at some later garbage collection.
+    with with_setting(documents.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         table = materialize_as_table(word_table(documents, vocabulary))
     is_common = _is_common(table, common_words)
     common = _broadcast_by_use(table.where(is_common))

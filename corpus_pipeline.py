@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm import bpe
-from airloom.llm.corpus import read_corpus_table, whole_text
+from airloom.llm.corpus import read_corpus_table, whole_text, with_setting
 from airloom.llm.decontamination import drop_contaminated
 from airloom.llm.exact_dedup import drop_exact_duplicates
 from airloom.llm.queries import default_vocabulary, toxicity_model
@@ -40,8 +40,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their number, and whether they decode to its text again."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs.withColumn("digest", F.sha2(whole_text(), 256)), vocabulary, carry=("digest",))
+    vocabulary, digested = default_vocabulary(), docs.withColumn("digest", F.sha2(whole_text(), 256))
+    # The earlier stages have filled the executors' heaps, so little memory is left beside them. Storing the ids keeps
+    # each task to one Python worker, and small batches keep that worker small.
+    with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        encoded = materialize_as_table(bpe.encode(digested, vocabulary, carry=("digest",)))
     decoded_sha256 = F.sha2("text", 256)
     return bpe.decode(encoded, vocabulary, carry=("ids", "digest")).select(
         "doc_id",
