@@ -5,7 +5,7 @@ that it has: for the commonest words, which would be hot keys, inside the tasks
 for all others by a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -137,14 +137,16 @@ def _rare_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "position": positions, "word": words.flatten()})
 
 
-def encode(
-    documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = (), common_words: int = COMMON_WORDS
-) -> DataFrame:
-    """For each row its `doc_id`, the `carry` columns and the `ids` of its whole text; none for an empty text.
+def _first_uses(ids: np.ndarray, bounds: np.ndarray, seen: np.ndarray) -> pa.Array:
+    """For each run of ids, those that it is the first to use. They are then marked as `seen`."""
+    unseen = np.flatnonzero(~seen[ids])
+    firsts = np.sort(unseen[np.unique(ids[unseen], return_index=True)[1]])
+    seen[ids[firsts]] = True
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, bounds), ids[firsts])
 
-    The ids are those of the tokenizers library without added special tokens, truncation or padding. A special token
-    that is spelled out in a text gets its own id. `common_words` bounds the broadcast and never changes the result.
-    """
+
+def _encoded(documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str], common_words: int) -> DataFrame:
+    """Each `row` with its `ids`, and as `needed` those of them that no earlier row of its task has."""
     # The shuffle of the words is freed as soon as their table is written, not at some later garbage collection.
     with with_setting(documents.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         table = materialize_as_table(word_table(documents, vocabulary))
@@ -157,10 +159,11 @@ def encode(
     rare = texts.mapInArrow(_rare_uses, uses).join(table.where(~is_common), "word").repartition("key")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = texts.join(rare.groupBy("key").agg(in_order.alias("rare")), "key", "left")
+    id_count = vocabulary.largest_id + 1
 
     @releasing_memory
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _column(common, "ids")
+        known, seen = _column(common, "ids"), np.zeros(id_count, bool)
         for batch in batches:
             if not batch["rare"].value_lengths().fill_null(0).equals(batch["expected"]):
                 raise ValueError("the documents changed after their words were collected")
@@ -170,27 +173,50 @@ def encode(
                 words = ids_of.take(np.where(ranks > 0, ranks, next_rare + np.cumsum(ranks == 0)) - 1)
                 next_rare += np.count_nonzero(ranks == 0)
                 numbers, bounds = unpack(pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist())
-                ids = pa.ListArray.from_arrays(bounds, numbers)
-                yield pa.record_batch([batch["row"][part], ids], names=["row", "ids"])
+                ids, needed = pa.ListArray.from_arrays(bounds, numbers), _first_uses(numbers, bounds, seen)
+                yield pa.record_batch({"row": batch["row"][part], "ids": ids, "needed": needed})
+
+    id_list = F.lit(None).cast("array<int>")
+    schema = texts.select("row", id_list.alias("ids"), id_list.alias("needed")).schema
+    return joined.select("row", "ranks", "rare", F.size("rare_words").alias("expected")).mapInArrow(assemble, schema)
 
-    schema = texts.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
-    parts = joined.select("row", "ranks", "rare", F.size("rare_words").alias("expected"))
-    return parts.mapInArrow(assemble, schema).select("row.*", "ids")
+
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = (), common_words: int = COMMON_WORDS
+) -> DataFrame:
+    """For each row its `doc_id`, the `carry` columns and the `ids` of its whole text; none for an empty text.
+
+    The ids are those of the tokenizers library without added special tokens, truncation or padding. A special token
+    that is spelled out in a text gets its own id. `common_words` bounds the broadcast and never changes the result.
+    """
+    return _encoded(documents, vocabulary, carry, common_words).select("row.*", "ids")
 
 
 @releasing_memory
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay out the joined pieces by position. A `text` comes with the last of its pieces."""
+    """Lay out the joined pieces by position. A task keeps each piece once, and a `text` comes after all of its own."""
     earlier = []
     for batch in batches:
-        earlier.append(batch.select(["id", "piece"]))
-        last = np.flatnonzero(batch["text"].is_valid())
-        if len(last):
-            pieces, (rows, ids) = pa.concat_batches(earlier), batch["text"].take(last).flatten()
-            placed = pieces["piece"].take(pc.index_in(ids.flatten(), value_set=pieces["id"]))
-            joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(ids.value_lengths().fill_null(0)), placed), b"")
-            yield pa.record_batch({"row": rows, "text": [data.decode(errors="replace") for data in joined.to_pylist()]})
-            earlier = [earlier[-1].slice(last[-1] + 1)]
+        pieces = pa.concat_batches([*earlier, batch.select(["id", "piece"])])
+        pieces = pieces.take(pc.index_in(pieces["id"].unique(), value_set=pieces["id"]))
+        earlier, (rows, ids) = [pieces], batch["text"].drop_null().flatten()
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        for part in slices(lengths, _WORDS_AT_ONCE):
+            placed = pieces["piece"].take(pc.index_in(ids[part].flatten(), value_set=pieces["id"]))
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(lengths[part]), placed), b"").to_pylist()
+            yield pa.record_batch({"row": rows[part], "text": [data.decode(errors="replace") for data in joined]})
+
+
+def _decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The fields of each `row` and the `text` of its `ids`, all `needed` by it or by an earlier row of its task."""
+    uses = rows.withColumn("last", F.size("needed") - 1).select("*", F.posexplode_outer("needed").alias("nth", "id"))
+    pieces = uses.join(F.broadcast(vocabulary.pieces(rows.sparkSession)), "id", "left").select(
+        "id",
+        F.coalesce("piece", F.lit(b"")).alias("piece"),
+        F.when(F.col("nth").isNull() | (F.col("nth") == F.col("last")), F.struct("row", "ids")).alias("text"),
+    )
+    schema = rows.select("row", F.lit("").alias("text")).schema
+    return pieces.mapInArrow(_spell, schema).select("row.*", "text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ()) -> DataFrame:
@@ -199,12 +225,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ()
     The distinct ids of each text are joined to the broadcast pieces, so they stay together in their task. Special
     tokens are spelled out, null and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    rows = encoded.select(carried(carry, ["text"]).alias("row"), "ids", F.array_distinct("ids").alias("used"))
-    uses = rows.withColumn("last", F.size("used") - 1).select("*", F.posexplode_outer("used").alias("nth", "id"))
-    pieces = uses.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left").select(
-        "id",
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
-        F.when(F.col("nth").isNull() | (F.col("nth") == F.col("last")), F.struct("row", "ids")).alias("text"),
-    )
-    schema = rows.select("row", F.lit("").alias("text")).schema
-    return pieces.mapInArrow(_spell, schema).select("row.*", "text")
+    rows = encoded.select(carried(carry, ["text"]).alias("row"), "ids", F.array_distinct("ids").alias("needed"))
+    return _decoded(rows, vocabulary)
+
+
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, measures: Mapping[str, Column], common_words: int = COMMON_WORDS
+) -> DataFrame:
+    """`encode`, then `decode`: for each row its `doc_id`, the named `measures` of its `ids`, and their `text`.
+
+    Rows keep their task and order from one step to the other, so each task joins an id to its piece only once.
+    """
+    encoded = _encoded(documents, vocabulary, (), common_words)
+    row = F.struct("row.doc_id", *(measure.alias(name) for name, measure in measures.items()))
+    return _decoded(encoded.withColumn("row", row), vocabulary)

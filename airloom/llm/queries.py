@@ -61,11 +61,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
     ids_sha256 = F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)
     digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256}
-    encoded = bpe.encode(_documents(spark, folder), vocabulary).withColumns(digests)
-    decoded = bpe.decode(encoded, vocabulary, carry=tuple(digests))
+    decoded = bpe.round_trip(_documents(spark, folder), default_vocabulary(), digests)
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -40,6 +40,7 @@ class Vocabulary:
             raise ValueError(f"{path} has more than {BROADCAST_IDS} pieces")
 
         self._ids = ids = model["vocab"] | {token["content"]: token["id"] for token in added}
+        self.largest_id = max(ids.values())
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [ids[left + right] for left, right in merges]

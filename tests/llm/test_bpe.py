@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airloom.llm import bpe, queries, varints
@@ -58,6 +59,16 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     assert by_id(decoded, "text") == dict(enumerate(expected))
 
 
+def test_a_round_trip_reuses_the_pieces_of_earlier_batches(spark, settings, vocabulary, library):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(600)]
+    rows = [*enumerate(texts), (1, texts[1]), (1, "same id"), (None, "no id"), (-1, None)]
+    rows.append((-2, " ".join(prose(0, 2_000) * 40)))
+    expected = [(n, library.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in rows]
+    assert rows_of(bpe.round_trip(corpus(spark, rows), vocabulary, {"ids": F.col("ids")})) == sorted(expected, key=repr)
+
+
 def test_the_query_digests_the_ids_and_a_full_round_trip(spark, small_tables, library):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
