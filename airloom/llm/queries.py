@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm import bpe, decontamination, exact_dedup, line_dedup, quality, sharding, simhash, toxicity
-from airloom.llm.corpus import read_corpus_table, whole_text
+from airloom.llm.corpus import read_corpus_table, whole_text, with_setting
 from airloom.llm.license_scan import scan_licenses
 from airloom.llm.secret_scan import STRONG_KINDS, scan_secrets
 from airloom.llm.vocabulary import Vocabulary
@@ -63,8 +63,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     ids_sha256 = F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)
     digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256}
-    decoded = bpe.round_trip(_documents(spark, folder), default_vocabulary(), digests)
-    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+    # A task runs two Python workers at once, which small batches keep small. The setting holds only within the block,
+    # so the digests are computed and stored there.
+    with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        decoded = bpe.round_trip(_documents(spark, folder), default_vocabulary(), digests)
+        return materialize_as_table(decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256")))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
