@@ -1,8 +1,8 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and each distinct word is encoded once. Its ids are joined back to every position
-that it has: for the commonest words, which would be hot keys, inside the tasks from a broadcast of bounded size, and
-for all others by a shuffle.
+Each task splits its texts into words, Spark groups them, and each distinct word is encoded once. Its ids are joined
+back to every position that it has: for the commonest words, which would be hot keys, inside the tasks from a broadcast
+of bounded size, and for all others by a shuffle.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,26 +16,38 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.binding import let
 from airloom.llm.corpus import carried, document_key, whole_text, with_setting
+from airloom.llm.splitting import split_words
 from airloom.llm.varints import bounds_of, pack, unpack
 from airloom.llm.vocabulary import Vocabulary
 from airloom.llm.words import ranges, release_memory, releasing_memory, slices
 from airloom.workspace import materialize_as_table
 
-# A word is leading white space and what follows it, up to a place at which the tokenizer is sure to cut under any
-# version of Unicode: before white space, or between a letter and an ASCII digit or punctuation mark. The first
-# alternative is only a quicker way to match the commonest case.
-WORD = r" [A-Za-z\xDF-\xF6\xF8-\xFF]+(?=[ ,.])|(?U)\s*+(?:\p{L}++(?=[\s!-@])|\S++)|\s++"
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
-# Spark sends Python 10,000 rows at a time, so short rows keep a batch small.
-_WORDS_PER_ROW = 128
+_BYTES_AT_ONCE = 2**22
 _WORDS_AT_ONCE = 200_000
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+def _text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+def _split(batches: Iterator[pa.RecordBatch], marks: bytes) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """The rows in slices of bounded size, each beside the words of its `text`."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            yield batch[part], split_words(batch["text"][part], marks)
+
+
+def _word_counts(documents: DataFrame, marks: bytes) -> DataFrame:
+    @releasing_memory
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _split(batches, marks):
+            yield pa.record_batch(words.flatten().value_counts().flatten(), names=["word", "uses"])
+
+    partial = documents.select(_text()).mapInArrow(count, "word string, uses long")
+    return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -50,7 +62,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             lists = pa.array(map(encode_word, words.to_pylist()), pa.list_(pa.int32()))
             yield pa.array(pack(lists.flatten().to_numpy(), bounds_of(lists.value_lengths())), pa.binary())
 
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    counts = _word_counts(documents, vocabulary.marks)
     return counts.withColumn("ids", F.arrow_udf(encode_words, "binary")("word"))
 
 
@@ -94,39 +106,23 @@ def _rank_words(runs: pa.Array, known: pa.Array) -> Iterator[tuple[bytes, list[s
         yield from zip(pack(ranks[cuts[0] : cuts[-1]], cuts - cuts[0]), rare[part].to_pylist())
 
 
-def _ranked(documents: DataFrame, common: Broadcast, carry: Sequence[str]) -> DataFrame:
+def _ranked(documents: DataFrame, marks: bytes, common: Broadcast, carry: Sequence[str]) -> DataFrame:
     """Each text as the `ranks` of its words and its `rare_words`, partitioned by its `key`.
 
     That takes about a third of the bytes of the text, and is the only form in which texts are shuffled.
     """
 
-    def in_runs(words: Column) -> Column:
-        count = F.size(words)
-        return F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(_WORDS_PER_ROW)),
-            lambda start: F.struct(F.slice(words, start, _WORDS_PER_ROW), start + _WORDS_PER_ROW > count),
-        )
-
     @releasing_memory
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks, rare = _column(common, "word"), [bytearray()], [[]]
-        for batch in batches:
-            for (packed, unknown), ends_text in zip(_rank_words(batch["words"], known), batch["ends_text"].to_pylist()):
-                ranks[-1] += packed
-                rare[-1] += unknown
-                if ends_text:
-                    ranks.append(bytearray())
-                    rare.append([])
-            texts = batch.select(["key", "row"]).filter(batch["ends_text"])
-            texts = texts.append_column("ranks", pa.array(ranks[:-1], pa.binary()))
-            yield texts.append_column("rare_words", pa.array(rare[:-1], pa.list_(pa.string())))
-            ranks, rare = ranks[-1:], rare[-1:]
-
-    rows = documents.select(document_key().alias("key"), carried(carry, ["ids"]).alias("row"), "text")
-    runs = rows.select("key", "row", F.inline(let(_words(), in_runs)).alias("words", "ends_text"))
-    runs = runs.withColumn("row", F.when(F.col("ends_text"), F.col("row")))
-    schema = runs.select("key", "row", F.lit(b"").alias("ranks"), F.col("words").alias("rare_words")).schema
-    return runs.mapInArrow(rank, schema.toNullable()).repartition("key")
+        known = _column(common, "word")
+        for texts, words in _split(batches, marks):
+            ranks, rare = zip(*_rank_words(words, known))
+            ranked = texts.drop_columns("text").append_column("ranks", pa.array(ranks, pa.binary()))
+            yield ranked.append_column("rare_words", pa.array(rare, pa.list_(pa.string())))
+
+    rows = documents.select(document_key().alias("key"), carried(carry, ["ids"]).alias("row"), _text())
+    schema = rows.select("key", "row", F.lit(b"").alias("ranks"), F.array("text").alias("rare_words")).schema
+    return rows.mapInArrow(rank, schema.toNullable()).repartition("key")
 
 
 def _rare_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +149,7 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str],
     is_common = _is_common(table, common_words)
     common = _broadcast_by_use(table.where(is_common))
     release_memory()
-    texts = _ranked(documents, common, carry)
+    texts = _ranked(documents, vocabulary.marks, common, carry)
 
     uses = texts.select("key", F.posexplode("rare_words").alias("position", "word")).schema
     rare = texts.mapInArrow(_rare_uses, uses).join(table.where(~is_common), "word").repartition("key")

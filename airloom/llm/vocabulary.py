@@ -3,6 +3,7 @@
 import heapq
 import json
 import re
+import string
 from itertools import pairwise
 from pathlib import Path
 
@@ -48,6 +49,9 @@ class Vocabulary:
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
+        # The digits and punctuation marks that may start a word, since no special token is cut in two by that.
+        inside_specials = "".join(special[1:] for special in specials)
+        self.marks = bytes(ord(mark) for mark in string.digits + string.punctuation if mark not in inside_specials)
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Join neighbours by the rank of their merge, leftmost first. A heap keeps that fast for very long words."""

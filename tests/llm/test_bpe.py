@@ -3,12 +3,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airloom.llm import bpe, queries, varints
 from airloom.llm.corpus import read_corpus_table
+from airloom.llm.splitting import split_words
 from airloom.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, corpus, prose
 from tests.support import rows_of
@@ -38,6 +40,32 @@ def test_ids_are_the_librarys_however_many_words_are_broadcast(spark, vocabulary
     assert rows_of(bpe.encode(corpus(spark, rows), vocabulary, common_words=common_words)) == sorted(expected, key=repr)
 
 
+def test_no_cut_after_any_character_changes_the_librarys_words(vocabulary, library):
+    def parts(text):
+        return [part for part, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x110000, 997)])
+    texts = ["", *(f"{character}, a{character}  b" for character in characters), ""]
+    for text, words in zip(texts, split_words(pa.array(texts), vocabulary.marks).to_pylist(), strict=True):
+        assert [part for word in words for part in parts(word)] == parts(text)
+
+
+def test_a_text_splits_alike_whatever_stands_beside_it(vocabulary):
+    chance = random.Random(2)
+    texts = pa.array("".join(chance.choices(FRAGMENTS, k=chance.randrange(4))) for _ in range(1_000))
+    alone = [split_words(texts[at : at + 1], vocabulary.marks)[0].as_py() for at in range(len(texts))]
+    assert split_words(texts, vocabulary.marks).to_pylist() == alone
+
+
+def test_special_tokens_are_never_cut(library, tmp_path):
+    extended, text = Tokenizer.from_str(library.to_str()), "a<pad>b, c[extra_1]d>e_1"
+    extended.add_special_tokens(["<pad>", "[extra_1]"])
+    extended.save(str(tmp_path / "extended.json"))
+    vocabulary = Vocabulary(str(tmp_path / "extended.json"))
+    words = split_words(pa.array([text]), vocabulary.marks)[0].as_py()
+    assert [piece for word in words for piece in vocabulary.encode_word(word)] == extended.encode(text).ids
+
+
 def test_packed_numbers_take_a_byte_for_every_seven_bits():
     numbers, bounds = np.array([2**31 - 1, 0, 127, 128, 16_383, 16_384], np.int32), np.array([0, 1, 1, 3, 6])
     runs = varints.pack(numbers, bounds)
