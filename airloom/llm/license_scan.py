@@ -1,14 +1,16 @@
 """Licences in texts, by the Dice coefficient of word bigrams against templates. Only Spark's own functions run.
 
-A notice is a small part of its document, so every sentence, line and paragraph is compared as well as the whole text.
+A notice is a small part of its document and can be laid out in any way. So a text is cut into pieces at the end of each
+sentence and line, and every run of consecutive pieces is a passage to compare, paragraphs and the whole text included.
 To reach a coefficient t, the smaller of two passages needs t / (2 - t) of the bigrams of the larger. That bound picks
-the templates that a passage is compared with. Only matches are shuffled.
+the passages worth building and the templates that each is compared with. Only matches are shuffled.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.binding import let
@@ -19,8 +21,8 @@ MIN_DICE = 0.85
 # Bounds the broadcast templates.
 MAX_TEMPLATE_CHARACTERS = 1_000_000
 LICENSES = "array<struct<license string, dice double>>"
-# What ends a paragraph, a line and a sentence. A line of comment signs alone counts as blank.
-PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", "\n", r"\n|[.!?]\s")
+# What ends a line or a sentence.
+PIECE_END = r"\n|[.!?]\s"
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-9
 
@@ -54,24 +56,90 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return table.where(F.size("wording") > 0)
 
 
+def _hits(pieces: Column, bigrams: Column, known: list[int]) -> Column:
+    """For each `known` bigram of a text, the numbers of the `first` and `last` word of the pieces that it touches."""
+    before = F.flatten(F.transform(pieces, lambda words: F.sequence(F.lit(0), F.size(words) - 1)))
+    after = F.flatten(F.transform(pieces, lambda words: F.sequence(F.size(words) - 1, F.lit(0))))
+    places = F.array_compact(F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(known), at)))
+
+    def widened(at: Column, margins: Column) -> Column:
+        return F.struct((at - margins[0][at]).alias("first"), (at + 1 + margins[1][at + 1]).alias("last"))
+
+    return let(F.array(before, after), lambda margins: F.transform(places, lambda at: widened(at, margins)))
+
+
+def _sizes(hits: Column, number: Column, longest: int, least_share: float) -> Column:
+    """The sizes of passages that open with hit `number` and have hits in at least `least_share` of their bigrams."""
+    first = hits[number]["first"]
+
+    def if_familiar(closing: Column, earlier: Column) -> Column:
+        size = closing["last"] - first
+        return F.when((size <= longest) & (earlier + 1 >= least_share * size), size)
+
+    def if_possible(count: int) -> Column:
+        """A passage with over half of `count` hits, and no more than `count`, cannot be longer than this allows."""
+        return F.when(F.get(hits, number + count // 2)["last"] - first <= count / least_share, count)
+
+    most = F.coalesce(*(if_possible(2**power) for power in range(longest.bit_length(), -1, -1)))
+    return F.array_distinct(F.array_compact(F.transform(F.slice(hits, number + 1, most), if_familiar)))
+
+
 def _passages(documents: DataFrame, wordings: list[list[int]], least_share: float) -> DataFrame:
-    """The `bigrams` of each `passage` that is not too long for all templates, and shares enough with them together."""
-    longest = max(map(len, wordings), default=0) / least_share
+    """The `first` word, `size` and `bigrams` of each passage that fits a template and shares enough with them together.
+
+    A piece without any of the templates' bigrams can only lower a coefficient, so none opens or closes a passage.
+    """
+    longest = math.floor(max(map(len, wordings), default=0) / least_share)
     known = sorted({bigram for wording in wordings for bigram in wording})
 
-    def if_familiar(bigrams: Column) -> Column:
-        shared = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
-        return F.when(shared >= least_share * F.size(bigrams), _numbered(bigrams))
+    def openings(bigrams: Column, hits: Column) -> Column:
+        def opening(hit: Column, number: Column) -> Column:
+            def if_any(sizes: Column) -> Column:
+                stretch = F.slice(bigrams, hit["first"] + 1, F.array_max(sizes)).alias("bigrams")
+                return F.when(F.size(sizes) > 0, F.struct(hit["first"].alias("first"), sizes.alias("sizes"), stretch))
 
-    def if_fitting(words: Column) -> Column:
-        return F.when((F.size(words) - 1).between(1, longest), let(_bigrams(words), if_familiar))
+            opens_piece = ~F.get(hits, number - 1)["first"].eqNullSafe(hit["first"])
+            return F.when(opens_piece, let(_sizes(hits, number, longest, least_share), if_any))
 
-    def candidates(text: Column) -> Column:
-        passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_ENDS)))
-        return F.array_compact(F.transform(passages, lambda passage: let(_words(passage), if_fitting)))
+        return F.array_compact(F.transform(hits, opening))
 
+    def candidates(pieces: Column) -> Column:
+        return let(
+            let(F.flatten(pieces), _bigrams),
+            lambda bigrams: let(_hits(pieces, bigrams, known), lambda hits: openings(bigrams, hits)),
+        )
+
+    pieces = F.filter(F.transform(F.split(_folded(whole_text()), PIECE_END), _words), lambda words: F.size(words) > 0)
     keyed = documents.select(document_key().alias("key"), "text")
-    return keyed.select("key", F.posexplode(let(_folded(whole_text()), candidates)).alias("passage", "bigrams"))
+    opened = keyed.select("key", F.inline(let(pieces, candidates))).withColumn("bigrams", _numbered(F.col("bigrams")))
+    sized = opened.select("key", "first", "bigrams", F.explode("sizes").alias("size"))
+    return sized.withColumn("bigrams", F.slice("bigrams", 1, F.col("size")))
+
+
+def _uncontested(matches: DataFrame) -> DataFrame:
+    """The matches that do not overlap a leading match of another licence.
+
+    Matches are taken by falling `weight`, and each one leads unless it overlaps one that already does.
+    """
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+
+    def lead_if_free(leaders: Column, match: Column) -> Column:
+        taken = F.exists(leaders, lambda leader: overlap(leader, match))
+        return F.when(taken, leaders).otherwise(F.concat(leaders, F.array(match)))
+
+    def stands(match: Column, leaders: Column) -> Column:
+        return ~F.exists(leaders, lambda leader: overlap(leader, match) & (leader["license"] != match["license"]))
+
+    in_order = Window.partitionBy("key").orderBy("first", "last")
+    apart = F.col("first") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    clustered = matches.withColumn("apart", apart).withColumn("cluster", F.count_if("apart").over(in_order))
+    ranked = F.struct(-F.col("weight"), -F.col("dice"), F.struct("license", "dice", "first", "last").alias("match"))
+    clusters = clustered.groupBy("key", "cluster").agg(F.sort_array(F.collect_list(ranked))["match"].alias("rivals"))
+    leading = F.aggregate("rivals", F.slice("rivals", 1, 1), lead_if_free)
+    standing = let(leading, lambda leaders: F.filter("rivals", lambda match: stands(match, leaders)))
+    return clusters.select("key", F.inline(standing))
 
 
 def scan_licenses(
@@ -81,7 +149,9 @@ def scan_licenses(
 
     Case, punctuation, spacing and the spelling "licence" make no difference, and bigrams count with their repeats.
     Each passage names the licence of its best template if that reaches `min_dice`; ties go to the first name in the
-    alphabet. A text without a match, such as one of fewer than two words, has an empty list.
+    alphabet. Where overlapping passages name different licences, the one whose shared bigrams outnumber its others by
+    most decides, so the first clauses of a BSD 3-Clause licence do not also count as the 2-Clause one. A text without a
+    match, such as one of fewer than two words, has an empty list.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("the coefficient must be above 0 and at most 1")
@@ -91,14 +161,17 @@ def scan_licenses(
 
     size = F.size("wording")
     fitting = F.explode(F.sequence(F.ceil(size * least_share), F.floor(size / least_share))).alias("size")
-    pairs = passages.withColumn("size", F.size("bigrams")).join(F.broadcast(table.select("template", fitting)), "size")
+    pairs = passages.join(F.broadcast(table.select("template", fitting)), "size")
     pairs = pairs.join(F.broadcast(table.withColumn("wording", _numbered(F.col("wording")))), "template")
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.col("size") + size)
-    matches = pairs.select("key", "passage", "license", dice.alias("dice")).where(F.col("dice") >= min_dice)
-
+    pairs = pairs.withColumn("shared", F.size(F.array_intersect("bigrams", "wording")))
+    matches = pairs.withColumn("dice", 2 * F.col("shared") / (F.col("size") + size)).where(F.col("dice") >= min_dice)
+
+    last, weight = F.col("first") + F.col("size"), 2 * F.col("shared") - F.col("size")
+    best = F.min_by(F.struct("license", "dice", weight.alias("weight")), F.struct(-F.col("dice"), "license", -weight))
+    named = matches.groupBy("key", "first", last.alias("last")).agg(best.alias("match"))
+    standing = _uncontested(named.select("key", "first", "last", "match.*"))
+    per_license = standing.groupBy("key", "license").agg(F.max("dice").alias("dice"))
     best_first = F.struct(-F.col("dice"), F.struct("license", "dice").alias("match"))
-    named = matches.groupBy("key", "passage").agg(F.min(best_first)["match"].alias("match")).select("key", "match.*")
-    per_license = named.groupBy("key", "license").agg(F.max("dice").alias("dice"))
     listed = per_license.groupBy("key").agg(F.sort_array(F.collect_list(best_first))["match"].alias("licenses"))
     rows = documents.select("doc_id", document_key().alias("key")).join(listed, "key", "left")
     return rows.select("doc_id", F.coalesce("licenses", F.array().cast(LICENSES)).alias("licenses"))

@@ -1,7 +1,8 @@
 import random
+import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -47,6 +48,38 @@ def test_notices_are_found_inside_documents(spark):
     assert [[match.license for match in found[n]] for n in range(len(cases))] == list(cases.values())
 
 
+def test_a_header_of_several_paragraphs_is_found_in_a_long_document(spark):
+    def header(name):
+        clauses = [clause for paragraph in TEXTS[name] for clause in re.split(r"\s(?=\d\. )", paragraph)]
+        return textwrap.indent("\n\n".join(map(textwrap.fill, clauses)), "# ", lambda line: True)
+
+    filler = textwrap.fill(" ".join(prose(0, 2_000)))
+    two, three = header("BSD-2-Clause"), header("BSD-3-Clause")
+    cases = {
+        f"{two}\n\n{filler}": ["BSD-2-Clause"],
+        f"{filler}\n{three}\n{filler}": ["BSD-3-Clause"],
+        f"{filler}\n{three}\n{two}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"# All rights\n# reserved.\n{three}\n{filler}": ["All-Rights-Reserved", "BSD-3-Clause"],
+    }
+    found = by_id(scan_licenses(corpus(spark, list(cases))), "licenses")
+    assert [found[n] for n in range(len(cases))] == [[(name, 1.0) for name in names] for names in cases.values()]
+
+
+@pytest.mark.parametrize("min_dice", [0.6, 0.85])
+def test_the_best_of_all_runs_of_lines_and_sentences_is_found(spark, min_dice):
+    chance, wording = random.Random(0), prose(1, 20) * 2
+    texts, expected = [], []
+    for seed in range(2, 200):
+        changed = [word if chance.random() > seed % 4 / 12 else "other" for word in wording]
+        words = prose(seed, chance.randrange(30)) + changed + prose(seed, chance.randrange(9)) + wording[:5]
+        cuts = sorted({0, *(min(cut, len(words)) for cut in accumulate(chance.choices(range(1, 9), k=len(words))))})
+        texts.append("".join(" ".join(words[a:b]) + chance.choice(["\n", ". ", "\n\n"]) for a, b in pairwise(cuts)))
+        best = max(dice(" ".join(words[a:b]), " ".join(wording)) for a, b in combinations(cuts, 2))
+        expected.append([("L", best)] * (best >= min_dice))
+    found = by_id(scan_licenses(corpus(spark, texts), [Template("L", " ".join(wording))], min_dice), "licenses")
+    assert found == dict(enumerate(expected)) and any(expected) and not all(expected)
+
+
 @pytest.mark.parametrize("templates", [[], [Template("none", None), Template("short", "word")]])
 def test_templates_without_bigrams_match_nothing(spark, templates):
     assert by_id(scan_licenses(corpus(spark, ["word", "two words"]), templates), "licenses") == {0: [], 1: []}
