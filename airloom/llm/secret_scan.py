@@ -1,8 +1,8 @@
 """Secrets in texts, and the other parts of the credentials that they belong to. Only Spark's own functions run.
 
 A credential has a secret and an access identifier or an endpoint. Strong kinds are reported wherever they stand. A user
-name, an address or a short password means little alone, so it is reported only beside a part that completes it.
-Only offsets leave the scan: no secret is shuffled or stored.
+name, an address or a short password means little alone, so it is reported only if its scope holds a part that
+completes it. Only offsets leave the scan: no secret is shuffled or stored.
 """
 
 from typing import NamedTuple
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.binding import let
 from airloom.llm.corpus import document_key, whole_text
-from airloom.workspace import materialize_as_table
 
-REACH = 300
 SPANS = "array<struct<start long, end long, kind string, linked boolean>>"
 
 
@@ -95,37 +93,31 @@ def _parts(documents: DataFrame) -> DataFrame:
     return scoped.where(~ends_scope).select("key", "kind", "start", "end", "scope")
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts that have a complementary one at most `reach` characters away in their scope.
+def _linked() -> Column:
+    """Whether a part's scope holds a complementary one that does not overlap it, however far away.
 
-    An interval join: a part that ends in one stretch of `reach` characters meets those that start in it or the next.
+    If any does, so does the one that ends first or the one that starts last, so no pairs are needed.
     """
+    scope, secret = Window.partitionBy("key", "scope"), _of_kind("role") == "secret"
 
-    def side(name: str, stretch: Column) -> DataFrame:
-        part = F.struct("kind", "start", "end", (_of_kind("role") == "secret").alias("secret"))
-        return parts.select("key", "scope", stretch.alias("stretch"), part.alias(name))
+    def clear_of_one(others: Column) -> Column:
+        first_end = F.min(F.when(others, F.col("end"))).over(scope)
+        last_start = F.max(F.when(others, F.col("start"))).over(scope)
+        return F.coalesce((first_end <= F.col("start")) | (last_start >= F.col("end")), F.lit(False))
 
-    ending = F.floor(F.col("end") / reach)
-    earlier = side("earlier", F.explode(F.array(ending, ending + 1)))
-    pairs = earlier.join(side("later", F.floor(F.col("start") / reach)), ["key", "scope", "stretch"])
-    near = (F.col("later.start") - F.col("earlier.end")).between(0, reach)
-    pairs = pairs.where(near & (F.col("earlier.secret") != F.col("later.secret")))
-    return pairs.select("key", F.inline(F.array("earlier", "later"))).select("key", "kind", "start").distinct()
+    return F.when(secret, clear_of_one(~secret)).otherwise(clear_of_one(secret))
 
 
-def scan_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(documents: DataFrame) -> DataFrame:
     """For each row its `doc_id` and its `spans` (start, end, kind, linked), by start and then in the order of KINDS.
 
     Offsets are code points from 0, end exclusive; spans of different kinds may overlap. A secret and an identifier or
-    endpoint are `linked` if they lie in one scope, at most `reach` characters apart and without overlap. Weak kinds
-    appear only when linked. A text without findings, such as an empty one, has an empty list.
+    endpoint are `linked` if they lie in one scope, at any distance and without overlap. Weak kinds appear only when
+    linked. A text without findings, such as an empty one, has an empty list.
     """
-    if reach < 1:
-        raise ValueError("the reach must be at least one character")
-    parts = materialize_as_table(_parts(documents))
-    judged = parts.join(_linked(parts, reach).withColumn("linked", F.lit(True)), ["key", "kind", "start"], "left")
+    judged = _parts(documents).withColumn("linked", _linked())
     reported = judged.where((F.col("kind") < len(STRONG_KINDS)) | F.col("linked"))
-    span = F.struct("start", "end", _of_kind("name").alias("kind"), F.col("linked").isNotNull().alias("linked"))
+    span = F.struct("start", "end", _of_kind("name").alias("kind"), "linked")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))["span"]
     rows = documents.select("doc_id", document_key().alias("key"))
     rows = rows.join(reported.groupBy("key").agg(in_order.alias("spans")), "key", "left")

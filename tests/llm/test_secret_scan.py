@@ -5,7 +5,7 @@ import random
 import re
 
 from airloom.llm import queries
-from airloom.llm.secret_scan import REACH, scan_secrets
+from airloom.llm.secret_scan import scan_secrets
 from tests.llm.support import by_id, corpus
 
 ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
@@ -59,13 +59,25 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "user=anna\n\npwd=x1": [],
         "[one]\nuser=anna\n[two]\npwd=x1": [],
         f"https://code.example/commit/{'a1' * 20}": ["hex"],
-        f"user=anna{' ' * REACH}pwd=x1": ["user+", "pass+"],
-        f"user=anna{' ' * (REACH + 1)}pwd=x1": [],
+        f"user=anna{' ' * 300}pwd=x1": ["user+", "pass+"],
+        f"user=anna{' ' * 301}pwd=x1": ["user+", "pass+"],
     }
     spans = by_id(scan_secrets(corpus(spark, list(cases))), "spans")
     assert {text: [span.kind + "+" * span.linked for span in spans[n]] for n, text in enumerate(cases)} == cases
 
 
+def test_parts_link_across_a_whole_scope_and_no_further(spark):
+    options = "retries=3\n" * 5_000
+    cases = {
+        f"[db]\nhost=db.example\nuser=anna\n{options}pwd=x1": ["endpoint+", "user+", "pass+"],
+        f"token=abcdef\n{options}user=anna": ["assign+", "user+"],
+        f"[db]\nuser=anna\n{options}[mail]\npwd=x1": [],
+        f"https://code.example/{'a1' * 20}\n{options}user=anna": ["hex+", "user+"],
+    }
+    spans = by_id(scan_secrets(corpus(spark, list(cases))), "spans")
+    assert [[span.kind + "+" * span.linked for span in spans[n]] for n in range(len(cases))] == list(cases.values())
+
+
 def test_rows_that_share_an_id_are_not_linked_and_repeats_are_not_doubled(spark):
     texts = [(1, f"{ACCESS_ID} user=anna"), (1, f"{' ' * 40}pwd=x1"), (None, ACCESS_ID), (None, ACCESS_ID)]
     found = [[tuple(span) for span in row.spans] for row in scan_secrets(corpus(spark, texts)).collect()]
