@@ -2,7 +2,8 @@
 
 Item-sized windows of each text are embedded by CGK random walks and hashed by sampling the embedding. A window that
 shares a hash with an item makes a candidate, which an exact edit distance then accepts or rejects. Windows with too few
-of the benchmark's word pairs to lie within the distance are not embedded; that loses no match.
+of the benchmark's word pairs to lie within the distance are not embedded; that loses no match. Items too short to
+allow edits need no embedding and are looked up word for word.
 
 The benchmark is indexed in blocks of bounded size, each broadcast for one pass over the texts. No text is shuffled.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm import cgk
 from airloom.llm.corpus import document_key, whole_text, without
-from airloom.llm.words import Words, broadcast_with_code, per_text, ranges
+from airloom.llm.words import Words, broadcast_with_code, per_text, ranges, scramble
 from airloom.workspace import materialize_as_table
 
 # Longer items are indexed in equal parts, of which a copy keeps at least one within the same share of edits.
@@ -33,9 +34,9 @@ _WINDOWS_AT_ONCE = 256
 class Tolerance(NamedTuple):
     """What counts as a copy of an item, and how surely it is found.
 
-    Up to `edit_share` of the item's words may be replaced, inserted or deleted. Items with fewer than `min_words` occur
-    in any text by chance and match nothing. `recall` is the share found of copies with all those edits; copies with
-    fewer are found more surely, and unchanged ones always.
+    Up to `edit_share` of the item's words may be replaced, inserted or deleted. Items with fewer than `min_words`
+    would, once edited, occur in any text by chance, so they match only unchanged. `recall` is the share found of copies
+    with all those edits; copies with fewer are found more surely, and unchanged ones always.
     """
 
     edit_share: float = 0.2
@@ -56,20 +57,35 @@ def _signed_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, w
         yield signatures[signatures != 0], starts[some][np.nonzero(signatures)[0]]
 
 
+def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of `width` words."""
+    runs = hashes
+    for offset in range(1, width):
+        runs = scramble(runs[:-1]) + hashes[offset:]
+    return runs
+
+
 class BenchmarkIndex:
-    """For each window size, the sorted signatures of the items and the word at which each one's window starts."""
+    """For each window size, the sorted signatures of the items and the word at which each one's window starts.
+
+    Short items are kept apart, by their spelling and with one hash each.
+    """
 
     def __init__(self, items: Sequence[Row], tolerance: Tolerance):
         self.ids, self.tolerance = [item.item_id for item in items], tolerance
         words = Words([item.text for item in items])
         self.firsts, self.owners, hashes = words.firsts, words.owners, words.hashes()
         self.spellings = [words.spellings(first, stop) for first, stop in pairwise(words.firsts)]
-        parts = defaultdict(list)
-        for first, stop in pairwise(words.firsts.tolist()):
+        parts, short_starts, self.short_items = defaultdict(list), defaultdict(list), defaultdict(list)
+        for item, (first, stop) in enumerate(pairwise(words.firsts.tolist())):
             if stop - first >= tolerance.min_words:
                 count = math.ceil((stop - first) / MAX_WINDOW)
                 for start, end in pairwise(first + (stop - first) * cut // count for cut in range(count + 1)):
                     parts[end - start].append(start)
+            elif stop > first:
+                short_starts[stop - first].append(first)
+                self.short_items[tuple(self.spellings[item])].append(item)
+        self.short_hashes = {width: _window_hashes(hashes, width)[starts] for width, starts in short_starts.items()}
 
         # Bit w - 1 of a slot says that a word pair which hashes there occurs in a window of w words.
         self.pair_widths = np.zeros(4 << len(hashes).bit_length(), np.uint64)
@@ -124,6 +140,18 @@ class BenchmarkIndex:
             stretches.append((edits, *words.offsets(low + start, low + end)))
         return min(stretches)
 
+    def _short_copies(self, words: Words) -> dict[tuple[int, int], tuple[int, int]]:
+        """For each text and short item that it holds, the offsets of the earliest copy."""
+        if not self.short_hashes:
+            return {}
+        hashes, found = words.hashes(), {}
+        for width, known in self.short_hashes.items():
+            starts = np.flatnonzero(np.isin(_window_hashes(hashes, width), known))
+            for start in starts[words.owners[starts] == words.owners[starts + width - 1]].tolist():
+                for item in self.short_items.get(tuple(words.spellings(start, start + width)), ()):
+                    found.setdefault((words.owners[start], item), words.offsets(start, start + width))
+        return found
+
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """The leaks of each text."""
         words, leaks = Words(texts), [[] for _ in texts]
@@ -131,6 +159,8 @@ class BenchmarkIndex:
             edits, start, end = self._verify(words, text, item, beginnings)
             if edits <= self.tolerance.edits(len(self.spellings[item])):
                 leaks[text].append((self.ids[item], edits, start, end))
+        for (text, item), offsets in self._short_copies(words).items():
+            leaks[text].append((self.ids[item], 0, *offsets))
         return leaks
 
 
@@ -172,7 +202,7 @@ def find_leaks(
 
     Texts compare by their words, whatever the case, spacing and punctuation. Each item found is listed once, with its
     nearest and then earliest copy, in code points with the end exclusive. Repeated items count once and a null item id
-    is carried. Empty and null items, like an empty benchmark, match nothing.
+    is carried. Items without a word, such as empty and null ones, match nothing, and so does an empty benchmark.
     """
     leaks = _leaks(documents, benchmark, tolerance, block_characters)
     listed = F.sort_array(F.collect_set(F.struct("item_id", "edits", "start", "end")))

@@ -69,10 +69,20 @@ def test_the_bound_on_edits_is_exact_in_any_blocks(spark, block_characters):
     assert {doc_id: found for doc_id, found in leaks.items() if found} == {
         0: [(1, 0, 2, 2 + len(shouted))],
         1: [(1, 4, 0, len(texts[1]))],
+        6: [(5, 0, 0, len(texts[6]))],
         7: [(None, 0, 0, cut), (1, 0, cut + 1, cut + 1 + len(question))],
     }
 
 
+def test_short_items_match_only_unchanged(spark):
+    items = [(1, "zorp"), (2, "blin tak"), (3, "mub fel dor wex"), (4, "Blin, tak!"), (5, "?!")]
+    texts = ["😀 ZORP zorp", "zorps tak blin", "tak mub fel other wex", "a mub fel,\ndor wex", "blin tak", None]
+    documents, benchmark = corpus(spark, texts).coalesce(1), spark.createDataFrame(items, ITEMS)
+    leaks = by_id(find_leaks(documents, benchmark), "leaks")
+    assert leaks == {0: [(1, 0, 2, 6)], 1: [], 2: [], 3: [(3, 0, 2, 18)], 4: [(2, 0, 0, 8), (4, 0, 0, 8)], 5: []}
+    assert set(by_id(drop_contaminated(documents, benchmark), "text")) == {1, 2, 5}
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_removes_only_that_row(spark):
     item = " ".join(prose(1, 30))
     texts = [(1, " ".join(prose(2, 2_000) * 100 + [item])), (1, "same id"), (None, item), (None, "no id")]
