@@ -2,17 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
 # At two ids a row, a broadcast of some tens of megabytes.
 BROADCAST_IDS = 1_000_000
+# A row counts towards that limit once for every so many bytes.
+_BYTES_PER_ROW = 64
+
+
+def is_few(count: int) -> bool:
+    return count <= BROADCAST_IDS
+
+
+def broadcast_weight(columns: Sequence[str]) -> Column:
+    """What a row with these columns counts towards the limit of a broadcast."""
+    return 1 + F.floor(F.octet_length(F.concat_ws("", *columns)) / _BYTES_PER_ROW)
 
 
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """Broadcast rows of ids if their known `count` is small. Otherwise the join is left to shuffle."""
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+    return F.broadcast(ids) if is_few(count) else ids
 
 
 def join_matching(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import calendar_columns
 from airloom.operators.dedup import keep_last
-from airloom.operators.joins import BROADCAST_IDS, join_matching
+from airloom.operators.lookups import KeySet, join_dimension
 from airloom.operators.merge import ACTION, INSERTED, classify
 from airloom.operators.numbering import Numbered, number_rows
 from airloom.schemas import CITY, CLEAN_COLUMNS, COORDINATES, FACT_KEY, MEASURES, READING_KEY, STORED_CITY
@@ -63,16 +63,20 @@ def new_instants(batch: DataFrame, instants: DataFrame) -> DataFrame:
     return unseen.withColumns(calendar_columns("timestamp_utc"))
 
 
-def with_city_key(readings: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
-    return join_matching(readings, cities.select(F.col("nom").alias("ville"), "pays", "ville_id"), CITY, how)
+def with_city_key(readings: DataFrame, cities: DataFrame, how: str = "inner", size: int = 0) -> DataFrame:
+    ids = cities.select(F.col("nom").alias("ville"), "pays", "ville_id")
+    return join_dimension(readings, size, ids, CITY, how, nulls_match=True)
 
 
-def with_time_key(readings: DataFrame, instants: DataFrame, how: str = "inner") -> DataFrame:
-    return readings.join(instants.select("timestamp_utc", "temps_id"), "timestamp_utc", how)
+def with_time_key(readings: DataFrame, instants: DataFrame, how: str = "inner", size: int = 0) -> DataFrame:
+    return join_dimension(readings, size, instants.select("timestamp_utc", "temps_id"), ["timestamp_utc"], how)
 
 
-def with_keys(readings: DataFrame, cities: DataFrame, instants: DataFrame) -> DataFrame:
-    return with_time_key(with_city_key(readings, cities), instants)
+def with_keys(
+    readings: DataFrame, cities: DataFrame, instants: DataFrame, how: str = "inner", size: int = 0
+) -> DataFrame:
+    """The readings with both dimension ids. Giving the `size` of stored readings spares most of them a shuffle."""
+    return with_time_key(with_city_key(readings, cities, how, size), instants, how, size)
 
 
 def not_yet_stored(readings: DataFrame, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
@@ -86,12 +90,9 @@ def not_yet_stored(readings: DataFrame, cities: DataFrame, instants: DataFrame,
 
 def fact_changes(batch: DataFrame, size: int, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
     """The batch as fact rows with their instant and an `action`. The dimensions must already hold the batch's keys."""
-    keyed = with_keys(batch, cities, instants)
+    keyed = with_keys(batch, cities, instants, size=size)
     incoming = keyed.select(F.col("serial").alias("fact_id"), *FACT_KEY, *MEASURES, "serial", "timestamp_utc")
-    if size <= BROADCAST_IDS:
-        # A small batch picks its matches out of the scan, so the stored facts are not shuffled.
-        facts = facts.join(F.broadcast(keyed.select(*FACT_KEY)), list(FACT_KEY), "left_semi")
-    return classify(incoming, facts, FACT_KEY, MEASURES, "fact_id")
+    return classify(incoming, KeySet(keyed, FACT_KEY, size).candidates(facts), FACT_KEY, MEASURES, "fact_id")
 
 
 def without_twins(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airloom import schemas
 from airloom.functions.instants import utc_date
 from airloom.operators.constraints import ConstraintError, broken_checks
-from airloom.operators.joins import broadcast_if_few
+from airloom.operators.lookups import KeySet, join_dimension
 from airloom.operators.merge import ACTION, INSERTED, SAME, UPDATED
 from airloom.plans.warehouse import changes, rollup
 from airloom.plans.warehouse.csv_input import loadable_records, read_records, rejected_records
@@ -113,8 +113,8 @@ class Load:
         return [period for period, action, _ in tally if action == UPDATED]
 
     def _write_facts(self, revised_periods: list[int]) -> None:
-        revised = broadcast_if_few(self.facts.where(F.col(ACTION) == UPDATED).select("fact_id"), self.report.updated)
-        unrevised = self.snapshot.read(FACTS, revised_periods).join(revised, "fact_id", "left_anti")
+        revised = KeySet(self.facts.where(F.col(ACTION) == UPDATED), ["fact_id"], self.report.updated)
+        unrevised = revised.outside(self.snapshot.read(FACTS, revised_periods))
         self.snapshot.append(FACTS, self.facts.where(F.col(ACTION) != SAME), revised_periods, keeping=unrevised)
 
     def _check(self, star: Star) -> None:
@@ -183,13 +183,18 @@ class Warehouse:
             raise ConstraintError(broken)
         snapshot, day = self.snapshot(), utc_date("timestamp_utc")
         instants = star.instants.select("temps_id", "timestamp_utc")
+
+        def write_facts() -> None:
+            timed = join_dimension(star.facts, star.facts.count(), instants, ["temps_id"], "left")
+            snapshot.replace(FACTS, snapshot.with_period(timed, day))
+
         snapshot.notes["adopted_as_is"] = as_is
         snapshot.notes["last_id"], *_ = together(
             self.spark,
             star.last_id,
             lambda: snapshot.replace(CITIES, star.cities),
             lambda: snapshot.replace(INSTANTS, snapshot.with_period(star.instants, day)),
-            lambda: snapshot.replace(FACTS, snapshot.with_period(star.facts.join(instants, "temps_id", "left"), day)),
+            write_facts,
         )
         snapshot.publish()
         return self

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.operators.constraints import Constraints, count_violations
+from airloom.operators.lookups import join_dimension
 from airloom.schemas import CALENDAR, FACT_KEY, STORED_CITY
 from airloom.sources.tables import read_tables
 
@@ -24,8 +25,8 @@ CONSTRAINTS = {
 class Star(NamedTuple):
     """dim_ville, dim_temps and fact_aqi.
 
-    Both dimensions grow with the data, so no join forces a broadcast: Spark broadcasts a dimension while its measured
-    size allows it, and otherwise shuffles and splits the partitions of hot keys.
+    Both dimensions grow with the data, so a dimension is broadcast only while its measured size allows it.
+    Otherwise Spark shuffles, and splits the partitions of hot keys.
     """
 
     cities: DataFrame
@@ -40,6 +41,12 @@ class Star(NamedTuple):
         """The facts with the columns of both dimensions."""
         return self.timed_facts().join(self.cities, "ville_id")
 
+    def wide_in_place(self) -> DataFrame:
+        """The rows of `wide`, for readers of all stored facts. It counts first, so that most need no shuffle."""
+        size = self.facts.count()
+        timed = join_dimension(self.facts, size, self.instants, ["temps_id"])
+        return join_dimension(timed, size, self.cities, ["ville_id"])
+
     def violations(self) -> DataFrame:
         """The number of rows that break each constraint."""
         return count_violations(dict(zip(CONSTRAINTS, self)), CONSTRAINTS)

@@ -1,8 +1,8 @@
 """Merging a batch into a stored table at a cost that follows the batch.
 
 The batch's keys pick their stored rows out of the scan. New keys are appended, repeats are dropped, and a period is
-rewritten only if one of its rows really changes; its other rows are then copied without a shuffle. Only a batch with
-too many keys to broadcast makes Spark shuffle stored rows.
+rewritten only if one of its rows really changes; its other rows are then copied without a shuffle. A batch with
+too many keys to broadcast shuffles just the stored rows that may have one of them.
 """
 
 from collections.abc import Sequence
@@ -11,31 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.operators.dedup import keep_last
-from airloom.operators.joins import broadcast_if_few, join_matching
+from airloom.operators.joins import broadcast_weight, join_matching
+from airloom.operators.lookups import KeySet
 from airloom.sources.snapshots import PERIOD, Snapshot, Table
 from airloom.workspace import materialize
 
 REPLACED = "replaced"
-# A key counts towards the limit of a broadcast once for every so many bytes.
-_BYTES_PER_KEY = 64
 
 
-class Keys:
+class Keys(KeySet):
     """The keys that some rows have in `columns`, and the `periods` that those rows fall in."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        weight = 1 + F.floor(F.octet_length(F.concat_ws("", *columns)) / _BYTES_PER_KEY)
-        weights = dict(rows.groupBy(PERIOD).agg(F.sum(weight)).collect())
-        self.columns, self.periods = columns, sorted(weights)
-        self._keys = broadcast_if_few(rows.select(*columns), sum(weights.values()))
-
-    def within(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that have one of the keys."""
-        return join_matching(stored, self._keys, self.columns, "left_semi")
-
-    def outside(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that have none of the keys."""
-        return join_matching(stored, self._keys, self.columns, "left_anti")
+        weights = dict(rows.groupBy(PERIOD).agg(F.sum(broadcast_weight(columns))).collect())
+        super().__init__(rows, columns, sum(weights.values()))
+        self.periods = sorted(weights)
 
 
 def merge_rows(

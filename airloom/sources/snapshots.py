@@ -27,6 +27,8 @@ VERSIONS = "_versions"
 # A note that names an earlier version which a job still reads.
 PINNED_VERSION = "pinned_version"
 PUBLISH_TRIES = 3
+# Every version of a rewritten period stays on disk, so tight packing pays.
+COMPRESSION = "zstd"
 
 _WHOLE = "whole"
 
@@ -111,7 +113,8 @@ class Snapshot:
         """
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{folder}"
-        rows, options = rows.select(*table.schema.names), {"parquet.block.size": table.row_group_mb * 2**20}
+        rows = rows.select(*table.schema.names)
+        options = {"parquet.block.size": table.row_group_mb * 2**20, "compression": COMPRESSION}
         if table.by_period:
             # Rebalancing packs small periods into one file each and splits a large one over many tasks.
             rows = rows.hint("rebalance", PERIOD)

@@ -23,7 +23,7 @@ def _streamed_star(rows: DataFrame, start: Start, arrival: str, sf_dir: str) ->
     warehouse = given_warehouse(rows.sparkSession, sf_dir)
     last_stored_id = warehouse.last_id()
     replay(rows, F.unix_micros(arrival), start, warehouse.root, deliveries=3)
-    return warehouse.star().wide().select(*STORED_READING, stored_id("fact_id", last_stored_id))
+    return warehouse.star().wide_in_place().select(*STORED_READING, stored_id("fact_id", last_stored_id))
 
 
 def stream_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from airloom.plans.cleaning.readings import CLEAN_KEY, flatten
 from airloom.plans.warehouse import changes, rollup
 from airloom.plans.warehouse.changes import DELIVERY_ORDER
 from airloom.plans.warehouse.loading import CITIES, FACTS, Load, star_of
-from airloom.schemas import CITY, READING_KEY, STORED_CITY
+from airloom.schemas import CITY, FACT_KEY, READING_KEY, STORED_CITY
 from airloom.session import together
 from airloom.sources.raw_zone import RawZone
 from airloom.sources.revisions import REPLACED, Keys, merge_rows
@@ -119,15 +119,16 @@ def start_loading(documents: DataFrame, root: str, every: str | None = None) ->
     return maintain(flatten(documents, "source_name", "landed_at"), root, _load_readings, every)
 
 
-def _withdraw_facts(snapshot: Snapshot, original: Snapshot, ousted: Keys) -> None:
+def _withdraw_facts(snapshot: Snapshot, original: Snapshot, ousted: DataFrame, periods: list[int]) -> None:
     """Put the facts of ousted readings back as they were before the stream began, or remove those that it added."""
 
     def facts_in(version: Snapshot) -> DataFrame:
-        named = star_of(version, ousted.periods).wide().withColumnRenamed("nom", "ville")
-        return snapshot.with_period(ousted.within(named), utc_date("timestamp_utc"))
+        cities, instants, _ = star_of(version, periods)
+        ids = materialize(changes.with_keys(ousted, cities, instants).select(*FACT_KEY, PERIOD))
+        return Keys(ids, FACT_KEY).within(version.read(FACTS, periods))
 
-    others = Keys(facts_in(snapshot), ["fact_id"]).outside(snapshot.read(FACTS, ousted.periods))
-    snapshot.append(FACTS, facts_in(original), ousted.periods, keeping=others)
+    others = Keys(facts_in(snapshot), ["fact_id"]).outside(snapshot.read(FACTS, periods))
+    snapshot.append(FACTS, facts_in(original), periods, keeping=others)
 
 
 def _withdraw_places(snapshot: Snapshot, original: Snapshot, ousted: Keys) -> None:
@@ -161,7 +162,7 @@ def _load_files(snapshot: Snapshot, inspected: DataFrame) -> None:
     ousted = Keys(losers, READING_KEY)
     if ousted.periods:
         original = Snapshot(snapshot.spark, snapshot.root, first_version)
-        _withdraw_facts(snapshot, original, ousted)
+        _withdraw_facts(snapshot, original, losers, ousted.periods)
         _withdraw_places(snapshot, original, ousted)
         if snapshot.has(rollup.ROLLUP):
             rollup.refresh_rollup(snapshot, star_of(snapshot, ousted.periods), losers)

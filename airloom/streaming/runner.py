@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airloom.sources.files import Files
-from airloom.sources.snapshots import Snapshot, update
+from airloom.sources.snapshots import COMPRESSION, Snapshot, update
 from airloom.sources.tables import read_inbox
 from airloom.workspace import materialize, materialize_as_table, new_folder
 
@@ -58,7 +58,7 @@ def replay(rows: DataFrame, arrival: Column, start: Start, root: str, deliveries
     shares = [(index + 1) / deliveries for index in range(deliveries)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting, compression=COMPRESSION)
 
     files = Files(spark, folder)
     files.make_folder(inbox)

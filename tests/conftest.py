@@ -1,5 +1,7 @@
+import json
 import os
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -84,3 +86,32 @@ def stage_plans(monkeypatch):
     monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
     monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
     return plans
+
+
+@pytest.fixture
+def stage_tasks(spark, tmp_path_factory):
+    """Runs an action, and returns the metrics of each stage's tasks from an event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def run(action):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        stages = defaultdict(list)
+        for event in map(json.loads, (folder / "job").read_bytes().splitlines()):
+            if "Task Metrics" in event:
+                stages[event["Stage ID"]].append(event["Task Metrics"])
+        return list(stages.values())
+
+    return run
