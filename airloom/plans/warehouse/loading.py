@@ -65,9 +65,9 @@ class Load:
     def __init__(self, snapshot: Snapshot, readings: DataFrame, places: DataFrame | None = None):
         self.snapshot = snapshot
         self._places = places
-        last_id = snapshot.notes.get("last_id", 0)
-        self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), last_id)
-        snapshot.notes["last_id"] = last_id + self.size
+        self.last_stored_id = snapshot.notes.get("last_id", 0)
+        self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), self.last_stored_id)
+        snapshot.notes["last_id"] = self.last_stored_id + self.size
         self.periods = self._screen_batch()
 
     def _with_period(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.functions.instants import calendar_columns, utc_midnight
-from airloom.operators.joins import broadcast_if_few
+from airloom.operators.lookups import KeySet
 from airloom.operators.merge import ACTION, INSERTED, KEPT, SAME, UPDATED
 from airloom.plans import inputs
 from airloom.plans.cleaning.readings import flatten
@@ -58,10 +58,13 @@ def _facts_with_action(warehouse: Warehouse, load: Load | None) -> DataFrame:
     star = warehouse.star()
     facts = star.facts.withColumn(ACTION, F.lit(KEPT))
     if load:
-        actions = broadcast_if_few(load.facts.select("fact_id", ACTION), load.report.loaded)
-        facts = star.facts.join(actions, "fact_id", "left").fillna({ACTION: KEPT})
+        # An inserted fact shows by its id, so only the matched ones are looked up.
+        matched = load.facts.where(F.col(ACTION) != INSERTED).select("fact_id", ACTION)
+        actions = KeySet(matched, ["fact_id"], load.report.loaded - load.report.inserted)
+        unmatched = F.when(F.col("fact_id") > load.last_stored_id, INSERTED).otherwise(KEPT)
+        facts = actions.attach_to(star.facts).withColumn(ACTION, F.coalesce(ACTION, unmatched))
     facts = facts.withColumn("stored_id", F.when(F.col(ACTION) != INSERTED, F.col("fact_id")))
-    return star._replace(facts=facts).wide()
+    return star._replace(facts=facts).wide_in_place()
 
 
 def warehouse_first_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:

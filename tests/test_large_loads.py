@@ -106,3 +106,7 @@ def test_common_rare_null_repeated_and_unknown_keys_join_as_usual(spark, how, nu
 
 def test_streamed_files_leave_stored_facts_in_place(checked_stages):
     assert fact_shuffles(checked_stages("stream_raw_refresh")) == 1
+
+
+def test_an_upsert_labels_every_fact_in_place(checked_stages):
+    assert fact_shuffles(checked_stages("fact_upsert")) == 1
