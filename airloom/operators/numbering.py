@@ -21,14 +21,19 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0) -> Numbered:
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0, materialized: bool = False
+) -> Numbered:
     """Number the rows from `after` + 1, in `order` if one is given.
 
     Each partition numbers its own rows and is then shifted by the sizes of those before it. The rows are
-    materialized in between, so that losing an executor cannot change a number.
+    materialized in between, so that losing an executor cannot change a number. Rows that come straight from
+    `materialize` have fixed places already, and need no second copy if `materialized` says so.
     """
     ordered = rows.orderBy(*order) if order else rows
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    placed = ordered.withColumn(name, F.monotonically_increasing_id())
+    if order or not materialized:
+        placed = materialize(placed)
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))

@@ -77,6 +77,24 @@ def reconcile(readings: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def _align_versions(versions: dict[str, DataFrame], key: str) -> DataFrame:
+    """One row per key, with a column for each version of a table: its other values there, or null.
+
+    Published files never change, so versions that are the same read of the same files cross the shuffle once.
+    """
+
+    def same_read(one: DataFrame, other: DataFrame) -> bool:
+        return one is other or (one.sameSemantics(other) and set(one.inputFiles()) == set(other.inputFiles()))
+
+    first = {name: next(n for n in versions if same_read(versions[n], rows)) for name, rows in versions.items()}
+    distinct = {name: versions[name] for name in first.values()}
+    tagged = [rows.select(key, F.struct(*rows.drop(key).columns).alias(name)) for name, rows in distinct.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    # A task reads one version, in which it finds nothing to merge. Shuffling first spares it a sort.
+    aligned = stacked.repartition(key).groupBy(key).agg(*(F.any_value(name, True).alias(name) for name in distinct))
+    return aligned.select(key, *(F.col(source).alias(name) for name, source in first.items()))
+
+
 def compare_phases(phases: dict[str, Star]) -> DataFrame:
     """For each phase and table: its size, and the rows added, changed and removed since the phase before, by id."""
     names = list(phases)
@@ -93,10 +111,7 @@ def compare_phases(phases: dict[str, Star]) -> DataFrame:
 
     reports = []
     for (table, rules), versions in zip(CONSTRAINTS.items(), zip(*phases.values())):
-        tagged = [rows.select(rules.primary_key, F.struct("*").alias(name)) for name, rows in zip(names, versions)]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        aligned = stacked.groupBy(rules.primary_key).agg(*(F.any_value(name, True).alias(name) for name in names))
-        aligned = aligned.withColumn("_start", F.col(names[0]))
+        aligned = _align_versions(dict(zip(names, versions)), rules.primary_key).withColumn("_start", F.col(names[0]))
         reports.append(aligned.select(F.lit(table).alias("table_name"), row_per("phase", names, counts)))
     return reduce(DataFrame.union, reports).select(
         "phase", "table_name", "row_count", "added_rows", "changed_rows", "removed_rows"

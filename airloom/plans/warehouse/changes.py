@@ -34,8 +34,8 @@ def winners(readings: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     return keep_last(readings.select(*CLEAN_COLUMNS, *order), READING_KEY, order)
 
 
-def draw_serials(readings: DataFrame, last_id: int) -> Numbered:
-    return number_rows(readings, "serial", after=last_id)
+def draw_serials(readings: DataFrame, last_id: int, materialized: bool = False) -> Numbered:
+    return number_rows(readings, "serial", after=last_id, materialized=materialized)
 
 
 def stored_id(id_column: str, last_stored_id: int) -> Column:

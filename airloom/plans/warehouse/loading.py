@@ -57,16 +57,20 @@ class Load:
 
     After `write`, `facts` holds the facts that the batch touched, each with its `action`, and `report` counts them.
     `places` are further readings of stored cities, which count only towards those cities' coordinates.
+    `materialized` says that the readings come straight from `materialize`, so that the load needs no copy of them.
     """
 
     facts: DataFrame
     report: LoadReport
 
-    def __init__(self, snapshot: Snapshot, readings: DataFrame, places: DataFrame | None = None):
+    def __init__(
+        self, snapshot: Snapshot, readings: DataFrame, places: DataFrame | None = None, materialized: bool = False
+    ):
         self.snapshot = snapshot
         self._places = places
         self.last_stored_id = snapshot.notes.get("last_id", 0)
-        self.batch, self.size = changes.draw_serials(readings.select(*schemas.CLEAN_COLUMNS), self.last_stored_id)
+        clean = readings.select(*schemas.CLEAN_COLUMNS)
+        self.batch, self.size = changes.draw_serials(clean, self.last_stored_id, materialized)
         snapshot.notes["last_id"] = self.last_stored_id + self.size
         self.periods = self._screen_batch()
 
@@ -203,12 +207,12 @@ class Warehouse:
         """Store a daily summary of the star. From now on, every load publishes it refreshed."""
         update(self.spark, self.root, lambda snapshot: rollup.stage_rollup(snapshot, star_of(snapshot)))
 
-    def begin(self, readings: DataFrame) -> Load:
-        return Load(self.snapshot(), readings)
+    def begin(self, readings: DataFrame, materialized: bool = False) -> Load:
+        return Load(self.snapshot(), readings, materialized=materialized)
 
-    def load(self, readings: DataFrame) -> Load:
+    def load(self, readings: DataFrame, materialized: bool = False) -> Load:
         """Upsert cities, add unseen instants and upsert facts, all or nothing. Nothing is ever deleted."""
-        return self.begin(readings).write().publish()
+        return self.begin(readings, materialized).write().publish()
 
     def load_clean_table(self, clean: DataFrame) -> Load | None:
         """Load the whole clean table; its rows without a city go to a quarantine. An empty one creates nothing.

@@ -145,10 +145,10 @@ def warehouse_restart_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Abandon a load after its dimensions, restart it and repeat it; report what readers saw at each point."""
     warehouse, incoming = inputs.given_warehouse(spark, sf_dir), materialize(_incoming(spark, sf_dir))
     phases = {"before": warehouse.star()}
-    warehouse.begin(incoming).write_dimensions()
+    warehouse.begin(incoming, materialized=True).write_dimensions()
     phases["stopped"] = warehouse.star()
     for phase in ("restarted", "repeated"):
-        warehouse.load(incoming)
+        warehouse.load(incoming, materialized=True)
         phases[phase] = warehouse.star()
     return audits.compare_phases(phases)
 

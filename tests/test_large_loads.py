@@ -9,8 +9,10 @@ from airloom.functions.instants import calendar_columns
 from airloom.operators import joins
 from airloom.operators.joins import join_matching
 from airloom.operators.lookups import KeySet, join_dimension
+from airloom.operators.numbering import number_rows
 from airloom.registry import named_queries
 from airloom.statements import statement
+from airloom.workspace import materialize
 from tests.support import assert_matches_sql, rows_of
 
 CITIES, HOURS, POLLS, READINGS = 100, 400, 300, 2_100
@@ -110,3 +112,17 @@ def test_streamed_files_leave_stored_facts_in_place(checked_stages):
 
 def test_an_upsert_labels_every_fact_in_place(checked_stages):
     assert fact_shuffles(checked_stages("fact_upsert")) == 1
+
+
+def test_a_restart_compares_each_distinct_version_once(checked_stages):
+    assert fact_shuffles(checked_stages("warehouse_restart_job")) == 3
+
+
+def test_materialized_rows_get_stable_numbers_without_another_copy(spark, stage_plans):
+    rows = materialize(spark.range(100).repartition(5))
+    numbered, total = number_rows(rows, "serial", after=10, materialized=True)
+    assert (total, len(stage_plans)) == (100, 1)
+    serials = dict(numbered.collect())
+    assert sorted(serials.values()) == list(range(11, 111))
+    even = numbered.join(F.broadcast(spark.range(0, 100, 2)), "id", "left_semi")
+    assert dict(numbered.where("id % 2 = 1").union(even).collect()) == serials
