@@ -72,7 +72,7 @@ def warehouse_first_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = inputs.new_warehouse(spark)
     warehouse.load_csv(spread(read_table(spark, sf_dir, "clean_lines")))
     columns = ["fact_id", *FACT_KEY, *STORED_CITY, *COORDINATES, "timestamp_utc", *CALENDAR, *MEASURES]
-    return warehouse.star().wide().select(*columns)
+    return warehouse.star().wide_in_place().select(*columns)
 
 
 def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom import schemas
-from airloom.functions.instants import calendar_columns
+from airloom.functions.instants import calendar_columns, format_iso
 from airloom.operators import joins
 from airloom.operators.joins import join_matching
 from airloom.operators.lookups import KeySet, join_dimension
@@ -54,11 +54,14 @@ def folder(spark, tmp_path_factory):
     )
     instants = spark.range(HOURS + POLLS).selectExpr("id AS temps_id", instant)
     facts = spark.range(FACTS).selectExpr("id AS fact_id", f"id % {CITIES} AS ville_id", hour, "1 AS aqi", *pollutants)
+    fields = readings.withColumn("timestamp_utc", format_iso("timestamp_utc"))
+    line = F.to_csv(F.struct(*schemas.CLEAN_COLUMNS)).alias("line")
     tables = {
         "dim_ville": spark.range(CITIES).selectExpr("id AS ville_id", "'City' || id AS nom", *place),
         "dim_temps": instants.withColumns(calendar_columns("timestamp_utc")),
         "fact_aqi": facts,
         "reading_rows": readings,
+        "clean_lines": fields.select(F.col("seq").alias("line_no"), line),
         "feed_documents": documents,
         "raw_files": documents.selectExpr(
             "'City/' || source_name AS path", "landed_at AS modified_at", "to_json(struct(list, _meta)) AS content"
@@ -126,3 +129,7 @@ def test_materialized_rows_get_stable_numbers_without_another_copy(spark, stage_
     assert sorted(serials.values()) == list(range(11, 111))
     even = numbered.join(F.broadcast(spark.range(0, 100, 2)), "id", "left_semi")
     assert dict(numbered.where("id % 2 = 1").union(even).collect()) == serials
+
+
+def test_a_csv_load_leaves_stored_facts_in_place(checked_stages):
+    assert fact_shuffles(checked_stages("warehouse_load_job")) == 1
