@@ -79,9 +79,12 @@ def with_keys(
     return with_time_key(with_city_key(readings, cities, how, size), instants, how, size)
 
 
-def not_yet_stored(readings: DataFrame, cities: DataFrame, instants: DataFrame, facts: DataFrame) -> DataFrame:
-    """The readings that the star lacks, or holds with other measures."""
-    keyed = with_time_key(with_city_key(readings, cities, "left"), instants, "left")
+def not_yet_stored(
+    readings: DataFrame, size: int, cities: DataFrame, instants: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Those of `size` readings that the star lacks, or holds with other measures."""
+    keyed = with_keys(readings, cities, instants, "left", size)
+    facts = KeySet(keyed.dropna(subset=FACT_KEY), FACT_KEY, size).candidates(facts)
     matched = keyed.join(facts.select(*FACT_KEY, F.struct(*MEASURES).alias("stored")), list(FACT_KEY), "left")
     differing = matched.where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
     # A natural key that is stored under several ids has matched several times.

@@ -223,10 +223,11 @@ class Warehouse:
         sizes = dict(snapshot.with_period(named, utc_date("timestamp_utc")).groupBy(PERIOD).count().collect())
         if not sizes and clean.isEmpty():
             return None
-        load = Load(snapshot, changes.not_yet_stored(named, *star_of(snapshot, list(sizes))), places=named)
+        total = sum(sizes.values())
+        load = Load(snapshot, changes.not_yet_stored(named, total, *star_of(snapshot, list(sizes))), places=named)
         unnamed = clean.where(F.col("ville").isNull())
         together(self.spark, load.write, lambda: snapshot.replace(UNNAMED_READINGS, unnamed))
-        total, report = sum(sizes.values()), load.report
+        report = load.report
         load.report = replace(report, loaded=total, unchanged=total - report.inserted - report.updated)
         return load.publish()
 

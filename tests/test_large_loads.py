@@ -10,10 +10,13 @@ from airloom.operators import joins
 from airloom.operators.joins import join_matching
 from airloom.operators.lookups import KeySet, join_dimension
 from airloom.operators.numbering import number_rows
+from airloom.plans.inputs import given_warehouse
+from airloom.plans.warehouse.loading import LoadReport
 from airloom.registry import named_queries
+from airloom.sources.tables import read_table
 from airloom.statements import statement
 from airloom.workspace import materialize
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, duck, rows_of
 
 CITIES, HOURS, POLLS, READINGS = 100, 400, 300, 2_100
 FACTS = CITIES * HOURS + POLLS
@@ -133,3 +136,10 @@ def test_materialized_rows_get_stable_numbers_without_another_copy(spark, stage_
 
 def test_a_csv_load_leaves_stored_facts_in_place(checked_stages):
     assert fact_shuffles(checked_stages("warehouse_load_job")) == 1
+
+
+def test_a_clean_table_is_compared_with_stored_facts_in_place(spark, folder, stage_tasks):
+    warehouse, clean, loads = given_warehouse(spark, folder), read_table(spark, folder, "reading_rows"), []
+    assert fact_shuffles(stage_tasks(lambda: loads.append(warehouse.load_clean_table(clean)))) == 0
+    actions = dict(duck(folder).sql(statement("fact_upsert")).aggregate("action, count(*)").fetchall())
+    assert loads[0].report == LoadReport(READINGS, actions["inserted"], actions["updated"], actions["same"])
