@@ -118,7 +118,7 @@ class Load:
 
     def _write_facts(self, revised_periods: list[int]) -> None:
         revised = KeySet(self.facts.where(F.col(ACTION) == UPDATED), ["fact_id"], self.report.updated)
-        unrevised = revised.outside(self.snapshot.read(FACTS, revised_periods))
+        unrevised = revised.outside(self.snapshot.read_to_rewrite(FACTS, revised_periods))
         self.snapshot.append(FACTS, self.facts.where(F.col(ACTION) != SAME), revised_periods, keeping=unrevised)
 
     def _check(self, star: Star) -> None:

@@ -55,7 +55,8 @@ def merge_rows(
     added = effective if withdrawn is None else effective.where(~withdrawn)
     if snapshot.folders(table):
         revised = Keys(effective.where(old.isNotNull()), key)
-        snapshot.append(table, added, revised.periods, keeping=revised.outside(snapshot.read(table, revised.periods)))
+        unrevised = revised.outside(snapshot.read_to_rewrite(table, revised.periods))
+        snapshot.append(table, added, revised.periods, keeping=unrevised)
     else:
         snapshot.append(table, added)
     return effective

@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ PINNED_VERSION = "pinned_version"
 PUBLISH_TRIES = 3
 # Every version of a rewritten period stays on disk, so tight packing pays.
 COMPRESSION = "zstd"
+# About a million facts, which a task sorts in memory.
+REWRITE_SPLIT_BYTES = 16 * 2**20
 
 _WHOLE = "whole"
 
@@ -93,6 +95,16 @@ class Snapshot:
         """A table, or some periods of it. A table that was never written is empty."""
         return self.read_folders(table, self.folders(table, periods))
 
+    def read_to_rewrite(self, table: Table, periods: Iterable[int]) -> DataFrame:
+        """Like `read`, in smaller splits, because a task that writes by period first sorts all its rows.
+
+        Spark gives each core one split of a scan, up to a size at which that sort spills. Several scans have more.
+        """
+        folders = self.folders(table, periods)
+        bytes_per_scan = REWRITE_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        scans = min(sum(map(self._files.size, folders)) // bytes_per_scan + 1, len(folders) or 1)
+        return reduce(DataFrame.union, (self.read_folders(table, folders[first::scans]) for first in range(scans)))
+
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         schema = table.schema
         if not folders:

@@ -107,7 +107,7 @@ def _load_accepted(snapshot: Snapshot, accepted: DataFrame) -> None:
     """A city has the coordinates of its latest reading of any batch, so a late backfill cannot move it back."""
     known = snapshot.read(CITY_PLACES)
     snapshot.replace(CITY_PLACES, _latest_places(known.unionByName(accepted.select(*known.columns))))
-    Load(snapshot, accepted, places=snapshot.read(CITY_PLACES)).write()
+    Load(snapshot, accepted, places=snapshot.read(CITY_PLACES), materialized=True).write()
 
 
 def _load_readings(snapshot: Snapshot, readings: DataFrame) -> None:
@@ -127,7 +127,7 @@ def _withdraw_facts(snapshot: Snapshot, original: Snapshot, ousted: DataFrame, p
         ids = materialize(changes.with_keys(ousted, cities, instants).select(*FACT_KEY, PERIOD))
         return Keys(ids, FACT_KEY).within(version.read(FACTS, periods))
 
-    others = Keys(facts_in(snapshot), ["fact_id"]).outside(snapshot.read(FACTS, periods))
+    others = Keys(facts_in(snapshot), ["fact_id"]).outside(snapshot.read_to_rewrite(FACTS, periods))
     snapshot.append(FACTS, facts_in(original), periods, keeping=others)
 
 

@@ -13,6 +13,7 @@ from airloom.operators.numbering import number_rows
 from airloom.plans.inputs import given_warehouse
 from airloom.plans.warehouse.loading import LoadReport
 from airloom.registry import named_queries
+from airloom.sources import snapshots
 from airloom.sources.tables import read_table
 from airloom.statements import statement
 from airloom.workspace import materialize
@@ -143,3 +144,17 @@ def test_a_clean_table_is_compared_with_stored_facts_in_place(spark, folder, sta
     assert fact_shuffles(stage_tasks(lambda: loads.append(warehouse.load_clean_table(clean)))) == 0
     actions = dict(duck(folder).sql(statement("fact_upsert")).aggregate("action, count(*)").fetchall())
     assert loads[0].report == LoadReport(READINGS, actions["inserted"], actions["updated"], actions["same"])
+
+
+def test_streamed_documents_leave_stored_facts_in_place(checked_stages):
+    assert fact_shuffles(checked_stages("stream_incremental_refresh")) == 1
+
+
+def test_a_rewrite_has_more_splits_than_one_scan_would(spark, folder, stage_tasks, settings, monkeypatch):
+    warehouse = given_warehouse(spark, folder)
+    settings("spark.sql.files.minPartitionNum", "1")
+    monkeypatch.setattr(snapshots, "REWRITE_SPLIT_BYTES", 1)
+    stages = stage_tasks(lambda: warehouse.load(read_table(spark, folder, "reading_rows")))
+    written = [task["Output Metrics"]["Records Written"] for tasks in stages for task in tasks]
+    assert sum(written) > FACTS > 2 * max(written)
+    assert warehouse.star().facts.count() == len(duck(folder).sql(statement("fact_upsert")))
