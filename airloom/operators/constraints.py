@@ -8,6 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators import sizing
+from airloom.operators.joins import join_matching
+
+# Of each task's worth of keys so many are sampled, and a key that is drawn this often is spread over tasks.
+_SAMPLED_KEYS, _FREQUENT_DRAWS = 100, 20
+
 
 @dataclass(frozen=True)
 class Constraints:
@@ -36,6 +42,22 @@ def _orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _repeated(keys: DataFrame) -> DataFrame:
+    """The keys that occur more than once. The `count` of a frequent key may be split over several rows.
+
+    Nearly all keys are distinct, and they pack so well that tasks sized by bytes would each hold millions in memory.
+    So they are dealt out by their number first. The sample only decides where a key is counted.
+    """
+    columns, tasks = keys.columns, keys.count() // sizing.ROWS_PER_TASK + 1
+    if tasks == 1:
+        return keys.groupBy(*columns).count().where(F.col("count") > 1)
+    draws = keys.sample(_SAMPLED_KEYS / sizing.ROWS_PER_TASK, seed=0).groupBy(*columns).count()
+    marked = join_matching(keys, F.broadcast(draws.where(F.col("count") >= _FREQUENT_DRAWS)), columns, "left")
+    salted = marked.select(*columns, F.when(F.col("count").isNotNull(), F.spark_partition_id()).alias("_salt"))
+    dealt = salted.repartition(max(tasks, keys.sparkSession.sparkContext.defaultParallelism), *salted.columns)
+    return dealt.groupBy(*salted.columns).count().where((F.col("count") > 1) | F.col("_salt").isNotNull())
+
+
 def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
     """The number of offending rows for each `table_name` and `check_name`, zeros included. Null matches null."""
     offenders, keys = {}, {}
@@ -53,7 +75,7 @@ def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str,
 
     # The keys of all tables share one shuffle.
     all_keys = stacked(keys)
-    repeated = all_keys.groupBy(*all_keys.columns).count().where(F.col("count") > 1).select("_check", "count")
+    repeated = _repeated(all_keys).select("_check", "count")
     zeros = all_keys.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0")
     counts = repeated.union(stacked(offenders).select("_check", F.lit(1))).union(zeros)
     totals = counts.groupBy("_check").agg(F.sum("count").alias("violations"))

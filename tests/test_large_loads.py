@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.functions.instants import calendar_columns, format_iso
-from airloom.operators import joins
+from airloom.operators import joins, sizing
+from airloom.operators.constraints import Constraints, broken_checks, count_violations
 from airloom.operators.joins import join_matching
 from airloom.operators.lookups import KeySet, join_dimension
 from airloom.operators.numbering import number_rows
@@ -158,3 +159,12 @@ def test_a_rewrite_has_more_splits_than_one_scan_would(spark, folder, stage_task
     written = [task["Output Metrics"]["Records Written"] for tasks in stages for task in tasks]
     assert sum(written) > FACTS > 2 * max(written)
     assert warehouse.star().facts.count() == len(duck(folder).sql(statement("fact_upsert")))
+
+
+def test_keys_are_checked_in_tasks_of_bounded_size_also_if_one_is_frequent(spark, stage_tasks, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2_000)
+    rows = spark.range(20_000, numPartitions=40).selectExpr("id % 19990 AS id", "if(id % 2 = 0, id, NULL) AS name")
+    rules, broken = {"rows": Constraints("id", not_null=["id"], unique=["name"])}, {}
+    stages = stage_tasks(lambda: broken.update(broken_checks(count_violations({"rows": rows}, rules))))
+    assert broken == {("rows", "primary_key"): 20, ("rows", "unique"): 10_000}
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for tasks in stages for task in tasks) < 4_000
