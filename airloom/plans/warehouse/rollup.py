@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from airloom.functions.instants import utc_date
 from airloom.functions.measures import valid
-from airloom.operators.joins import join_matching
 from airloom.plans.warehouse.star import Star
 from airloom.schemas import CITY, STORED_CITY
-from airloom.sources.revisions import merge_rows
+from airloom.sources.revisions import Keys, merge_rows
 from airloom.sources.snapshots import Snapshot, Table
 from airloom.workspace import materialize, materialize_as_table
 
@@ -30,13 +29,15 @@ def _summarize(snapshot: Snapshot, wide_facts: DataFrame) -> DataFrame:
 
 def stage_rollup(snapshot: Snapshot, star: Star) -> None:
     """Summarise a whole star."""
-    snapshot.replace(ROLLUP, _summarize(snapshot, star.wide()))
+    snapshot.replace(ROLLUP, _summarize(snapshot, star.wide_in_place()))
 
 
 def refresh_rollup(snapshot: Snapshot, star: Star, loaded: DataFrame) -> None:
     """Recompute the city-days of loaded readings from their facts. Adjusting them could not lower a maximum."""
     touched = materialize_as_table(loaded.select(*CITY, utc_date("timestamp_utc")).toDF(*CITY_DAY).distinct())
-    fresh = _summarize(snapshot, join_matching(star.wide(), touched, CITY_DAY, "left_semi"))
+    city_days = Keys(snapshot.with_period(touched, F.col("date")), CITY_DAY)
+    # The exact match comes last, so that it shuffles summary rows and not their facts.
+    fresh = city_days.within(_summarize(snapshot, city_days.candidates(star.wide_in_place())))
     merge_rows(snapshot, ROLLUP, materialize(fresh), CITY_DAY)
 
 

@@ -168,3 +168,7 @@ def test_keys_are_checked_in_tasks_of_bounded_size_also_if_one_is_frequent(spark
     stages = stage_tasks(lambda: broken.update(broken_checks(count_violations({"rows": rows}, rules))))
     assert broken == {("rows", "primary_key"): 20, ("rows", "unique"): 10_000}
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for tasks in stages for task in tasks) < 4_000
+
+
+def test_the_daily_summary_is_built_and_refreshed_from_facts_in_place(checked_stages):
+    assert fact_shuffles(checked_stages("daily_rollup_refresh")) == 1
